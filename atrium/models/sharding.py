@@ -1,0 +1,62 @@
+"""Cuts a mall with too many visits for one task into regions that each get a model."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from atrium.functions.geometry import z_order
+from atrium.operators.joins import lookup
+from atrium.operators.numbering import running_total
+from atrium.operators.rules import WifiVote
+from atrium.sources.scratch import checkpoint, stage
+
+# A visit weighs ten units plus one per reading, so a shard holds about 10,000 ordinary visits.
+SHARD_LOAD = 200_000
+_LOAD = "10 + size(split(wifi_infos, ';'))"
+
+
+class ShardRouter:
+    """Sends every report, whether visit or request, to exactly one ``shard`` of its mall.
+
+    A mall within ``shard_load`` is one shard. In a busier mall, the Wi-Fi vote gives each report an
+    anchor shop. The anchors are lined up along a Z-curve and the line is cut into stretches of equal
+    load, so a shard covers neighbouring shops. An anchor that spans several stretches deals its
+    reports out among them by hash.
+    """
+
+    def __init__(self, visits: DataFrame, shops: DataFrame, shard_load: int = SHARD_LOAD):
+        loads = visits.groupBy("mall_id").agg(F.expr(f"sum({_LOAD}) AS mall_load"))
+        busy = checkpoint(loads.where(f"mall_load > {shard_load}"))
+        self._vote = None
+        if busy.isEmpty():
+            return
+
+        visits, shops = (table.join(busy, "mall_id", "left_semi") for table in (visits, shops))
+        self._vote = WifiVote(visits, shops, stored=True)
+        anchors = (
+            self._vote.locate(visits)
+            .groupBy("predicted")
+            .agg(F.expr(f"sum({_LOAD}) AS load"))
+            .join(shops.withColumnRenamed("shop_id", "predicted"), "predicted")
+        )
+        lined_up = running_total(anchors, ["mall_id", z_order(), "predicted"], "load", "up_to")
+        lines = lined_up.groupBy("mall_id").agg(
+            F.expr("min(up_to - load) AS origin"), F.expr("sum(load) AS length")
+        )
+        self._spans = stage(
+            lookup(lined_up, lines, "mall_id").selectExpr(
+                "predicted",
+                "up_to - load - origin AS start",
+                "load",
+                f"ceil(length / ceil(length / {shard_load})) AS stretch",
+            )
+        )
+
+    def route(self, reports: DataFrame) -> DataFrame:
+        """Add ``shard`` to valid reports that have a ``row_id``."""
+        if self._vote is None:
+            return reports.selectExpr("*", "0L AS shard")
+        anchored = self._vote.locate(reports).join(self._spans, "predicted", "left")
+        shard = "coalesce((start + pmod(xxhash64(row_id), load)) DIV stretch, 0)"
+        return anchored.selectExpr(*reports.columns, f"{shard} AS shard")
