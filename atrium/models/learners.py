@@ -12,13 +12,12 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.models.pair_features import PairFeatures
-from atrium.operators.pairs import CONTINUOUS
 
 
 def assemble_features(numeric: Sequence[str], nominal: Mapping[str, int] | None = None) -> Column:
@@ -48,11 +47,12 @@ class BoostedTrees:
     seed: int = 0
 
     model_class: ClassVar = GBTClassificationModel
-    scaled: ClassVar[tuple[str, ...]] = ()
+    needs_scaling: ClassVar[bool] = False
 
     def columns(self, features: PairFeatures) -> tuple[list[str], dict[str, int]]:
         """The numeric and nominal inputs. Categories too many for the bins are split by their code."""
-        numeric, nominal = list(features.feature_set.numeric), {"weekday": 7, "hour": 24}
+        numeric = [*features.feature_set.measures, *features.feature_set.shares]
+        nominal = {"weekday": 7, "hour": 24}
         categories = max(2, features.vocabulary.size("category_id") + 1)
         if categories <= self.bins:
             return numeric, nominal | {"category_id_code": categories}
@@ -79,32 +79,22 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class Logistic:
-    """Logistic regression that minimises ``c`` times the summed loss plus half the squared weights.
-
-    Continuous features are scaled by their training range. Categorical ones become indicators in
-    ``slots`` hashed slots, which keeps the model a fixed size however many ids there are. Without
-    ``ids``, the Wi-Fi shares alone stand for malls, shops and access points.
-    """
+    """Logistic regression that minimises ``c`` times the summed loss plus half the squared weights."""
 
     c: float = 1.0
     iterations: int = 100
     tolerance: float = 1e-6
-    ids: bool = True
-    slots: int = 2**20
 
     model_class: ClassVar = LogisticRegressionModel
-    scaled: ClassVar[tuple[str, ...]] = CONTINUOUS
+    needs_scaling: ClassVar[bool] = True
 
     def vectorise(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
         """Add the ``features`` vector."""
         chosen = features.feature_set
-        ids = ("mall_id", "shop_id", *chosen.access_points) if self.ids else ()
-        categorical = ["category_id", "weekday", "hour", *ids]
-        hasher = FeatureHasher(
-            numFeatures=self.slots, inputCols=categorical, categoricalCols=categorical, outputCol="indicators"
-        )
-        assembler = VectorAssembler(inputCols=[*chosen.numeric, "indicators"], outputCol="features")
-        return assembler.transform(hasher.transform(pairs))
+        columns = [*chosen.measures, *chosen.shares, *chosen.indicators]
+        assembled = VectorAssembler(inputCols=columns, outputCol="features").transform(pairs)
+        # The assembler names every slot, and those names would be shipped with each task.
+        return assembled.withMetadata("features", {})
 
     def fit(self, examples: DataFrame, count: int) -> LogisticRegressionModel:
         """Learn from ``count`` rows of ``label`` and ``features``."""

@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.defaults import NO_ACCESS_POINT, NOT_CONNECTED
 from atrium.operators import pairs
 from atrium.operators.encoding import Vocabulary, feature_values, with_crosses
-from atrium.operators.joins import lookup
-from atrium.operators.popularity import by_wifi_kind, count_by, shop_features
+from atrium.operators.pairs import Circles
+from atrium.operators.popularity import WifiPopularity, shop_features, wifi_shop_shares
 from atrium.operators.readings import TOP_WIFI, with_report_features
 from atrium.session import concurrently
-from atrium.sources.scratch import checkpoint
+from atrium.sources.scratch import stage
 from atrium.sources.writers import write_table
 
-_TABLES = ("shops", "wifi_totals", "wifi_shops")
-
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -28,38 +26,66 @@ class FeatureSet:
     ``top_four`` puts the four strongest access points in place of the single strongest,
     ``distance_rank`` adds the candidate's rank by distance, and ``crossed`` adds the crosses of the
     connected and the strongest access point with the candidate.
+
+    With ``indicator_slots``, the categorical features of the report and of the shop each become an
+    indicator vector. Values are hashed to that many slots (Weinberger et al., 2009), which keeps a
+    linear model a fixed size however many ids there are.
     """
 
     top_four: bool = False
     distance_rank: bool = False
     crossed: bool = False
+    indicator_slots: int = 0
 
     @property
     def access_points(self) -> tuple[str, ...]:
         """The access-point columns of a report: the connected one, then from the strongest down."""
         return ("connected_wifi", *(TOP_WIFI if self.top_four else ("max_wifi",)))
 
+    @property
+    def strongest(self) -> str:
+        """The column that stands for the strongest access point."""
+        return self.access_points[1]
+
+    @property
+    def crossed_access_points(self) -> tuple[str, ...]:
+        """The access-point columns that are crossed with the candidate."""
+        return ("connected_wifi", self.strongest) if self.crossed else ()
+
     @property
     def shares(self) -> tuple[str, ...]:
         """Per access point, the share of its counted visits that went to the candidate.
 
-        This target encoding (Micci-Barreca, 2001) is what ties a scan to a shop. It stands in for
-        the mall, shop and access-point ids, which are far too many to split on.
+        This target encoding (Micci-Barreca, 2001) is what ties a scan to a shop. In a tree model it
+        stands in for the mall, shop and access-point ids, which are far too many to split on.
         """
         return tuple(f"{name}_share" for name in self.access_points)
 
     @property
-    def numeric(self) -> tuple[str, ...]:
-        """All columns that go into a model as numbers."""
+    def measures(self) -> tuple[str, ...]:
+        """The numeric features other than the shares; they have no natural range."""
         rank = ("rn",) if self.distance_rank else ()
-        crosses = tuple(f"{name}_shop_id" for name in self.access_points[:2]) if self.crossed else ()
-        return (*pairs.CONTINUOUS, *self.shares, *rank, *crosses)
+        return (*pairs.CONTINUOUS, *rank, *(f"{name}_shop_id" for name in self.crossed_access_points))
+
+    @property
+    def indicators(self) -> tuple[str, ...]:
+        """The columns that hold indicator vectors."""
+        return ("report_indicators", "shop_indicators") if self.indicator_slots else ()
 
     def of_reports(self, reports: DataFrame, *columns: str) -> DataFrame:
         """The given columns of valid reports, and all that their pairs need of them."""
         own = ("mall_id", "longitude", "latitude", "weekday", "hour", *self.access_points)
         return with_report_features(reports).selectExpr(*columns, *own)
 
+    def with_indicators(self, df: DataFrame, name: str, *categorical: str) -> DataFrame:
+        """Add one indicator vector over the categorical columns, if this set has indicators."""
+        if not self.indicator_slots:
+            return df
+        hasher = FeatureHasher(
+            numFeatures=self.indicator_slots, inputCols=categorical, categoricalCols=categorical, outputCol=name
+        )
+        return hasher.transform(df)
+
 
 @dataclass(frozen=True)
 class PairFeatures:
@@ -67,7 +93,7 @@ class PairFeatures:
 
     feature_set: FeatureSet
     shops: DataFrame
-    wifi_totals: DataFrame
+    wifi: WifiPopularity
     wifi_shops: DataFrame
     vocabulary: Vocabulary
 
@@ -75,90 +101,87 @@ class PairFeatures:
     def fit(cls, feature_set: FeatureSet, shops: DataFrame, visits: DataFrame) -> PairFeatures:
         """Learn from :meth:`FeatureSet.of_reports` visits; those flagged ``counted`` are counted."""
         counted = visits.where("counted")
-        heard = by_wifi_kind(counted, "mall_id", "shop_id", kinds=_kinds(feature_set))
-        values = feature_values(shops, _coded_shop_features(feature_set))
+        coded = ("category_id", "shop_id") if feature_set.crossed else ("category_id",)
+        values = feature_values(shops, coded)
         if feature_set.crossed:
-            values = values.union(feature_values(visits, feature_set.access_points[:2]))
-        described, per_shop, vocabulary = concurrently(
+            values = values.union(feature_values(visits, feature_set.crossed_access_points))
+        described, wifi, wifi_shops, vocabulary = concurrently(
             shops.sparkSession,
             lambda: shop_features(shops, counted),
-            lambda: checkpoint(count_by(heard, "kind", "bssid", "mall_id", "shop_id", name="visits")),
+            lambda: WifiPopularity.count(counted, feature_set.strongest),
+            lambda: stage(_shops_by_access_point(counted, feature_set)),
             lambda: Vocabulary.of_values(values),
         )
-        return cls(
-            feature_set,
-            shops=checkpoint(vocabulary.encode(described, _coded_shop_features(feature_set))),
-            wifi_totals=per_shop.groupBy("kind", "bssid").agg(F.expr("sum(visits) AS total")),
-            wifi_shops=per_shop.where(f"bssid NOT IN ('{NOT_CONNECTED}', '{NO_ACCESS_POINT}')")
-            .groupBy("kind", "bssid", "mall_id")
-            .agg(F.expr("map_from_entries(collect_list((shop_id, visits))) AS by_shop")),
-            vocabulary=vocabulary,
-        )
+        keyed = vocabulary.encode(described, coded).withColumn("shop_key", F.xxhash64("shop_id"))
+        return cls(feature_set, stage(keyed), wifi, wifi_shops, vocabulary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, feature_set: FeatureSet) -> PairFeatures:
         """Read what :meth:`save` wrote."""
-        tables = {name: spark.read.parquet(f"{path}/{name}") for name in _TABLES}
-        return cls(feature_set, **tables, vocabulary=Vocabulary.load(spark, f"{path}/vocabulary"))
+        return cls(
+            feature_set,
+            spark.read.parquet(f"{path}/shops"),
+            WifiPopularity(spark.read.parquet(f"{path}/wifi_counts"), feature_set.strongest),
+            spark.read.parquet(f"{path}/wifi_shops"),
+            Vocabulary.load(spark, f"{path}/vocabulary"),
+        )
 
     def save(self, path: str) -> None:
         """Write the count tables and the vocabulary."""
         concurrently(
             self.shops.sparkSession,
+            lambda: write_table(self.shops, f"{path}/shops"),
+            lambda: write_table(self.wifi.counts, f"{path}/wifi_counts"),
+            lambda: write_table(self.wifi_shops, f"{path}/wifi_shops"),
             lambda: self.vocabulary.save(f"{path}/vocabulary"),
-            *(partial(write_table, getattr(self, name), f"{path}/{name}") for name in _TABLES),
         )
 
-    def training_pairs(self, visits: DataFrame, partners: DataFrame) -> DataFrame:
+    def training_pairs(self, visits: DataFrame, circles: Circles) -> DataFrame:
         """Labelled pairs. A ``counted`` visit is left out of its own shares, lest they leak its shop."""
-        rows = self._describe(visits, own_shop="if(counted, shop_id, NULL)")
-        return self._complete(pairs.training_pairs(rows, self.shops, partners))
+        paired = pairs.training_pairs(self._describe(visits), self._candidates(), circles)
+        return self._complete(paired, own_visit="int(counted)", own_hit="int(counted) * label")
 
     def scoring_pairs(self, requests: DataFrame) -> DataFrame:
         """Valid requests paired with every shop of their mall."""
-        reports = checkpoint(self.feature_set.of_reports(requests, "row_id"))
-        rows = self._describe(reports, own_shop="string(NULL)")
-        return self._complete(pairs.candidate_pairs(rows, self.shops))
-
-    def _describe(self, reports: DataFrame, own_shop: str) -> DataFrame:
-        """Add the Wi-Fi counts and, per access point, a map from shop to share.
+        reports = self._describe(self.feature_set.of_reports(requests, "row_id"))
+        return self._complete(pairs.candidate_pairs(reports, self._candidates()))
 
-        A map has no more entries than the report has candidates. Looking shares up in it, instead
-        of joining them on later, spares five shuffles of the pairs.
-        """
-        access_points = self.feature_set.access_points
-        heard = by_wifi_kind(reports, "row_id", "mall_id", f"{own_shop} AS own", kinds=_kinds(self.feature_set))
-        totalled = lookup(heard, self.wifi_totals, ["kind", "bssid"], "inner")
-        shares = """
-            transform_values(by_shop, (shop, visits) ->
-                try_divide(visits - int(shop <=> own), total - int(own IS NOT NULL)))"""
-        figures = (
-            lookup(totalled, self.wifi_shops, ["kind", "bssid", "mall_id"])
-            .groupBy("row_id")
-            .agg(F.expr(f"map_from_entries(collect_list((kind, (total, {shares} AS shares)))) AS wifi"))
-        )
-        described = reports.join(figures, "row_id", "left").selectExpr(
-            "* EXCEPT (wifi)",
-            f"coalesce(wifi['{access_points[0]}'].total, 0) AS connected_wifi_buy_num",
-            f"coalesce(wifi['{access_points[1]}'].total, 0) AS max_wifi_buy_num",
-            *(f"wifi['{name}'].shares AS {name}_shares" for name in access_points),
-        )
-        if self.feature_set.crossed:
-            described = self.vocabulary.encode(described, access_points[:2])
-        return checkpoint(described)
+    def _candidates(self) -> DataFrame:
+        categorical = ("category_id", "mall_id", "shop_id")
+        return self.feature_set.with_indicators(self.shops, "shop_indicators", *categorical)
 
-    def _complete(self, paired: DataFrame) -> DataFrame:
+    def _describe(self, reports: DataFrame) -> DataFrame:
+        chosen = self.feature_set
+        reports = self.vocabulary.encode(self.wifi.attach(reports), chosen.crossed_access_points)
+        for name in chosen.access_points:
+            table = self.wifi_shops.where(f"kind = '{name}'").selectExpr(
+                "mall_id", f"bssid AS {name}", f"by_shop AS {name}_by_shop", f"ap_visits AS {name}_visits"
+            )
+            reports = reports.join(table, ["mall_id", name], "left")
+        return chosen.with_indicators(reports, "report_indicators", *chosen.access_points, "weekday", "hour")
+
+    def _complete(self, paired: DataFrame, own_visit: str = "0", own_hit: str = "0") -> DataFrame:
         chosen = self.feature_set
-        shares = (f"coalesce({name}s[shop_id], 0D) AS {name}" for name in chosen.shares)
-        paired = paired.selectExpr("*", *shares).drop(*(f"{name}s" for name in chosen.shares))
-        if chosen.crossed:
-            paired = with_crosses(paired, chosen.access_points[:2], self.vocabulary.size("shop_id"))
+        shares = (
+            f"coalesce(try_divide({name}_by_shop[shop_key] - {own_hit}, {name}_visits - {own_visit}), 0D)"
+            f" AS {name}_share"
+            for name in chosen.access_points
+        )
+        maps = ", ".join(f"{name}_by_shop" for name in chosen.access_points)
+        paired = paired.selectExpr(f"* EXCEPT ({maps})", *shares)
+        paired = with_crosses(paired, chosen.crossed_access_points, self.vocabulary.size("shop_id"))
         return pairs.with_distance_rank(paired) if chosen.distance_rank else paired
 
 
-def _kinds(feature_set: FeatureSet) -> dict[str, str]:
-    return {name: name for name in feature_set.access_points}
-
+def _shops_by_access_point(counted: DataFrame, feature_set: FeatureSet) -> DataFrame:
+    """Per feature, access point and mall, a map from hashed shop id to visits.
 
-def _coded_shop_features(feature_set: FeatureSet) -> tuple[str, ...]:
-    return ("category_id", "shop_id") if feature_set.crossed else ("category_id",)
+    A map has no more entries than a report of that mall has candidates. It rides along with the
+    report, which spares one shuffle of the pairs for every share.
+    """
+    return (
+        wifi_shop_shares(counted, {name: name for name in feature_set.access_points})
+        .where(f"bssid NOT IN ('{NOT_CONNECTED}', '{NO_ACCESS_POINT}')")
+        .groupBy("bssid", "kind", "mall_id", "ap_visits")
+        .agg(F.expr("map_from_entries(collect_list((xxhash64(shop_id), visits))) AS by_shop"))
+    )

@@ -14,8 +14,7 @@ from atrium.defaults import NEIGHBOURS
 from atrium.models import learners
 from atrium.models.learners import Learner
 from atrium.models.pair_features import FeatureSet, PairFeatures
-from atrium.operators.numbering import with_unique_id
-from atrium.operators.pairs import best_shop, training_partners
+from atrium.operators.pairs import Circles, best_shop
 from atrium.operators.popularity import mall_sizes
 from atrium.operators.scaling import FeatureRanges
 from atrium.operators.sizing import expansion
@@ -41,42 +40,36 @@ class RankerSettings:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The visits to learn from, the partners of their shops, and the features of their pairs."""
+    """The visits to learn from, the circles of their shops, and the features of their pairs."""
 
     features: PairFeatures
     visits: DataFrame
-    partners: DataFrame
-    neighbours: int
+    circles: Circles
 
     @classmethod
     def prepare(cls, shops: DataFrame, visits: DataFrame, settings: RankerSettings) -> TrainingSet:
         """Parse and count the valid visits. They keep their ``row_id`` if they have one."""
         early = F.col("time_stamp") < settings.train_from if settings.train_from else F.lit(True)
-        reports = settings.features.of_reports(
-            visits.withColumn("counted", early), *{"row_id"} & {*visits.columns}, "shop_id", "counted"
-        )
-        reports, partners, feature_set = concurrently(
-            shops.sparkSession,
-            lambda: checkpoint(reports) if "row_id" in visits.columns else with_unique_id(reports),
-            lambda: checkpoint(training_partners(shops, settings.neighbours)),
-            lambda: _usable_features(settings, shops),
+        row_id = "row_id" if "row_id" in visits.columns else "monotonically_increasing_id() AS row_id"
+        parsed = settings.features.of_reports(visits.withColumn("counted", early), row_id, "shop_id", "counted")
+
+        def count() -> tuple[DataFrame, PairFeatures]:
+            reports = checkpoint(parsed)
+            return reports, PairFeatures.fit(_usable_features(settings, shops), shops, reports)
+
+        (reports, features), circles = concurrently(
+            shops.sparkSession, count, lambda: Circles.around(shops, settings.neighbours)
         )
         recent_only = settings.train_from and settings.recent_only
-        learned = reports.where("NOT counted") if recent_only else reports
-        return cls(PairFeatures.fit(feature_set, shops, reports), learned, partners, settings.neighbours)
-
-    def with_neighbours(self, k: int) -> TrainingSet:
-        """The same set with at most ``k`` negatives per visit."""
-        partners = self.partners.where(f"neighbour_rank <= {k}")
-        return replace(self, partners=partners, neighbours=min(k, self.neighbours))
+        return cls(features, reports.where("NOT counted") if recent_only else reports, circles)
 
     def size(self) -> tuple[int, int]:
         """The numbers of visits and of pairs."""
-        return tuple(expansion(self.visits, self.features.shops, self.neighbours).first())
+        return tuple(expansion(self.visits, self.features.shops, self.circles.k).first())
 
     def pairs(self) -> DataFrame:
         """The labelled pairs with all their features."""
-        return self.features.training_pairs(self.visits, self.partners)
+        return self.features.training_pairs(self.visits, self.circles)
 
 
 def _usable_features(settings: RankerSettings, shops: DataFrame) -> FeatureSet:
@@ -105,7 +98,8 @@ class PairRanker:
     def fit(cls, training: TrainingSet, learner: Learner) -> PairRanker:
         """Fit a ranker to all pairs of a prepared training set."""
         (positives, count), pairs = concurrently(training.visits.sparkSession, training.size, training.pairs)
-        ranker = cls(learner, training.features, FeatureRanges.fit(pairs, learner.scaled), None)
+        scaled = training.features.feature_set.measures if learner.needs_scaling else ()
+        ranker = cls(learner, training.features, FeatureRanges.fit(pairs, scaled), None)
         if count == positives:
             return ranker
         examples = ranker._vectorise(pairs).select("label", "features")

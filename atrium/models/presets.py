@@ -15,18 +15,22 @@ from atrium.models.mall_classifiers import FingerprintSettings
 from atrium.models.pair_features import FeatureSet
 from atrium.models.pair_ranker import RankerSettings
 
+Settings = RankerSettings | FingerprintSettings
+
 HISTORY = RankerSettings(BoostedTrees(rate=0.1, depth=14, leaves=4096, rounds=200), train_from=TRAIN_FROM)
 TOP_WIFI = RankerSettings(
     BoostedTrees(rate=0.05, depth=30, leaves=16384, rounds=300), FeatureSet(top_four=True, distance_rank=True)
 )
-LINEAR = RankerSettings(Logistic(c=1.0), FeatureSet(top_four=True))
+LINEAR = RankerSettings(Logistic(c=1.0), FeatureSet(top_four=True, indicator_slots=2**16))
 FINGERPRINT = FingerprintSettings(boosting=BoostingSettings(rate=0.1, depth=9, rounds=60, patience=15, seed=0))
 
-_FEW_TREES = BoostedTrees(rate=0.3, depth=6, rounds=4)
+_FEW_TREES = BoostedTrees(rate=0.3, depth=5, rounds=3)
 
 COMPACT_HISTORY = replace(HISTORY, learner=_FEW_TREES)
 COMPACT_TOP_WIFI = replace(TOP_WIFI, learner=_FEW_TREES)
-COMPACT_LINEAR = replace(LINEAR, learner=Logistic(c=1.0, iterations=20, tolerance=1e-3, ids=False, slots=512))
+COMPACT_LINEAR = RankerSettings(
+    Logistic(c=1.0, iterations=20, tolerance=1e-3), replace(LINEAR.features, indicator_slots=2**10)
+)
 COMPACT_FINGERPRINT = replace(FINGERPRINT, boosting=BoostingSettings(rate=0.5, depth=2, rounds=16))
 
 FULL = {"history": HISTORY, "top-wifi": TOP_WIFI, "linear": LINEAR, "fingerprint": FINGERPRINT}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.session import parallelism
+from atrium.sources.scratch import checkpoint
 
 LANE = "lane"
 
@@ -37,18 +38,18 @@ def fan_out(rows: DataFrame, partners: DataFrame, key: str, row_id: str = "row_i
 
     Adaptive execution sizes tasks by what enters a join, which is a hundredth of what leaves this
     one. So each key is salted into as many lanes as its share of the rows calls for, and only the
-    partners of such keys are repeated. ``rows`` is read three times and should be cheap to read.
+    partners of such keys are repeated.
 
     The result is partitioned by its ``LANE`` column and a row's pairs share one lane, so grouping
     or ranking by ``(row_id, LANE)`` needs no shuffle of the pairs.
     """
+    rows = checkpoint(rows)
     total = rows.count()
     tasks = max(parallelism(rows.sparkSession), math.ceil(total / _ROWS_PER_TASK))
     lane_rows = max(1, math.ceil(total / min(tasks * _LANES_PER_TASK, _MAX_HOT_KEYS)))
     # Fewer than _MAX_HOT_KEYS keys can have more than lane_rows rows, which bounds the broadcast.
-    hot_keys = F.broadcast(
-        rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {lane_rows}) AS lanes")).where("lanes > 1")
-    )
+    lanes = rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {lane_rows}) AS lanes"))
+    hot_keys = F.broadcast(checkpoint(lanes.where("lanes > 1")))
 
     def in_lanes(side: DataFrame, salt: str) -> DataFrame:
         return (

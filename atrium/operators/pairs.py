@@ -6,14 +6,17 @@ attached before the two meet, and the pairs themselves are never shuffled.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.defaults import NEIGHBOURS
 from atrium.functions.geometry import squared_distance
-from atrium.operators.joins import LANE, fan_out
+from atrium.operators.joins import LANE, fan_out, lookup
 from atrium.operators.neighbours import nearest_shops
-from atrium.operators.popularity import SHOP_COUNTS, WIFI_COUNTS
+from atrium.operators.popularity import SHOP_COUNTS, WIFI_COUNTS, mall_sizes
+from atrium.sources.scratch import stage
 
 CONTINUOUS = (
     "distance",
@@ -32,30 +35,50 @@ def _as_candidates(shops: DataFrame) -> DataFrame:
     return shops.withColumnsRenamed({"longitude": "shop_longitude", "latitude": "shop_latitude"})
 
 
-def training_partners(shops: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """For each ``true_shop_id``, the candidate ``shop_id``s that its visits are paired with.
+@dataclass(frozen=True)
+class Circles:
+    """The shops that a visit is paired with for training: its own and that shop's ``k`` nearest.
 
-    The shop itself has ``label`` 1 and ``neighbour_rank`` 0; its ``k`` nearest neighbours, the
-    shops most easily mistaken for it, have ``label`` 0.
+    ``of_shop`` names each shop's ``circle`` and ``members`` lists each circle's shops. In a mall of
+    at most ``k + 1`` shops everyone's circle is the whole mall, so only larger malls are searched
+    for neighbours and only their shops have circles of their own.
     """
-    own = shops.selectExpr("shop_id AS true_shop_id", "shop_id", "1 AS label", "0 AS neighbour_rank")
-    nearby = nearest_shops(shops, k).selectExpr(
-        "shop_id AS true_shop_id", "neighbour_id AS shop_id", "0 AS label", "rn AS neighbour_rank"
-    )
-    return own.unionByName(nearby)
+
+    of_shop: DataFrame
+    members: DataFrame
+    k: int
+
+    @classmethod
+    def around(cls, shops: DataFrame, k: int = NEIGHBOURS) -> Circles:
+        """Find the circles of the valid shops."""
+        placed = stage(
+            lookup(shops, mall_sizes(shops), "mall_id").selectExpr(
+                "mall_id",
+                "shop_id",
+                "longitude",
+                "latitude",
+                f"mall_shop_num > {k + 1} AS crowded",
+                "if(crowded, concat('shop ', shop_id), concat('mall ', mall_id)) AS circle",
+            )
+        )
+        of_shop = placed.select("shop_id", "circle")
+        nearby = nearest_shops(placed.where("crowded"), k).selectExpr(
+            "neighbour_id AS shop_id", "concat('shop ', shop_id) AS circle"
+        )
+        return cls(of_shop, of_shop.unionByName(stage(nearby)), k)
 
 
-def training_pairs(
-    visits: DataFrame, shops: DataFrame, partners: DataFrame | None = None
-) -> DataFrame:
-    """Pair each visit, which needs a ``row_id``, with the :func:`training_partners` of its shop.
+def training_pairs(visits: DataFrame, shops: DataFrame, circles: Circles) -> DataFrame:
+    """Pair each visit, which needs a ``row_id``, with its circle; its own shop has ``label`` 1.
 
-    All columns of ``shops`` describe the candidate, and ``distance`` runs from the phone to it.
+    The negatives, with ``label`` 0, are neighbours of the true shop and not of the phone. All
+    columns of ``shops`` describe the candidate, and ``distance`` runs from the phone to it.
     """
-    partners = training_partners(shops) if partners is None else partners
-    described = partners.join(_as_candidates(shops), "shop_id")
-    rows = visits.withColumnRenamed("shop_id", "true_shop_id").drop("mall_id")
-    return fan_out(rows, described, "true_shop_id").withColumn("distance", squared_distance())
+    rows = visits.join(circles.of_shop, "shop_id", "left").withColumnRenamed("shop_id", "true_shop_id")
+    candidates = circles.members.join(_as_candidates(shops), "shop_id")
+    return fan_out(rows.drop("mall_id"), candidates, "circle").withColumns(
+        {"label": F.expr("int(shop_id = true_shop_id)"), "distance": squared_distance()}
+    )
 
 
 def candidate_pairs(requests: DataFrame, shops: DataFrame) -> DataFrame:

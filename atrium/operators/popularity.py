@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.operators.joins import lookup
 from atrium.sources import schemas
-from atrium.sources.scratch import checkpoint
+from atrium.sources.scratch import checkpoint, stage
 
 SHOP_COUNTS = ("mall_shop_num", "mall_buy_num", "shop_buy_num", "category_id_buy_num")
 WIFI_COUNTS = ("connected_wifi_buy_num", "max_wifi_buy_num")
@@ -68,31 +69,29 @@ def by_wifi_kind(
     return reports.selectExpr(*columns, f"inline(array({entries}))")
 
 
-def wifi_counts(counted: DataFrame, kinds: Mapping[str, str] = WIFI_KINDS) -> DataFrame:
-    """``buy_num``, the number of visits in any mall, per ``kind`` and ``bssid``."""
-    return count_by(by_wifi_kind(counted, kinds=kinds), "kind", "bssid", name="buy_num")
-
-
+@dataclass(frozen=True)
 class WifiPopularity:
     """Visits per connected and per strongest access point, counted once and attached to reports.
 
     ``strongest`` names the column that stands for the strongest access point on both sides.
     """
 
-    def __init__(self, counted: DataFrame, strongest: str = "max_wifi"):
-        self._columns = dict(zip(WIFI_COUNTS, ("connected_wifi", strongest)))
-        self._counts = checkpoint(wifi_counts(counted, self._columns))
-
-    def attach(self, reports: DataFrame, *counts: str) -> DataFrame:
-        """Add the named ``WIFI_COUNTS``, by default both; an unseen access point counts 0."""
-        counts = counts or WIFI_COUNTS
-        for count in counts:
-            column = self._columns[count]
-            table = self._counts.where(f"kind = '{count}'").selectExpr(
-                f"bssid AS {column}", f"buy_num AS {count}"
-            )
-            reports = reports.join(table, column, "left")
-        return reports.fillna(0, list(counts))
+    counts: DataFrame
+    strongest: str = "max_wifi"
+
+    @classmethod
+    def count(cls, counted: DataFrame, strongest: str = "max_wifi") -> WifiPopularity:
+        """Count visits, in any mall; all unconnected visits share the empty access point."""
+        heard = by_wifi_kind(counted, kinds=WIFI_KINDS | {"strongest": strongest})
+        return cls(stage(count_by(heard, "kind", "bssid", name="buy_num")), strongest)
+
+    def attach(self, reports: DataFrame) -> DataFrame:
+        """Add the ``WIFI_COUNTS``; an unseen access point counts 0."""
+        kinds = WIFI_KINDS | {"strongest": self.strongest}
+        for (kind, column), name in zip(kinds.items(), WIFI_COUNTS):
+            table = self.counts.where(f"kind = '{kind}'")
+            reports = reports.join(table.selectExpr(f"bssid AS {column}", f"buy_num AS {name}"), column, "left")
+        return reports.fillna(0, list(WIFI_COUNTS))
 
 
 def wifi_shop_shares(counted: DataFrame, kinds: Mapping[str, str] = WIFI_KINDS) -> DataFrame:

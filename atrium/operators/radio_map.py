@@ -9,7 +9,7 @@ from atrium.operators.joins import lookup
 from atrium.operators.popularity import count_by
 from atrium.operators.readings import fingerprint_readings
 from atrium.session import parallelism
-from atrium.sources.scratch import checkpoint
+from atrium.sources.scratch import checkpoint, stage
 
 # Signal above a noise floor of -100; a weaker reading counts like an unheard access point.
 _STRENGTH = "greatest(rssi + 100, 0)"
@@ -64,7 +64,7 @@ def locate_by_radio_map(requests: DataFrame, visits: DataFrame) -> DataFrame:
     profiles = checkpoint(shop_profiles(visits))
     norms = profiles.groupBy("mall_id", "shop_id").agg(F.expr("sum(profile * profile) AS norm"))
     faintest = norms.groupBy("mall_id").agg(F.expr("min((norm AS excess, shop_id)) AS faintest"))
-    index = lookup(profiles.where("profile > 0"), norms, ["mall_id", "shop_id"])
+    index = stage(lookup(profiles.where("profile > 0"), norms, ["mall_id", "shop_id"]))
 
     signals = checkpoint(
         fingerprint_readings(requests, "row_id", "mall_id")

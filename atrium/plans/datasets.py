@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from atrium.defaults import HOLDOUT_FROM, MIN_READINGS, NEIGHBOURS, TRAIN_FROM
 from atrium.operators import encoding, fingerprints, pairs, splits
 from atrium.operators.encoding import REPORT_FEATURES, SHOP_FEATURES, IndicatorLayout, Vocabulary
+from atrium.operators.pairs import Circles
 from atrium.operators.popularity import SHOP_COUNTS, WIFI_COUNTS, WifiPopularity, shop_features
 from atrium.operators.readings import stack_visits_requests, with_report_features
 from atrium.operators.scaling import FeatureRanges
 from atrium.session import concurrently
 from atrium.sources import schemas
 from atrium.sources.inputs import Inputs
-from atrium.sources.scratch import checkpoint
+from atrium.sources.scratch import checkpoint, stage
 from atrium.sources.writers import write_by_mall, write_table
 
 _PLACE = ("mall_id", "longitude", "latitude")
@@ -30,12 +31,11 @@ def _features(reports: DataFrame, *columns: str) -> DataFrame:
 def _popularity(
     shops: DataFrame, counted: DataFrame, strongest: str
 ) -> tuple[DataFrame, WifiPopularity]:
-    return tuple(
-        concurrently(
-            shops.sparkSession,
-            lambda: checkpoint(shop_features(shops, counted)),
-            lambda: WifiPopularity(counted, strongest),
-        )
+    """The shops with their counts, and the counts of access points."""
+    return concurrently(
+        shops.sparkSession,
+        lambda: stage(shop_features(shops, counted)),
+        lambda: WifiPopularity.count(counted, strongest),
     )
 
 
@@ -62,28 +62,30 @@ def hold_out_requests(visits: DataFrame, output_dir: str, holdout_from: str = HO
 def history_training_pairs(inputs: Inputs, output_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Write the training week's labelled pairs, with counts taken from the time before it."""
     report = ("longitude", "latitude", "connected_wifi", "max_wifi", "weekday", "hour")
-    visits = _features(splits.number_visits(inputs.visits), "row_id", "shop_id", "time_stamp", *report)
+    visits, circles = concurrently(
+        inputs.spark,
+        lambda: _features(splits.number_visits(inputs.visits), "row_id", "shop_id", "time_stamp", *report),
+        lambda: Circles.around(inputs.shops, k),
+    )
     history, train, _ = splits.split_history_train_holdout(visits)
     shops, wifi = _popularity(inputs.shops, history, "max_wifi")
-    table = pairs.training_pairs(
-        checkpoint(wifi.attach(train)), shops, pairs.training_partners(inputs.shops, k)
-    ).selectExpr(
-        *("row_id", "shop_id", "label", "mall_id", "category_id", "price"),
-        *("shop_longitude", "shop_latitude", *report, "distance", *SHOP_COUNTS, *WIFI_COUNTS),
+    candidate = ("mall_id", "category_id", "price", "shop_longitude", "shop_latitude")
+    table = pairs.training_pairs(wifi.attach(train), shops, circles).selectExpr(
+        "row_id", "shop_id", "label", *candidate, *report, "distance", *SHOP_COUNTS, *WIFI_COUNTS
     )
     return write_table(pairs.declare_features(table), f"{output_dir}/training_pairs")
 
 
 def ranked_training_pairs(inputs: Inputs, k: int = NEIGHBOURS) -> DataFrame:
     """Labelled pairs of all visits, with their distance rank and counts over those same visits."""
-    visits = _features(
-        splits.number_visits(inputs.visits), "row_id", "shop_id", *_PLACE, "connected_wifi", "max_wifi1"
+    columns = ("row_id", "shop_id", *_PLACE, "connected_wifi", "max_wifi1")
+    visits, circles = concurrently(
+        inputs.spark,
+        lambda: _features(splits.number_visits(inputs.visits), *columns),
+        lambda: Circles.around(inputs.shops, k),
     )
     shops, wifi = _popularity(inputs.shops, visits, "max_wifi1")
-    labelled = pairs.training_pairs(
-        checkpoint(wifi.attach(visits)), shops, pairs.training_partners(inputs.shops, k)
-    )
-    return pairs.with_distance_rank(labelled)
+    return pairs.with_distance_rank(pairs.training_pairs(wifi.attach(visits), shops, circles))
 
 
 def _top_wifi_reports(inputs: Inputs) -> list[DataFrame]:
@@ -99,38 +101,45 @@ def ranked_candidate_pairs(inputs: Inputs) -> DataFrame:
     """Scoring pairs of all requests, with their distance rank and counts over all visits."""
     visits, requests = _top_wifi_reports(inputs)
     shops, wifi = _popularity(inputs.shops, visits, "max_wifi1")
-    return pairs.with_distance_rank(pairs.candidate_pairs(checkpoint(wifi.attach(requests)), shops))
+    return pairs.with_distance_rank(pairs.candidate_pairs(wifi.attach(requests), shops))
 
 
 def scaled_candidate_pairs(inputs: Inputs, output_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Scoring pairs with continuous features scaled by the training ranges, saved to ``ranges``."""
-    visits, requests = _top_wifi_reports(inputs)
+    (visits, requests), circles = concurrently(
+        inputs.spark, lambda: _top_wifi_reports(inputs), lambda: Circles.around(inputs.shops, k)
+    )
     shops, wifi = _popularity(inputs.shops, visits, "max_wifi1")
-    training = pairs.training_pairs(
-        checkpoint(wifi.attach(visits)), shops, pairs.training_partners(inputs.shops, k)
+    training, candidates = concurrently(
+        inputs.spark,
+        lambda: pairs.training_pairs(wifi.attach(visits), shops, circles),
+        lambda: pairs.candidate_pairs(wifi.attach(requests), shops),
     )
     ranges = FeatureRanges.fit(training, pairs.CONTINUOUS)
     ranges.save(inputs.spark, f"{output_dir}/ranges")
-    candidates = pairs.candidate_pairs(checkpoint(wifi.attach(requests)), shops)
     return ranges.scale(candidates).selectExpr("row_id", "shop_id", *pairs.CONTINUOUS)
 
 
 def crossed_pairs(inputs: Inputs, train_from: str = TRAIN_FROM, k: int = NEIGHBOURS) -> DataFrame:
     """Training and scoring pairs with the same crosses of access point and candidate shop."""
     access_points = ("max_wifi", "connected_wifi")
-    recent = splits.since(splits.number_visits(inputs.visits), train_from)
+    numbered, circles = concurrently(
+        inputs.spark, lambda: splits.number_visits(inputs.visits), lambda: Circles.around(inputs.shops, k)
+    )
+    recent = splits.since(numbered, train_from)
     reports = _features(
         stack_visits_requests(recent, inputs.requests), "source", "row_id", "shop_id", *_PLACE, *access_points
     )
     vocabulary = Vocabulary.of_values(
         encoding.feature_values(reports, access_points).union(encoding.feature_values(inputs.shops, ["shop_id"]))
     )
-    coded = checkpoint(vocabulary.encode(reports, access_points))
+    coded = vocabulary.encode(reports, access_points)
     shops = vocabulary.encode(inputs.shops, ["shop_id"])
-    training = pairs.training_pairs(
-        coded.where("source = 'visit'"), shops, pairs.training_partners(inputs.shops, k)
+    training, scoring = concurrently(
+        inputs.spark,
+        lambda: pairs.training_pairs(coded.where("source = 'visit'"), shops, circles),
+        lambda: pairs.candidate_pairs(coded.where("source = 'request'").drop("shop_id"), shops),
     )
-    scoring = pairs.candidate_pairs(coded.where("source = 'request'").drop("shop_id"), shops)
     both = training.unionByName(scoring, allowMissingColumns=True)
     return encoding.with_crosses(both, access_points, vocabulary.size("shop_id")).select(
         "source", "row_id", "shop_id", "max_wifi_shop_id", "connected_wifi_shop_id"
@@ -208,7 +217,7 @@ def _stacked_reports(inputs: Inputs) -> DataFrame:
 
 def pruned_fingerprints(inputs: Inputs, output_dir: str, min_readings: int = MIN_READINGS) -> DataFrame:
     """Write the long fingerprint table of visits and requests to ``fingerprints``, by mall."""
-    pruned = fingerprints.prune_rare_wifi(_stacked_reports(inputs), min_readings)
+    pruned = fingerprints.pruned_fingerprints(_stacked_reports(inputs), min_readings)
     return write_by_mall(pruned, f"{output_dir}/fingerprints")
 
 

@@ -53,7 +53,8 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's scan and time features, with the past popularity of its access points."""
     inputs = Inputs.from_folder(spark, data_dir, "visits", "requests")
     history = with_report_features(splits.before(inputs.visits, TRAIN_FROM))
-    described = popularity.WifiPopularity(history).attach(with_report_features(inputs.requests))
+    requests = with_report_features(inputs.requests)
+    described = popularity.WifiPopularity.count(history).attach(requests)
     return described.select(
         "row_id", "mall_id", "connected_wifi", "max_wifi", "weekday", "hour", *popularity.WIFI_COUNTS
     )

@@ -19,12 +19,10 @@ from atrium.streaming.feeds import replay
 from atrium.streaming.frequent_wifi import FrequentWifi
 from atrium.streaming.stays import MallStays
 
-_SCHEMAS = {"visits": schemas.VISITS, "requests": schemas.REQUESTS}
-
 
 def _feed(spark: SparkSession, data_dir: str, table: str, folder: str) -> DataFrame:
     path = table_path(spark, data_dir, table)
-    return replay(spark, path, _SCHEMAS[table], f"{folder}/feeds/{table}")
+    return replay(spark, path, schemas.REPORTS[table], f"{folder}/feeds/{table}")
 
 
 def stream_locate_requests(

@@ -12,6 +12,12 @@ from pyspark.sql import SparkSession
 # Without this, Spark leaves a skewed join alone whenever splitting it would cost a later shuffle.
 _EVERYWHERE = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Scans take far more processor time than their bytes suggest, so small inputs are still split up.
+_ON_ONE_MACHINE = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -31,8 +37,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Fill in the SQL settings that the jobs count on; a value the user has set always stays."""
     settings = dict(_EVERYWHERE)
     if is_local(spark):
+        settings |= _ON_ONE_MACHINE
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        settings["spark.sql.files.openCostInBytes"] = "256k"
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -50,8 +56,8 @@ def parallelism(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        return tuple(future.result() for future in futures)

@@ -22,5 +22,6 @@ SHOPS = _schema(
 )
 VISITS = _schema(user_id=_TEXT, shop_id=_TEXT, **_REPORT)
 REQUESTS = _schema(row_id=_WHOLE, user_id=_TEXT, mall_id=_TEXT, **_REPORT)
+REPORTS = {"visits": VISITS, "requests": REQUESTS}
 PREDICTIONS = _schema(row_id=_WHOLE, shop_id=_TEXT)
 LINES = _schema(file_name=_TEXT, line_no=_WHOLE, line=_TEXT)

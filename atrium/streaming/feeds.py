@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from atrium.session import prepare
+from atrium.session import parallelism, prepare
 from atrium.sources import files
 from atrium.sources.readers import CSV_OPTIONS, is_csv, read_table
 
 REPLAY_BATCHES = 3
 
-_ROWS_PER_FILE = 250_000
+_MIN_ROWS_PER_FILE = 5_000
 
 
 def read_feed(
@@ -40,7 +39,7 @@ def replay(
     if len(table.inputFiles()) < batches:
         dealt = f"{folder}/_DEALT"
         if not files.exists(spark, dealt):
-            per_batch = max(1, math.ceil(table.count() / (batches * _ROWS_PER_FILE)))
+            per_batch = min(parallelism(spark), 1 + table.count() // (batches * _MIN_ROWS_PER_FILE))
             table.repartition(batches * per_batch).write.parquet(folder, mode="overwrite")
             files.touch(spark, dealt)
         path, table = folder, read_table(spark, folder, schema)
