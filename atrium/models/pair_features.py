@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import FeatureHasher
@@ -29,13 +30,15 @@ class FeatureSet:
 
     With ``indicator_slots``, the categorical features of the report and of the shop each become an
     indicator vector. Values are hashed to that many slots (Weinberger et al., 2009), which keeps a
-    linear model a fixed size however many ids there are.
+    linear model a fixed size however many ids there are. Without ``id_indicators``, the shares alone
+    stand for malls, shops and access points.
     """
 
     top_four: bool = False
     distance_rank: bool = False
     crossed: bool = False
     indicator_slots: int = 0
+    id_indicators: bool = True
 
     @property
     def access_points(self) -> tuple[str, ...]:
@@ -77,10 +80,11 @@ class FeatureSet:
         own = ("mall_id", "longitude", "latitude", "weekday", "hour", *self.access_points)
         return with_report_features(reports).selectExpr(*columns, *own)
 
-    def with_indicators(self, df: DataFrame, name: str, *categorical: str) -> DataFrame:
+    def with_indicators(self, df: DataFrame, name: str, kinds: Sequence[str], ids: Sequence[str]) -> DataFrame:
         """Add one indicator vector over the categorical columns, if this set has indicators."""
         if not self.indicator_slots:
             return df
+        categorical = [*kinds, *(ids if self.id_indicators else ())]
         hasher = FeatureHasher(
             numFeatures=self.indicator_slots, inputCols=categorical, categoricalCols=categorical, outputCol=name
         )
@@ -147,8 +151,8 @@ class PairFeatures:
         return self._complete(pairs.candidate_pairs(reports, self._candidates()))
 
     def _candidates(self) -> DataFrame:
-        categorical = ("category_id", "mall_id", "shop_id")
-        return self.feature_set.with_indicators(self.shops, "shop_indicators", *categorical)
+        ids = ["mall_id", "shop_id"]
+        return self.feature_set.with_indicators(self.shops, "shop_indicators", ["category_id"], ids)
 
     def _describe(self, reports: DataFrame) -> DataFrame:
         chosen = self.feature_set
@@ -158,7 +162,7 @@ class PairFeatures:
                 "mall_id", f"bssid AS {name}", f"by_shop AS {name}_by_shop", f"ap_visits AS {name}_visits"
             )
             reports = reports.join(table, ["mall_id", name], "left")
-        return chosen.with_indicators(reports, "report_indicators", *chosen.access_points, "weekday", "hour")
+        return chosen.with_indicators(reports, "report_indicators", ["weekday", "hour"], chosen.access_points)
 
     def _complete(self, paired: DataFrame, own_visit: str = "0", own_hit: str = "0") -> DataFrame:
         chosen = self.feature_set

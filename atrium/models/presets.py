@@ -29,7 +29,8 @@ _FEW_TREES = BoostedTrees(rate=0.3, depth=5, rounds=3)
 COMPACT_HISTORY = replace(HISTORY, learner=_FEW_TREES)
 COMPACT_TOP_WIFI = replace(TOP_WIFI, learner=_FEW_TREES)
 COMPACT_LINEAR = RankerSettings(
-    Logistic(c=1.0, iterations=20, tolerance=1e-3), replace(LINEAR.features, indicator_slots=2**10)
+    Logistic(c=1.0, iterations=12, tolerance=1e-3),
+    replace(LINEAR.features, indicator_slots=2**10, id_indicators=False),
 )
 COMPACT_FINGERPRINT = replace(FINGERPRINT, boosting=BoostingSettings(rate=0.5, depth=2, rounds=16))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from atrium.defaults import HOLDOUT_FROM, MIN_READINGS, NEIGHBOURS, TRAIN_FROM
 from atrium.operators import encoding, fingerprints, pairs, splits
@@ -236,5 +235,6 @@ def fingerprint_matrices(inputs: Inputs, output_dir: str, min_readings: int = MI
     )
     matrix = checkpoint(fingerprints.fingerprint_matrix(stacked, slots, labels))
     row = ("source", "row_id", "mall_id", "label")
-    write_by_mall(matrix.select(*row, fingerprints.dense_features().alias("features")), f"{output_dir}/matrix", "source")
+    dense = matrix.select(*row, fingerprints.dense_features().alias("features"))
+    write_by_mall(dense, f"{output_dir}/matrix", "source")
     return matrix.select(*row, "width", fingerprints.cells_as_text().alias("cells"))

@@ -113,15 +113,14 @@ class NeighbourStore:
         """
         spot = ["mall_id", "shop_id", "longitude", "latitude"]
         in_either = old_shops.select(*spot).unionByName(new_shops.select(*spot))
-        malls = checkpoint(in_either.groupBy(*spot).count().where("count = 1").select("mall_id").distinct())
-        before, after = (shops.join(malls, "mall_id", "left_semi") for shops in (old_shops, new_shops))
-
-        stored = self._table.read(matching=before.select("shop_id"))
-        differing = checkpoint(
-            nearest_shops(checkpoint(after), self._k)
-            .join(stored.selectExpr(*self._EDGE, "(mall_id, distance, rn) AS old"), list(self._EDGE), "full")
-            .where("NOT old <=> (mall_id, distance, rn)")
-        )
+        in_one_only = in_either.groupBy(*spot).count().where("count = 1")
+        malls = checkpoint(in_one_only.select("mall_id").distinct())
+
+        stored = self._table.read(matching=in_either.join(malls, "mall_id", "left_semi").select("shop_id"))
+        old = stored.selectExpr(*self._EDGE, "(mall_id, distance, rn) AS old")
+        fresh = nearest_shops(checkpoint(new_shops.join(malls, "mall_id", "left_semi")), self._k)
+        compared = fresh.join(old, list(self._EDGE), "full")
+        differing = checkpoint(compared.where("NOT old <=> (mall_id, distance, rn)"))
         self._table.commit(differing.where("rn IS NOT NULL"), deletes=differing.where("rn IS NULL"))
         return differing.where("NOT old.rn <=> rn").selectExpr(
             *self._EDGE,

@@ -14,6 +14,12 @@ from atrium.queries import sql
 TABLES = ("shops", "visits", "requests", "shop_lines", "visit_lines", "request_lines")
 
 
+def rows(df: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, by default all, as sorted tuples with nulls last."""
+    collected = (df.selectExpr(*columns) if columns else df).collect()
+    return sorted(map(tuple, collected), key=lambda row: [(value is None, value) for value in row])
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
@@ -48,3 +54,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_definition(result: DataFrame, query: str, data_dir: str) -> None:
     """The result equals what the query's SQL definition gives."""
     assert_same_table(result.toArrow(), run_sql(sql.definition(query), data_dir))
+
+
+def vote_hits(data_dir: str) -> int:
+    """How many held-out visits the Wi-Fi vote over all earlier visits gets right."""
+    return sum(run_sql(sql.definition("stream_accuracy_monitor"), data_dir)["hits"].to_pylist())

@@ -39,7 +39,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Generated tables of 8,000 visits, enough to judge a model by."""
+    """Generated tables of 8,000 visits, enough to measure the accuracy of a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
