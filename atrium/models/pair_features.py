@@ -16,7 +16,7 @@ from atrium.operators.pairs import Circles
 from atrium.operators.popularity import WifiPopularity, shop_features, wifi_shop_shares
 from atrium.operators.readings import TOP_WIFI, with_report_features
 from atrium.session import concurrently
-from atrium.sources.scratch import stage
+from atrium.sources.scratch import checkpoint, stage
 from atrium.sources.writers import write_table
 
 
@@ -142,7 +142,7 @@ class PairFeatures:
 
     def training_pairs(self, visits: DataFrame, circles: Circles) -> DataFrame:
         """Labelled pairs. A ``counted`` visit is left out of its own shares, lest they leak its shop."""
-        paired = pairs.training_pairs(self._describe(visits), self._candidates(), circles)
+        paired = pairs.training_pairs(checkpoint(self._describe(visits)), self._candidates(), circles)
         return self._complete(paired, own_visit="int(counted)", own_hit="int(counted) * label")
 
     def scoring_pairs(self, requests: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.geometry import z_order
-from atrium.operators.joins import lookup
+from atrium.operators.joins import Measured, lookup
 from atrium.operators.numbering import running_total
 from atrium.operators.rules import WifiVote
-from atrium.sources.scratch import checkpoint, stage
 
 # A visit weighs ten units plus one per reading, so a shard holds about 10,000 ordinary visits.
 SHARD_LOAD = 200_000
@@ -27,13 +26,13 @@ class ShardRouter:
 
     def __init__(self, visits: DataFrame, shops: DataFrame, shard_load: int = SHARD_LOAD):
         loads = visits.groupBy("mall_id").agg(F.expr(f"sum({_LOAD}) AS mall_load"))
-        busy = checkpoint(loads.where(f"mall_load > {shard_load}"))
+        busy = Measured.of(loads.where(f"mall_load > {shard_load}"))
         self._vote = None
-        if busy.isEmpty():
+        if busy.table.isEmpty():
             return
 
-        visits, shops = (table.join(busy, "mall_id", "left_semi") for table in (visits, shops))
-        self._vote = WifiVote(visits, shops, stored=True)
+        visits, shops = (lookup(table, busy, "mall_id", "left_semi") for table in (visits, shops))
+        self._vote = WifiVote(visits, shops)
         anchors = (
             self._vote.locate(visits)
             .groupBy("predicted")
@@ -44,7 +43,7 @@ class ShardRouter:
         lines = lined_up.groupBy("mall_id").agg(
             F.expr("min(up_to - load) AS origin"), F.expr("sum(load) AS length")
         )
-        self._spans = stage(
+        self._spans = Measured.of(
             lookup(lined_up, lines, "mall_id").selectExpr(
                 "predicted",
                 "up_to - load - origin AS start",
@@ -57,6 +56,6 @@ class ShardRouter:
         """Add ``shard`` to valid reports that have a ``row_id``."""
         if self._vote is None:
             return reports.selectExpr("*", "0L AS shard")
-        anchored = self._vote.locate(reports).join(self._spans, "predicted", "left")
+        anchored = lookup(self._vote.locate(reports), self._spans, "predicted")
         shard = "coalesce((start + pmod(xxhash64(row_id), load)) DIV stretch, 0)"
         return anchored.selectExpr(*reports.columns, f"{shard} AS shard")

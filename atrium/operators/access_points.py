@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.aggregates import leader
-from atrium.operators.joins import lookup
+from atrium.operators.joins import Measured, lookup
 from atrium.operators.popularity import count_by
 from atrium.operators.readings import fingerprint_readings, hearings, with_strongest_wifi
 from atrium.operators.rules import favourite_shops
+from atrium.session import concurrently
 from atrium.sources.scratch import checkpoint, stage
 
 _IN_MALL = ["mall_id", "bssid"]
@@ -21,7 +22,7 @@ _IN_MALL = ["mall_id", "bssid"]
 def roaming_access_points(reports: DataFrame) -> DataFrame:
     """Access points heard in several malls, such as phone hotspots, and where they are heard most."""
     heard = hearings(reports, "mall_id", "user_id")
-    roaming = checkpoint(
+    roaming = Measured.of(
         count_by(heard, *_IN_MALL, name="scans")
         .groupBy("bssid")
         .agg(
@@ -34,27 +35,27 @@ def roaming_access_points(reports: DataFrame) -> DataFrame:
     )
     # Few access points roam, so users are told apart only for those.
     users = (
-        heard.join(roaming, "bssid", "left_semi")
+        lookup(heard, roaming, "bssid", "left_semi")
         .groupBy("bssid")
         .agg(F.expr("count(DISTINCT user_id) AS users"))
     )
-    return roaming.join(users, "bssid").select(
+    return roaming.table.join(users, "bssid").select(
         "bssid", "malls", "scans", "users", "top_mall_id", "top_mall_scans"
     )
 
 
 def wifi_drift_by_mall(visits: DataFrame, requests: DataFrame) -> DataFrame:
     """Per mall, how far the access points of the requests differ from those known from visits."""
-    known = checkpoint(hearings(visits, "mall_id").distinct().withColumn("known", F.lit(True)))
-    asked = checkpoint(
-        hearings(with_strongest_wifi(requests), "row_id", "mall_id", "max_wifi").selectExpr(
-            "row_id", *_IN_MALL, "bssid = max_wifi AS strongest"
-        )
+    heard = hearings(with_strongest_wifi(requests), "row_id", "mall_id", "max_wifi")
+    known, asked = concurrently(
+        visits.sparkSession,
+        lambda: Measured.of(hearings(visits, "mall_id").distinct().withColumn("known", F.lit(True))),
+        lambda: checkpoint(heard.selectExpr("row_id", *_IN_MALL, "bssid = max_wifi AS strongest")),
     )
     access_points = (
         asked.selectExpr(*_IN_MALL, "true AS asked")
         .distinct()
-        .join(known, _IN_MALL, "full")
+        .join(known.table, _IN_MALL, "full")
         .groupBy("mall_id")
         .agg(
             F.expr("count_if(known AND asked) AS shared_aps"),
@@ -63,7 +64,7 @@ def wifi_drift_by_mall(visits: DataFrame, requests: DataFrame) -> DataFrame:
         )
     )
     coverage = (
-        asked.join(known, _IN_MALL, "left")
+        lookup(asked, known, _IN_MALL)
         .groupBy("row_id", "mall_id")
         .agg(F.expr("count(known) AS known"), F.expr("count_if(known AND strongest) AS strongest"))
         .groupBy("mall_id")
@@ -81,9 +82,10 @@ def infer_mall(requests: DataFrame, visits: DataFrame) -> DataFrame:
 
     An access point votes for its home, the mall where most visits hear it.
     """
-    heard = count_by(hearings(visits, "mall_id"), *_IN_MALL, name="visits")
+    asked = checkpoint(hearings(requests.withColumnRenamed("mall_id", "given_mall_id"), "row_id", "given_mall_id"))
+    relevant = lookup(hearings(visits, "mall_id"), asked.select("bssid").distinct(), "bssid", "left_semi")
+    heard = count_by(relevant, *_IN_MALL, name="visits")
     homes = heard.groupBy("bssid").agg(leader("mall_id", "visits").alias("mall_id"))
-    asked = hearings(requests.withColumnRenamed("mall_id", "given_mall_id"), "row_id", "given_mall_id")
     return (
         lookup(asked, homes, "bssid")
         .groupBy("row_id", "given_mall_id", "mall_id")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from atrium.defaults import CROSS_BASE
 from atrium.operators.numbering import number_rows
 from atrium.operators.readings import TOP_WIFI
+from atrium.sources.scratch import stage
 
 REPORT_FEATURES = ("connected_wifi", *TOP_WIFI, "weekday", "hour")
 SHOP_FEATURES = ("category_id", "mall_id", "shop_id")
@@ -54,7 +55,7 @@ class Vocabulary:
         numbered = number_rows(distinct, ["feature", "value"], "overall")
         extents = numbered.groupBy("feature").agg(F.min("overall"), F.count("*")).collect()
         first = _by_feature({feature: start for feature, start, _ in extents})
-        codes = numbered.selectExpr("feature", "value", f"overall - {first} AS code")
+        codes = stage(numbered.selectExpr("feature", "value", f"overall - {first} AS code"))
         return cls(codes, {feature: size for feature, _, size in extents})
 
     @classmethod

@@ -17,7 +17,8 @@ from atrium.operators.readings import with_report_features, with_strongest_wifi
 from atrium.operators.rules import WifiVote, baseline_answers
 from atrium.operators.spatial import ShopIndex
 from atrium.operators.validation import attach_shop
-from atrium.session import parallelism
+from atrium.session import concurrently, parallelism
+from atrium.sources.scratch import checkpoint
 
 THRESHOLDS_PCT = (10, 20, 30, 40, 50, 60, 70, 80, 90)
 
@@ -85,8 +86,8 @@ def compare_baseline_rules(known: DataFrame, tested: DataFrame, shops: DataFrame
 def shop_confusions(known: DataFrame, tested: DataFrame, shops: DataFrame) -> DataFrame:
     """Which shop the Wi-Fi vote names in place of which, and for what share of its visits."""
     located = WifiVote(known, shops).locate(tested)
-    outcomes = count_by(located, "mall_id", "shop_id", "predicted", name="visits")
-    totals = count_by(tested, "shop_id", name="true_visits")
+    outcomes = checkpoint(count_by(located, "mall_id", "shop_id", "predicted", name="visits"))
+    totals = outcomes.groupBy("shop_id").agg(F.expr("sum(visits) AS true_visits"))
     return lookup(outcomes.where("predicted != shop_id"), totals, "shop_id").selectExpr(
         "mall_id",
         "shop_id AS true_shop_id",
@@ -116,9 +117,12 @@ def share_threshold_metrics(
     The pairs are every tested visit with every shop of its mall, but they are never built: a pair
     can be predicted positive only where the share is above 0, and all others follow from totals.
     """
-    shares = wifi_shop_shares(with_strongest_wifi(known), {"strongest": "max_wifi"})
     strongest = with_strongest_wifi(tested).withColumnRenamed("max_wifi", "bssid")
-    in_shop = count_by(strongest, "mall_id", "bssid", "shop_id", name="in_shop")
+    shares, in_shop = concurrently(
+        shops.sparkSession,
+        lambda: wifi_shop_shares(with_strongest_wifi(known), {"strongest": "max_wifi"}),
+        lambda: checkpoint(count_by(strongest, "mall_id", "bssid", "shop_id", name="in_shop")),
+    )
     in_mall = in_shop.groupBy("mall_id", "bssid").agg(F.expr("sum(in_shop) AS in_mall"))
 
     scored = lookup(shares, in_mall, ["mall_id", "bssid"], "inner").join(

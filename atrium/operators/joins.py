@@ -1,64 +1,96 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-No table that grows with the data is given a broadcast hint: Spark broadcasts a side when it has
-measured it to be small, and shuffles it otherwise.
+Spark's size estimates are far off after a join or an explode, so the smaller side is written to
+scratch storage and measured. It is broadcast only if it proves small, and shuffled otherwise.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.session import parallelism
-from atrium.sources.scratch import checkpoint
+from atrium.sources import files
+from atrium.sources.scratch import checkpoint, scratch_path, stage
 
-LANE = "lane"
+BROADCAST_BYTES = 8 * 2**20
 
+_LANE = "_lane"
 _ROWS_PER_TASK = 25_000
 _LANES_PER_TASK = 32
 _MAX_HOT_KEYS = 1_000_000
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join rows to a table that was aggregated by the join key, and so has few rows for each.
+@dataclass(frozen=True)
+class Measured:
+    """A table computed once, and whether its files are small enough to broadcast."""
 
-    Adaptive execution splits a hot key over many tasks, but only when both sides of the join come
-    straight from a shuffle. An aggregate on the join key does not, so it is rebalanced first.
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame | Measured) -> Measured:
+        """Stage and measure a table, unless that has been done."""
+        if isinstance(table, Measured):
+            return table
+        spark = table.sparkSession
+        path = scratch_path(spark, "lookup")
+        staged = stage(table, path)
+        allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return cls(staged, allowed and files.total_bytes(spark, path) <= BROADCAST_BYTES)
+
+
+def lookup(rows: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a table that has few rows for each key.
+
+    Beyond the broadcast limit, adaptive execution splits a hot key over many tasks. It can do so
+    only when both sides come straight from a shuffle, which staging ensures even for an aggregate.
     """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    measured = Measured.of(table)
+    side = measured.table.hint("broadcast" if measured.is_small else "merge")
+    return rows.join(side, on if isinstance(on, str) else list(on), how)
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, key: str, row_id: str = "row_id") -> DataFrame:
     """Inner join in which each row meets many partners, with the output spread evenly over tasks.
 
     Adaptive execution sizes tasks by what enters a join, which is a hundredth of what leaves this
-    one. So each key is salted into as many lanes as its share of the rows calls for, and only the
-    partners of such keys are repeated.
-
-    The result is partitioned by its ``LANE`` column and a row's pairs share one lane, so grouping
-    or ranking by ``(row_id, LANE)`` needs no shuffle of the pairs.
+    one, so the rows are spread beforehand. A row's pairs stay in one task, and grouping or ranking
+    them by :func:`same_row` needs no shuffle.
     """
-    rows = checkpoint(rows)
+    measured = Measured.of(partners)
+    if not measured.is_small:
+        return _salted_join(checkpoint(rows), measured.table, key, row_id)
+    spread = rows.repartition(parallelism(rows.sparkSession), row_id).sortWithinPartitions(row_id)
+    return lookup(spread, measured, key, "inner")
+
+
+def same_row(pairs: DataFrame, row_id: str = "row_id") -> list[str]:
+    """The columns by which to group the pairs that :func:`fan_out` made of one row."""
+    return [row_id, _LANE] if _LANE in pairs.columns else [row_id]
+
+
+def _salted_join(rows: DataFrame, partners: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Salt each key into as many lanes as its rows call for, repeating its partners in each lane."""
     total = rows.count()
     tasks = max(parallelism(rows.sparkSession), math.ceil(total / _ROWS_PER_TASK))
     lane_rows = max(1, math.ceil(total / min(tasks * _LANES_PER_TASK, _MAX_HOT_KEYS)))
-    # Fewer than _MAX_HOT_KEYS keys can have more than lane_rows rows, which bounds the broadcast.
     lanes = rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {lane_rows}) AS lanes"))
+    # Fewer than _MAX_HOT_KEYS keys can have more than lane_rows rows, which bounds the broadcast.
     hot_keys = F.broadcast(checkpoint(lanes.where("lanes > 1")))
 
     def in_lanes(side: DataFrame, salt: str) -> DataFrame:
         return (
             side.join(hot_keys, key, "left")
             .selectExpr("*", f"{salt} AS salt")
-            .selectExpr(*side.columns, f"concat(salt, ':', {key}) AS {LANE}")
-            .repartition(tasks, LANE)
+            .selectExpr(*side.columns, f"concat(salt, ':', {key}) AS {_LANE}")
+            .repartition(tasks, _LANE)
         )
 
     salted_rows = in_lanes(rows, f"pmod(xxhash64({row_id}), coalesce(lanes, 1))")
     repeated_partners = in_lanes(partners, "explode(sequence(0, coalesce(lanes, 1) - 1))")
-    return salted_rows.join(repeated_partners.drop(key).hint("merge"), LANE)
+    return salted_rows.join(repeated_partners.drop(key).hint("merge"), _LANE)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from atrium.defaults import NEIGHBOURS
 from atrium.functions.geometry import squared_distance
-from atrium.operators.joins import LANE, fan_out
+from atrium.operators.joins import fan_out, same_row
 from atrium.operators.spatial import ShopIndex
 from atrium.session import parallelism
 
@@ -38,13 +38,14 @@ def shop_pairs(shops: DataFrame) -> DataFrame:
     others = shops.selectExpr(
         "mall_id", "shop_id AS neighbour_id", "longitude AS shop_longitude", "latitude AS shop_latitude"
     )
-    return fan_out(shops, others, "mall_id", row_id="shop_id").select(
-        LANE, "mall_id", "shop_id", "neighbour_id", squared_distance().alias("distance")
-    )
+    pairs = fan_out(shops, others, "mall_id", row_id="shop_id")
+    return pairs.withColumn("distance", squared_distance())
 
 
 def neighbour_average_rank(shops: DataFrame) -> DataFrame:
     """:func:`shop_pairs` with ``avg_rank`` by rising distance; ties share the mean of their ranks."""
-    outwards = Window.partitionBy("shop_id", LANE).orderBy("distance")
+    pairs = shop_pairs(shops)
+    outwards = Window.partitionBy(*same_row(pairs, "shop_id")).orderBy("distance")
     first_rank, last_rank = F.rank().over(outwards), F.count("*").over(outwards)
-    return shop_pairs(shops).withColumn("avg_rank", (first_rank + last_rank) / 2).drop(LANE)
+    mean_rank = ((first_rank + last_rank) / 2).alias("avg_rank")
+    return pairs.select("mall_id", "shop_id", "neighbour_id", "distance", mean_rank)

@@ -7,8 +7,9 @@ partition counts for itself, starting from the total of the partitions before it
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.operators.joins import lookup
@@ -17,26 +18,20 @@ from atrium.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
+# The lower 33 bits of these ids count the rows of a partition.
+_PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+
 
 def _in_ranges(df: DataFrame, order: Order) -> DataFrame:
     ranges = df.repartitionByRange(parallelism(df.sparkSession), *order).sortWithinPartitions(*order)
-    return checkpoint(
-        ranges.selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"
-        )
-    )
+    return checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _range", f"{_PLACE_IN_PARTITION} AS _place"))
 
 
-def _carried_over(ranges: DataFrame, weight: str, origin: str = "0") -> Column:
-    """For each row, the weight of all earlier ranges, less the aggregate ``origin`` of its own."""
-    per_range = ranges.groupBy("_range").agg(F.expr(f"sum({weight})"), F.expr(f"min({origin})"))
-    figures = {number: (total, start) for number, total, start in per_range.collect()}
-    offsets, so_far = [], 0
-    for number in range(max(figures, default=0) + 1):
-        total, start = figures.get(number, (0, 0))
-        offsets.append(f"{so_far - start}L")
-        so_far += total
-    return F.expr(f"array({', '.join(offsets)})[_range]")
+def _carried_over(ranges: DataFrame, weight: str) -> str:
+    """SQL for the total weight of the ranges before a row's own; one number per range is collected."""
+    totals = dict(ranges.groupBy("_range").agg(F.expr(f"sum({weight})")).collect())
+    offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    return f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]"
 
 
 def number_rows(df: DataFrame, order: Order, name: str, copies: bool = False) -> DataFrame:
@@ -51,8 +46,7 @@ def number_rows(df: DataFrame, order: Order, name: str, copies: bool = False) ->
         df = df.sortWithinPartitions(*order).withColumn("_copy", F.monotonically_increasing_id())
         order = [*order, "_copy"]
     ranges = _in_ranges(df, order)
-    position = F.col("_place") + _carried_over(ranges, weight="1", origin="_place")
-    return ranges.select(*columns, position.alias(name))
+    return ranges.selectExpr(*columns, f"{_carried_over(ranges, '1')} + _place AS {name}")
 
 
 def number_within(df: DataFrame, group: str, order: Order, name: str, size: str) -> DataFrame:
@@ -69,8 +63,19 @@ def number_within(df: DataFrame, group: str, order: Order, name: str, size: str)
 def running_total(df: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
     """Add the sum of an integer column over each row and all rows before it in ``order``."""
     ranges = _in_ranges(df, order)
-    within_range = F.sum(weight).over(Window.partitionBy("_range").orderBy("_place"))
-    return ranges.select(*df.columns, (within_range + _carried_over(ranges, weight)).alias(name))
+    within_range = f"sum({weight}) OVER (PARTITION BY _range ORDER BY _place)"
+    return ranges.selectExpr(*df.columns, f"{_carried_over(ranges, weight)} + {within_range} AS {name}")
+
+
+def number_among(df: DataFrame, order: Order, flag: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The flagged rows and the others, each with the number of flagged rows before it in ``order``."""
+    ranges = _in_ranges(df, order)
+    earlier = _carried_over(ranges, f"int({flag})")
+    # After a filter, a row's place in its partition is its place among its own kind.
+    return (
+        ranges.where(flag).selectExpr(*df.columns, f"{earlier} + {_PLACE_IN_PARTITION} AS {name}"),
+        ranges.where(f"NOT {flag}").selectExpr(*df.columns, f"{earlier} + _place - {_PLACE_IN_PARTITION} AS {name}"),
+    )
 
 
 def with_unique_id(df: DataFrame, name: str = "row_id") -> DataFrame:

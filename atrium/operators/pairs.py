@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from atrium.defaults import NEIGHBOURS
 from atrium.functions.geometry import squared_distance
-from atrium.operators.joins import LANE, fan_out, lookup
+from atrium.operators.joins import fan_out, lookup, same_row
 from atrium.operators.neighbours import nearest_shops
 from atrium.operators.popularity import SHOP_COUNTS, WIFI_COUNTS, mall_sizes
 from atrium.sources.scratch import stage
@@ -87,12 +87,8 @@ def candidate_pairs(requests: DataFrame, shops: DataFrame) -> DataFrame:
     return pairs.withColumn("distance", squared_distance())
 
 
-def _of_report(pairs: DataFrame) -> list[str]:
-    return ["row_id", LANE] if LANE in pairs.columns else ["row_id"]
-
-
 def _with_falling_rank(pairs: DataFrame, measure: str) -> DataFrame:
-    falling = Window.partitionBy(*_of_report(pairs)).orderBy(F.desc(measure), "shop_id")
+    falling = Window.partitionBy(*same_row(pairs)).orderBy(F.desc(measure), "shop_id")
     return pairs.withColumn("rn", F.row_number().over(falling))
 
 
@@ -109,7 +105,8 @@ def top_shops(scored: DataFrame, k: int) -> DataFrame:
 
 def best_shop(scored: DataFrame) -> DataFrame:
     """The candidate of each report with the highest ``score``; the lowest id wins a tie."""
-    return top_shops(scored, 1).drop("rn")
+    best = scored.groupBy(*same_row(scored)).agg(F.expr("min((-score AS shortfall, shop_id)) AS best"))
+    return best.selectExpr("row_id", "best.shop_id", "-best.shortfall AS score")
 
 
 def declare_features(pairs: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def shop_features(shops: DataFrame, counted: DataFrame) -> DataFrame:
 
     The visits are aggregated once, by shop. Mall and category counts are sums of those counts.
     """
-    visited = lookup(shops, count_by(counted, "shop_id", name="visits"), "shop_id")
+    visited = shops.join(count_by(counted, "shop_id", name="visits"), "shop_id", "left")
     per_shop = checkpoint(visited.withColumn("shop_buy_num", F.expr("coalesce(visits, 0)")))
     per_mall = per_shop.groupBy("mall_id").agg(
         F.expr("count(*) AS mall_shop_num"), F.expr("sum(shop_buy_num) AS mall_buy_num")

@@ -5,14 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from atrium.operators.joins import lookup
-from atrium.operators.popularity import count_by
-from atrium.operators.readings import fingerprint_readings
+from atrium.functions.scans import fingerprint
+from atrium.operators.joins import Measured, lookup
 from atrium.session import parallelism
-from atrium.sources.scratch import checkpoint, stage
+from atrium.sources.scratch import checkpoint
 
-# Signal above a noise floor of -100; a weaker reading counts like an unheard access point.
-_STRENGTH = "greatest(rssi + 100, 0)"
+
+def _strength(rssi: str) -> str:
+    """Signal above a noise floor of -100; a weaker reading counts like an unheard access point."""
+    return f"greatest({rssi} + 100, 0)"
+
+
+def _heard_in_shops(visits: DataFrame) -> DataFrame:
+    """The fingerprint readings of the visits; ``firsts`` is 1 for one reading of each, else 0."""
+    readings = visits.select("mall_id", "shop_id", F.posexplode(fingerprint()).alias("place", "reading"))
+    return readings.selectExpr("mall_id", "shop_id", "reading.bssid", "reading.rssi", "int(place = 0) AS firsts")
+
+
+def with_shop_visits(summary: DataFrame) -> DataFrame:
+    """Add each shop's ``visits`` to an aggregate that sums ``firsts``, without a second scan."""
+    summary = checkpoint(summary)
+    return lookup(summary, summary.groupBy("shop_id").agg(F.expr("sum(firsts) AS visits")), "shop_id")
 
 
 def shop_radio_map(visits: DataFrame) -> DataFrame:
@@ -22,7 +35,9 @@ def shop_radio_map(visits: DataFrame) -> DataFrame:
     a shop's visits are never gathered.
     """
     signal = ["shop_id", "bssid"]
-    histogram = count_by(fingerprint_readings(visits, "shop_id"), *signal, "rssi", name="times")
+    histogram = _heard_in_shops(visits).groupBy(*signal, "rssi").agg(
+        F.expr("count(*) AS times"), F.expr("sum(firsts) AS firsts")
+    )
     rising = Window.partitionBy(*signal).orderBy("rssi")
     whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lower_middle = "min(if(2 * up_to >= heard, rssi, NULL))"
@@ -31,27 +46,24 @@ def shop_radio_map(visits: DataFrame) -> DataFrame:
         histogram.withColumns({"up_to": F.sum("times").over(rising), "heard": F.sum("times").over(whole)})
         .groupBy(*signal, "heard")
         .agg(
+            F.expr("sum(firsts) AS firsts"),
             F.expr("min(rssi) AS min_rssi"),
             F.expr("max(rssi) AS max_rssi"),
             F.expr("sum(rssi * times) / heard AS mean_rssi"),
             F.expr(f"({lower_middle} + {upper_middle}) / 2 AS median_rssi"),
         )
     )
-    return lookup(summary, count_by(visits, "shop_id", name="visits"), "shop_id").selectExpr(
+    return with_shop_visits(summary).selectExpr(
         *signal, "heard", "heard / visits AS heard_share", "min_rssi", "max_rssi", "mean_rssi", "median_rssi"
     )
 
 
 def shop_profiles(visits: DataFrame) -> DataFrame:
     """``profile``: an access point's mean strength over all of a shop's visits, rounded down."""
-    totals = (
-        fingerprint_readings(visits, "mall_id", "shop_id")
-        .groupBy("mall_id", "shop_id", "bssid")
-        .agg(F.expr(f"sum({_STRENGTH}) AS strength"))
-    )
-    return lookup(totals, count_by(visits, "shop_id", name="visits"), "shop_id").selectExpr(
-        "mall_id", "shop_id", "bssid", "strength DIV visits AS profile"
+    totals = _heard_in_shops(visits).groupBy("mall_id", "shop_id", "bssid").agg(
+        F.expr(f"sum({_strength('rssi')}) AS strength"), F.expr("sum(firsts) AS firsts")
     )
+    return with_shop_visits(totals).selectExpr("mall_id", "shop_id", "bssid", "strength DIV visits AS profile")
 
 
 def locate_by_radio_map(requests: DataFrame, visits: DataFrame) -> DataFrame:
@@ -61,27 +73,29 @@ def locate_by_radio_map(requests: DataFrame, visits: DataFrame) -> DataFrame:
     an index from access point to shops, so a request meets only shops it shares a signal with. Of
     all the others only the one with the faintest profile can win, and it is added by itself.
     """
-    profiles = checkpoint(shop_profiles(visits))
-    norms = profiles.groupBy("mall_id", "shop_id").agg(F.expr("sum(profile * profile) AS norm"))
-    faintest = norms.groupBy("mall_id").agg(F.expr("min((norm AS excess, shop_id)) AS faintest"))
-    index = stage(lookup(profiles.where("profile > 0"), norms, ["mall_id", "shop_id"]))
-
-    signals = checkpoint(
-        fingerprint_readings(requests, "row_id", "mall_id")
-        .selectExpr("row_id", "mall_id", "bssid", f"{_STRENGTH} AS strength")
-        .repartition(parallelism(requests.sparkSession), "row_id")
+    profiles = shop_profiles(visits)
+    norms = Measured.of(profiles.groupBy("mall_id", "shop_id").agg(F.expr("sum(profile * profile) AS norm")))
+    # No real access point has the empty name, so it can lead every request to that faintest shop.
+    faintest = (
+        norms.table.groupBy("mall_id")
+        .agg(F.expr("min((norm, shop_id)) AS shop"))
+        .selectExpr("mall_id", "shop.*", "'' AS bssid", "0L AS profile")
     )
-    overlapping = (
-        signals.join(index, ["mall_id", "bssid"])
-        .groupBy("row_id", "shop_id", "norm")
-        .agg(F.expr("norm - 2 * sum(strength * profile) AS excess"))
-        .groupBy("row_id")
-        .agg(F.expr("min((excess, shop_id)) AS overlapping"))
+    index = lookup(profiles.where("profile > 0"), norms, ["mall_id", "shop_id"]).unionByName(faintest)
+
+    strengths = f"transform(heard, reading -> (reading.bssid, {_strength('reading.rssi')} AS strength))"
+    signals = (
+        requests.repartition(parallelism(requests.sparkSession), "row_id")
+        .withColumn("heard", fingerprint())
+        .withColumn("heard", F.expr(f"array_append({strengths}, ('' AS bssid, 0 AS strength))"))
+        .withColumn("own", F.expr("aggregate(heard.strength, 0L, (total, one) -> total + one * one)"))
+        .selectExpr("row_id", "mall_id", "own", "inline_outer(heard)")
     )
-    scans = signals.groupBy("row_id", "mall_id").agg(F.expr("sum(strength * strength) AS own"))
     return (
-        lookup(scans, faintest, "mall_id", "inner")
-        .join(overlapping, "row_id", "left")
-        .selectExpr("row_id", "own", "least(faintest, overlapping) AS best")
-        .selectExpr("row_id", "best.shop_id", "own + best.excess AS gap")
+        lookup(signals, index, ["mall_id", "bssid"], "inner")
+        .groupBy("row_id", "shop_id")
+        .agg(F.expr("max(own + norm) - 2 * sum(strength * profile) AS gap"))
+        .groupBy("row_id")
+        .agg(F.expr("min((gap, shop_id)) AS best"))
+        .select("row_id", "best.shop_id", "best.gap")
     )

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.aggregates import leader
-from atrium.operators.joins import lookup
+from atrium.operators.joins import Measured, lookup
 from atrium.operators.popularity import count_by
 from atrium.operators.readings import with_strongest_wifi
 from atrium.operators.spatial import ShopIndex
-from atrium.sources.scratch import stage
+from atrium.session import concurrently
+from atrium.sources.scratch import checkpoint
 
 
 def favourite_shops(known: DataFrame, *keys: str, name: str) -> DataFrame:
@@ -29,14 +32,14 @@ def locate_nearest(requests: DataFrame, shops: DataFrame) -> DataFrame:
 class WifiVote:
     """Names the mall's shop with most known visits that share the report's strongest access point.
 
-    Without such a visit it falls back on the shop nearest to the phone. A vote that will be applied
-    many times should be ``stored``, so that the known visits are counted only once.
+    Without such a visit it falls back on the shop nearest to the phone.
     """
 
-    def __init__(self, known: DataFrame, shops: DataFrame, stored: bool = False):
+    def __init__(self, known: DataFrame, shops: DataFrame):
         votes = favourite_shops(with_strongest_wifi(known), "max_wifi", name="voted")
-        self._votes = stage(votes) if stored else votes
-        self._index = ShopIndex(shops, stored=stored)
+        self._votes, self._index = concurrently(
+            shops.sparkSession, lambda: Measured.of(votes), lambda: ShopIndex(shops)
+        )
 
     def locate(self, reports: DataFrame) -> DataFrame:
         """Add the ``predicted`` shop and the ``rule`` that chose it, ``wifi`` or ``nearest``."""
@@ -53,13 +56,15 @@ def baseline_answers(known: DataFrame, tested: DataFrame, shops: DataFrame) -> D
 
     Both sets of visits need their report features. A rule that has no answer gives null.
     """
-    answers = ShopIndex(shops).with_nearest(tested).withColumn("nearest", F.expr("nearest[0].shop_id"))
-    connected = known.where("connected_wifi != ''")
-    for rule, visits, keys in (
-        ("popular", known, []),
-        ("strongest", known, ["max_wifi"]),
-        ("connected", connected, ["connected_wifi"]),
-    ):
-        answers = lookup(answers, favourite_shops(visits, *keys, name=rule), ["mall_id", *keys])
-    rules = ["nearest", "popular", "strongest", "connected"]
-    return answers.unpivot(["mall_id", "shop_id"], rules, "rule", "predicted")
+    clues = {"popular": [], "strongest": ["max_wifi"], "connected": ["connected_wifi"]}
+    connected = "nullif(connected_wifi, '') AS connected_wifi"
+    known = checkpoint(known.selectExpr("mall_id", "shop_id", "max_wifi", connected))
+    index, *favourites = concurrently(
+        shops.sparkSession,
+        partial(ShopIndex, shops),
+        *(partial(Measured.of, favourite_shops(known, *keys, name=rule)) for rule, keys in clues.items()),
+    )
+    answers = index.with_nearest(tested).withColumn("nearest", F.expr("nearest[0].shop_id"))
+    for table, keys in zip(favourites, clues.values()):
+        answers = lookup(answers, table, ["mall_id", *keys])
+    return answers.unpivot(["mall_id", "shop_id"], ["nearest", *clues], "rule", "predicted")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.functions.geometry import squared_distance_sql, z_order
-from atrium.operators.joins import lookup
+from atrium.operators.joins import Measured, lookup
 from atrium.operators.numbering import number_within
 from atrium.operators.popularity import mall_sizes
 from atrium.sources.scratch import checkpoint, stage
@@ -31,19 +31,19 @@ class ShopIndex:
 
     A mall of at most ``listed_shops`` shops becomes one array, which a point searches within its
     own row. Larger malls go into a tree of bounding boxes, searched by one join per level.
-    An index that will be searched many times should be ``stored``, so that it is built only once.
     """
 
-    def __init__(self, shops: DataFrame, listed_shops: int = LISTED_SHOPS, stored: bool = False):
+    def __init__(self, shops: DataFrame, listed_shops: int = LISTED_SHOPS):
         spots = shops.selectExpr("mall_id", "shop_id AS id", "longitude AS x", "latitude AS y")
         large_malls = mall_sizes(shops).where(f"mall_shop_num > {listed_shops}")
         largest = large_malls.agg(F.max("mall_shop_num")).first()[0]
         self._tree = None
         if largest is not None:
-            self._tree = _BoxTree(lookup(spots, large_malls, "mall_id", "left_semi"), largest)
+            large_malls = Measured.of(large_malls)
+            self._tree = _BoxTree(spots, large_malls, largest)
             spots = lookup(spots, large_malls, "mall_id", "left_anti")
         lists = spots.groupBy("mall_id").agg(F.expr("collect_list(struct(id, x, y)) AS listed"))
-        self._lists = stage(lists) if stored else lists
+        self._lists = Measured.of(lists)
 
     def with_nearest(self, points: DataFrame, k: int = 1) -> DataFrame:
         """Add ``nearest``: up to ``k`` of ``(distance, shop_id)`` in order; null in unknown malls."""
@@ -87,7 +87,8 @@ class _BoxTree:
     many shops share one spot. The boxes of the lowest level are the shops themselves.
     """
 
-    def __init__(self, spots: DataFrame, largest: int):
+    def __init__(self, spots: DataFrame, malls: Measured, largest: int):
+        spots = lookup(spots, malls, "mall_id", "left_semi")
         ordered = number_within(spots, "mall_id", [z_order("x", "y"), "x", "y", "id"], "box", "size")
         boxes = ordered.selectExpr(
             "mall_id",
@@ -100,10 +101,10 @@ class _BoxTree:
             "id AS first_id",
             "id AS last_id",
         )
-        self._malls = spots.select("mall_id").distinct()
+        self._malls = malls
         self._levels: list[DataFrame] = []
         while not self._levels or _BRANCHES ** len(self._levels) < largest:
-            level = checkpoint(boxes.withColumn("parent", F.expr(f"box DIV {_BRANCHES}")))
+            level = stage(boxes.withColumn("parent", F.expr(f"box DIV {_BRANCHES}")))
             self._levels.insert(0, level)
             boxes = level.groupBy("mall_id", F.col("parent").alias("box")).agg(
                 F.sum("shops").alias("shops"),

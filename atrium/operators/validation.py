@@ -2,6 +2,7 @@
 
 A row's fault is the first that applies of ``bad_time``, ``bad_position``, ``bad_scan`` and
 ``unknown_place``. Wherever reports are checked against ``shops``, those are the valid shops.
+They come straight from files, so Spark knows their size and broadcasts them only if they are few.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from atrium.functions.geometry import is_position
 from atrium.functions.scans import is_scan
 from atrium.functions.times import is_time
-from atrium.operators.joins import lookup
 
 
 class InvalidInputError(ValueError):
@@ -30,7 +30,8 @@ def _report_fault(known_place: Column) -> Column:
 
 
 def _malls(shops: DataFrame) -> DataFrame:
-    return shops.select("mall_id").distinct()
+    # Spark splits a hot key only if the other side is not already partitioned by it, hence the hint.
+    return shops.select("mall_id").distinct().hint("rebalance")
 
 
 def well_formed(reports: DataFrame) -> DataFrame:
@@ -56,13 +57,13 @@ def valid_visits(raw_visits: DataFrame, shops: DataFrame) -> DataFrame:
 
 def valid_requests(raw_requests: DataFrame, shops: DataFrame) -> DataFrame:
     """Faultless requests."""
-    placed = lookup(well_formed(raw_requests), _malls(shops), "mall_id", "left_semi")
+    placed = well_formed(raw_requests).join(_malls(shops), "mall_id", "left_semi")
     return placed.selectExpr(*raw_requests.columns)
 
 
 def misplaced_requests(raw_requests: DataFrame, shops: DataFrame) -> DataFrame:
     """Requests whose only fault is a missing or unknown mall."""
-    return lookup(well_formed(raw_requests), _malls(shops), "mall_id", "left_anti")
+    return well_formed(raw_requests).join(_malls(shops), "mall_id", "left_anti")
 
 
 def check_shops(raw_shops: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def check_requests(raw_requests: DataFrame, shops: DataFrame) -> DataFrame:
     """Add ``fault``, which is null for a valid request."""
     malls = _malls(shops).withColumn("known", F.lit(True))
     fault = _report_fault(F.col("known")).alias("fault")
-    return lookup(raw_requests, malls, "mall_id").select(*raw_requests.columns, fault)
+    return raw_requests.join(malls, "mall_id", "left").select(*raw_requests.columns, fault)
 
 
 def faulty(checked: DataFrame) -> DataFrame:

@@ -235,6 +235,6 @@ def fingerprint_matrices(inputs: Inputs, output_dir: str, min_readings: int = MI
     )
     matrix = checkpoint(fingerprints.fingerprint_matrix(stacked, slots, labels))
     row = ("source", "row_id", "mall_id", "label")
-    dense = matrix.select(*row, fingerprints.dense_features().alias("features"))
-    write_by_mall(dense, f"{output_dir}/matrix", "source")
+    dense = fingerprints.dense_features().alias("features")
+    write_by_mall(matrix, f"{output_dir}/matrix", "source", columns=[*row, dense])
     return matrix.select(*row, "width", fingerprints.cells_as_text().alias("cells"))

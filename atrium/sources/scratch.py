@@ -40,13 +40,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a Parquet table.
+def stage(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a Parquet table, by default at a new scratch path.
 
     It takes longer than :func:`checkpoint`, but readers can skip columns, and the planner sees the
     real size where a checkpoint keeps an estimate that compounds on every pass of a loop.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "stage")
+    path = path or scratch_path(spark, "stage")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atrium.session import parallelism
+
 MALL_BUCKETS = 32
 
 _log = logging.getLogger(__name__)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> DataFrame:
     """Write Parquet, optionally with a folder per value of a column, and return the stored table."""
     df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).selectExpr(*df.columns)
@@ -48,20 +51,23 @@ def mall_bucket(mall_id: Column | str = "mall_id") -> Column:
     return F.pmod(F.xxhash64(mall_id), F.lit(MALL_BUCKETS)).cast("int")
 
 
-def write_by_mall(df: DataFrame, path: str, *also_by: str) -> DataFrame:
+def write_by_mall(
+    reports: DataFrame, path: str, *also_by: str, columns: Sequence[Column | str] | None = None
+) -> DataFrame:
     """Write Parquet from which :func:`read_mall` gets one mall without scanning the rest.
 
     Malls grow in number with the data, so they do not get a folder each. They are hashed to a fixed
-    number of folders and sorted inside each file, where row-group statistics narrow the read.
+    number of folders and sorted inside each file, where row-group statistics narrow the read. Tasks
+    take equal ranges of malls and ``row_id``s, and compute the ``columns`` to write only then.
     """
     folders = [*also_by, "mall_bucket"]
-    (
-        df.withColumn("mall_bucket", mall_bucket())
-        .hint("rebalance", *folders)
+    arranged = (
+        reports.withColumn("mall_bucket", mall_bucket())
+        .repartitionByRange(parallelism(reports.sparkSession), *folders, "mall_id", "row_id")
         .sortWithinPartitions(*folders, "mall_id")
-        .write.parquet(path, mode="overwrite", partitionBy=folders)
+        .select(*(columns or reports.columns), "mall_bucket")
     )
-    return df.sparkSession.read.schema(df.schema).parquet(path).selectExpr(*df.columns)
+    return write_table(arranged, path, folders).drop("mall_bucket")
 
 
 def read_mall(spark: SparkSession, path: str, mall_id: str) -> DataFrame:

@@ -51,7 +51,7 @@ class VoteAnswering(_Answering):
 
     def __init__(self, shops: DataFrame, visits: DataFrame, path: str):
         super().__init__(shops, path)
-        self._vote = WifiVote(visits, shops, stored=True)
+        self._vote = WifiVote(visits, shops)
 
     def _answer(self, valid: DataFrame, invalid: DataFrame) -> DataFrame:
         answers = self._vote.locate(valid).selectExpr("row_id", "predicted AS shop_id", "rule")

@@ -121,7 +121,7 @@ class AccuracyMonitor(StreamingJob):
         super().__init__(shops.sparkSession, path)
         self._shops = shops
         self._frozen_at = frozen_at
-        self._vote = WifiVote(splits.before(visits, frozen_at), shops, stored=True)
+        self._vote = WifiVote(splits.before(visits, frozen_at), shops)
         schema = "mall_id STRING, day STRING, visits BIGINT, fallbacks BIGINT, hits BIGINT"
         self._figures = KeyedTable(self.spark, f"{path}/figures", schema, ["mall_id", "day"])
 

@@ -33,7 +33,9 @@ def largest_partition_share(df) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_fan_out_equals_a_join_and_spreads_a_hot_key(spark, skewed):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_fan_out_equals_a_join_and_spreads_a_hot_key(spark, skewed, sql_settings, settings):
+    sql_settings(settings)
     partners = spark.range(450).selectExpr("id % 90 AS key", "id AS partner")
     joined = fan_out(skewed, partners, "key")
     assert rows(joined, "row_id", "partner") == rows(skewed.join(partners, "key"), "row_id", "partner")
@@ -54,6 +56,13 @@ def test_lookup_lets_spark_split_a_hot_key(skewed, sql_settings, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_table_over_the_limit_is_not_broadcast(skewed, monkeypatch, plan_of):
+    counts = skewed.groupBy("key").count()
+    assert "Broadcast" in plan_of(lookup(skewed, counts, "key", "inner"))
+    monkeypatch.setattr("atrium.operators.joins.BROADCAST_BYTES", 100)
+    assert "Broadcast" not in plan_of(lookup(skewed, counts, "key", "inner"))
+
+
 def test_identical_rows_are_numbered_without_gaps_over_several_tasks(skewed):
     numbered = number_rows(skewed.select("key"), ["key"], "number", copies=True)
     assert rows(numbered, "number", "key") == [(i, key) for i, (key,) in enumerate(rows(skewed, "key"))]
@@ -72,7 +81,9 @@ def test_running_total_carries_across_tasks(skewed):
     assert rows(totals, "row_id", "total") == rows(skewed, "row_id", "sum(key) OVER (ORDER BY row_id)")
 
 
-def test_pairs_are_ranked_and_reduced_without_being_shuffled(small, plan_of):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_pairs_are_ranked_and_reduced_without_being_shuffled(small, sql_settings, plan_of, settings):
+    sql_settings(settings)
     ranked = pairs.with_distance_rank(pairs.candidate_pairs(small.requests, small.shops))
     above_the_join, _ = plan_of(pairs.best_shop(ranked.withColumnRenamed("rn", "score"))).split("Join", 1)
     assert "Window" in above_the_join
