@@ -29,7 +29,15 @@ from atrium.streaming.stays import MallStays
 
 Settings = TypeVar("Settings")
 
-_RULES = {"nearest": locate.by_nearest_shop, "radio-map": locate.by_radio_map}
+_RANKER_JOBS = {"predict": locate.by_ranker, "validate": validate.ranker}
+_JOBS = {
+    "history": _RANKER_JOBS,
+    "top-wifi": _RANKER_JOBS,
+    "linear": _RANKER_JOBS,
+    "fingerprint": {"predict": locate.by_fingerprint, "validate": validate.fingerprint_models},
+    "nearest": {"predict": locate.by_nearest_shop, "validate": validate.nearest_shop},
+    "radio-map": {"predict": locate.by_radio_map, "validate": validate.radio_map},
+}
 _LAYOUTS = {
     "shops": deliveries.SHOP_FILES,
     "visits": deliveries.VISIT_FILES,
@@ -92,16 +100,10 @@ def _locate(args: argparse.Namespace) -> None:
     inputs = Inputs.read(_session(), args.shops, args.visits, args.requests)
     if args.strict:
         ingest.quarantine(inputs, args.output, strict=True)
-    by_fingerprint = args.method == "fingerprint"
+    options = {} if settings is None else {"settings": settings}
     if args.mode == "validate":
-        if settings is None:
-            raise SystemExit(f"The method {args.method} has no model to validate")
-        job = validate.fingerprint_models if by_fingerprint else validate.ranker
-        job(inputs, args.output, settings, args.holdout_from)
-    elif settings is None:
-        _RULES[args.method](inputs, args.output)
-    else:
-        (locate.by_fingerprint if by_fingerprint else locate.by_ranker)(inputs, args.output, settings)
+        options["holdout_from"] = args.holdout_from
+    _JOBS[args.method][args.mode](inputs, args.output, **options)
 
 
 def _check(args: argparse.Namespace) -> None:
@@ -170,7 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     locating = command("locate", _locate, "name a shop for each request, or test a model")
-    locating.add_argument("method", choices=[*presets.FULL, *_RULES])
+    locating.add_argument("method", choices=_JOBS)
     _add_paths(locating)
     locating.add_argument("--mode", choices=["predict", "validate"], default="predict")
     locating.add_argument("--holdout-from", type=_day, default=HOLDOUT_FROM, help="first day to test on")

@@ -13,11 +13,12 @@ from atrium.functions.geometry import squared_distance
 from atrium.operators.joins import lookup
 from atrium.operators.numbering import running_total
 from atrium.operators.popularity import count_by, mall_sizes, wifi_shop_shares
+from atrium.operators.positions import shop_centroids
 from atrium.operators.readings import with_report_features, with_strongest_wifi
 from atrium.operators.rules import WifiVote, baseline_answers
 from atrium.operators.spatial import ShopIndex
 from atrium.operators.validation import attach_shop
-from atrium.session import concurrently, parallelism
+from atrium.session import concurrently
 from atrium.sources.scratch import checkpoint
 
 THRESHOLDS_PCT = (10, 20, 30, 40, 50, 60, 70, 80, 90)
@@ -65,10 +66,25 @@ def pair_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def nearest_shop_accuracy(tested: DataFrame, shops: DataFrame) -> DataFrame:
     """Per mall, how often the shop nearest to the phone is the one the customer was in."""
-    found = ShopIndex(shops).with_nearest(tested)
+    found = ShopIndex(shops).with_nearest(tested.select("mall_id", "shop_id", "longitude", "latitude"))
     return accuracy(found.selectExpr("mall_id", "nearest[0].shop_id = shop_id AS hit"), "mall_id")
 
 
+def compare_shop_positions(known: DataFrame, tested: DataFrame, shops: DataFrame) -> DataFrame:
+    """Per mall, nearest-shop hits with the listed positions and with the known visits' mean fixes."""
+    centroids = shop_centroids(shops, known).join(shops.select("shop_id", "mall_id"), "shop_id")
+    moved = checkpoint(centroids.withColumnsRenamed({"longitude_mean": "longitude", "latitude_mean": "latitude"}))
+    points = tested.select("mall_id", "shop_id", "longitude", "latitude")
+    for name, placed in (("listed", shops), ("centroid", moved)):
+        found = ShopIndex(placed).with_nearest(points)
+        points = found.selectExpr(*points.columns, f"nearest[0].shop_id = shop_id AS {name}")
+    return points.groupBy("mall_id").agg(
+        F.expr("count(*) AS visits"),
+        F.expr("count_if(listed) AS listed_hits"),
+        F.expr("count_if(centroid) AS centroid_hits"),
+    )
+
+
 def compare_baseline_rules(known: DataFrame, tested: DataFrame, shops: DataFrame) -> DataFrame:
     """Per mall and model-free rule: the visits tested, answered and answered rightly."""
     answers = baseline_answers(with_report_features(known), with_report_features(tested), shops)
@@ -101,9 +117,7 @@ def shop_confusions(known: DataFrame, tested: DataFrame, shops: DataFrame) -> Da
 def true_shop_rank_recall(visits: DataFrame, shops: DataFrame) -> DataFrame:
     """For each ``true_rank`` by distance, the share of visits whose shop ranks there or better."""
     placed = attach_shop(visits, shops, "longitude AS shop_longitude", "latitude AS shop_latitude")
-    points = placed.select(
-        "mall_id", "shop_id", "longitude", "latitude", squared_distance().alias("distance")
-    ).repartition(parallelism(visits.sparkSession))
+    points = placed.select("mall_id", "shop_id", "longitude", "latitude", squared_distance().alias("distance"))
     ranked = ShopIndex(shops).with_rank(points).withColumnRenamed("rank", "true_rank")
     curve = running_total(count_by(ranked, "true_rank", name="visits"), ["true_rank"], "visits", "covered")
     return curve.withColumn("recall", F.col("covered") / curve.select(F.sum("visits")).scalar())
@@ -162,7 +176,7 @@ def daily_backtest(visits: DataFrame) -> DataFrame:
     """
     signal = ["mall_id", "max_wifi"]
     dated = with_strongest_wifi(visits).withColumn("day", times.day())
-    daily = count_by(dated, *signal, "shop_id", "day", name="visits")
+    daily = checkpoint(count_by(dated, *signal, "shop_id", "day", name="visits"))
     so_far = F.sum("visits").over(Window.partitionBy(*signal, "shop_id").orderBy("day"))
     earlier_days = Window.partitionBy(*signal).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     predictions = (

@@ -1,4 +1,4 @@
-"""Where a shop really is, judging by the GPS fixes of its visitors."""
+"""Where a shop really is, going by the GPS fixes of its visitors."""
 
 from __future__ import annotations
 
@@ -36,6 +36,20 @@ def shop_centroids(shops: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
+def stuck_fixes(visits: DataFrame, min_shops: int = 3) -> DataFrame:
+    """Exact positions reported from several shops of a mall, as when phones fall back on a mast.
+
+    Each comes with its ``visits``, the number of ``shops``, and its ``share`` of the mall's visits.
+    """
+    fix = ["mall_id", "longitude", "latitude"]
+    fixes = checkpoint(
+        visits.groupBy(*fix).agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT shop_id) AS shops"))
+    )
+    per_mall = fixes.groupBy("mall_id").agg(F.expr("sum(visits) AS in_mall"))
+    stuck = lookup(fixes.where(f"shops >= {min_shops}"), per_mall, "mall_id")
+    return stuck.selectExpr(*fixes.columns, "visits / in_mall AS share")
+
+
 def shop_geometric_medians(
     visits: DataFrame, tolerance: float = TOLERANCE, exact_fixes: int = EXACT_FIXES
 ) -> DataFrame:

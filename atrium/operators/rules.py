@@ -64,6 +64,7 @@ def baseline_answers(known: DataFrame, tested: DataFrame, shops: DataFrame) -> D
         partial(ShopIndex, shops),
         *(partial(Measured.of, favourite_shops(known, *keys, name=rule)) for rule, keys in clues.items()),
     )
+    tested = tested.select(*known.columns, "longitude", "latitude")
     answers = index.with_nearest(tested).withColumn("nearest", F.expr("nearest[0].shop_id"))
     for table, keys in zip(favourites, clues.values()):
         answers = lookup(answers, table, ["mall_id", *keys])

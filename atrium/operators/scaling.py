@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atrium.sources.readers import small_table
+
 _SCHEMA = "feature STRING, low DOUBLE, high DOUBLE"
 
 
@@ -34,15 +35,8 @@ class FeatureRanges:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write one row of ``feature``, ``low`` and ``high`` per feature, replacing older ones."""
-        lows, highs = zip(*self.bounds.values())
-        table = pa.table(
-            {
-                "feature": list(self.bounds),
-                "low": pa.array(lows, pa.float64()),
-                "high": pa.array(highs, pa.float64()),
-            }
-        )
-        spark.createDataFrame(table).coalesce(1).write.parquet(path, mode="overwrite")
+        rows = [(name, low, high) for name, (low, high) in self.bounds.items()]
+        small_table(spark, rows, _SCHEMA).coalesce(1).write.parquet(path, mode="overwrite")
 
     def scale(self, df: DataFrame) -> DataFrame:
         """Map each training range to [0, 1], without clipping; a constant feature becomes 0."""

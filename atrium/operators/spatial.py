@@ -20,17 +20,16 @@ LISTED_SHOPS = 1024
 
 _BRANCHES = 16
 _POINT = ("mall_id", "longitude", "latitude")
-_TO_LISTED_SHOP = squared_distance_sql("longitude", "latitude", "shop.x", "shop.y")
-_LISTED_BY_DISTANCE = (
-    f"transform(listed, shop -> named_struct('distance', {_TO_LISTED_SHOP}, 'shop_id', shop.id))"
-)
+
+# Lambdas are interpreted, and pow(d, 2), which equals d * d exactly, takes each difference only once.
+_LISTED_DISTANCES = "zip_with(xs, ys, (x, y) -> pow(longitude - x, 2) + pow(latitude - y, 2))"
 
 
 class ShopIndex:
     """Answers distance questions for points that have a ``mall_id``, ``longitude`` and ``latitude``.
 
-    A mall of at most ``listed_shops`` shops becomes one array, which a point searches within its
-    own row. Larger malls go into a tree of bounding boxes, searched by one join per level.
+    A mall of at most ``listed_shops`` shops becomes one row of arrays, which a point searches
+    in place. Larger malls go into a tree of bounding boxes, searched by one join per level.
     """
 
     def __init__(self, shops: DataFrame, listed_shops: int = LISTED_SHOPS):
@@ -42,24 +41,29 @@ class ShopIndex:
             large_malls = Measured.of(large_malls)
             self._tree = _BoxTree(spots, large_malls, largest)
             spots = lookup(spots, large_malls, "mall_id", "left_anti")
-        lists = spots.groupBy("mall_id").agg(F.expr("collect_list(struct(id, x, y)) AS listed"))
+        lists = (
+            spots.groupBy("mall_id")
+            .agg(F.expr("sort_array(collect_list((id, x, y))) AS shops"))
+            .selectExpr("mall_id", "shops.id AS ids", "shops.x AS xs", "shops.y AS ys")
+        )
         self._lists = Measured.of(lists)
 
     def with_nearest(self, points: DataFrame, k: int = 1) -> DataFrame:
         """Add ``nearest``: up to ``k`` of ``(distance, shop_id)`` in order; null in unknown malls."""
         if k == 1:
-            from_list = f"if(listed IS NULL, NULL, array(array_min({_LISTED_BY_DISTANCE})))"
+            first = "ids[array_position(distances, array_min(distances)) - 1]"
+            from_list = f"array((array_min(distances) AS distance, {first} AS shop_id))"
         else:
-            from_list = f"slice(sort_array({_LISTED_BY_DISTANCE}), 1, {k})"
+            shops = "zip_with(distances, ids, (away, id) -> (away AS distance, id AS shop_id))"
+            from_list = f"slice(sort_array({shops}), 1, {k})"
         return self._answer(
             points, _POINT, "nearest", from_list, lambda probes: self._tree.nearest(probes, k)
         )
 
     def with_rank(self, points: DataFrame) -> DataFrame:
         """Add ``rank``: the place, from 1, of the point's ``shop_id``, which lies at ``distance``."""
-        ahead = f"""
-            if(shop.id < shop_id, {_TO_LISTED_SHOP} <= distance, {_TO_LISTED_SHOP} < distance)"""
-        from_list = f"array_size(filter(listed, shop -> {ahead})) + 1"
+        ahead = "(away, i) -> away < distance OR (away = distance AND ids[i] < shop_id)"
+        from_list = f"size(filter(distances, {ahead})) + 1"
         keys = (*_POINT, "shop_id", "distance")
         return self._answer(points, keys, "rank", from_list, lambda probes: self._tree.rank(probes))
 
@@ -71,7 +75,9 @@ class ShopIndex:
         from_list: str,
         from_tree: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        columns, answer = points.columns, from_list
+        """Add ``name``; ``from_list`` is SQL over a listed mall's ``ids`` and their ``distances``."""
+        columns = points.columns
+        answer = f"if(ids IS NULL, NULL, transform(array({_LISTED_DISTANCES}), distances -> {from_list})[0])"
         if self._tree is not None:
             points = checkpoint(points)
             points = lookup(points, from_tree(points.select(*keys)), keys)

@@ -11,7 +11,7 @@ from atrium.operators import encoding, fingerprints, pairs, splits
 from atrium.operators.encoding import REPORT_FEATURES, SHOP_FEATURES, IndicatorLayout, Vocabulary
 from atrium.operators.pairs import Circles
 from atrium.operators.popularity import SHOP_COUNTS, WIFI_COUNTS, WifiPopularity, shop_features
-from atrium.operators.readings import stack_visits_requests, with_report_features
+from atrium.operators.readings import split_labelled, stack_visits_requests, with_report_features
 from atrium.operators.scaling import FeatureRanges
 from atrium.session import concurrently
 from atrium.sources import schemas
@@ -132,18 +132,20 @@ def crossed_pairs(inputs: Inputs, train_from: str = TRAIN_FROM, k: int = NEIGHBO
     vocabulary = Vocabulary.of_values(
         encoding.feature_values(reports, access_points).union(encoding.feature_values(inputs.shops, ["shop_id"]))
     )
-    coded = vocabulary.encode(reports, access_points)
+    visits, requests = split_labelled(vocabulary.encode(reports, access_points))
     shops = vocabulary.encode(inputs.shops, ["shop_id"])
     training, scoring = concurrently(
         inputs.spark,
-        lambda: pairs.training_pairs(coded.where("source = 'visit'"), shops, circles),
-        lambda: pairs.candidate_pairs(coded.where("source = 'request'").drop("shop_id"), shops),
-    )
-    both = training.unionByName(scoring, allowMissingColumns=True)
-    return encoding.with_crosses(both, access_points, vocabulary.size("shop_id")).select(
-        "source", "row_id", "shop_id", "max_wifi_shop_id", "connected_wifi_shop_id"
+        lambda: pairs.training_pairs(visits, shops, circles),
+        lambda: pairs.candidate_pairs(requests.drop("shop_id"), shops),
     )
 
+    def crosses(paired: DataFrame) -> DataFrame:
+        crossed = encoding.with_crosses(paired, access_points, vocabulary.size("shop_id"))
+        return crossed.select("source", "row_id", "shop_id", "max_wifi_shop_id", "connected_wifi_shop_id")
+
+    return crosses(training).union(crosses(scoring))
+
 
 def shared_vocabulary(inputs: Inputs, output_dir: str) -> DataFrame:
     """Number the report features of visits and requests together, and save that to ``vocabulary``."""
@@ -227,7 +229,7 @@ def fingerprint_matrices(inputs: Inputs, output_dir: str, min_readings: int = MI
     """
     stacked = _stacked_reports(inputs)
     kept = fingerprints.kept_access_points(stacked, min_readings)
-    visits = stacked.where("source = 'visit'")
+    visits, _ = split_labelled(stacked)
     slots, labels = concurrently(
         inputs.spark,
         lambda: write_table(fingerprints.mall_slots(kept), f"{output_dir}/slots"),

@@ -22,6 +22,13 @@ def compare_baseline_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_baseline_rules(known, tested, inputs.shops)
 
 
+def compare_shop_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mall, whether shops are found more often at their listed position or at their mean fix."""
+    inputs = Inputs.from_folder(spark, data_dir, "visits")
+    known, tested = splits.split_train_holdout(inputs.visits)
+    return evaluation.compare_shop_positions(known, tested, inputs.shops)
+
+
 def true_shop_rank_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the nearest shops must be scored to include the true one."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")

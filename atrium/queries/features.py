@@ -72,6 +72,12 @@ def shop_geometric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.shop_geometric_medians(inputs.visits)
 
 
+def stuck_gps_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions that phones report from three or more shops alike, and so say nothing about the shop."""
+    inputs = Inputs.from_folder(spark, data_dir, "visits")
+    return positions.stuck_fixes(inputs.visits)
+
+
 def mall_shop_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mall with its set of candidate shops."""
     return popularity.mall_shop_sets(Inputs.from_folder(spark, data_dir).shops)

@@ -26,6 +26,14 @@ def locate_by_radio_map(
     return locate.by_radio_map(inputs, output_folder(spark, output_dir))
 
 
+def validate_radio_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Test the radio map on the held-out week, to compare it with the learned models."""
+    inputs = Inputs.from_folder(spark, data_dir, "visits")
+    return validate.radio_map(inputs, output_folder(spark, output_dir))
+
+
 def locate_history_ranker(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from atrium.session import prepare
@@ -42,6 +46,12 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.REQUESTS)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A DataFrame of a few rows that were worked out locally, such as a model's weights."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a data folder keeps a table: ``name.parquet``, or else ``name.csv``."""
     parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
