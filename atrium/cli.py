@@ -33,6 +33,7 @@ _RANKER_JOBS = {"predict": locate.by_ranker, "validate": validate.ranker}
 _JOBS = {
     "history": _RANKER_JOBS,
     "top-wifi": _RANKER_JOBS,
+    "lean": _RANKER_JOBS,
     "linear": _RANKER_JOBS,
     "fingerprint": {"predict": locate.by_fingerprint, "validate": validate.fingerprint_models},
     "nearest": {"predict": locate.by_nearest_shop, "validate": validate.nearest_shop},
@@ -130,7 +131,7 @@ def _stream(args: argparse.Namespace) -> None:
         case "vote":
             stream, job = feed("requests"), VoteAnswering(shops, inputs.visits, path)
         case "ranker":
-            settings = presets.COMPACT_TOP_WIFI if args.compact else presets.TOP_WIFI
+            settings = presets.COMPACT_LEAN if args.compact else presets.LEAN
             stream, job = feed("requests"), RankerAnswering(shops, inputs.visits, path, settings)
         case "frequent-wifi":
             stream, job = stack_visits_requests(feed("visits"), feed("requests")), FrequentWifi(shops, path)

@@ -1,11 +1,13 @@
-"""The two MLlib learners that rank pairs, each with its own way to assemble a feature vector."""
+"""The MLlib learners that rank pairs, each with its own way to assemble a feature vector."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -18,6 +20,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.models.pair_features import PairFeatures
+from atrium.operators.popularity import count_by
+from atrium.sources.scratch import checkpoint
+
+# How GridTrees rounds the features that vary from report to report: distance in octaves from a few
+# metres to a few hundred, ranks and counts by order of magnitude, weekdays against weekends, and
+# daytime against evening. Shares are rounded most finely near 0.
+_REPORT_STEPS = {
+    "distance": "floor(log2(least(distance + 1e-9, 1e-5)))",
+    "rn": "floor(log2(1 + mall_shop_num - rn))",
+    "longitude": "floor(longitude)",
+    "latitude": "floor(latitude)",
+    "connected_wifi_buy_num": "floor(log(256, 1 + connected_wifi_buy_num))",
+    "max_wifi_buy_num": "least(floor(log(4, 1 + max_wifi_buy_num)), 3)",
+    "weekday": "weekday DIV 5",
+    "hour": "hour DIV 16",
+}
+_SHARE_STEP = "ceil(sqrt({}) * 8)"
+_SHOP_STEPS = {"price": "floor(log(4, greatest(price, 1)))", "shop_buy_num": "floor(log(4, 1 + shop_buy_num))"}
+_TELLING = ("distance", "max_wifi_buy_num", "hour", *_SHOP_STEPS)
 
 
 def assemble_features(numeric: Sequence[str], nominal: Mapping[str, int] | None = None) -> Column:
@@ -35,8 +56,27 @@ def assemble_features(numeric: Sequence[str], nominal: Mapping[str, int] | None
     return array_to_vector(values).alias("features", metadata={"ml_attr": metadata})
 
 
+class Learner(ABC):
+    """Settings of an MLlib classifier, with the feature vector it wants."""
+
+    model_class: ClassVar[type[Model]]
+    needs_scaling: ClassVar[bool] = False
+
+    @abstractmethod
+    def vectorise(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
+        """Add the ``features`` vector."""
+
+    def examples(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
+        """Labelled pairs as the rows to learn from."""
+        return self.vectorise(pairs, features).select("label", "features")
+
+    @abstractmethod
+    def fit(self, examples: DataFrame, count: int) -> Model:
+        """Learn from the :meth:`examples` of ``count`` pairs."""
+
+
 @dataclass(frozen=True)
-class BoostedTrees:
+class BoostedTrees(Learner):
     """Gradient-boosted trees. MLlib has no leaf limit, so each leaf must hold 1/``leaves`` of the pairs."""
 
     rate: float = 0.1
@@ -47,7 +87,6 @@ class BoostedTrees:
     seed: int = 0
 
     model_class: ClassVar = GBTClassificationModel
-    needs_scaling: ClassVar[bool] = False
 
     def columns(self, features: PairFeatures) -> tuple[list[str], dict[str, int]]:
         """The numeric and nominal inputs. Categories too many for the bins are split by their code."""
@@ -59,15 +98,15 @@ class BoostedTrees:
         return [*numeric, "category_id_code"], nominal
 
     def vectorise(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
-        """Add the ``features`` vector."""
         return pairs.select("*", assemble_features(*self.columns(features)))
 
     def fit(self, examples: DataFrame, count: int) -> GBTClassificationModel:
-        """Learn from ``count`` rows of ``label`` and ``features``."""
-        if count < self.bins:
+        weighted = "weight" in examples.columns
+        if (examples.count() if weighted else count) < self.bins:
             # MLlib refuses a categorical feature with more codes than there are rows.
             examples = examples.withMetadata("features", {})
         return GBTClassifier(
+            weightCol="weight" if weighted else "",
             stepSize=self.rate,
             maxDepth=self.depth,
             minWeightFractionPerNode=min(1 / self.leaves, 0.49),
@@ -78,7 +117,37 @@ class BoostedTrees:
 
 
 @dataclass(frozen=True)
-class Logistic:
+class GridTrees(BoostedTrees):
+    """Boosted trees over features that are rounded to a fixed, coarse grid.
+
+    Pairs in the same cell of the grid are alike to the model, so they are counted and become one
+    weighted row. Every pair keeps its full weight, but the table that MLlib passes over again and
+    again is several times smaller. With ``few_features``, shops are told apart only by rough price
+    and popularity, and the table levels off in size however many pairs there are.
+    """
+
+    few_features: bool = False
+
+    def columns(self, features: PairFeatures) -> tuple[list[str], dict[str, int]]:
+        return ([*_TELLING, *features.feature_set.shares], {}) if self.few_features else super().columns(features)
+
+    def vectorise(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
+        return super().vectorise(self._on_grid(pairs, features), features)
+
+    def examples(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
+        numeric, nominal = self.columns(features)
+        cells = count_by(self._on_grid(pairs, features), "label", *numeric, *nominal, name="weight")
+        return checkpoint(cells).select("label", "weight", assemble_features(numeric, nominal))
+
+    def _on_grid(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
+        steps = _REPORT_STEPS | {name: _SHARE_STEP.format(name) for name in features.feature_set.shares}
+        if self.few_features:
+            steps |= _SHOP_STEPS
+        return pairs.withColumns({name: F.expr(step) for name, step in steps.items() if name in pairs.columns})
+
+
+@dataclass(frozen=True)
+class Logistic(Learner):
     """Logistic regression that minimises ``c`` times the summed loss plus half the squared weights."""
 
     c: float = 1.0
@@ -89,7 +158,6 @@ class Logistic:
     needs_scaling: ClassVar[bool] = True
 
     def vectorise(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
-        """Add the ``features`` vector."""
         chosen = features.feature_set
         columns = [*chosen.measures, *chosen.shares, *chosen.indicators]
         assembled = VectorAssembler(inputCols=columns, outputCol="features").transform(pairs)
@@ -97,7 +165,6 @@ class Logistic:
         return assembled.withMetadata("features", {})
 
     def fit(self, examples: DataFrame, count: int) -> LogisticRegressionModel:
-        """Learn from ``count`` rows of ``label`` and ``features``."""
         return LogisticRegression(
             family="binomial",
             regParam=1 / (self.c * count),
@@ -107,5 +174,4 @@ class Logistic:
         ).fit(examples)
 
 
-Learner = BoostedTrees | Logistic
-BY_NAME = {learner.__name__: learner for learner in (BoostedTrees, Logistic)}
+BY_NAME = {learner.__name__: learner for learner in (BoostedTrees, GridTrees, Logistic)}

@@ -102,14 +102,17 @@ class PairRanker:
         ranker = cls(learner, training.features, FeatureRanges.fit(pairs, scaled), None)
         if count == positives:
             return ranker
-        examples = ranker._vectorise(pairs).select("label", "features")
+        examples = learner.examples(ranker.ranges.scale(pairs), training.features)
         return replace(ranker, model=learner.fit(examples, count))
 
     def score_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that the candidate is the true shop."""
+        """Add ``score``, the probability that the candidate is the true shop.
+
+        The feature columns come back as the model saw them, which may be scaled or rounded.
+        """
         if self.model is None:
             return pairs.withColumn("score", F.expr("1 / (1 + sqrt(distance))"))
-        scored = self.model.transform(self._vectorise(pairs))
+        scored = self.model.transform(self.learner.vectorise(self.ranges.scale(pairs), self.features))
         return scored.withColumn("score", vector_to_array("probability")[1]).selectExpr(*pairs.columns, "score")
 
     def score(self, requests: DataFrame) -> DataFrame:
@@ -152,6 +155,3 @@ class PairRanker:
             FeatureRanges({name: tuple(bounds) for name, bounds in description["ranges"].items()}),
             learner.model_class.load(f"{path}/model") if description["fitted"] else None,
         )
-
-    def _vectorise(self, pairs: DataFrame) -> DataFrame:
-        return self.learner.vectorise(self.ranges.scale(pairs), self.features)

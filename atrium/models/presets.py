@@ -10,7 +10,7 @@ from dataclasses import replace
 
 from atrium.defaults import TRAIN_FROM
 from atrium.models.boosting import BoostingSettings
-from atrium.models.learners import BoostedTrees, Logistic
+from atrium.models.learners import BoostedTrees, GridTrees, Logistic
 from atrium.models.mall_classifiers import FingerprintSettings
 from atrium.models.pair_features import FeatureSet
 from atrium.models.pair_ranker import RankerSettings
@@ -24,20 +24,29 @@ TOP_WIFI = RankerSettings(
 LINEAR = RankerSettings(Logistic(c=1.0), FeatureSet(top_four=True, indicator_slots=2**16))
 FINGERPRINT = FingerprintSettings(boosting=BoostingSettings(rate=0.1, depth=9, rounds=60, patience=15, seed=0))
 
-_FEW_TREES = BoostedTrees(rate=0.3, depth=5, rounds=3)
+# Learns from a table that stops growing with the data, so it is the ranker for the largest inputs.
+LEAN = RankerSettings(
+    GridTrees(rate=0.3, depth=7, leaves=65536, rounds=50, few_features=True), FeatureSet(top_four=True)
+)
+
+_FEW_TREES = GridTrees(rate=0.5, depth=7, leaves=65536, rounds=3)
 
 COMPACT_HISTORY = replace(HISTORY, learner=_FEW_TREES)
 COMPACT_TOP_WIFI = replace(TOP_WIFI, learner=_FEW_TREES)
+COMPACT_LEAN = replace(LEAN, learner=replace(_FEW_TREES, few_features=True))
+COMPACT_LEAN_HISTORY = replace(COMPACT_LEAN, train_from=TRAIN_FROM)
+COMPACT_UNROUNDED_HISTORY = replace(HISTORY, learner=BoostedTrees(rate=0.5, depth=6, rounds=3))
 COMPACT_LINEAR = RankerSettings(
     Logistic(c=1.0, iterations=12, tolerance=1e-3),
     replace(LINEAR.features, indicator_slots=2**10, id_indicators=False),
 )
 COMPACT_FINGERPRINT = replace(FINGERPRINT, boosting=BoostingSettings(rate=0.5, depth=2, rounds=16))
 
-FULL = {"history": HISTORY, "top-wifi": TOP_WIFI, "linear": LINEAR, "fingerprint": FINGERPRINT}
+FULL = {"history": HISTORY, "top-wifi": TOP_WIFI, "lean": LEAN, "linear": LINEAR, "fingerprint": FINGERPRINT}
 COMPACT = {
     "history": COMPACT_HISTORY,
     "top-wifi": COMPACT_TOP_WIFI,
+    "lean": COMPACT_LEAN,
     "linear": COMPACT_LINEAR,
     "fingerprint": COMPACT_FINGERPRINT,
 }

@@ -115,7 +115,7 @@ def validate_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranker_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history ranker's features, by how much the trained model relies on them."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")
-    return experiments.feature_importance(inputs, presets.COMPACT_HISTORY)
+    return experiments.feature_importance(inputs, presets.COMPACT_UNROUNDED_HISTORY)
 
 
 def linear_ranker_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def shortlist_candidate_shops(
 ) -> DataFrame:
     """Each held-out visit's three likeliest shops with their probabilities, for a pick list."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")
-    return experiments.shortlist(inputs, output_folder(spark, output_dir), presets.COMPACT_HISTORY)
+    return experiments.shortlist(inputs, output_folder(spark, output_dir), presets.COMPACT_LEAN_HISTORY)
 
 
 def tune_negative_count(
@@ -138,11 +138,11 @@ def tune_negative_count(
     """Training size and held-out accuracy of the ranker with 10, 50 and 229 negatives a visit."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")
     folder = output_folder(spark, output_dir)
-    return experiments.tune_negative_count(inputs, folder, presets.COMPACT_HISTORY)
+    return experiments.tune_negative_count(inputs, folder, presets.COMPACT_LEAN_HISTORY)
 
 
 def blend_locators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The pair ranker, the fingerprint models and their sum, compared on the held-out week."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")
     folder = output_folder(spark, output_dir)
-    return experiments.blend(inputs, folder, presets.COMPACT_TOP_WIFI, presets.COMPACT_FINGERPRINT)
+    return experiments.blend(inputs, folder, presets.COMPACT_LEAN, presets.COMPACT_FINGERPRINT)

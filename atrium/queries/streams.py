@@ -41,7 +41,7 @@ def stream_ranker_scoring(
     """Train and save a pair ranker once, then score arriving requests with the reloaded model."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")
     folder = output_folder(spark, output_dir)
-    job = RankerAnswering(inputs.shops, inputs.visits, folder, presets.COMPACT_TOP_WIFI)
+    job = RankerAnswering(inputs.shops, inputs.visits, folder, presets.COMPACT_LEAN)
     return job.run(_feed(spark, data_dir, "requests", folder))
 
 
