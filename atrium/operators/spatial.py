@@ -81,7 +81,7 @@ class ShopIndex:
         if self._tree is not None:
             points = checkpoint(points)
             points = lookup(points, from_tree(points.select(*keys)), keys)
-            answer = f"coalesce(answer, {from_list})"
+            answer = f"coalesce(answer, {answer})"
         return lookup(points, self._lists, "mall_id").selectExpr(*columns, f"{answer} AS {name}")
 
 

@@ -53,6 +53,18 @@ def test_held_out_accuracy_beats_the_vote_with_and_without_sharding(
     assert rows(per_mall, "mall_id", "visits") == rows(marked.groupBy("mall_id").count())
 
 
+def test_requests_are_answered_even_from_a_shard_without_visits(worked, tmp_path):
+    predictions = locate.by_fingerprint(worked, str(tmp_path), replace(presets.COMPACT_FINGERPRINT, shard_load=1))
+    assert rows(predictions.join(worked.shops, "shop_id"), "row_id", "mall_id") == [(100, "m_1"), (101, "m_2")]
+
+
+def test_a_run_after_a_complete_one_starts_afresh(worked, tmp_path):
+    locate.by_fingerprint(worked, str(tmp_path), presets.COMPACT_FINGERPRINT)
+    fewer = replace(worked, raw_visits=worked.raw_visits.where("shop_id = 's_2'"))
+    predictions = locate.by_fingerprint(fewer, str(tmp_path), presets.COMPACT_FINGERPRINT)
+    assert rows(predictions) == [(100, "s_2"), (101, None), (102, None)]
+
+
 def test_predictions_do_not_depend_on_the_held_out_labels(small, tmp_path):
     first_of_mall = small.shops.groupBy("mall_id").agg({"shop_id": "min"}).toDF("mall_id", "first")
     relabelled = small.visits.join(first_of_mall, "mall_id").selectExpr(

@@ -62,6 +62,15 @@ def test_a_counted_visit_is_left_out_of_its_own_share(worked):
     assert training.size() == (8, training.pairs().count())
 
 
+@pytest.mark.parametrize("settings", [presets.COMPACT_TOP_WIFI, presets.COMPACT_LEAN])
+def test_counting_pairs_on_a_grid_keeps_the_weight_of_every_pair(odd, settings):
+    training = TrainingSet.prepare(odd.shops, odd.visits, settings)
+    visits, pairs = training.size()
+    cells = settings.learner.examples(training.pairs(), training.features)
+    assert rows(cells.groupBy("label").sum("weight")) == [(0, pairs - visits), (1, visits)]
+    assert cells.count() < pairs / 2
+
+
 def test_a_ranker_with_every_optional_feature_scores_the_same_after_saving(spark, small, tmp_path):
     features = FeatureSet(top_four=True, distance_rank=True, crossed=True, indicator_slots=256)
     ranker = PairRanker.train(small.shops, small.visits, replace(presets.COMPACT_LINEAR, features=features))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from atrium.operators import pairs
 from atrium.operators.joins import fan_out, lookup
-from atrium.operators.numbering import number_rows, number_within, running_total
+from atrium.operators.numbering import number_among, number_rows, number_within, running_total
 from atrium.queries.catalogue import named_queries
 from tests.comparing import assert_matches_definition, rows
 
@@ -76,6 +76,12 @@ def test_numbering_restarts_in_groups_that_span_tasks(skewed):
     assert rows(numbered, "row_id", "number", "size") == expected
 
 
+def test_rows_are_numbered_among_the_flagged_ones(skewed):
+    flagged, others = number_among(skewed.selectExpr("row_id", "key > 0 AS rare"), ["row_id"], "rare", "before")
+    expected = rows(skewed, "row_id", "count_if(key > 0) OVER (ORDER BY row_id) - int(key > 0)")
+    assert rows(flagged.union(others), "row_id", "before") == expected
+
+
 def test_running_total_carries_across_tasks(skewed):
     totals = running_total(skewed, ["row_id"], "key", "total")
     assert rows(totals, "row_id", "total") == rows(skewed, "row_id", "sum(key) OVER (ORDER BY row_id)")
