@@ -23,8 +23,11 @@ def spark():
             # A zone with daylight saving shows up any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # On a few hundred rows, compiling and describing a plan takes longer than running it.
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -37,9 +40,10 @@ def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def medium_dir() -> str:
-    """Generated tables of 8,000 visits, enough to measure the accuracy of a model."""
+@pytest.fixture
+def medium_dir(sql_settings) -> str:
+    """Generated tables of 8,000 visits, enough to measure a model, with plans compiled as in production."""
+    sql_settings({"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"})
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
