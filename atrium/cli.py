@@ -96,8 +96,19 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _required(args: argparse.Namespace, table: str) -> str:
+    path = getattr(args, table)
+    if path is None:
+        raise SystemExit(f"This job needs --{table}")
+    return path
+
+
 def _locate(args: argparse.Namespace) -> None:
     settings = model_settings(args)
+    if args.mode == "predict":
+        _required(args, "requests")
+    if args.mode == "validate" or args.method != "nearest":
+        _required(args, "visits")
     inputs = Inputs.read(_session(), args.shops, args.visits, args.requests)
     if args.strict:
         ingest.quarantine(inputs, args.output, strict=True)
@@ -122,10 +133,7 @@ def _stream(args: argparse.Namespace) -> None:
     shops, path = inputs.shops, args.output
 
     def feed(table: str) -> DataFrame:
-        folder = getattr(args, table)
-        if folder is None:
-            raise SystemExit(f"The job {args.job} needs --{table}")
-        return read_feed(inputs.spark, folder, schemas.REPORTS[table], args.files_per_batch)
+        return read_feed(inputs.spark, _required(args, table), schemas.REPORTS[table], args.files_per_batch)
 
     match args.job:
         case "vote":

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from atrium.session import prepare
 from atrium.sources import files, schemas
 
-# The header must match the schema and a broken line stops the job. Deliveries that may hold such
-# lines go through ``atrium.plans.ingest`` first, which sets them aside.
-CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "escape": '"'}
+# The header must match the schema, and a line with the wrong number of fields stops the job.
+# Deliveries that may hold such lines go through ``atrium.plans.ingest`` first, which sets them aside.
+_CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "escape": '"'}
 
 
 def is_csv(spark: SparkSession, path: str) -> bool:
@@ -25,10 +27,22 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     return ".csv" in name or files.any_match(spark, f"{path}/*.csv*")
 
 
+def load(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, csv: bool) -> DataFrame:
+    """Load files with a declared schema; nothing is inferred.
+
+    In CSV, a coordinate or price that is not a number becomes null, so that it costs only its row.
+    """
+    if not csv:
+        return reader.schema(schema).parquet(path)
+    numbers = [field.name for field in schema if field.dataType == DoubleType()]
+    as_text = StructType([StructField(f.name, StringType()) if f.name in numbers else f for f in schema])
+    table = reader.schema(as_text).options(**_CSV_OPTIONS).csv(path)
+    return table.withColumns({name: F.col(name).try_cast("double") for name in numbers})
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet or CSV with a declared schema; nothing is inferred."""
-    reader = prepare(spark).read.schema(schema)
-    return reader.options(**CSV_OPTIONS).csv(path) if is_csv(spark, path) else reader.parquet(path)
+    """Read Parquet or headed CSV."""
+    return load(prepare(spark).read, path, schema, is_csv(spark, path))
 
 
 def read_shops(spark: SparkSession, path: str) -> DataFrame:

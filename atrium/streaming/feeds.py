@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from atrium.session import parallelism, prepare
 from atrium.sources import files
-from atrium.sources.readers import CSV_OPTIONS, is_csv, read_table
+from atrium.sources.readers import is_csv, load, read_table
 
 REPLAY_BATCHES = 3
 
@@ -21,10 +21,10 @@ def read_feed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet or headed CSV files that land in a folder."""
-    reader = prepare(spark).readStream.schema(schema)
+    reader = prepare(spark).readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**CSV_OPTIONS).csv(folder) if is_csv(spark, folder) else reader.parquet(folder)
+    return load(reader, folder, schema, is_csv(spark, folder))
 
 
 def replay(

@@ -46,6 +46,11 @@ def test_the_full_preset_is_the_default_and_options_override_it():
         settings_for("linear", "--depth=3")
 
 
+def test_a_missing_input_is_named():
+    with pytest.raises(SystemExit, match="needs --requests"):
+        cli.main(["locate", "nearest", "--shops=s", "--output=o"])
+
+
 @pytest.mark.parametrize("method", [["nearest"], ["fingerprint", "--min-readings=1"]])
 def test_locating_writes_a_prediction_file(spark, paths, tmp_path, method):
     cli.main(["locate", *method, *paths])

@@ -1,4 +1,7 @@
-"""Scans, time stamps and the checks that decide whether a report can be used."""
+"""Scans, time stamps and the checks that decide whether a report can be used.
+
+The malformed scans and times are made up for the tests.
+"""
 
 from datetime import datetime
 

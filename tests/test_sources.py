@@ -1,10 +1,11 @@
-"""Reading and writing files, and the keyed table."""
+"""Reading and writing files, and the keyed table. The corrupted lines are made up for the tests."""
 
 import csv
 from pathlib import Path
 
 import pytest
 
+from atrium.operators.validation import valid_shops
 from atrium.sources import schemas
 from atrium.sources.deliveries import read_lines
 from atrium.sources.keyed_table import SNAPSHOT_EVERY, KeyedTable
@@ -32,6 +33,13 @@ def test_a_csv_file_with_swapped_columns_is_refused(spark, tmp_path):
         read_shops(spark, str(path)).collect()
 
 
+def test_an_unreadable_number_in_csv_costs_only_its_row(spark, tmp_path):
+    path = tmp_path / "shops.csv"
+    lines = ["s_1,c_1,nan,30,5,m_1", "s_2,c_1,east,30,5,m_1", "s_3,c_1,1.2e2,30,n/a,m_1"]
+    path.write_text("\n".join([",".join(schemas.SHOPS.names), *lines]))
+    assert rows(valid_shops(read_shops(spark, str(path)))) == [("s_3", "c_1", 120.0, 30.0, None, "m_1")]
+
+
 def test_predictions_replace_old_output_and_keep_their_text(spark, tmp_path):
     write_predictions(frame(spark, [(9, "old")], schemas.PREDICTIONS), str(tmp_path))
     write_predictions(frame(spark, [(1, ' s,"1 '), (2**40, None)], schemas.PREDICTIONS), str(tmp_path))

@@ -1,4 +1,7 @@
-"""Stores reach the same state however deliveries are split, repeated or interrupted."""
+"""Stores reach the same state however deliveries are split, repeated or interrupted.
+
+The deliveries, broken lines included, are made up for the tests.
+"""
 
 import pytest
 
