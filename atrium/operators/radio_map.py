@@ -81,18 +81,28 @@ def locate_by_radio_map(requests: DataFrame, visits: DataFrame) -> DataFrame:
         .agg(F.expr("min((norm, shop_id)) AS shop"))
         .selectExpr("mall_id", "shop.*", "'' AS bssid", "0L AS profile")
     )
-    index = lookup(profiles.where("profile > 0"), norms, ["mall_id", "shop_id"]).unionByName(faintest)
+    index = (
+        lookup(profiles.where("profile > 0"), norms, ["mall_id", "shop_id"])
+        .unionByName(faintest)
+        .groupBy("bssid", "mall_id")
+        .agg(F.expr("collect_list((shop_id, norm, profile)) AS shops"))
+    )
 
+    tasks = parallelism(requests.sparkSession)
     strengths = f"transform(heard, reading -> (reading.bssid, {_strength('reading.rssi')} AS strength))"
     signals = (
-        requests.repartition(parallelism(requests.sparkSession), "row_id")
+        requests.repartition(tasks, "row_id")
         .withColumn("heard", fingerprint())
         .withColumn("heard", F.expr(f"array_append({strengths}, ('' AS bssid, 0 AS strength))"))
         .withColumn("own", F.expr("aggregate(heard.strength, 0L, (total, one) -> total + one * one)"))
         .selectExpr("row_id", "mall_id", "own", "inline_outer(heard)")
     )
+    # The shops travel as lists and are unpacked only once a request's signals are together again.
+    # If the index was broadcast they never parted, and Spark skips this shuffle.
     return (
-        lookup(signals, index, ["mall_id", "bssid"], "inner")
+        lookup(signals, index, ["bssid", "mall_id"], "inner")
+        .repartition(tasks, "row_id")
+        .selectExpr("row_id", "own", "strength", "inline(shops)")
         .groupBy("row_id", "shop_id")
         .agg(F.expr("max(own + norm) - 2 * sum(strength * profile) AS gap"))
         .groupBy("row_id")
