@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from atrium.defaults import NO_ACCESS_POINT, NOT_CONNECTED
 from atrium.operators import pairs
 from atrium.operators.encoding import Vocabulary, feature_values, with_crosses
+from atrium.operators.joins import Measured
 from atrium.operators.pairs import Circles
 from atrium.operators.popularity import WifiPopularity, shop_features, wifi_shop_shares
 from atrium.operators.readings import TOP_WIFI, with_report_features
@@ -148,7 +150,11 @@ class PairFeatures:
     def scoring_pairs(self, requests: DataFrame) -> DataFrame:
         """Valid requests paired with every shop of their mall."""
         reports = self._describe(self.feature_set.of_reports(requests, "row_id"))
-        return self._complete(pairs.candidate_pairs(reports, self._candidates()))
+        return self._complete(pairs.candidate_pairs(reports, self._scoring_candidates))
+
+    @cached_property
+    def _scoring_candidates(self) -> Measured:
+        return pairs.prepared_candidates(self._candidates())
 
     def _candidates(self) -> DataFrame:
         ids = ["mall_id", "shop_id"]

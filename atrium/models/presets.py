@@ -1,7 +1,7 @@
 """Ready-made model settings.
 
-The full presets are the defaults of the command line. The compact ones use the same data and
-features with much smaller models, and are what the named queries run.
+The full presets are the defaults of the command line. The compact ones, which the named queries run,
+learn from the same rows with much smaller models and coarser features.
 """
 
 from __future__ import annotations

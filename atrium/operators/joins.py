@@ -55,7 +55,7 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, on: str | Sequence[str]
     return rows.join(side, on if isinstance(on, str) else list(on), how)
 
 
-def fan_out(rows: DataFrame, partners: DataFrame, key: str, row_id: str = "row_id") -> DataFrame:
+def fan_out(rows: DataFrame, partners: DataFrame | Measured, key: str, row_id: str = "row_id") -> DataFrame:
     """Inner join in which each row meets many partners, with the output spread evenly over tasks.
 
     Adaptive execution sizes tasks by what enters a join, which is a hundredth of what leaves this

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from atrium.defaults import NEIGHBOURS
 from atrium.functions.geometry import squared_distance
-from atrium.operators.joins import fan_out, lookup, same_row
+from atrium.operators.joins import Measured, fan_out, lookup, same_row
 from atrium.operators.neighbours import nearest_shops
 from atrium.operators.popularity import SHOP_COUNTS, WIFI_COUNTS, mall_sizes
 from atrium.sources.scratch import stage
@@ -81,10 +81,15 @@ def training_pairs(visits: DataFrame, shops: DataFrame, circles: Circles) -> Dat
     )
 
 
-def candidate_pairs(requests: DataFrame, shops: DataFrame) -> DataFrame:
+def prepared_candidates(shops: DataFrame) -> Measured:
+    """The shops made ready for :func:`candidate_pairs` once, for use with many batches of requests."""
+    return Measured.of(_as_candidates(shops))
+
+
+def candidate_pairs(requests: DataFrame, shops: DataFrame | Measured) -> DataFrame:
     """Pair each request with every shop of its mall, with ``distance`` from the phone to the shop."""
-    pairs = fan_out(requests, _as_candidates(shops), "mall_id")
-    return pairs.withColumn("distance", squared_distance())
+    candidates = shops if isinstance(shops, Measured) else prepared_candidates(shops)
+    return fan_out(requests, candidates, "mall_id").withColumn("distance", squared_distance())
 
 
 def _with_falling_rank(pairs: DataFrame, measure: str) -> DataFrame:

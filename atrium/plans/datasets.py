@@ -87,7 +87,8 @@ def ranked_training_pairs(inputs: Inputs, k: int = NEIGHBOURS) -> DataFrame:
     return pairs.with_distance_rank(pairs.training_pairs(wifi.attach(visits), shops, circles))
 
 
-def _top_wifi_reports(inputs: Inputs) -> list[DataFrame]:
+def _top_wifi_reports(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """Visits and requests with their connected and first top access point."""
     columns = (*_PLACE, "connected_wifi", "max_wifi1")
     return concurrently(
         inputs.spark,

@@ -7,6 +7,7 @@ touch, writes only those that change, and can be repeated or restarted without h
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -177,7 +178,7 @@ class PredictionStore:
         return raw_requests.select("row_id", *POSITION).join(located, "row_id", "left")
 
 
-class _VisitFileLoader:
+class _VisitFileLoader(ABC):
     """Takes in each visit file once. Visits have no key, so only a ledger of files can ensure that.
 
     A load writes its data first and its ledger entry last, and counts only once that entry exists.
@@ -215,8 +216,9 @@ class _VisitFileLoader:
         self._store(visits, load, self._ledger.version() + 1)
         self._ledger.commit(files.withColumn("load", F.lit(load)))
 
+    @abstractmethod
     def _store(self, visits: DataFrame, load: str, version: int) -> None:
-        raise NotImplementedError
+        """Write one load, which readers must ignore until the ledger has reached ``version``."""
 
 
 class VisitStore(_VisitFileLoader):
@@ -239,7 +241,7 @@ class VisitStore(_VisitFileLoader):
         )
 
     def _store(self, visits: DataFrame, load: str, version: int) -> None:
-        rows = visits.select(*schemas.VISITS.names, "file_name").withColumns({"load": F.lit(load), "day": times.day()})
+        rows = visits.select(*schemas.VISITS.names, "file_name", F.lit(load).alias("load"), times.day().alias("day"))
         rows.hint("rebalance", "day").write.parquet(f"{self._path}/visits", mode="append", partitionBy="day")
 
 
