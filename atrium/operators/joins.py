@@ -10,14 +10,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from atrium.session import parallelism
-from atrium.sources import files
-from atrium.sources.scratch import checkpoint, scratch_path, stage
-
-BROADCAST_BYTES = 8 * 2**20
+from atrium.session import broadcast_limit, parallelism
+from atrium.sources.scratch import checkpoint, stage
 
 _LANE = "_lane"
 _ROWS_PER_TASK = 25_000
@@ -25,23 +23,47 @@ _LANES_PER_TASK = 32
 _MAX_HOT_KEYS = 1_000_000
 
 
+def _decoded_bytes(value: Column, kind: T.DataType) -> Column:
+    """What a value takes in memory: an eight-byte slot and its contents."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        contents = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        contents = sum((_decoded_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, T.MapType):
+        keys = _decoded_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+        contents = keys + _decoded_bytes(F.map_values(value), T.ArrayType(kind.valueType))
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        contents = 8 * F.array_size(value).cast("long")
+    elif isinstance(kind, T.ArrayType):
+        zero = F.lit(0).cast("long")
+        contents = F.aggregate(value, zero, lambda total, item: total + _decoded_bytes(item, kind.elementType))
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(contents, F.lit(0)).cast("long")
+
+
 @dataclass(frozen=True)
 class Measured:
-    """A table computed once, and whether its files are small enough to broadcast."""
+    """A table computed once, with its number of rows and the bytes they take once decoded."""
 
     table: DataFrame
-    is_small: bool
+    n_rows: int
+    n_bytes: int
 
     @classmethod
     def of(cls, table: DataFrame | Measured) -> Measured:
-        """Stage and measure a table, unless that has been done."""
+        """Stage and measure a table in one pass, unless that has been done."""
         if isinstance(table, Measured):
             return table
-        spark = table.sparkSession
-        path = scratch_path(spark, "lookup")
-        staged = stage(table, path)
-        allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        return cls(staged, allowed and files.total_bytes(spark, path) <= BROADCAST_BYTES)
+        width = sum((_decoded_bytes(table[f"`{field.name}`"], field.dataType) for field in table.schema), F.lit(8))
+        sizes = Observation()
+        staged = stage(table.observe(sizes, F.count("*").alias("rows"), F.sum(width).alias("bytes")))
+        return cls(staged, sizes.get["rows"], sizes.get["bytes"] or 0)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the session's broadcast threshold."""
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "left") -> DataFrame:

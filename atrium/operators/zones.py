@@ -2,71 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atrium.operators.components import connected_components
 from atrium.operators.joins import lookup
 from atrium.operators.popularity import count_by
 from atrium.operators.readings import with_strongest_wifi
-from atrium.sources.scratch import checkpoint, stage
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Turn edges ``(node, lower)``, where ``lower < node``, into each node's lowest connected one.
-
-    Alternating large-star and small-star steps (Kiveris et al., 2014) flatten chains of any length
-    in a logarithmic number of passes. Both are an aggregate and a join, so a hub is never gathered.
-    Each batch of edges is first flattened by itself, which leaves them little to do if related edges
-    arrive together. The lowest node of a component has no row.
-    """
-    flattened = edges.mapInArrow(_flatten_batches, "node STRING, lower STRING")
-    edges = stage(flattened.distinct())
-    while not _is_flat(edges):
-        edges = stage(_small_star(_large_star(edges)))
-    return edges
-
-
-def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parents: dict[str, str] = {}
-        for edge in zip(batch["node"].to_pylist(), batch["lower"].to_pylist()):
-            low, high = sorted(_root(parents, end) for end in edge)
-            if low != high:
-                parents[high] = low
-        roots = [_root(parents, node) for node in parents]
-        yield pa.record_batch({"node": pa.array(parents.keys(), pa.string()), "lower": pa.array(roots, pa.string())})
-
-
-def _root(parents: dict[str, str], node: str) -> str:
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
-
-
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.expr("min(lower) AS lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of each edge on to its own lowest neighbour."""
-    onwards = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    return lookup(edges, onwards, "lower").selectExpr("node", "coalesce(lowest, lower) AS lower")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node, and all its lower neighbours, to the lowest of them."""
-    relinked = lookup(edges, _lowest_neighbours(edges), "node")
-    return relinked.selectExpr("if(lower = lowest, node, lower) AS node", "lowest AS lower").distinct()
-
-
-def _is_flat(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other edge."""
-    ends = edges.selectExpr("stack(2, node, true, lower, false) AS (node, upper)")
-    return ends.groupBy("node").agg(F.expr("any(upper) AND count(*) > 1 AS inner")).where("inner").isEmpty()
+from atrium.sources.scratch import checkpoint
 
 
 def wifi_zones(shops: DataFrame, visits: DataFrame, min_visits: int = 3) -> DataFrame:
@@ -79,9 +22,9 @@ def wifi_zones(shops: DataFrame, visits: DataFrame, min_visits: int = 3) -> Data
     counts = count_by(with_strongest_wifi(visits), *signal, "shop_id", name="visits")
     dominant = checkpoint(counts.where(f"visits >= {min_visits}"))
     hubs = dominant.groupBy(*signal).agg(F.expr("min(shop_id) AS lower"))
-    edges = lookup(dominant, hubs, signal).selectExpr("mall_id", "shop_id AS node", "lower").where("lower < node")
+    edges = lookup(dominant, hubs, signal).selectExpr("shop_id AS node", "lower").where("lower < node")
 
-    zones = connected_components(edges.orderBy("mall_id", "lower", "node"))
+    zones = connected_components(edges)
     sizes = zones.groupBy(F.col("lower").alias("zone_id")).agg(F.expr("count(*) + 1 AS zone_size"))
     zoned = shops.join(zones, F.expr("shop_id = node"), "left").selectExpr(
         "shop_id", "mall_id", "coalesce(lower, shop_id) AS zone_id"

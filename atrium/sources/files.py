@@ -29,12 +29,6 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(target) or []]
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files under a folder."""
-    system, target = _resolve(spark, path)
-    return system.getContentSummary(target).getLength()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, target = _resolve(spark, path)

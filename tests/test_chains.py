@@ -3,13 +3,12 @@
 import random
 
 from atrium.operators.access_points import place_new_access_points
-from atrium.operators.zones import connected_components
+from atrium.operators.components import connected_components
 from tests.comparing import rows
 from tests.samples import frame
 
 
-def test_long_shuffled_chains_and_a_hub_form_separate_components(spark, sql_settings):
-    sql_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+def test_long_shuffled_chains_and_a_hub_form_separate_components(spark):
     nodes = [f"s_{number}" for number in range(600)]
     random.Random(1).shuffle(nodes)
     chain, ring, star = nodes[:300], nodes[300:400], nodes[400:]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from atrium.operators import pairs
-from atrium.operators.joins import fan_out, lookup
+from atrium.operators.joins import Measured, fan_out, lookup
 from atrium.operators.numbering import number_among, number_rows, number_within, running_total
 from atrium.queries.catalogue import named_queries
 from tests.comparing import assert_matches_definition, rows
@@ -56,13 +56,21 @@ def test_lookup_lets_spark_split_a_hot_key(skewed, sql_settings, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_table_over_the_limit_is_not_broadcast(skewed, monkeypatch, plan_of):
+def test_a_table_over_the_limit_is_not_broadcast(skewed, sql_settings, plan_of):
     counts = skewed.groupBy("key").count()
     assert "Broadcast" in plan_of(lookup(skewed, counts, "key", "inner"))
-    monkeypatch.setattr("atrium.operators.joins.BROADCAST_BYTES", 100)
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "100b"})
     assert "Broadcast" not in plan_of(lookup(skewed, counts, "key", "inner"))
 
 
+def test_a_table_is_measured_as_decoded_however_well_it_compresses(spark):
+    measured = Measured.of(spark.range(2_000).selectExpr("id", "array(struct(repeat('x', 10000) AS text)) AS texts"))
+    assert measured.n_rows == 2_000
+    assert measured.n_bytes > 20_000_000
+    assert not measured.is_small
+    assert Measured.of(measured.table.where("false")).n_bytes == 0
+
+
 def test_identical_rows_are_numbered_without_gaps_over_several_tasks(skewed):
     numbered = number_rows(skewed.select("key"), ["key"], "number", copies=True)
     assert rows(numbered, "number", "key") == [(i, key) for i, (key,) in enumerate(rows(skewed, "key"))]
