@@ -29,6 +29,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def windows_within(lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start of every window that lies within one of several consecutive runs, and the number in each."""
+    counts = np.maximum(lengths - width + 1, 0)
+    return ranges(offsets_of(lengths)[:-1], counts), counts
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any column."""
     starts = np.ones(len(columns[0]), dtype=bool)
@@ -115,5 +121,4 @@ class Words:
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every ``width`` consecutive words of one text, and how many each text has."""
-        counts = np.maximum(self.counts - width + 1, 0)
-        return ranges(offsets_of(self.counts)[:-1], counts), counts
+        return windows_within(self.counts, width)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 
@@ -24,6 +25,11 @@ def text_tag() -> Column:
     return F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(2**16)).cast("int")
 
 
+def row_key() -> Column:
+    """A row's ``doc_id`` and :func:`text_tag` as one join key, under which null ids match too."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_tag().alias("tag"))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once a row.
 
@@ -33,18 +39,17 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_sums(values: Column) -> Column:
-    """The sum up to and including each element of an integer array, by doubling: n log n work."""
+def running(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """Each element of an array of counts combined with all before it, by doubling: n log n work."""
 
-    def add_earlier(sums: Column, step: Column) -> Column:
+    def widen(totals: Column, step: Column) -> Column:
         gap = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda total, place: total + F.coalesce(F.get(sums, place - gap), F.lit(0)))
+        return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - gap), F.lit(0))))
 
-    def sums_of(items: Column) -> Column:
-        steps = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
-        return F.aggregate(steps, items, add_earlier)
+    def totals_of(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int")), items, widen)
 
-    return bind(values.cast("array<bigint>"), sums_of)
+    return bind(values.cast("array<bigint>"), totals_of)
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -7,8 +7,16 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atrium.llm.columns import WHITE_SPACE
+from atrium.llm.html.extraction import extract_main_text
+from atrium.llm.leaks.decontaminate import contamination
+from atrium.llm.minhash.dedup import near_duplicates
+from atrium.llm.minhash.shingles import Likeness
+from atrium.llm.pii.generators import STRICT
+from atrium.llm.pii.redaction import find_personal_data
 from atrium.llm.quality.classifier import score_quality
 from atrium.llm.quality.rules import apply_rules
+from atrium.llm.substrings.dedup import remove_repeats
 from atrium.llm.tokens import bpe
 from atrium.llm.tokens.pretokens import tokenizer_file
 from atrium.llm.tokens.store import read_token_store, write_token_store
@@ -35,6 +43,13 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every 13 words that an earlier document has; per document, the counts and a digest of what is left."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), min_words=13)
+    kept_words = F.trim(F.regexp_replace("text", f"{WHITE_SPACE}{{2,}}|[\\x09-\\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, and whether its label was held out."""
     scores = score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
@@ -53,6 +68,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, and its length in code points."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule counts, and whether both it and its source pass."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -60,6 +80,21 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "host_failure_rate")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's strict matches, counted and digested, and all its spans as ``kind:start:end``."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    kinds = (generator.kind for generator in STRICT)
+    return find_personal_data(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.strict AND span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({listed('filter(spans, span -> span.strict)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def token_store_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -69,3 +104,15 @@ def token_store_round_trip(
     docs = read_table(spark, data_dir, "documents")
     write_token_store(docs, path, tokenizer_file(TOKENIZER_FILE, tokenizer_dir), END_ID)
     return read_token_store(spark, path).selectExpr("doc_id", "start", "bigint(size(ids)) AS n_tokens", "ids_crc32")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes the benchmark, and where, as ``item:start:end`` joined by commas."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    spans = "array_join(transform(leaks, leak -> concat_ws(':', leak.item_id, leak.start, leak.end)), ',')"
+    return found.selectExpr("doc_id", "contaminated", "bigint(size(leaks)) AS n_leaks", f"{spans} AS leaks")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by three-word shingles at a likeness of 85 percent."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), Likeness(words=3, percent=85))
