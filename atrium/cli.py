@@ -12,10 +12,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atrium.defaults import HOLDOUT_FROM
+from atrium.defaults import DRIFT_SHARE, HOLDOUT_FROM
 from atrium.models import presets
 from atrium.operators.readings import stack_visits_requests
-from atrium.plans import ingest, locate, validate
+from atrium.plans import experiments, ingest, locate, upkeep, validate
 from atrium.queries.catalogue import named_queries
 from atrium.session import build_session
 from atrium.sources import deliveries, schemas
@@ -33,7 +33,6 @@ _RANKER_JOBS = {"predict": locate.by_ranker, "validate": validate.ranker}
 _JOBS = {
     "history": _RANKER_JOBS,
     "top-wifi": _RANKER_JOBS,
-    "lean": _RANKER_JOBS,
     "linear": _RANKER_JOBS,
     "fingerprint": {"predict": locate.by_fingerprint, "validate": validate.fingerprint_models},
     "nearest": {"predict": locate.by_nearest_shop, "validate": validate.nearest_shop},
@@ -58,6 +57,7 @@ _MODEL_OPTIONS = {
     "recent_only": {**_SWITCH, "help": "learn only from the visits since --train-from"},
     "neighbours": {"type": int, "help": "nearest shops that serve as negatives for each visit"},
     "crossed": {**_SWITCH, "help": "cross the connected and strongest access point with the shop"},
+    "distance_rank": {**_SWITCH, "help": "add the candidate's rank by distance as a feature"},
     "rate": {"type": float, "help": "learning rate of boosting"},
     "depth": {"type": int, "help": "greatest tree depth"},
     "leaves": {"type": int, "help": "most leaves in a ranker's tree"},
@@ -67,6 +67,7 @@ _MODEL_OPTIONS = {
     "c": {"type": float, "help": "inverse strength of the logistic ranker's penalty"},
     "iterations": {"type": int, "help": "most iterations of the logistic ranker"},
     "min_readings": {"type": int, "help": "readings an access point needs to be a feature"},
+    "mall_groups": {"type": int, "help": "groups of malls whose answers are each kept through a stop"},
 }
 
 
@@ -118,6 +119,19 @@ def _locate(args: argparse.Namespace) -> None:
     _JOBS[args.method][args.mode](inputs, args.output, **options)
 
 
+def _retrain(args: argparse.Namespace) -> None:
+    settings = model_settings(args)
+    inputs = Inputs.read(_session(), args.shops, _required(args, "visits"), _required(args, "requests"))
+    lines = deliveries.read_lines(inputs.spark, args.files)
+    upkeep.retrain_drifted_malls(inputs, lines, args.output, settings, args.drift_share)
+
+
+def _tune_rounds(args: argparse.Namespace) -> None:
+    settings = model_settings(args)
+    inputs = Inputs.read(_session(), args.shops, _required(args, "visits"))
+    write_table(experiments.loss_by_round(inputs, settings), f"{args.output}/loss_by_round").where("best").show()
+
+
 def _check(args: argparse.Namespace) -> None:
     inputs = Inputs.read(_session(), args.shops, args.visits, args.requests)
     ingest.clean_inputs(inputs, args.output, args.strict).groupBy("source", "fault").count().show()
@@ -139,7 +153,7 @@ def _stream(args: argparse.Namespace) -> None:
         case "vote":
             stream, job = feed("requests"), VoteAnswering(shops, inputs.visits, path)
         case "ranker":
-            settings = presets.COMPACT_LEAN if args.compact else presets.LEAN
+            settings = presets.COMPACT_TOP_WIFI if args.compact else presets.TOP_WIFI
             stream, job = feed("requests"), RankerAnswering(shops, inputs.visits, path, settings)
         case "frequent-wifi":
             stream, job = stack_visits_requests(feed("visits"), feed("requests")), FrequentWifi(shops, path)
@@ -170,6 +184,12 @@ def _add_paths(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="folder for all that the job writes")
 
 
+def _add_model_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--compact", action="store_true", help="start from the small, quick preset")
+    for name, option in _MODEL_OPTIONS.items():
+        command.add_argument(f"--{name.replace('_', '-')}", **option)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="atrium", description=__doc__)
@@ -186,9 +206,19 @@ def build_parser() -> argparse.ArgumentParser:
     locating.add_argument("--mode", choices=["predict", "validate"], default="predict")
     locating.add_argument("--holdout-from", type=_day, default=HOLDOUT_FROM, help="first day to test on")
     locating.add_argument("--strict", action="store_true", help="fail on any invalid row")
-    locating.add_argument("--compact", action="store_true", help="start from the small, quick preset")
-    for name, option in _MODEL_OPTIONS.items():
-        locating.add_argument(f"--{name.replace('_', '-')}", **option)
+    _add_model_options(locating)
+
+    retraining = command("retrain", _retrain, "retrain the fingerprint models of malls whose access points changed")
+    retraining.set_defaults(method="fingerprint")
+    _add_paths(retraining)
+    retraining.add_argument("--files", required=True, help="delivered visits, as CSV files or a table of their lines")
+    retraining.add_argument("--drift-share", type=float, default=DRIFT_SHARE, help="share of new access points to exceed")
+    _add_model_options(retraining)
+
+    tuning = command("tune-rounds", _tune_rounds, "report the history ranker's loss after every boosting round")
+    tuning.set_defaults(method="history")
+    _add_paths(tuning)
+    _add_model_options(tuning)
 
     checking = command("check", _check, "split the inputs into clean and invalid rows")
     _add_paths(checking)

@@ -5,6 +5,12 @@
 TRAIN_FROM = "2017-08-18"
 HOLDOUT_FROM = "2017-08-25"
 
+# Delivered visits from this day on test a refreshed radio map instead of being learned.
+TEST_REFRESH_FROM = "2017-09-05"
+
+# Share of a mall's delivered visits with a new strongest access point above which it has drifted.
+DRIFT_SHARE = 0.2
+
 # Nearest shops that serve as negative examples for each visit.
 NEIGHBOURS = 229
 
@@ -21,6 +27,7 @@ CROSS_BASE = 10000
 # Stand-ins for "not connected" and for a missing place among the top access points.
 NOT_CONNECTED = ""
 NO_ACCESS_POINT = "UK"
+STAND_INS = (NOT_CONNECTED, NO_ACCESS_POINT)
 
 # Signal strength given to a model for an access point that the phone did not hear.
 UNHEARD = -999

@@ -1,129 +1,198 @@
-"""The arithmetic of softmax boosting on one bounded shard of a mall.
+"""Softmax boosting for all malls at once, as joins and aggregates over their fingerprints.
 
-Each round adds one Newton-step regression tree per class (Friedman, 2001; Chen and Guestrin, 2016).
-The trees of a round share one node table, whose first nodes are their roots, and grow together.
+Each round gives every shop one tree. Its root asks whether a report hears the round's *anchor*, one of
+the access points heard in that shop, taken in turn from the most prominent down. Below the root it
+splits freely on any feature. Only reports that hear the anchor reach a leaf that is not 0, so a round
+costs about as much as the readings do, however many shops a mall has, and its sums are still exact.
+
+A leaf holds the logarithm of its visits to the shop over those the model expected. That step minimises
+a bound on the softmax loss for all shops together (Darroch and Ratcliff, 1972).
+
+The tables are:
+
+- reports: ``row_id``, ``mall_id`` and ``cells``, a map from feature to binned value; visits add ``label``
+- classes: ``mall_id``, ``shop_id``, its share of the visits, ``prior``, and its ``label``, by falling prior
+- trees: ``mall_id``, ``label``, ``prior``, ``anchor``, and ``nodes``, a map from node number to split
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from atrium.defaults import UNHEARD
+from atrium.operators.joins import Measured, lookup
+from atrium.session import parallelism
+from atrium.sources.scratch import checkpoint, stage
 
-# A row goes on to node ``left``, or to the next one if its feature reaches the threshold.
-# In a leaf, ``left`` is 0.
-NODE = np.dtype([("feature", "<i4"), ("threshold", "<f4"), ("left", "<i4"), ("value", "<f4")])
+# The features that every report has. All others are hashes of access points.
+LONGITUDE, LATITUDE = 0, 1
 
-_L2 = 1.0
-_MIN_GAIN = 0.1
-_MAX_STEP = 1.0
-_CELLS_PER_ROW = 6
+_CLASS = ["mall_id", "label"]
+_NODES = "MAP<BIGINT, STRUCT<feature: BIGINT, threshold: INT, low: DOUBLE, high: DOUBLE>>"
+_NO_MARGINS = "CAST(map() AS MAP<INT, STRUCT<prior: DOUBLE, margin: DOUBLE>>)"
+_TOTAL = "aggregate(map_values(margins), 1D, (total, shop) -> total + shop.prior * expm1(shop.margin))"
+# Sums are taken in whole units of this size, so that they do not depend on the order of the rows.
+_UNITS = 2**24
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Training stops early once the training error has not fallen for ``patience`` rounds."""
+    """``depth`` counts the root. With ``patience``, a mall stops after that many rounds without a better
+    training error. ``smoothing`` is added to a leaf's actual and expected visits, and ``seed`` orders
+    anchors that are equally prominent.
+    """
 
     rate: float = 0.1
     depth: int = 9
     rounds: int = 60
-    patience: int = 15
+    patience: int | None = 15
     seed: int = 0
-    splits_tried: int = 16
-
-
-def boost(
-    x: np.ndarray, labels: np.ndarray, classes: int, settings: BoostingSettings
-) -> tuple[list[np.ndarray], list[int]]:
-    """The node table of each round, and the number of rows misclassified after it."""
-    random = np.random.default_rng(settings.seed)
-    heard_rows, heard_features = np.nonzero(x != UNHEARD)
-    heard = np.searchsorted(heard_rows, np.arange(len(x) + 1)), heard_features
-    margins = np.zeros((classes, len(x)), np.float32)
-    rounds, errors = [], []
-    while len(rounds) < settings.rounds:
-        chances = _softmax(margins)
-        gradients = chances.copy()
-        gradients[labels, np.arange(len(x))] -= 1
-        rounds.append(_grow(x, heard, gradients, chances, settings, random))
-        margins += _leaf_values(rounds[-1], x, classes)
-        errors.append(int((margins.argmax(axis=0) != labels).sum()))
-        if len(errors) - 1 - np.argmin(errors) >= settings.patience:
+    smoothing: float = 0.2
+    min_gain: float = 1.0
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.depth <= 30 or self.rounds < 1:
+            raise ValueError("A mall's model needs at least one round, and a depth from 2 to 30")
+
+
+def _anchors(visits: DataFrame, classes: DataFrame, settings: BoostingSettings) -> DataFrame:
+    """Each shop's access points with their ``turn``. One is the more prominent the louder its readings are."""
+    heard = visits.selectExpr(*_CLASS, "explode(cells) AS (anchor, level)").where(f"anchor NOT IN {LONGITUDE, LATITUDE}")
+    prominence = heard.groupBy(*_CLASS, "anchor").agg(F.expr("sum(bigint(pow(greatest(level, 1), 2))) AS prominence"))
+    in_order = Window.partitionBy(*_CLASS).orderBy(F.desc("prominence"), F.xxhash64("anchor", F.lit(settings.seed)))
+    turns = prominence.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") <= settings.rounds)
+    counted = turns.withColumn("turns", F.max("turn").over(Window.partitionBy(*_CLASS)))
+    return checkpoint(counted.join(classes.drop("shop_id"), _CLASS))
+
+
+def _descend(reports: DataFrame, trees: Measured, levels: int) -> DataFrame:
+    """Pair each report with the trees whose anchor it hears, and add the ``node`` it reaches in ``levels`` steps."""
+    heard = reports.withColumn("anchor", F.explode(F.map_keys("cells")))
+    side = "int(coalesce(cells[nodes[node].feature] >= nodes[node].threshold, false))"
+    pairs = lookup(heard.withColumnRenamed("label", "true_label"), trees, ["mall_id", "anchor"], "inner")
+    pairs = pairs.withColumn("node", F.expr("1L"))
+    for _ in range(levels):
+        pairs = pairs.withColumn("node", F.expr(f"if(nodes[node] IS NULL, node, 2 * node + {side})"))
+    return pairs
+
+
+def _best_splits(visits: DataFrame, trees: Measured, level: int, settings: BoostingSettings) -> DataFrame:
+    """Per tree, the ``added`` splits of its nodes at ``level``. Unheard features go with the low values."""
+    chance = "least(prior * exp(coalesce(margins[label].margin, 0)) / total, 1)"
+    reached = _descend(visits, trees, level).where(f"node >= {2**level}")
+    weighed = reached.selectExpr(
+        *_CLASS, "node", "cells", "int(label = true_label) AS actual", f"bigint({chance} * {_UNITS}) AS expected"
+    )
+    histogram = (
+        weighed.selectExpr("* EXCEPT (cells)", "explode(cells) AS (feature, threshold)")
+        .groupBy(*_CLASS, "node", "feature", "threshold")
+        .agg(F.expr("sum(actual) AS actual"), F.expr("sum(expected) AS expected"))
+    )
+    node, sums = Window.partitionBy(*_CLASS, "node"), ("actual", "expected")
+    downwards = Window.partitionBy(*_CLASS, "node", "feature").orderBy(F.desc("threshold"))
+    in_node = {f"all_{name}": F.sum(F.expr(f"if(feature = {LONGITUDE}, {name}, 0)")).over(node) for name in sums}
+    above = {name: F.sum(name).over(downwards.rowsBetween(Window.unboundedPreceding, 0)) for name in sums}
+
+    sides = {"all": ("all_actual", "all_expected"), "high": sums, "low": ("all_actual - actual", "all_expected - expected")}
+    weight = {side: f"({actual} + {settings.smoothing}D)" for side, (actual, _) in sides.items()}
+    step = {side: f"ln({weight[side]} / (({sides[side][1]}) / {_UNITS} + {settings.smoothing}D))" for side in sides}
+    gain = f"{weight['low']} * {step['low']} + {weight['high']} * {step['high']} - {weight['all']} * {step['all']}"
+    best = (
+        histogram.withColumns(in_node)
+        .withColumns(above)
+        .groupBy(*_CLASS, "node")
+        .agg(F.expr(f"max(({gain} AS gain, feature, threshold, actual, expected, all_actual, all_expected)) AS best"))
+        .selectExpr(*_CLASS, "node", "best.*", f"best.gain >= {settings.min_gain}D AS pays")
+    )
+    # A tree always has a first node. If splitting it does not pay, both sides get the value of the whole.
+    low, high = (f"{settings.rate}D * if(pays, {step[side]}, {step['all']}) AS {side}" for side in ("low", "high"))
+    added = F.expr(f"map_from_entries(collect_list((node, (feature, threshold, {low}, {high})))) AS added")
+    return best.where("pays OR node = 1").groupBy(*_CLASS).agg(added, F.expr("any(pays) AS growing"))
+
+
+def _grow(visits: DataFrame, roots: DataFrame, settings: BoostingSettings) -> Measured:
+    """One round's trees, grown level by level while any split pays."""
+    bare = roots.selectExpr(*_CLASS, "prior", "anchor", f"CAST(map() AS {_NODES}) AS nodes")
+    growing, finished = Measured.of(bare), []
+    for level in range(settings.depth - 1):
+        extended = growing.table.join(_best_splits(visits, growing, level, settings), _CLASS, "left")
+        extended = extended.withColumn("nodes", F.expr("coalesce(map_concat(nodes, added), nodes)")).drop("added")
+        if level == settings.depth - 2:
+            finished.append(extended)
             break
-    return rounds, errors
-
-
-def class_probabilities(rounds: list[np.ndarray], x: np.ndarray, classes: int) -> np.ndarray:
-    """The probability of each class, down, for each row, across."""
-    return _softmax(sum(_leaf_values(nodes, x, classes) for nodes in rounds))
-
-
-def _softmax(margins: np.ndarray) -> np.ndarray:
-    odds = np.exp(margins - margins.max(axis=0))
-    return odds / odds.sum(axis=0)
-
-
-def _leaf_values(nodes: np.ndarray, x: np.ndarray, classes: int) -> np.ndarray:
-    feature, threshold, left, value = (np.ascontiguousarray(nodes[name]) for name in NODE.names)
-    roots = np.arange(classes, dtype=np.int32)[:, None]
-    at = np.where(left[roots] > 0, left[roots] + (x.T[feature[:classes]] >= threshold[roots]), roots).ravel()
-    moving = np.flatnonzero(left[at])
-    while len(moving):
-        node = at[moving]
-        at[moving] = node = left[node] + (x[moving % len(x), feature[node]] >= threshold[node])
-        moving = moving[left[node] > 0]
-    return value[at].reshape(classes, len(x))
-
-
-def _grow(
-    x: np.ndarray,
-    heard: tuple[np.ndarray, np.ndarray],
-    gradients: np.ndarray,
-    chances: np.ndarray,
-    settings: BoostingSettings,
-    random: np.random.Generator,
-) -> np.ndarray:
-    # Nearly all gradients are close to 0. Drawing (class, row) cells in proportion to them and
-    # reweighting keeps every sum unbiased (minimal variance sampling; Ibragimov and Gusev, 2019).
-    pull = np.abs(gradients)
-    pull *= _CELLS_PER_ROW * len(x) / max(pull.sum(), 1e-12)
-    node, row = cell = np.nonzero(random.random(pull.shape, np.float32) < pull)
-    weight = 1 / np.minimum(pull[cell], 1)
-    g, h = gradients[cell] * weight, 2 * chances[cell] * (1 - chances[cell]) * weight
-
-    heard_from, heard_features = heard
-    levels, width, grown = [], len(gradients), 0
-    while width:
-        level = np.zeros(width, NODE)
-        levels.append(level)
-        grown += width
-        g_all, h_all = np.bincount(node, g, width), np.bincount(node, h, width)
-        level["value"] = np.clip(-settings.rate * g_all / (h_all + _L2), -_MAX_STEP, _MAX_STEP)
-        if len(levels) > settings.depth or not len(node):
+        extended = checkpoint(extended)
+        finished.append(extended.where("growing IS NOT TRUE"))
+        growing = Measured.of(extended.where("growing").drop("growing"))
+        if not growing.n_rows:
             break
-
-        # Each node tries a few readings of its own rows as splits (Geurts et al., 2006).
-        live, starts, sizes = np.unique(node, return_index=True, return_counts=True)
-        donors = row[starts[:, None] + random.integers(sizes[:, None], size=(len(live), settings.splits_tried))]
-        features = heard_features[random.integers(heard_from[donors], heard_from[donors + 1])]
-        thresholds = x[donors, features]
-        right = x[row[:, None], np.repeat(features, sizes, 0)] >= np.repeat(thresholds, sizes, 0)
-        g_right, h_right = (np.add.reduceat(right * part[:, None], starts) for part in (g, h))
-        g_left, h_left = g_all[live, None] - g_right, h_all[live, None] - h_right
-        scores = g_left**2 / (h_left + _L2) + g_right**2 / (h_right + _L2)
-
-        best = scores.argmax(axis=1)
-        splitting = scores.max(axis=1) - g_all[live] ** 2 / (h_all[live] + _L2) > _MIN_GAIN
-        first_child = 2 * (np.cumsum(splitting) - 1)
-        level["feature"][live] = features[np.arange(len(live)), best]
-        level["threshold"][live] = thresholds[np.arange(len(live)), best]
-        level["left"][live] = np.where(splitting, grown + first_child, 0)
-
-        child = np.repeat(first_child, sizes) + right[np.arange(len(row)), np.repeat(best, sizes)]
-        onward = np.flatnonzero(np.repeat(splitting, sizes))
-        onward = onward[np.argsort(child[onward], kind="stable")]
-        node, row, g, h = child[onward], row[onward], g[onward], h[onward]
-        width = 2 * int(splitting.sum())
-    return np.concatenate(levels)
+    return Measured.of(reduce(DataFrame.unionByName, finished).drop("growing"))
+
+
+def with_margins(reports: DataFrame, trees: Measured, depth: int) -> DataFrame:
+    """Add the trees' leaves to each report's ``margins``, and renew ``total``, its softmax denominator.
+
+    ``margins`` maps a label to its ``(prior, margin)``; the margin of every other shop of the mall is 0.
+    """
+    leaf = "if(node % 2 = 0, nodes[node DIV 2].low, nodes[node DIV 2].high)"
+    tasks = parallelism(reports.sparkSession)
+    votes = (
+        _descend(reports.select("row_id", "mall_id", "cells"), trees, depth - 1)
+        .selectExpr("row_id", "label", "prior", f"bigint({leaf} * {_UNITS}) AS vote")
+        .repartition(tasks, "row_id")
+        .groupBy("row_id", "label", "prior")
+        .agg(F.expr(f"sum(vote) / {_UNITS} AS margin"))
+        .groupBy("row_id")
+        .agg(F.expr("map_from_entries(sort_array(collect_list((label, (prior, margin))))) AS votes"))
+    )
+    summed = "(_, old, new) -> coalesce(if(old IS NULL OR new IS NULL, NULL, (old.prior, old.margin + new.margin AS margin)), old, new)"
+    before = "margins" if "margins" in reports.columns else _NO_MARGINS
+    return (
+        reports.repartition(tasks, "row_id")
+        .join(votes.hint("merge"), "row_id", "left")
+        .withColumn("margins", F.expr(f"coalesce(map_zip_with({before}, votes, {summed}), {before})"))
+        .withColumn("total", F.expr(f"greatest({_TOTAL}, 1e-12)"))
+        .drop("votes")
+    )
+
+
+def with_likeliest(scored: DataFrame, classes: Measured) -> DataFrame:
+    """Add the ``likeliest`` label. Of the shops without a margin, only the most visited can be it."""
+    first_other = F.expr("array_min(array_except(sequence(0, size(margins)), map_keys(margins)))")
+    others = classes.renamed({"label": "other", "prior": "other_prior", "shop_id": "other_shop_id"})
+    odds = "transform(map_entries(margins), shop -> (-shop.value.prior * exp(shop.value.margin) AS rank, shop.key AS label))"
+    likeliest = f"array_min(array_append({odds}, (-coalesce(other_prior, -1) AS rank, other AS label))).label"
+    joined = lookup(scored.withColumn("other", first_other), others, ["mall_id", "other"])
+    return joined.selectExpr(*scored.columns, f"{likeliest} AS likeliest")
+
+
+def _progress(visits: DataFrame, classes: Measured, number: int, before: DataFrame | None) -> DataFrame:
+    """Each mall's ``errors`` after a round, and its ``best``: the fewest so far and the first round with them."""
+    counts = with_likeliest(visits, classes).groupBy("mall_id")
+    now = counts.agg(F.expr("count(*) AS visits"), F.expr("count_if(likeliest != label) AS errors"))
+    now = now.selectExpr("*", f"{number} AS round", f"(errors, {number} AS round) AS best")
+    if before is not None:
+        earlier = before.selectExpr("mall_id", "best AS earlier")
+        now = now.join(earlier, "mall_id").withColumn("best", F.least("best", "earlier")).drop("earlier")
+    return stage(now)
+
+
+def boost(visits: DataFrame, classes: Measured, settings: BoostingSettings) -> tuple[DataFrame, DataFrame | None]:
+    """All trees and, where ``patience`` has them measured, each mall's training errors by round."""
+    anchors = _anchors(visits, classes.table, settings)
+    visits = visits.selectExpr("*", f"{_NO_MARGINS} AS margins", "1D AS total")
+    trees, curves = [], []
+    for number in range(1, settings.rounds + 1):
+        grown = _grow(visits, anchors.where(f"turn - 1 = {number - 1} % turns"), settings)
+        trees.append(grown.table.where("size(nodes) > 0"))
+        if number < settings.rounds or settings.patience:
+            visits = stage(with_margins(visits, grown, settings.depth))
+        if settings.patience:
+            curves.append(_progress(visits, classes, number, curves[-1] if curves else None))
+            improving = Measured.of(curves[-1].where(f"round - best.round < {settings.patience}").select("mall_id"))
+            if not improving.n_rows:
+                break
+            visits = lookup(visits, improving, "mall_id", "left_semi")
+    return reduce(DataFrame.unionByName, trees), reduce(DataFrame.unionByName, curves) if curves else None

@@ -19,26 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atrium.models.pair_features import PairFeatures
-from atrium.operators.popularity import count_by
-from atrium.sources.scratch import checkpoint
-
-# How GridTrees rounds the features that vary from report to report: distance in octaves from a few
-# metres to a few hundred, ranks and counts by order of magnitude, weekdays against weekends, and
-# daytime against evening. Shares are rounded most finely near 0.
-_REPORT_STEPS = {
-    "distance": "floor(log2(least(distance + 1e-9, 1e-5)))",
-    "rn": "floor(log2(1 + mall_shop_num - rn))",
-    "longitude": "floor(longitude)",
-    "latitude": "floor(latitude)",
-    "connected_wifi_buy_num": "floor(log(256, 1 + connected_wifi_buy_num))",
-    "max_wifi_buy_num": "least(floor(log(4, 1 + max_wifi_buy_num)), 3)",
-    "weekday": "weekday DIV 5",
-    "hour": "hour DIV 16",
-}
-_SHARE_STEP = "ceil(sqrt({}) * 8)"
-_SHOP_STEPS = {"price": "floor(log(4, greatest(price, 1)))", "shop_buy_num": "floor(log(4, 1 + shop_buy_num))"}
-_TELLING = ("distance", "max_wifi_buy_num", "hour", *_SHOP_STEPS)
+from atrium.models.pair_features import CALENDAR, PairFeatures
 
 
 def assemble_features(numeric: Sequence[str], nominal: Mapping[str, int] | None = None) -> Column:
@@ -66,13 +47,9 @@ class Learner(ABC):
     def vectorise(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
         """Add the ``features`` vector."""
 
-    def examples(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
-        """Labelled pairs as the rows to learn from."""
-        return self.vectorise(pairs, features).select("label", "features")
-
     @abstractmethod
     def fit(self, examples: DataFrame, count: int) -> Model:
-        """Learn from the :meth:`examples` of ``count`` pairs."""
+        """Learn from ``count`` pairs with their ``label`` and ``features``."""
 
 
 @dataclass(frozen=True)
@@ -89,69 +66,39 @@ class BoostedTrees(Learner):
     model_class: ClassVar = GBTClassificationModel
 
     def columns(self, features: PairFeatures) -> tuple[list[str], dict[str, int]]:
-        """The numeric and nominal inputs. Categories too many for the bins are split by their code."""
-        numeric = [*features.feature_set.measures, *features.feature_set.shares]
-        nominal = {"weekday": 7, "hour": 24}
+        """The numeric inputs, and the nominal ones with their numbers of codes."""
         categories = max(2, features.vocabulary.size("category_id") + 1)
-        if categories <= self.bins:
-            return numeric, nominal | {"category_id_code": categories}
-        return [*numeric, "category_id_code"], nominal
+        numeric = [*features.feature_set.measures, *features.feature_set.shares]
+        return numeric, CALENDAR | {"category_id_code": categories}
 
     def vectorise(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
         return pairs.select("*", assemble_features(*self.columns(features)))
 
     def fit(self, examples: DataFrame, count: int) -> GBTClassificationModel:
-        weighted = "weight" in examples.columns
-        if (examples.count() if weighted else count) < self.bins:
-            # MLlib refuses a categorical feature with more codes than there are rows.
-            examples = examples.withMetadata("features", {})
+        nominal = examples.schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
+        codes = max(feature["num_vals"] for feature in nominal)
+        if count < codes:
+            # MLlib wants as many rows as a feature has codes. Repeating all rows alike changes no tree.
+            examples = examples.selectExpr("*", f"explode(sequence(0, {codes // count})) AS copy")
         return GBTClassifier(
-            weightCol="weight" if weighted else "",
             stepSize=self.rate,
             maxDepth=self.depth,
             minWeightFractionPerNode=min(1 / self.leaves, 0.49),
             maxIter=self.rounds,
-            maxBins=max(self.bins, 24),
+            maxBins=max(self.bins, codes),
             seed=self.seed,
         ).fit(examples)
 
 
 @dataclass(frozen=True)
-class GridTrees(BoostedTrees):
-    """Boosted trees over features that are rounded to a fixed, coarse grid.
+class Logistic(Learner):
+    """Logistic regression that minimises ``c`` times the summed loss plus half the squared weights.
 
-    Pairs in the same cell of the grid are alike to the model, so they are counted and become one
-    weighted row. Every pair keeps its full weight, but the table that MLlib passes over again and
-    again is several times smaller. With ``few_features``, shops are told apart only by rough price
-    and popularity, and the table levels off in size however many pairs there are.
+    The fit ends on its ``tolerance``; ``iterations`` only guards against one that never does.
     """
 
-    few_features: bool = False
-
-    def columns(self, features: PairFeatures) -> tuple[list[str], dict[str, int]]:
-        return ([*_TELLING, *features.feature_set.shares], {}) if self.few_features else super().columns(features)
-
-    def vectorise(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
-        return super().vectorise(self._on_grid(pairs, features), features)
-
-    def examples(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
-        numeric, nominal = self.columns(features)
-        cells = count_by(self._on_grid(pairs, features), "label", *numeric, *nominal, name="weight")
-        return checkpoint(cells).select("label", "weight", assemble_features(numeric, nominal))
-
-    def _on_grid(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
-        steps = _REPORT_STEPS | {name: _SHARE_STEP.format(name) for name in features.feature_set.shares}
-        if self.few_features:
-            steps |= _SHOP_STEPS
-        return pairs.withColumns({name: F.expr(step) for name, step in steps.items() if name in pairs.columns})
-
-
-@dataclass(frozen=True)
-class Logistic(Learner):
-    """Logistic regression that minimises ``c`` times the summed loss plus half the squared weights."""
-
     c: float = 1.0
-    iterations: int = 100
+    iterations: int = 5000
     tolerance: float = 1e-6
 
     model_class: ClassVar = LogisticRegressionModel
@@ -159,7 +106,7 @@ class Logistic(Learner):
 
     def vectorise(self, pairs: DataFrame, features: PairFeatures) -> DataFrame:
         chosen = features.feature_set
-        columns = [*chosen.measures, *chosen.shares, *chosen.indicators]
+        columns = [*chosen.measures, *chosen.shares, *chosen.indicator_vectors]
         assembled = VectorAssembler(inputCols=columns, outputCol="features").transform(pairs)
         # The assembler names every slot, and those names would be shipped with each task.
         return assembled.withMetadata("features", {})
@@ -174,4 +121,4 @@ class Logistic(Learner):
         ).fit(examples)
 
 
-BY_NAME = {learner.__name__: learner for learner in (BoostedTrees, GridTrees, Logistic)}
+BY_NAME = {learner.__name__: learner for learner in (BoostedTrees, Logistic)}

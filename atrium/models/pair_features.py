@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atrium.defaults import NO_ACCESS_POINT, NOT_CONNECTED
+from atrium.defaults import STAND_INS
 from atrium.operators import pairs
-from atrium.operators.encoding import Vocabulary, feature_values, with_crosses
-from atrium.operators.joins import Measured
+from atrium.operators.encoding import IndicatorLayout, Vocabulary, as_mllib_vector, feature_values
+from atrium.operators.joins import Measured, join_except
 from atrium.operators.pairs import Circles
 from atrium.operators.popularity import WifiPopularity, shop_features, wifi_shop_shares
 from atrium.operators.readings import TOP_WIFI, with_report_features
@@ -21,32 +20,40 @@ from atrium.session import concurrently
 from atrium.sources.scratch import checkpoint, stage
 from atrium.sources.writers import write_table
 
+# These are their own codes; the numbers say how many each has.
+CALENDAR = {"weekday": 7, "hour": 24}
+
 
 @dataclass(frozen=True)
 class FeatureSet:
     """Which optional features a ranker uses.
 
-    ``top_four`` puts the four strongest access points in place of the single strongest,
-    ``distance_rank`` adds the candidate's rank by distance, and ``crossed`` adds the crosses of the
-    connected and the strongest access point with the candidate.
+    ``top_four`` puts the four strongest access points in place of the single strongest, and ``crossed``
+    adds the crosses of the strongest and the connected access point with the candidate. ``distance_rank``
+    adds the candidate's rank by distance, which means the same in training and scoring only in malls
+    that have no more shops than a visit has partners.
 
-    With ``indicator_slots``, the categorical features of the report and of the shop each become an
-    indicator vector. Values are hashed to that many slots (Weinberger et al., 2009), which keeps a
-    linear model a fixed size however many ids there are. Without ``id_indicators``, the shares alone
-    stand for malls, shops and access points.
+    With ``indicators``, each category, weekday and hour gets a slot of its own in an indicator vector.
+    With ``id_indicators`` so does each mall, shop and access point, and the model grows with them.
     """
 
     top_four: bool = False
     distance_rank: bool = False
     crossed: bool = False
-    indicator_slots: int = 0
-    id_indicators: bool = True
+    wifi_shares: bool = True
+    indicators: bool = False
+    id_indicators: bool = False
 
     @property
     def access_points(self) -> tuple[str, ...]:
         """The access-point columns of a report: the connected one, then from the strongest down."""
         return ("connected_wifi", *(TOP_WIFI if self.top_four else ("max_wifi",)))
 
+    @property
+    def report_features(self) -> tuple[str, ...]:
+        """All that is taken from a report's time stamp and scan."""
+        return (*CALENDAR, *self.access_points)
+
     @property
     def strongest(self) -> str:
         """The column that stands for the strongest access point."""
@@ -55,7 +62,7 @@ class FeatureSet:
     @property
     def crossed_access_points(self) -> tuple[str, ...]:
         """The access-point columns that are crossed with the candidate."""
-        return ("connected_wifi", self.strongest) if self.crossed else ()
+        return (self.strongest, "connected_wifi") if self.crossed else ()
 
     @property
     def shares(self) -> tuple[str, ...]:
@@ -64,33 +71,32 @@ class FeatureSet:
         This target encoding (Micci-Barreca, 2001) is what ties a scan to a shop. In a tree model it
         stands in for the mall, shop and access-point ids, which are far too many to split on.
         """
-        return tuple(f"{name}_share" for name in self.access_points)
+        return tuple(f"{name}_share" for name in self.access_points) if self.wifi_shares else ()
 
     @property
     def measures(self) -> tuple[str, ...]:
         """The numeric features other than the shares; they have no natural range."""
-        rank = ("rn",) if self.distance_rank else ()
-        return (*pairs.CONTINUOUS, *rank, *(f"{name}_shop_id" for name in self.crossed_access_points))
+        return (*pairs.CONTINUOUS, "rn") if self.distance_rank else pairs.CONTINUOUS
+
+    @property
+    def coded_of_reports(self) -> tuple[str, ...]:
+        """The columns of a report that the vocabulary numbers."""
+        return self.access_points if self.id_indicators else ()
 
     @property
-    def indicators(self) -> tuple[str, ...]:
+    def coded_of_shops(self) -> tuple[str, ...]:
+        """The columns of a shop that the vocabulary numbers."""
+        return ("category_id", "mall_id", "shop_id") if self.id_indicators else ("category_id",)
+
+    @property
+    def indicator_vectors(self) -> tuple[str, ...]:
         """The columns that hold indicator vectors."""
-        return ("report_indicators", "shop_indicators") if self.indicator_slots else ()
+        return ("report_indicators", "shop_indicators") if self.indicators else ()
 
     def of_reports(self, reports: DataFrame, *columns: str) -> DataFrame:
         """The given columns of valid reports, and all that their pairs need of them."""
-        own = ("mall_id", "longitude", "latitude", "weekday", "hour", *self.access_points)
-        return with_report_features(reports).selectExpr(*columns, *own)
-
-    def with_indicators(self, df: DataFrame, name: str, kinds: Sequence[str], ids: Sequence[str]) -> DataFrame:
-        """Add one indicator vector over the categorical columns, if this set has indicators."""
-        if not self.indicator_slots:
-            return df
-        categorical = [*kinds, *(ids if self.id_indicators else ())]
-        hasher = FeatureHasher(
-            numFeatures=self.indicator_slots, inputCols=categorical, categoricalCols=categorical, outputCol=name
-        )
-        return hasher.transform(df)
+        parsed = with_report_features(reports) if "wifi_infos" in reports.columns else reports
+        return parsed.selectExpr(*columns, "mall_id", "longitude", "latitude", *self.report_features)
 
 
 @dataclass(frozen=True)
@@ -106,11 +112,10 @@ class PairFeatures:
     @classmethod
     def fit(cls, feature_set: FeatureSet, shops: DataFrame, visits: DataFrame) -> PairFeatures:
         """Learn from :meth:`FeatureSet.of_reports` visits; those flagged ``counted`` are counted."""
-        counted = visits.where("counted")
-        coded = ("category_id", "shop_id") if feature_set.crossed else ("category_id",)
+        counted, coded = visits.where("counted"), feature_set.coded_of_shops
         values = feature_values(shops, coded)
-        if feature_set.crossed:
-            values = values.union(feature_values(visits, feature_set.crossed_access_points))
+        if feature_set.coded_of_reports:
+            values = values.union(feature_values(visits, feature_set.coded_of_reports))
         described, wifi, wifi_shops, vocabulary = concurrently(
             shops.sparkSession,
             lambda: shop_features(shops, counted),
@@ -147,28 +152,37 @@ class PairFeatures:
         paired = pairs.training_pairs(checkpoint(self._describe(visits)), self._candidates(), circles)
         return self._complete(paired, own_visit="int(counted)", own_hit="int(counted) * label")
 
-    def scoring_pairs(self, requests: DataFrame) -> DataFrame:
-        """Valid requests paired with every shop of their mall."""
-        reports = self._describe(self.feature_set.of_reports(requests, "row_id"))
+    def scoring_pairs(self, requests: DataFrame, *columns: str) -> DataFrame:
+        """Valid requests paired with every shop of their mall; the named columns are carried along."""
+        reports = self._describe(self.feature_set.of_reports(requests, "row_id", *columns))
         return self._complete(pairs.candidate_pairs(reports, self._scoring_candidates))
 
     @cached_property
     def _scoring_candidates(self) -> Measured:
         return pairs.prepared_candidates(self._candidates())
 
+    def _with_indicators(self, coded: DataFrame, name: str, widths: dict[str, int]) -> DataFrame:
+        if not self.feature_set.indicators:
+            return coded
+        layout = IndicatorLayout(widths)
+        return coded.withColumn(name, as_mllib_vector(layout.sparse_vector(layout.slots(list(widths)))))
+
+    def _widths(self, features: Sequence[str]) -> dict[str, int]:
+        return {name: self.vocabulary.size(name) + 1 for name in features}
+
     def _candidates(self) -> DataFrame:
-        ids = ["mall_id", "shop_id"]
-        return self.feature_set.with_indicators(self.shops, "shop_indicators", ["category_id"], ids)
+        return self._with_indicators(self.shops, "shop_indicators", self._widths(self.feature_set.coded_of_shops))
 
     def _describe(self, reports: DataFrame) -> DataFrame:
         chosen = self.feature_set
-        reports = self.vocabulary.encode(self.wifi.attach(reports), chosen.crossed_access_points)
+        reports = self.vocabulary.encode(self.wifi.attach(reports), chosen.coded_of_reports)
         for name in chosen.access_points:
             table = self.wifi_shops.where(f"kind = '{name}'").selectExpr(
                 "mall_id", f"bssid AS {name}", f"by_shop AS {name}_by_shop", f"ap_visits AS {name}_visits"
             )
-            reports = reports.join(table, ["mall_id", name], "left")
-        return chosen.with_indicators(reports, "report_indicators", ["weekday", "hour"], chosen.access_points)
+            reports = join_except(reports, table, ["mall_id", name], STAND_INS)
+        coded = reports.withColumns({f"{name}_code": F.col(name) for name in CALENDAR})
+        return self._with_indicators(coded, "report_indicators", CALENDAR | self._widths(chosen.coded_of_reports))
 
     def _complete(self, paired: DataFrame, own_visit: str = "0", own_hit: str = "0") -> DataFrame:
         chosen = self.feature_set
@@ -179,7 +193,6 @@ class PairFeatures:
         )
         maps = ", ".join(f"{name}_by_shop" for name in chosen.access_points)
         paired = paired.selectExpr(f"* EXCEPT ({maps})", *shares)
-        paired = with_crosses(paired, chosen.crossed_access_points, self.vocabulary.size("shop_id"))
         return pairs.with_distance_rank(paired) if chosen.distance_rank else paired
 
 
@@ -191,7 +204,7 @@ def _shops_by_access_point(counted: DataFrame, feature_set: FeatureSet) -> DataF
     """
     return (
         wifi_shop_shares(counted, {name: name for name in feature_set.access_points})
-        .where(f"bssid NOT IN ('{NOT_CONNECTED}', '{NO_ACCESS_POINT}')")
+        .where(~F.col("bssid").isin(*STAND_INS))
         .groupBy("bssid", "kind", "mall_id", "ap_visits")
         .agg(F.expr("map_from_entries(collect_list((xxhash64(shop_id), visits))) AS by_shop"))
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from atrium.defaults import NEIGHBOURS
 from atrium.models import learners
+from atrium.models.crosses import CrossWeights
 from atrium.models.learners import Learner
 from atrium.models.pair_features import FeatureSet, PairFeatures
 from atrium.operators.pairs import Circles, best_shop
-from atrium.operators.popularity import mall_sizes
 from atrium.operators.scaling import FeatureRanges
 from atrium.operators.sizing import expansion
 from atrium.session import concurrently
@@ -55,7 +55,7 @@ class TrainingSet:
 
         def count() -> tuple[DataFrame, PairFeatures]:
             reports = checkpoint(parsed)
-            return reports, PairFeatures.fit(_usable_features(settings, shops), shops, reports)
+            return reports, PairFeatures.fit(settings.features, shops, reports)
 
         (reports, features), circles = concurrently(
             shops.sparkSession, count, lambda: Circles.around(shops, settings.neighbours)
@@ -72,14 +72,6 @@ class TrainingSet:
         return self.features.training_pairs(self.visits, self.circles)
 
 
-def _usable_features(settings: RankerSettings, shops: DataFrame) -> FeatureSet:
-    """Drop the distance rank if training sees only part of a mall, as it would differ in scoring."""
-    cut_short = mall_sizes(shops).where(f"mall_shop_num > {settings.neighbours + 1}")
-    if settings.features.distance_rank and not cut_short.isEmpty():
-        return replace(settings.features, distance_rank=False)
-    return settings.features
-
-
 @dataclass(frozen=True)
 class PairRanker:
     """A fitted ranker. ``model`` is None if there was no negative pair; distance then decides."""
@@ -88,6 +80,7 @@ class PairRanker:
     features: PairFeatures
     ranges: FeatureRanges
     model: Model | None
+    crosses: CrossWeights = field(default_factory=CrossWeights)
 
     @classmethod
     def train(cls, shops: DataFrame, visits: DataFrame, settings: RankerSettings) -> PairRanker:
@@ -102,18 +95,23 @@ class PairRanker:
         ranker = cls(learner, training.features, FeatureRanges.fit(pairs, scaled), None)
         if count == positives:
             return ranker
-        examples = learner.examples(ranker.ranges.scale(pairs), training.features)
-        return replace(ranker, model=learner.fit(examples, count))
+        ranker = replace(ranker, model=learner.fit(ranker.vectorise(pairs).select("label", "features"), count))
+        crossed = training.features.feature_set.crossed_access_points
+        return replace(ranker, crosses=CrossWeights.fit(ranker.score_pairs(pairs), crossed)) if crossed else ranker
+
+    def vectorise(self, pairs: DataFrame) -> DataFrame:
+        """Add ``features``, the vector that the model sees."""
+        return self.learner.vectorise(self.ranges.scale(pairs), self.features)
 
     def score_pairs(self, pairs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the candidate is the true shop.
 
-        The feature columns come back as the model saw them, which may be scaled or rounded.
+        The feature columns come back as the model saw them, which may be scaled.
         """
         if self.model is None:
             return pairs.withColumn("score", F.expr("1 / (1 + sqrt(distance))"))
-        scored = self.model.transform(self.learner.vectorise(self.ranges.scale(pairs), self.features))
-        return scored.withColumn("score", vector_to_array("probability")[1]).selectExpr(*pairs.columns, "score")
+        scored = self.model.transform(self.vectorise(pairs)).withColumn("score", vector_to_array("probability")[1])
+        return self.crosses.apply(scored.selectExpr(*pairs.columns, "score"))
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Score valid requests against every shop of their mall."""
@@ -126,6 +124,7 @@ class PairRanker:
     def save(self, path: str) -> None:
         """Write the model with its counts, vocabulary and ranges. The description goes last."""
         self.features.save(f"{path}/features")
+        self.crosses.save(f"{path}/crosses")
         if self.model is not None:
             self.model.write().overwrite().save(f"{path}/model")
         description = {
@@ -133,6 +132,7 @@ class PairRanker:
             "parameters": asdict(self.learner),
             "features": asdict(self.features.feature_set),
             "ranges": self.ranges.bounds,
+            "crosses": list(self.crosses.tables),
             "fitted": self.model is not None,
         }
         spark = self.features.shops.sparkSession
@@ -154,4 +154,5 @@ class PairRanker:
             PairFeatures.load(spark, f"{path}/features", FeatureSet(**description["features"])),
             FeatureRanges({name: tuple(bounds) for name, bounds in description["ranges"].items()}),
             learner.model_class.load(f"{path}/model") if description["fitted"] else None,
+            CrossWeights.load(spark, f"{path}/crosses", description["crosses"]),
         )

@@ -1,7 +1,7 @@
 """Ready-made model settings.
 
 The full presets are the defaults of the command line. The compact ones, which the named queries run,
-learn from the same rows with much smaller models and coarser features.
+learn from the same rows and feature values with fewer and shallower trees.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from dataclasses import replace
 
 from atrium.defaults import TRAIN_FROM
 from atrium.models.boosting import BoostingSettings
-from atrium.models.learners import BoostedTrees, GridTrees, Logistic
+from atrium.models.learners import BoostedTrees, Logistic
 from atrium.models.mall_classifiers import FingerprintSettings
 from atrium.models.pair_features import FeatureSet
 from atrium.models.pair_ranker import RankerSettings
@@ -18,35 +18,25 @@ from atrium.models.pair_ranker import RankerSettings
 Settings = RankerSettings | FingerprintSettings
 
 HISTORY = RankerSettings(BoostedTrees(rate=0.1, depth=14, leaves=4096, rounds=200), train_from=TRAIN_FROM)
-TOP_WIFI = RankerSettings(
-    BoostedTrees(rate=0.05, depth=30, leaves=16384, rounds=300), FeatureSet(top_four=True, distance_rank=True)
-)
-LINEAR = RankerSettings(Logistic(c=1.0), FeatureSet(top_four=True, indicator_slots=2**16))
+TOP_WIFI = RankerSettings(BoostedTrees(rate=0.05, depth=30, leaves=16384, rounds=300), FeatureSet(top_four=True))
+LINEAR = RankerSettings(Logistic(c=1.0), FeatureSet(top_four=True, indicators=True, id_indicators=True))
 FINGERPRINT = FingerprintSettings(boosting=BoostingSettings(rate=0.1, depth=9, rounds=60, patience=15, seed=0))
 
-# Learns from a table that stops growing with the data, so it is the ranker for the largest inputs.
-LEAN = RankerSettings(
-    GridTrees(rate=0.3, depth=7, leaves=65536, rounds=50, few_features=True), FeatureSet(top_four=True)
-)
-
-_FEW_TREES = GridTrees(rate=0.5, depth=7, leaves=65536, rounds=3)
+_FEW_TREES = BoostedTrees(rate=0.5, depth=6, rounds=3)
 
 COMPACT_HISTORY = replace(HISTORY, learner=_FEW_TREES)
 COMPACT_TOP_WIFI = replace(TOP_WIFI, learner=_FEW_TREES)
-COMPACT_LEAN = replace(LEAN, learner=replace(_FEW_TREES, few_features=True))
-COMPACT_LEAN_HISTORY = replace(COMPACT_LEAN, train_from=TRAIN_FROM)
-COMPACT_UNROUNDED_HISTORY = replace(HISTORY, learner=BoostedTrees(rate=0.5, depth=6, rounds=3))
-COMPACT_LINEAR = RankerSettings(
-    Logistic(c=1.0, iterations=12, tolerance=1e-3),
-    replace(LINEAR.features, indicator_slots=2**10, id_indicators=False),
-)
-COMPACT_FINGERPRINT = replace(FINGERPRINT, boosting=BoostingSettings(rate=0.5, depth=2, rounds=16))
-
-FULL = {"history": HISTORY, "top-wifi": TOP_WIFI, "lean": LEAN, "linear": LINEAR, "fingerprint": FINGERPRINT}
+COMPACT_LINEAR = replace(LINEAR, features=replace(LINEAR.features, id_indicators=False))
+COMPACT_FINGERPRINT = replace(FINGERPRINT, boosting=BoostingSettings(rate=0.8, depth=2, rounds=5, patience=None))
+
+# For following a model round by round: the full presets' rates and rounds, with the smallest trees.
+SHALLOW_HISTORY = replace(HISTORY, learner=replace(HISTORY.learner, depth=2))
+SHALLOW_FINGERPRINT = replace(FINGERPRINT, boosting=replace(FINGERPRINT.boosting, depth=2))
+
+FULL = {"history": HISTORY, "top-wifi": TOP_WIFI, "linear": LINEAR, "fingerprint": FINGERPRINT}
 COMPACT = {
     "history": COMPACT_HISTORY,
     "top-wifi": COMPACT_TOP_WIFI,
-    "lean": COMPACT_LEAN,
     "linear": COMPACT_LINEAR,
     "fingerprint": COMPACT_FINGERPRINT,
 }

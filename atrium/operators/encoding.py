@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from atrium.defaults import CROSS_BASE
+from atrium.defaults import CROSS_BASE, STAND_INS
+from atrium.operators.joins import join_except
 from atrium.operators.numbering import number_rows
 from atrium.operators.readings import TOP_WIFI
 from atrium.sources.scratch import stage
@@ -18,7 +20,7 @@ from atrium.sources.scratch import stage
 REPORT_FEATURES = ("connected_wifi", *TOP_WIFI, "weekday", "hour")
 SHOP_FEATURES = ("category_id", "mall_id", "shop_id")
 
-_WIDEST_VECTOR = 2**31 - 1
+_FEW_VALUES = 64
 
 
 def feature_values(df: DataFrame, features: Sequence[str], *columns: str) -> DataFrame:
@@ -72,24 +74,42 @@ class Vocabulary:
         """The number of known values, which is also the code of all others."""
         return self.sizes.get(feature, 0)
 
+    @cached_property
+    def _common_codes(self) -> list[Row]:
+        """The codes that most rows share: the stand-ins for no access point, and features of few values."""
+        few = [feature for feature, size in self.sizes.items() if size <= _FEW_VALUES]
+        return self.codes.where(F.col("feature").isin(few) | F.col("value").isin(*STAND_INS)).collect()
+
     def encode(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Add ``<feature>_code`` for each named column."""
+        """Add ``<feature>_code`` for each named column. Common values are looked up without a join."""
         for name in features:
-            codes = self.codes.where(f"feature = '{name}'").selectExpr("value AS _value", "code AS _code")
-            df = df.join(codes, F.expr(f"string({name}) = _value"), "left").selectExpr(
-                "* EXCEPT (_value, _code)", f"coalesce(_code, {self.size(name)}) AS {name}_code"
-            )
+            entries = [F.lit(part) for row in self._common_codes if row.feature == name for part in (row.value, row.code)]
+            common = F.create_map(*entries).cast("MAP<STRING, BIGINT>")[F.col("_value")]
+            df, sources = df.withColumn("_value", F.col(name).cast("string")), [common]
+            if self.size(name) > _FEW_VALUES:
+                codes = self.codes.where(f"feature = '{name}'").selectExpr("value AS _value", "code AS _code")
+                df, sources = join_except(df, codes, ["_value"], STAND_INS), [common, "_code"]
+            df = df.withColumn(f"{name}_code", F.coalesce(*sources, F.lit(self.size(name)))).drop("_value", "_code")
         return df
 
     def encode_values(self, values: DataFrame) -> DataFrame:
         """Replace ``value`` by ``code`` in a table made by :func:`feature_values`."""
-        coded = values.join(self.codes, ["feature", "value"], "left")
-        code = F.expr(f"coalesce(code, {_by_feature(self.sizes)})")
-        return coded.withColumn("code", code).drop("value")
+        common = {(row.feature, row.value): row.code for row in self._common_codes}
+        coded = self._translate(values, "value", "code", common)
+        return coded.withColumn("code", F.expr(f"coalesce(code, {_by_feature(self.sizes)})")).drop("value")
 
     def decode_values(self, coded: DataFrame) -> DataFrame:
         """Add the ``value`` of each ``(feature, code)``; null for the code of unseen values."""
-        return coded.join(self.codes, ["feature", "code"], "left")
+        return self._translate(coded, "code", "value", {(row.feature, row.code): row.value for row in self._common_codes})
+
+    def _translate(self, df: DataFrame, given: str, wanted: str, common: dict[tuple, object]) -> DataFrame:
+        """Add ``wanted`` by ``feature`` and ``given``: from ``common`` if it is there, else by a join."""
+        known = {f"{feature}={key}": found for (feature, key), found in common.items()}
+        key, kind = F.concat("feature", F.lit("="), F.col(given).cast("string")), self.codes.schema[wanted].dataType
+        literals = F.create_map(*(F.lit(part) for entry in known.items() for part in entry))
+        joined = join_except(df.withColumn("_key", key), self.codes.select(key.alias("_key"), wanted), ["_key"], list(known))
+        from_literals = literals.cast(MapType(StringType(), kind))[F.col("_key")]
+        return joined.withColumn(wanted, F.coalesce(wanted, from_literals)).drop("_key")
 
 
 def with_crosses(
@@ -124,23 +144,21 @@ class IndicatorLayout:
             start += width
         return F.expr(f"array({', '.join(slots)})")
 
-    def sparse_vector(self, slots: str) -> Column:
-        """A slot of every block, laid out as MLlib stores a sparse vector.
-
-        Indices stay 64 bits wide if the layout has outgrown MLlib's vectors.
-        """
-        index = "INT" if self.width <= _WIDEST_VECTOR else "BIGINT"
-        return F.expr(
-            f"""named_struct(
-                'type', 0Y,
-                'size', CAST({self.width} AS {index}),
-                'indices', CAST({slots} AS ARRAY<{index}>),
-                'values', array_repeat(1D, {len(self.widths)}))"""
+    def sparse_vector(self, slots: Column) -> Column:
+        """A slot of every block as ``(size, indices, values)``, in 64 bits so that any width fits."""
+        return F.struct(
+            F.lit(self.width).cast("long").alias("size"),
+            slots.alias("indices"),
+            F.array_repeat(F.lit(1.0), len(self.widths)).alias("values"),
         )
 
 
+def as_mllib_vector(sparse: Column) -> Column:
+    """A :meth:`IndicatorLayout.sparse_vector` as MLlib's own type; it fails if that is too narrow for it."""
+    wrapped = F.to_json(F.struct(sparse.withField("type", F.lit(0)).alias("vector")))
+    return F.from_json(wrapped, StructType([StructField("vector", VectorUDT())]), {"mode": "FAILFAST"}).vector
+
+
 def read_vectors(spark: SparkSession, path: str, column: str = "features") -> DataFrame:
     """Read a table that holds :meth:`IndicatorLayout.sparse_vector` as MLlib vectors."""
-    stored = spark.read.parquet(path).schema
-    fields = [StructField(column, VectorUDT()) if field.name == column else field for field in stored]
-    return spark.read.schema(StructType(fields)).parquet(path)
+    return spark.read.parquet(path).withColumn(column, as_mllib_vector(F.col(column)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from atrium.session import broadcast_limit, parallelism
 from atrium.sources.scratch import checkpoint, stage
 
 _LANE = "_lane"
+_SCATTER = "_scatter"
 _ROWS_PER_TASK = 25_000
 _LANES_PER_TASK = 32
 _MAX_HOT_KEYS = 1_000_000
@@ -60,6 +61,10 @@ class Measured:
         staged = stage(table.observe(sizes, F.count("*").alias("rows"), F.sum(width).alias("bytes")))
         return cls(staged, sizes.get["rows"], sizes.get["bytes"] or 0)
 
+    def renamed(self, names: dict[str, str]) -> Measured:
+        """The same table with some columns under other names."""
+        return replace(self, table=self.table.withColumnsRenamed(names))
+
     @property
     def is_small(self) -> bool:
         """Whether the table is within the session's broadcast threshold."""
@@ -77,7 +82,22 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, on: str | Sequence[str]
     return rows.join(side, on if isinstance(on, str) else list(on), how)
 
 
-def fan_out(rows: DataFrame, partners: DataFrame | Measured, key: str, row_id: str = "row_id") -> DataFrame:
+def join_except(rows: DataFrame, table: DataFrame, on: Sequence[str], skipped: Sequence[str]) -> DataFrame:
+    """Left join in which rows whose last key is ``skipped`` match nothing, and are scattered if there is a shuffle.
+
+    It is for stand-in values that most rows hold, which the caller resolves without a join.
+    """
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType))
+    scatter = F.when(F.col(on[-1]).isin(list(skipped)), F.hash(*plain).bitwiseOR(1)).otherwise(0)
+    # Were this a literal, Spark would make a filter of it instead of a key.
+    gathered = F.isnull(on[-1]).cast("int")
+    joined = rows.withColumn(_SCATTER, scatter).join(table.withColumn(_SCATTER, gathered), [*on, _SCATTER], "left")
+    return joined.drop(_SCATTER)
+
+
+def fan_out(
+    rows: DataFrame, partners: DataFrame | Measured, key: str, *more_keys: str, row_id: str = "row_id"
+) -> DataFrame:
     """Inner join in which each row meets many partners, with the output spread evenly over tasks.
 
     Adaptive execution sizes tasks by what enters a join, which is a hundredth of what leaves this
@@ -86,9 +106,9 @@ def fan_out(rows: DataFrame, partners: DataFrame | Measured, key: str, row_id: s
     """
     measured = Measured.of(partners)
     if not measured.is_small:
-        return _salted_join(checkpoint(rows), measured.table, key, row_id)
+        return _salted_join(checkpoint(rows), measured.table, key, more_keys, row_id)
     spread = rows.repartition(parallelism(rows.sparkSession), row_id).sortWithinPartitions(row_id)
-    return lookup(spread, measured, key, "inner")
+    return lookup(spread, measured, [key, *more_keys], "inner")
 
 
 def same_row(pairs: DataFrame, row_id: str = "row_id") -> list[str]:
@@ -96,7 +116,7 @@ def same_row(pairs: DataFrame, row_id: str = "row_id") -> list[str]:
     return [row_id, _LANE] if _LANE in pairs.columns else [row_id]
 
 
-def _salted_join(rows: DataFrame, partners: DataFrame, key: str, row_id: str) -> DataFrame:
+def _salted_join(rows: DataFrame, partners: DataFrame, key: str, more_keys: Sequence[str], row_id: str) -> DataFrame:
     """Salt each key into as many lanes as its rows call for, repeating its partners in each lane."""
     total = rows.count()
     tasks = max(parallelism(rows.sparkSession), math.ceil(total / _ROWS_PER_TASK))
@@ -115,4 +135,4 @@ def _salted_join(rows: DataFrame, partners: DataFrame, key: str, row_id: str) ->
 
     salted_rows = in_lanes(rows, f"pmod(xxhash64({row_id}), coalesce(lanes, 1))")
     repeated_partners = in_lanes(partners, "explode(sequence(0, coalesce(lanes, 1) - 1))")
-    return salted_rows.join(repeated_partners.drop(key).hint("merge"), _LANE)
+    return salted_rows.join(repeated_partners.drop(key).hint("merge"), [_LANE, *more_keys])

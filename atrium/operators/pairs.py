@@ -102,9 +102,14 @@ def with_distance_rank(pairs: DataFrame) -> DataFrame:
     return _with_falling_rank(pairs, "distance")
 
 
+def with_score_rank(scored: DataFrame) -> DataFrame:
+    """Add ``rn``, which ranks a report's candidates from the highest ``score`` down."""
+    return _with_falling_rank(scored, "score")
+
+
 def top_shops(scored: DataFrame, k: int) -> DataFrame:
     """The ``k`` candidates of each report with the highest ``score``, ranked by ``rn``."""
-    ranked = _with_falling_rank(scored, "score").where(f"rn <= {k}")
+    ranked = with_score_rank(scored).where(f"rn <= {k}")
     return ranked.select("row_id", "rn", "shop_id", "score")
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atrium.operators.joins import lookup
+from atrium.defaults import NOT_CONNECTED
+from atrium.operators.joins import join_except, lookup
 from atrium.sources import schemas
 from atrium.sources.scratch import checkpoint, stage
 
@@ -85,13 +87,19 @@ class WifiPopularity:
         heard = by_wifi_kind(counted, kinds=WIFI_KINDS | {"strongest": strongest})
         return cls(stage(count_by(heard, "kind", "bssid", name="buy_num")), strongest)
 
+    @cached_property
+    def _unconnected(self) -> int:
+        found = self.counts.where(f"bssid = '{NOT_CONNECTED}'").first()
+        return found.buy_num if found else 0
+
     def attach(self, reports: DataFrame) -> DataFrame:
-        """Add the ``WIFI_COUNTS``; an unseen access point counts 0."""
+        """Add the ``WIFI_COUNTS``; an unseen access point counts 0. Unconnected reports need no join."""
         kinds = WIFI_KINDS | {"strongest": self.strongest}
         for (kind, column), name in zip(kinds.items(), WIFI_COUNTS):
-            table = self.counts.where(f"kind = '{kind}'")
-            reports = reports.join(table.selectExpr(f"bssid AS {column}", f"buy_num AS {name}"), column, "left")
-        return reports.fillna(0, list(WIFI_COUNTS))
+            table = self.counts.where(f"kind = '{kind}'").selectExpr(f"bssid AS {column}", f"buy_num AS {name}")
+            count = F.expr(f"if({column} = '{NOT_CONNECTED}', {self._unconnected}L, coalesce({name}, 0))")
+            reports = join_except(reports, table, [column], [NOT_CONNECTED]).withColumn(name, count)
+        return reports
 
 
 def wifi_shop_shares(counted: DataFrame, kinds: Mapping[str, str] = WIFI_KINDS) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.functions.scans import fingerprint
-from atrium.operators.joins import Measured, lookup
-from atrium.session import parallelism
+from atrium.operators.joins import Measured, fan_out, lookup, same_row
+from atrium.operators.readings import fingerprint_readings
+from atrium.operators.validation import attach_shop
 from atrium.sources.scratch import checkpoint
 
 
@@ -58,22 +59,31 @@ def shop_radio_map(visits: DataFrame) -> DataFrame:
     )
 
 
-def shop_profiles(visits: DataFrame) -> DataFrame:
-    """``profile``: an access point's mean strength over all of a shop's visits, rounded down."""
-    totals = _heard_in_shops(visits).groupBy("mall_id", "shop_id", "bssid").agg(
+def strength_totals(visits: DataFrame) -> DataFrame:
+    """Per shop and access point, the summed ``strength`` and ``firsts``; totals of more visits add to them."""
+    return _heard_in_shops(visits).groupBy("mall_id", "shop_id", "bssid").agg(
         F.expr(f"sum({_strength('rssi')}) AS strength"), F.expr("sum(firsts) AS firsts")
     )
+
+
+def shop_profiles(totals: DataFrame) -> DataFrame:
+    """``profile``: an access point's mean strength over all of a shop's visits, rounded down."""
     return with_shop_visits(totals).selectExpr("mall_id", "shop_id", "bssid", "strength DIV visits AS profile")
 
 
 def locate_by_radio_map(requests: DataFrame, visits: DataFrame) -> DataFrame:
+    """:func:`locate_by_profiles` with the profiles of the given visits."""
+    return locate_by_profiles(requests, shop_profiles(strength_totals(visits)))
+
+
+def locate_by_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """``row_id``, the visited ``shop_id`` whose profile is closest to the scan, and that ``gap``.
 
     The squared gap is ``|scan|^2 + |profile|^2 - 2 scan . profile``. The product is summed through
     an index from access point to shops, so a request meets only shops it shares a signal with. Of
-    all the others only the one with the faintest profile can win, and it is added by itself.
+    all the others only the one with the faintest profile can win, and it is added by itself. The
+    index is brought to the requests, so those meetings are reduced where they happen.
     """
-    profiles = shop_profiles(visits)
     norms = Measured.of(profiles.groupBy("mall_id", "shop_id").agg(F.expr("sum(profile * profile) AS norm")))
     # No real access point has the empty name, so it can lead every request to that faintest shop.
     faintest = (
@@ -81,31 +91,34 @@ def locate_by_radio_map(requests: DataFrame, visits: DataFrame) -> DataFrame:
         .agg(F.expr("min((norm, shop_id)) AS shop"))
         .selectExpr("mall_id", "shop.*", "'' AS bssid", "0L AS profile")
     )
-    index = (
-        lookup(profiles.where("profile > 0"), norms, ["mall_id", "shop_id"])
-        .unionByName(faintest)
-        .groupBy("bssid", "mall_id")
-        .agg(F.expr("collect_list((shop_id, norm, profile)) AS shops"))
-    )
-
-    tasks = parallelism(requests.sparkSession)
+    index = lookup(profiles.where("profile > 0"), norms, ["mall_id", "shop_id"]).unionByName(faintest)
     strengths = f"transform(heard, reading -> (reading.bssid, {_strength('reading.rssi')} AS strength))"
     signals = (
-        requests.repartition(tasks, "row_id")
-        .withColumn("heard", fingerprint())
+        requests.withColumn("heard", fingerprint())
         .withColumn("heard", F.expr(f"array_append({strengths}, ('' AS bssid, 0 AS strength))"))
         .withColumn("own", F.expr("aggregate(heard.strength, 0L, (total, one) -> total + one * one)"))
         .selectExpr("row_id", "mall_id", "own", "inline_outer(heard)")
     )
-    # The shops travel as lists and are unpacked only once a request's signals are together again.
-    # If the index was broadcast they never parted, and Spark skips this shuffle.
+    met = fan_out(signals, index, "mall_id", "bssid")
     return (
-        lookup(signals, index, ["bssid", "mall_id"], "inner")
-        .repartition(tasks, "row_id")
-        .selectExpr("row_id", "own", "strength", "inline(shops)")
-        .groupBy("row_id", "shop_id")
+        met.groupBy(*same_row(met), "shop_id")
         .agg(F.expr("max(own + norm) - 2 * sum(strength * profile) AS gap"))
-        .groupBy("row_id")
+        .groupBy(*same_row(met))
         .agg(F.expr("min((gap, shop_id)) AS best"))
         .select("row_id", "best.shop_id", "best.gap")
     )
+
+
+def position_by_wifi(requests: DataFrame, visits: DataFrame, shops: DataFrame) -> DataFrame:
+    """Each request's ``longitude`` and ``latitude`` from its scan alone, and the ``aps`` that gave them.
+
+    An access point lies at the strength-weighted mean of the shops in which it was heard, and a phone
+    at that of the access points it hears. Without any such access point its position is null.
+    """
+    means = [F.expr(f"sum(strength * {axis}) / sum(strength) AS {axis}") for axis in ("longitude", "latitude")]
+    audible = strength_totals(visits).where("strength > 0")
+    placed = attach_shop(audible, shops, "longitude", "latitude").groupBy("mall_id", "bssid").agg(*means)
+    heard = fingerprint_readings(requests, "row_id", "mall_id")
+    weight = F.expr(f"if(longitude IS NULL, NULL, nullif({_strength('rssi')}, 0))")
+    weighed = lookup(heard, placed, ["mall_id", "bssid"]).withColumn("strength", weight)
+    return weighed.groupBy("row_id").agg(F.expr("count(strength) AS aps"), *means)

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,29 +55,10 @@ def gps_error_quantiles(visits: DataFrame, shops: DataFrame, accuracy: int = 10_
     )
 
 
-def heavy_access_points(reports: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """Every access point heard in that share of all scans, with counts short by at most ``error``.
-
-    This is lossy counting (Manku and Motwani, 2002). Each batch of scans forgets the access points
-    heard in no more than ``error`` of it, so the many rare ones never reach the shuffle. An access
-    point below ``share - error`` is never returned.
-    """
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bssids, counts = pc.value_counts(batch["heard"].flatten()).flatten()
-            counted = pa.record_batch({"bssid": bssids, "scans": counts})
-            yield counted.filter(pc.greater(counts, error * batch.num_rows))
-            yield pa.record_batch({"bssid": [None], "scans": [batch.num_rows]}, counted.schema)
-
+def heavy_access_points(reports: DataFrame, share: float = 0.005) -> DataFrame:
+    """Every access point heard in at least that share of all scans, with its exact count."""
     # The row without a bssid counts all scans.
-    counts = checkpoint(
-        reports.select(scans.heard_access_points().alias("heard"))
-        .mapInArrow(count_batches, "bssid STRING, scans BIGINT")
-        .groupBy("bssid")
-        .agg(F.expr("sum(scans) AS scans"))
-    )
+    heard = F.explode(F.array_append(scans.heard_access_points(), F.lit(None).cast("string"))).alias("bssid")
+    counts = checkpoint(reports.select(heard).groupBy("bssid").agg(F.expr("count(*) AS scans")))
     total = counts.where("bssid IS NULL").select("scans").scalar()
-    return counts.withColumn("total_scans", total).where(
-        f"bssid IS NOT NULL AND scans >= total_scans * {share - error}D"
-    )
+    return counts.withColumn("total_scans", total).where(f"bssid IS NOT NULL AND scans >= total_scans * {share}")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from atrium.defaults import FIT_SHARE, HOLDOUT_FROM, SPLIT_SEED, TRAIN_FROM
 from atrium.operators.numbering import number_rows
+from atrium.session import concurrently
 from atrium.sources import schemas
+from atrium.sources.scratch import checkpoint
 
 _DRAWS = 1 << 30
 
@@ -19,6 +21,14 @@ def number_visits(visits: DataFrame) -> DataFrame:
     return number_rows(visits, order, "row_id", copies=True)
 
 
+def number_visits_since(visits: DataFrame, day: str) -> DataFrame:
+    """The visits from that day on with the ids of :func:`number_visits`; earlier ones are only counted."""
+    earlier, numbered = concurrently(
+        visits.sparkSession, before(visits, day).count, lambda: number_visits(checkpoint(since(visits, day)))
+    )
+    return numbered.withColumn("row_id", F.col("row_id") + earlier)
+
+
 def before(reports: DataFrame, day: str) -> DataFrame:
     """Reports made before the day begins."""
     return reports.where(F.col("time_stamp") < day)

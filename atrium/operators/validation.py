@@ -61,6 +61,11 @@ def valid_requests(raw_requests: DataFrame, shops: DataFrame) -> DataFrame:
     return placed.selectExpr(*raw_requests.columns)
 
 
+def audible_requests(raw_requests: DataFrame, shops: DataFrame) -> DataFrame:
+    """Requests with a sound scan and a known mall, whatever their time and position."""
+    return raw_requests.where(is_scan()).join(_malls(shops), "mall_id", "left_semi")
+
+
 def misplaced_requests(raw_requests: DataFrame, shops: DataFrame) -> DataFrame:
     """Requests whose only fault is a missing or unknown mall."""
     return well_formed(raw_requests).join(_malls(shops), "mall_id", "left_anti")
@@ -72,10 +77,10 @@ def check_shops(raw_shops: DataFrame) -> DataFrame:
     return raw_shops.withColumn("fault", fault)
 
 
-def check_visits(raw_visits: DataFrame, shops: DataFrame) -> DataFrame:
-    """Add ``fault``, which is null for a valid visit."""
+def check_visits(raw_visits: DataFrame, shops: DataFrame, *shop_columns: str) -> DataFrame:
+    """Add the named columns of each visit's shop, and ``fault``, which is null for a valid visit."""
     fault = _report_fault(F.isnotnull("mall_id")).alias("fault")
-    return attach_shop(raw_visits, shops, "mall_id").select(*raw_visits.columns, fault)
+    return attach_shop(raw_visits, shops, *{"mall_id", *shop_columns}).select(*raw_visits.columns, *shop_columns, fault)
 
 
 def check_requests(raw_requests: DataFrame, shops: DataFrame) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from atrium.defaults import HOLDOUT_FROM, MIN_READINGS, NEIGHBOURS, TRAIN_FROM
-from atrium.operators import encoding, fingerprints, pairs, splits
+from atrium.operators import encoding, fingerprints, pairs, splits, timelines
 from atrium.operators.encoding import REPORT_FEATURES, SHOP_FEATURES, IndicatorLayout, Vocabulary
 from atrium.operators.pairs import Circles
 from atrium.operators.popularity import SHOP_COUNTS, WIFI_COUNTS, WifiPopularity, shop_features
 from atrium.operators.readings import split_labelled, stack_visits_requests, with_report_features
 from atrium.operators.scaling import FeatureRanges
+from atrium.operators.validation import attach_shop
 from atrium.session import concurrently
 from atrium.sources import schemas
 from atrium.sources.inputs import Inputs
@@ -49,7 +51,7 @@ def split_visits(
 
 def hold_out_requests(visits: DataFrame, output_dir: str, holdout_from: str = HOLDOUT_FROM) -> DataFrame:
     """Write the latest visits as ``requests`` and a separate ``truth``; return the two joined."""
-    requests, truth = splits.holdout_to_requests(splits.since(splits.number_visits(visits), holdout_from))
+    requests, truth = splits.holdout_to_requests(splits.number_visits_since(visits, holdout_from))
     requests, truth = concurrently(
         visits.sparkSession,
         partial(write_table, requests, f"{output_dir}/requests"),
@@ -61,13 +63,13 @@ def hold_out_requests(visits: DataFrame, output_dir: str, holdout_from: str = HO
 def history_training_pairs(inputs: Inputs, output_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Write the training week's labelled pairs, with counts taken from the time before it."""
     report = ("longitude", "latitude", "connected_wifi", "max_wifi", "weekday", "hour")
-    visits, circles = concurrently(
+    history, known = splits.before(inputs.visits, TRAIN_FROM), splits.before(inputs.visits, HOLDOUT_FROM)
+    train, (shops, wifi), circles = concurrently(
         inputs.spark,
-        lambda: _features(splits.number_visits(inputs.visits), "row_id", "shop_id", "time_stamp", *report),
+        lambda: _features(splits.number_visits_since(known, TRAIN_FROM), "row_id", "shop_id", *report),
+        lambda: _popularity(inputs.shops, _features(history, "shop_id", "connected_wifi", "max_wifi"), "max_wifi"),
         lambda: Circles.around(inputs.shops, k),
     )
-    history, train, _ = splits.split_history_train_holdout(visits)
-    shops, wifi = _popularity(inputs.shops, history, "max_wifi")
     candidate = ("mall_id", "category_id", "price", "shop_longitude", "shop_latitude")
     table = pairs.training_pairs(wifi.attach(train), shops, circles).selectExpr(
         "row_id", "shop_id", "label", *candidate, *report, "distance", *SHOP_COUNTS, *WIFI_COUNTS
@@ -87,6 +89,21 @@ def ranked_training_pairs(inputs: Inputs, k: int = NEIGHBOURS) -> DataFrame:
     return pairs.with_distance_rank(pairs.training_pairs(wifi.attach(visits), shops, circles))
 
 
+def point_in_time_pairs(inputs: Inputs, k: int = NEIGHBOURS) -> DataFrame:
+    """Labelled pairs of all visits, with counts and shares over the visits of earlier minutes only."""
+    report = ("row_id", "shop_id", *_PLACE, "time_stamp", "connected_wifi", "max_wifi")
+    visits, circles = concurrently(
+        inputs.spark,
+        lambda: _features(splits.number_visits(inputs.visits), *report),
+        lambda: Circles.around(inputs.shops, k),
+    )
+    paired = pairs.training_pairs(checkpoint(timelines.with_past_of_visits(visits)), inputs.shops, circles)
+    counts = ("mall_buy_num", "shop_buy_num", "category_id_buy_num", *WIFI_COUNTS)
+    return timelines.with_past_of_pairs(paired, attach_shop(visits, inputs.shops, "category_id")).select(
+        "row_id", "shop_id", "label", *counts, "connected_wifi_share", "max_wifi_share"
+    )
+
+
 def _top_wifi_reports(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """Visits and requests with their connected and first top access point."""
     columns = (*_PLACE, "connected_wifi", "max_wifi1")
@@ -123,10 +140,11 @@ def scaled_candidate_pairs(inputs: Inputs, output_dir: str, k: int = NEIGHBOURS)
 def crossed_pairs(inputs: Inputs, train_from: str = TRAIN_FROM, k: int = NEIGHBOURS) -> DataFrame:
     """Training and scoring pairs with the same crosses of access point and candidate shop."""
     access_points = ("max_wifi", "connected_wifi")
-    numbered, circles = concurrently(
-        inputs.spark, lambda: splits.number_visits(inputs.visits), lambda: Circles.around(inputs.shops, k)
+    recent, circles = concurrently(
+        inputs.spark,
+        lambda: splits.number_visits_since(inputs.visits, train_from),
+        lambda: Circles.around(inputs.shops, k),
     )
-    recent = splits.since(numbered, train_from)
     reports = _features(
         stack_visits_requests(recent, inputs.requests), "source", "row_id", "shop_id", *_PLACE, *access_points
     )
@@ -202,7 +220,7 @@ def one_hot_candidate_pairs(inputs: Inputs, output_dir: str) -> DataFrame:
             partial(with_slots, inputs.shops, "shop_id", SHOP_FEATURES, "of_shop"),
         )
     )
-    vectors = layout.sparse_vector("concat(of_report, of_shop)").alias("features")
+    vectors = layout.sparse_vector(F.concat("of_report", "of_shop")).alias("features")
     write_table(candidates.select("row_id", "shop_id", vectors), f"{output_dir}/indicators")
     return candidates.selectExpr(
         "row_id", "shop_id", f"{layout.width}L AS width", "concat(of_report_text, ',', of_shop_text) AS ones"

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from atrium.defaults import NEIGHBOURS
 from atrium.functions import times
-from atrium.operators import validation
+from atrium.operators import radio_map, splits, validation
 from atrium.operators.joins import lookup
 from atrium.operators.neighbours import nearest_shops
 from atrium.operators.popularity import by_wifi_kind
 from atrium.operators.readings import with_report_features
 from atrium.operators.rules import locate_nearest
 from atrium.session import concurrently
-from atrium.sources import deliveries, schemas
+from atrium.sources import deliveries, files, schemas
 from atrium.sources.deliveries import POSITION
 from atrium.sources.keyed_table import KeyedTable
 from atrium.sources.scratch import checkpoint
@@ -64,9 +64,13 @@ class ShopStore:
         if self._table.version() < 0:
             self._table.commit(shops.selectExpr("*", *_UNDELIVERED))
 
-    def read(self) -> DataFrame:
-        """The current list."""
-        return self._table.read().drop(*POSITION)
+    def version(self) -> int:
+        """The number of merges since the first list."""
+        return self._table.version()
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The list as of a version, by default the current one."""
+        return self._table.read(version).drop(*POSITION)
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Let each shop's last valid record replace or add its row.
@@ -89,40 +93,58 @@ class ShopStore:
 
 
 class NeighbourStore:
-    """The table of each shop's nearest neighbours."""
+    """The table of each shop's nearest neighbours, which follows a :class:`ShopStore`.
+
+    A ledger records the version of the shop list that the edges were built from. It is committed after
+    them, and edges count only once it is, so a stop between the two leaves the old table.
+    """
 
     _SCHEMA = "mall_id STRING, shop_id STRING, neighbour_id STRING, distance DOUBLE, rn INT"
     _EDGE = ("shop_id", "neighbour_id")
 
-    def __init__(self, spark: SparkSession, path: str, k: int = NEIGHBOURS):
+    def __init__(self, spark: SparkSession, path: str, shops: ShopStore, k: int = NEIGHBOURS):
+        self._spark = spark
+        self._ledger = f"{path}/built_from"
+        self._shops = shops
         self._k = k
-        self._table = KeyedTable(spark, f"{path}/neighbours", self._SCHEMA, self._EDGE)
+        self._table = KeyedTable(spark, f"{path}/neighbours", self._SCHEMA, self._EDGE, bucket_by=["shop_id"])
 
-    def seed(self, shops: DataFrame) -> None:
+    def _version(self) -> int:
+        return len(files.matches(self._spark, f"{self._ledger}/*.json")) - 1
+
+    def _commit(self, shop_version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
+        version = self._version() + 1
+        self._table.commit(upserts, deletes, version)
+        files.write_json(self._spark, f"{self._ledger}/{version}.json", shop_version)
+
+    def seed(self) -> None:
         """Store the neighbours of the first shop list, unless the table already exists."""
-        if self._table.version() < 0:
-            self._table.commit(nearest_shops(shops, self._k))
+        if self._version() < 0:
+            self._commit(0, nearest_shops(self._shops.read(0), self._k))
 
     def read(self) -> DataFrame:
         """The current edges."""
-        return self._table.read()
+        return self._table.read(self._version())
 
-    def refresh(self, old_shops: DataFrame, new_shops: DataFrame) -> DataFrame:
-        """Recompute the malls where a shop opened, moved or left, and store what differs.
+    def refresh(self) -> DataFrame:
+        """Recompute the malls where a shop has since opened, moved or left, and store what differs.
 
         Returns the edges whose rank changed, as ``added``, ``removed`` or ``reranked``.
         """
+        version, shop_version = self._version(), self._shops.version()
+        old_shops = self._shops.read(files.read_json(self._spark, f"{self._ledger}/{version}.json"))
+        new_shops = self._shops.read(shop_version)
         spot = ["mall_id", "shop_id", "longitude", "latitude"]
         in_either = old_shops.select(*spot).unionByName(new_shops.select(*spot))
         in_one_only = in_either.groupBy(*spot).count().where("count = 1")
         malls = checkpoint(in_one_only.select("mall_id").distinct())
 
-        stored = self._table.read(matching=in_either.join(malls, "mall_id", "left_semi").select("shop_id"))
+        stored = self._table.read(version, matching=in_either.join(malls, "mall_id", "left_semi").select("shop_id"))
         old = stored.selectExpr(*self._EDGE, "(mall_id, distance, rn) AS old")
         fresh = nearest_shops(checkpoint(new_shops.join(malls, "mall_id", "left_semi")), self._k)
         compared = fresh.join(old, list(self._EDGE), "full")
         differing = checkpoint(compared.where("NOT old <=> (mall_id, distance, rn)"))
-        self._table.commit(differing.where("rn IS NOT NULL"), deletes=differing.where("rn IS NULL"))
+        self._commit(shop_version, differing.where("rn IS NOT NULL"), deletes=differing.where("rn IS NULL"))
         return differing.where("NOT old.rn <=> rn").selectExpr(
             *self._EDGE,
             "old.rn AS old_rn",
@@ -187,7 +209,8 @@ class _VisitFileLoader(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._ledger = KeyedTable(spark, f"{path}/loaded_files", "file_name STRING, load STRING", ["file_name"])
+        schema = "file_name STRING, load STRING"
+        self._ledger = KeyedTable(spark, f"{path}/loaded_files", schema, ["file_name"], buckets=1)
 
     def loaded_files(self) -> DataFrame:
         """The ``file_name`` of every loaded file, with the id of its ``load``."""
@@ -265,3 +288,21 @@ class WifiCountStore(_VisitFileLoader):
             .agg(F.expr("count_if(file_name IS NULL) AS stored"), F.expr("count(file_name) AS added"))
         )
         self._counts.add(counts, version)
+
+
+class RadioMapStore(_VisitFileLoader):
+    """Each shop's summed signal strengths. Of delivered visits, it learns those before ``learn_before``."""
+
+    def __init__(self, spark: SparkSession, path: str, learn_before: str):
+        super().__init__(spark, path)
+        self._learn_before = learn_before
+        schema = "mall_id STRING, shop_id STRING, bssid STRING, strength BIGINT, firsts BIGINT"
+        self._totals = KeyedTable(spark, f"{path}/totals", schema, ["mall_id", "shop_id", "bssid"], ["shop_id"])
+
+    def profiles(self, version: int | None = None) -> DataFrame:
+        """The radio map after that many loads, by default all."""
+        return radio_map.shop_profiles(self._totals.read(self._ledger.version() if version is None else version))
+
+    def _store(self, visits: DataFrame, load: str, version: int) -> None:
+        learned = splits.before(visits, self._learn_before) if version else visits
+        self._totals.add(checkpoint(radio_map.strength_totals(learned)), version)

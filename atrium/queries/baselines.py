@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atrium.operators import evaluation, sketches, splits
+from atrium.functions.geometry import is_position
+from atrium.operators import evaluation, rules, sketches, splits
 from atrium.sources.inputs import Inputs
 
 
@@ -59,3 +60,9 @@ def approx_gps_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mall, estimated quantiles of how far a GPS fix lies from the true shop."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")
     return sketches.gps_error_quantiles(inputs.visits, inputs.shops)
+
+
+def audit_claimed_malls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the mall that each request claims against the shop nearest to its GPS fix in any mall."""
+    inputs = Inputs.from_folder(spark, data_dir, "requests")
+    return rules.audit_claimed_malls(inputs.raw_requests.where(is_position()), inputs.shops)

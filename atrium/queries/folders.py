@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from atrium.sources.deliveries import read_lines
@@ -15,5 +17,8 @@ def delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The given folder, or a new one in shared scratch storage."""
-    return output_dir or scratch_path(spark, "output")
+    """The given folder, or a new one in shared scratch storage, which is logged."""
+    if output_dir is None:
+        output_dir = scratch_path(spark, "output")
+        logging.getLogger(__name__).warning("No output folder was given, so this job writes to %s", output_dir)
+    return output_dir

@@ -117,14 +117,9 @@ def refresh_nearest_shops(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update the stored neighbour table after shops open or move; list the edges that changed."""
-    old_shops = Inputs.from_folder(spark, data_dir).shops
     folder = output_folder(spark, output_dir)
     shops = ShopStore(spark, f"{folder}/shops")
-    neighbours = NeighbourStore(spark, folder)
-
-    def merge_shops() -> None:
-        shops.seed(old_shops)
-        shops.merge(delivered(spark, data_dir, "shop_lines"))
-
-    concurrently(spark, merge_shops, lambda: neighbours.seed(old_shops))
-    return neighbours.refresh(old_shops, shops.read())
+    shops.seed(Inputs.from_folder(spark, data_dir).shops)
+    neighbours = NeighbourStore(spark, folder, shops)
+    concurrently(spark, lambda: shops.merge(delivered(spark, data_dir, "shop_lines")), neighbours.seed)
+    return neighbours.refresh()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atrium.models import presets
-from atrium.plans import experiments, locate, validate
-from atrium.queries.folders import output_folder
+from atrium.plans import experiments, locate, upkeep, validate
+from atrium.queries.folders import delivered, output_folder
 from atrium.sources.inputs import Inputs
 
 
@@ -103,7 +103,7 @@ def validate_fingerprint_models(
 def mall_training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mall's training error after each of up to 60 rounds, stopping after 15 without gain."""
     inputs = Inputs.from_folder(spark, data_dir, "visits", "requests")
-    return experiments.training_curves(inputs, presets.FINGERPRINT)
+    return experiments.training_curves(inputs, presets.SHALLOW_FINGERPRINT)
 
 
 def validate_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def validate_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranker_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history ranker's features, by how much the trained model relies on them."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")
-    return experiments.feature_importance(inputs, presets.COMPACT_UNROUNDED_HISTORY)
+    return experiments.feature_importance(inputs, presets.COMPACT_HISTORY)
 
 
 def linear_ranker_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def shortlist_candidate_shops(
 ) -> DataFrame:
     """Each held-out visit's three likeliest shops with their probabilities, for a pick list."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")
-    return experiments.shortlist(inputs, output_folder(spark, output_dir), presets.COMPACT_LEAN_HISTORY)
+    return experiments.shortlist(inputs, output_folder(spark, output_dir), presets.COMPACT_HISTORY)
 
 
 def tune_negative_count(
@@ -138,11 +138,40 @@ def tune_negative_count(
     """Training size and held-out accuracy of the ranker with 10, 50 and 229 negatives a visit."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")
     folder = output_folder(spark, output_dir)
-    return experiments.tune_negative_count(inputs, folder, presets.COMPACT_LEAN_HISTORY)
+    return experiments.tune_negative_count(inputs, folder, presets.COMPACT_HISTORY)
 
 
 def blend_locators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The pair ranker, the fingerprint models and their sum, compared on the held-out week."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")
     folder = output_folder(spark, output_dir)
-    return experiments.blend(inputs, folder, presets.COMPACT_LEAN, presets.COMPACT_FINGERPRINT)
+    return experiments.blend(inputs, folder, presets.COMPACT_TOP_WIFI, presets.COMPACT_FINGERPRINT)
+
+
+def ranker_calibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare the pair ranker's probabilities with how often they come true on the held-out week."""
+    inputs = Inputs.from_folder(spark, data_dir, "visits")
+    return experiments.calibration(inputs, output_folder(spark, output_dir), presets.COMPACT_HISTORY)
+
+
+def compare_crossed_ranker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Test on the held-out week whether crosses of access point and shop help the pair ranker."""
+    inputs = Inputs.from_folder(spark, data_dir, "visits")
+    return experiments.compare_crosses(inputs, output_folder(spark, output_dir), presets.COMPACT_HISTORY)
+
+
+def tune_boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history ranker's training and held-out loss after each of its 200 rounds."""
+    return experiments.loss_by_round(Inputs.from_folder(spark, data_dir, "visits"), presets.SHALLOW_HISTORY)
+
+
+def retrain_drifted_malls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain the fingerprint models of malls whose access points changed, and answer the requests."""
+    inputs, lines = Inputs.from_folder(spark, data_dir, "visits", "requests"), delivered(spark, data_dir, "visit_lines")
+    return upkeep.retrain_drifted_malls(inputs, lines, output_folder(spark, output_dir), presets.COMPACT_FINGERPRINT)
+
+
+def promote_radio_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh the radio map with delivered visits, and publish it in the malls where it does better."""
+    inputs, lines = Inputs.from_folder(spark, data_dir, "visits"), delivered(spark, data_dir, "visit_lines")
+    return upkeep.promote_radio_maps(inputs, lines, output_folder(spark, output_dir))

@@ -10,8 +10,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Without this, Spark leaves a skewed join alone whenever splitting it would cost a later shuffle.
-_EVERYWHERE = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_EVERYWHERE = {
+    # Without this, Spark leaves a skewed join alone whenever splitting it would cost a later shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Two sides that were dealt out by one of a join's keys then need no second shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
 
 # Scans take far more processor time than their bytes suggest, so small inputs are still split up.
 _ON_ONE_MACHINE = {

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -33,3 +36,26 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, target = _resolve(spark, path)
     system.create(target).close()
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small new file that appears whole or not at all."""
+    system, target = _resolve(spark, path)
+    draft = target.suffix(".draft")
+    stream = system.create(draft)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+    if not system.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small file of JSON."""
+    system, target = _resolve(spark, path)
+    stream = system.open(target)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atrium.operators import validation
+from atrium.operators.readings import with_report_features
+from atrium.session import concurrently
+from atrium.sources import schemas
 from atrium.sources.readers import read_requests, read_shops, read_visits, table_path
+from atrium.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -67,3 +72,36 @@ class Inputs:
         if self.raw_requests is not None:
             tables["requests"] = validation.check_requests(self.raw_requests, self.shops)
         return tables
+
+    def digested(self, *features: str) -> Inputs:
+        """Check and parse each report once, for a job that needs only these report features of its scans."""
+
+        def digest(checked: DataFrame) -> DataFrame:
+            faulty = F.col("fault").isNotNull()
+            given = checked.withColumn("given", F.struct("time_stamp", F.when(faulty, F.col("wifi_infos")).alias("scan")))
+            parsable = given.withColumns({name: F.when(~faulty, F.col(name)) for name in ("time_stamp", "wifi_infos")})
+            restored = {"time_stamp": F.col("given.time_stamp"), "wifi_infos": F.col("given.scan")}
+            return stage(with_report_features(parsable).withColumns(restored).select(*checked.columns, *features))
+
+        visits = validation.check_visits(self.raw_visits, self.shops, "mall_id")
+        requests = validation.check_requests(self.raw_requests, self.shops)
+        return _Digested(self.raw_shops, *concurrently(self.spark, partial(digest, visits), partial(digest, requests)))
+
+
+class _Digested(Inputs):
+    """Inputs whose reports already have their ``fault`` and features, and a scan only if they are faulty."""
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        return self.raw_visits.where("fault IS NULL").drop("fault", "wifi_infos")
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        return self.raw_requests.where("fault IS NULL").drop("fault", "wifi_infos")
+
+    def checked(self) -> dict[str, DataFrame]:
+        return {
+            "shops": validation.check_shops(self.raw_shops),
+            "visits": self.raw_visits.select(*schemas.VISITS.names, "fault"),
+            "requests": self.raw_requests.select(*schemas.REQUESTS.names, "fault"),
+        }

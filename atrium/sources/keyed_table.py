@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,30 +10,44 @@ from pyspark.sql.types import StructType
 
 from atrium.sources import files
 
-SNAPSHOT_EVERY = 16
+BUCKETS = 16
+COMPACT_AFTER = 16
 
-_MARKER = "_COMMITTED"
+_MANIFEST = "_MANIFEST"
+
+Manifest = list[list[int]]
 
 
 class KeyedTable:
-    """Numbered versions of a table, one folder each.
+    """Numbered versions of a table, each a folder of changed rows with a subfolder for each bucket.
 
-    A version holds only the rows that changed, so a commit costs as much as its change. Every
-    ``SNAPSHOT_EVERY``-th version holds all rows, which limits how many folders a read merges.
-    A version counts only once its marker file exists: a stop leaves the old table or the new one.
+    Rows are hashed to ``buckets`` by the key columns ``bucket_by``, by default all; the number is fixed
+    by the first commit. A read opens only the buckets it needs, and a bucket is rewritten whole only
+    when it has gathered ``COMPACT_AFTER`` changes. A version's manifest, which lists the versions that
+    make up each bucket, is written last: a stop leaves the old table or the new one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] | None = None,
+        buckets: int = BUCKETS,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._bucket_by = list(bucket_by or keys)
+        self._first_buckets = buckets
         self._stored_schema = StructType.fromDDL(f"{schema}, _version BIGINT, _deleted BOOLEAN")
         self.columns = self._stored_schema.names[:-2]
 
     def version(self) -> int:
         """The newest committed version, or -1 before the first."""
-        markers = files.matches(self.spark, f"{self.path}/v*/{_MARKER}")
-        return max((int(marker.split("/")[-2][1:]) for marker in markers), default=-1)
+        manifests = files.matches(self.spark, f"{self.path}/v*/{_MANIFEST}")
+        return max((int(manifest.split("/")[-2][1:]) for manifest in manifests), default=-1)
 
     def read(
         self,
@@ -43,18 +57,20 @@ class KeyedTable:
     ) -> DataFrame:
         """The rows as of a version, by default the newest.
 
-        ``matching``, a table of some key columns, and ``where``, a condition on key columns, pick
-        rows before versions are merged, so that only those rows are sorted.
+        ``matching`` is a table of key columns that include ``bucket_by``; only its buckets are opened.
+        ``where`` is a condition on key columns that the scan can skip files by.
         """
-        version = self.version() if version is None else version
-        log = self._log(version)
+        manifest = self._manifest(self.version() if version is None else version)
+        buckets = range(len(manifest))
+        if matching is not None and any(manifest):
+            buckets = matching.agg(F.collect_set(self._bucket(manifest))).first()[0]
+        log = self._log(manifest, buckets)
         if where is not None:
             log = log.where(where)
         if matching is not None:
             log = log.join(matching, matching.columns, "left_semi")
-        if version > 0 and version % SNAPSHOT_EVERY:
-            log = self._newest(log)
-        return log.selectExpr(*self.columns)
+        changed = any(len(manifest[bucket]) > 1 for bucket in buckets)
+        return (self._newest(log) if changed else log).where("NOT _deleted").selectExpr(*self.columns)
 
     def commit(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
@@ -69,18 +85,23 @@ class KeyedTable:
         if version not in (newest, newest + 1):
             raise ValueError(f"{self.path} is at version {newest} and cannot take version {version}")
 
-        stamp = f"{version}L AS _version"
+        stamp, manifest, folder = f"{version}L AS _version", self._manifest(version - 1), self._folder(version)
         rows = upserts.selectExpr(*self.columns, stamp, "false AS _deleted")
         if deletes is not None:
             gone = deletes.selectExpr(*self.keys, stamp, "true AS _deleted")
             rows = rows.unionByName(gone, allowMissingColumns=True)
-        if version == 0:
-            rows = rows.where("NOT _deleted")
-        elif version % SNAPSHOT_EVERY == 0:
-            rows = self._newest(self._log(version - 1).unionByName(rows))
-
-        rows.to(self._stored_schema).write.parquet(self._folder(version), mode="overwrite")
-        files.touch(self.spark, f"{self._folder(version)}/{_MARKER}")
+        due = [bucket for bucket, versions in enumerate(manifest) if len(versions) >= COMPACT_AFTER]
+        if due:
+            merged = self._newest(self._log(manifest, due).unionByName(rows))
+            rows = merged.where(~(F.col("_deleted") & self._bucket(manifest).isin(due)))
+
+        placed = rows.to(self._stored_schema).withColumn("bucket", self._bucket(manifest))
+        placed.hint("rebalance", "bucket").write.parquet(folder, mode="overwrite", partitionBy="bucket")
+        for bucket in due:
+            manifest[bucket] = []
+        for written in files.matches(self.spark, f"{folder}/bucket=*"):
+            manifest[int(written.rpartition("=")[2])].append(version)
+        files.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
 
     def add(self, counts: DataFrame, version: int, where: Column | None = None) -> None:
         """Commit ``version`` as the one before it plus ``counts``, summing all non-key columns.
@@ -97,12 +118,20 @@ class KeyedTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:09d}"
 
-    def _log(self, version: int) -> DataFrame:
-        snapshot = max(0, version - version % SNAPSHOT_EVERY)
-        folders = [self._folder(number) for number in range(snapshot, version + 1)]
-        log = self.spark.read.schema(self._stored_schema).parquet(*folders)
+    def _manifest(self, version: int) -> Manifest:
+        if version < 0:
+            return [[] for _ in range(self._first_buckets)]
+        return files.read_json(self.spark, f"{self._folder(version)}/{_MANIFEST}")
+
+    def _bucket(self, manifest: Manifest) -> Column:
+        stored_keys = (F.col(name).cast(self._stored_schema[name].dataType) for name in self._bucket_by)
+        return F.pmod(F.xxhash64(*stored_keys), F.lit(len(manifest)))
+
+    def _log(self, manifest: Manifest, buckets: Iterable[int]) -> DataFrame:
+        folders = [f"{self._folder(version)}/bucket={bucket}" for bucket in buckets for version in manifest[bucket]]
+        log = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", True).parquet(*folders)
         return log if folders else log.limit(0)
 
     def _newest(self, log: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return log.withColumn("_age", age).where("_age = 1 AND NOT _deleted").drop("_age")
+        return log.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -12,7 +12,6 @@ from atrium.operators.rules import WifiVote
 from atrium.operators.validation import check_requests, faulty
 from atrium.session import concurrently
 from atrium.sources import files
-from atrium.sources.scratch import checkpoint
 from atrium.sources.writers import write_table
 from atrium.streaming.feeds import StreamingJob
 
@@ -31,7 +30,7 @@ class _Answering(StreamingJob):
         """The output rows for one batch of requests."""
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        checked = checkpoint(check_requests(batch, self._shops))
+        checked = self.hold("checked", check_requests(batch, self._shops))
         valid, invalid = checked.where("fault IS NULL"), faulty(checked)
         concurrently(
             self.spark,

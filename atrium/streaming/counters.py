@@ -14,7 +14,6 @@ from atrium.operators.rules import WifiVote
 from atrium.operators.validation import attach_shop, valid_visits, well_formed
 from atrium.session import concurrently
 from atrium.sources.keyed_table import KeyedTable
-from atrium.sources.scratch import checkpoint
 from atrium.streaming.feeds import StreamingJob
 
 
@@ -79,8 +78,9 @@ class HourlyFootfall(StreamingJob):
         self._shops = shops
         hour = "mall_id STRING, hour_start STRING"
         figures = "visits BIGINT, users BIGINT, connected_visits BIGINT"
-        self._hours = KeyedTable(self.spark, f"{path}/hours", f"{hour}, {figures}", self._HOUR)
-        self._seen = KeyedTable(self.spark, f"{path}/seen", f"{hour}, user_id STRING", [*self._HOUR, "user_id"])
+        self._hours = KeyedTable(self.spark, f"{path}/hours", f"{hour}, {figures}", self._HOUR, ["hour_start"])
+        customer = [*self._HOUR, "user_id"]
+        self._seen = KeyedTable(self.spark, f"{path}/seen", f"{hour}, user_id STRING", customer, ["hour_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         connected = scans.connected_wifi() != NOT_CONNECTED
@@ -89,13 +89,14 @@ class HourlyFootfall(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        per_user = checkpoint(
+        per_user = self.hold(
+            "per_user",
             batch.groupBy(*self._seen.keys).agg(
                 F.expr("count(*) AS visits"), F.expr("count_if(connected) AS connected_visits")
-            )
+            ),
         )
         hours = _span(per_user, "hour_start")
-        seen = self._seen.read(number - 1, where=hours).withColumn("seen", F.lit(True))
+        seen = self._seen.read(number - 1, per_user.select(*self._seen.keys), hours).withColumn("seen", F.lit(True))
         flagged = per_user.join(seen, self._seen.keys, "left").selectExpr(
             "*", "seen IS NULL AND user_id IS NOT NULL AS newcomer"
         )
@@ -123,7 +124,7 @@ class AccuracyMonitor(StreamingJob):
         self._frozen_at = frozen_at
         self._vote = WifiVote(splits.before(visits, frozen_at), shops)
         schema = "mall_id STRING, day STRING, visits BIGINT, fallbacks BIGINT, hits BIGINT"
-        self._figures = KeyedTable(self.spark, f"{path}/figures", schema, ["mall_id", "day"])
+        self._figures = KeyedTable(self.spark, f"{path}/figures", schema, ["mall_id", "day"], bucket_by=["day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_visits(splits.since(stream, self._frozen_at), self._shops)
@@ -138,7 +139,7 @@ class AccuracyMonitor(StreamingJob):
                 F.expr("count_if(predicted = shop_id) AS hits"),
             )
         )
-        self._figures.add(checkpoint(figures), number)
+        self._figures.add(self.hold("figures", figures), number)
 
     def result(self) -> DataFrame:
         return self._figures.read().withColumn("accuracy", ratio("hits", "visits"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from atrium.session import parallelism, prepare
 from atrium.sources import files
 from atrium.sources.readers import is_csv, load, read_table
+from atrium.sources.writers import write_table
 
 REPLAY_BATCHES = 3
 
@@ -27,6 +28,10 @@ def read_feed(
     return load(reader, folder, schema, is_csv(spark, folder))
 
 
+def _count_files(table: DataFrame) -> int:
+    return len(table._jdf.inputFiles())
+
+
 def replay(
     spark: SparkSession, path: str, schema: StructType, folder: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
@@ -36,14 +41,14 @@ def replay(
     ``folder``, once, so that a restarted job finds the same files again.
     """
     table = read_table(spark, path, schema)
-    if len(table.inputFiles()) < batches:
+    if _count_files(table) < batches:
         dealt = f"{folder}/_DEALT"
         if not files.exists(spark, dealt):
             per_batch = min(parallelism(spark), 1 + table.count() // (batches * _MIN_ROWS_PER_FILE))
             table.repartition(batches * per_batch).write.parquet(folder, mode="overwrite")
             files.touch(spark, dealt)
         path, table = folder, read_table(spark, folder, schema)
-    return read_feed(spark, path, schema, max(1, len(table.inputFiles()) // batches))
+    return read_feed(spark, path, schema, max(1, _count_files(table) // batches))
 
 
 class StreamingJob(ABC):
@@ -65,6 +70,10 @@ class StreamingJob(ABC):
         """The part of the job that runs as a streaming plan; by default nothing."""
         return stream
 
+    def hold(self, name: str, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once for the current batch. The next batch writes over it, so nothing piles up."""
+        return write_table(df, f"{self.path}/work/{name}")
+
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
         """Bring the stored tables up to date with one batch of :meth:`transform`'s output."""

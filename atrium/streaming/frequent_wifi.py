@@ -10,7 +10,6 @@ from atrium.functions import scans
 from atrium.operators.readings import stack_visits_requests
 from atrium.operators.validation import valid_requests, valid_visits
 from atrium.sources.keyed_table import KeyedTable
-from atrium.sources.scratch import checkpoint
 from atrium.streaming.feeds import StreamingJob
 
 _IN_MALL = ["mall_id", "bssid"]
@@ -34,7 +33,7 @@ class FrequentWifi(StreamingJob):
         self._table = KeyedTable(self.spark, f"{path}/access_points", schema, _IN_MALL)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = checkpoint(self._summarise(batch))
+        arrived = self.hold("arrived", self._summarise(batch))
         stored = self._table.read(number - 1, matching=arrived.select(*_IN_MALL))
         merged = (
             arrived.unionByName(stored.select(*arrived.columns))

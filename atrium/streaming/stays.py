@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from atrium.functions.times import minute_number
 from atrium.operators.validation import valid_visits
 from atrium.sources.keyed_table import KeyedTable
-from atrium.sources.scratch import checkpoint
 from atrium.streaming.feeds import StreamingJob
 
 MAX_GAP_MINUTES = 30
@@ -31,13 +30,13 @@ class MallStays(StreamingJob):
         schema = """
             user_id STRING, mall_id STRING, started STRING, ended STRING,
             visits BIGINT, shop_ids ARRAY<STRING>"""
-        self._stays = KeyedTable(self.spark, f"{path}/stays", schema, [*_CUSTOMER, "started"])
+        self._stays = KeyedTable(self.spark, f"{path}/stays", schema, [*_CUSTOMER, "started"], bucket_by=_CUSTOMER)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = checkpoint(self._fragments(batch))
+        arrived = self.hold("arrived", self._fragments(batch))
         stored = self._stays.read(number - 1, matching=arrived.select(*_CUSTOMER))
         stays = self._join_up(arrived.unionByName(stored.selectExpr("*", "started AS stored_as"), True))
-        changed = checkpoint(stays.where("touched"))
+        changed = self.hold("changed", stays.where("touched"))
         replaced = changed.selectExpr(*_CUSTOMER, "explode(array_remove(stored_as, started)) AS started")
         self._stays.commit(changed, deletes=replaced, version=number)
 

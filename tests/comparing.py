@@ -59,3 +59,11 @@ def assert_matches_definition(result: DataFrame, query: str, data_dir: str) -> N
 def vote_hits(data_dir: str) -> int:
     """How many held-out visits the Wi-Fi vote over all earlier visits gets right."""
     return sum(run_sql(sql.definition("stream_accuracy_monitor"), data_dir)["hits"].to_pylist())
+
+
+def assert_follows_the_vote(predictions: DataFrame, data_dir: str) -> None:
+    """At least half of the answers to the requests are those of the Wi-Fi vote over all visits."""
+    votes = run_sql(sql.definition("stream_locate_requests"), data_dir)
+    voted = dict(zip(votes["row_id"].to_pylist(), votes["shop_id"].to_pylist()))
+    answers = rows(predictions.where("shop_id IS NOT NULL"), "row_id", "shop_id")
+    assert 2 * sum(voted[row_id] == shop_id for row_id, shop_id in answers) >= len(answers) > 0

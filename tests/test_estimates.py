@@ -10,26 +10,37 @@ import pytest
 from atrium.operators import sketches, splits
 from atrium.operators.positions import shop_geometric_medians
 from atrium.operators.readings import stack_visits_requests
-from atrium.operators.similarity import similar_scans
+from atrium.queries.catalogue import named_queries
+from atrium.sources.inputs import Inputs
 from tests.comparing import rows
 from tests.samples import frame
 
 
-@pytest.fixture(params=["small", "odd"])
-def inputs(request):
+@pytest.fixture(params=["small_dir", "odd_dir"])
+def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def inputs(spark, data_dir):
+    return Inputs.from_folder(spark, data_dir, "visits", "requests")
+
+
+@pytest.fixture
+def run(spark, data_dir):
+    return lambda query: named_queries()[query](spark, data_dir)
+
+
 def heard(report) -> set[str]:
     return {piece.split("|")[0] for piece in report.wifi_infos.split(";")}
 
 
-def test_cardinalities_are_within_five_percent(inputs):
+def test_cardinalities_are_within_five_percent(inputs, run):
     groups = defaultdict(list)
     for report in stack_visits_requests(inputs.visits, inputs.requests).withColumn("period", splits.period()).collect():
         groups[report.mall_id, report.period if report.source == "visit" else "requests"].append(report)
         groups[report.mall_id, "all"].append(report)
-    estimates = sketches.mall_cardinalities(inputs.visits, inputs.requests).collect()
+    estimates = run("approx_mall_cardinalities").collect()
     assert sorted((row.mall_id, row.period) for row in estimates) == sorted(groups)
     for row in estimates:
         reports = groups[row.mall_id, row.period]
@@ -38,13 +49,13 @@ def test_cardinalities_are_within_five_percent(inputs):
         assert row.users == pytest.approx(len({report.user_id for report in reports} - {None}), rel=0.05)
 
 
-def test_error_quantiles_are_within_half_a_percent_in_rank(inputs):
+def test_error_quantiles_are_within_half_a_percent_in_rank(inputs, run):
     shops = {shop.shop_id: shop for shop in inputs.shops.collect()}
     errors = defaultdict(list)
     for visit in inputs.visits.collect():
         dx, dy = visit.longitude - shops[visit.shop_id].longitude, visit.latitude - shops[visit.shop_id].latitude
         errors[visit.mall_id].append(dx * dx + dy * dy)
-    estimates = sketches.gps_error_quantiles(inputs.visits, inputs.shops).collect()
+    estimates = run("approx_gps_error_quantiles").collect()
     assert {row.mall_id: row.visits for row in estimates} == {mall: len(found) for mall, found in errors.items()}
     for mall_id, visits, *quantiles in estimates:
         ranked = [None, *sorted(errors[mall_id])]
@@ -65,11 +76,18 @@ def test_heavy_access_points_are_found_among_many_rare_ones(spark):
         assert 0 <= true[row.bssid] - row.scans <= 0.0005 * total
 
 
-def test_similar_scans_are_exactly_scored_and_nearly_the_best(inputs):
+def test_heavy_access_points_of_all_reports_are_counted_exactly(inputs, run):
+    reports = stack_visits_requests(inputs.visits, inputs.requests).collect()
+    true, total = Counter(bssid for report in reports for bssid in heard(report)), len(reports)
+    heavy = [(bssid, count, total) for bssid, count in true.items() if 200 * count >= total]
+    assert rows(run("approx_heavy_access_points")) == sorted(heavy)
+
+
+def test_similar_scans_are_exactly_scored_and_nearly_the_best(inputs, run):
     numbered = splits.number_visits(inputs.visits)
     visits = [(visit, heard(visit)) for visit in numbered.collect()]
     found = defaultdict(list)
-    for row_id, *match in rows(similar_scans(inputs.requests, numbered)):
+    for row_id, *match in rows(run("approx_similar_scans")):
         found[row_id].append(match)
 
     reached = possible = 0.0
@@ -90,12 +108,12 @@ def test_similar_scans_are_exactly_scored_and_nearly_the_best(inputs):
     assert reached >= 0.9 * possible
 
 
-def test_random_split_is_a_fifth_whatever_the_layout(odd):
+def test_random_split_is_a_fifth_whatever_the_layout(spark, odd, odd_dir):
     sides = [
         rows(splits.number_visits(visits).select("row_id", "shop_id", splits.random_side()))
         for visits in (odd.visits, odd.visits.repartition(7))
     ]
-    assert sides[0] == sides[1]
+    assert sides[0] == sides[1] == rows(named_queries()["random_visit_split"](spark, odd_dir).drop("time_stamp"))
     total = len(sides[0])
     assert abs(sum(side == "fit" for *_, side in sides[0]) - 0.2 * total) <= 2 * math.sqrt(total)
 
@@ -138,3 +156,9 @@ def test_geometric_medians_are_within_tolerance_on_awkward_shapes(spark, exact_f
         assert count == len(shapes[name])
         assert spread == pytest.approx(np.abs(shapes[name] - complex(x, y)).mean(), abs=1e-10)
         assert spread <= least_spread(shapes[name]) + 1e-6, name
+
+
+def test_the_geometric_median_of_a_triangle_with_a_wide_corner_is_that_corner(spark, worked_dir):
+    medians = {row.shop_id: row[1:4] for row in named_queries()["shop_geometric_medians"](spark, worked_dir).collect()}
+    assert medians["s_2"] == pytest.approx((3, 2.5, 0.0), abs=1e-5)
+    assert medians["s_3"] == (1, 0.0, 3.5)

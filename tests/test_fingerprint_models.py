@@ -1,67 +1,77 @@
-"""Per-mall classifiers: the boosting step, sharding, restarts and held-out accuracy."""
+"""Per-mall classifiers: the boosting step, hot malls, restarts and held-out accuracy."""
 
+import math
 from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from atrium.defaults import UNHEARD
 from atrium.models import presets
-from atrium.models.boosting import BoostingSettings, boost, class_probabilities
-from atrium.models.mall_classifiers import MallClassifiers
-from atrium.models.sharding import ShardRouter
-from atrium.operators import splits
+from atrium.models.boosting import BoostingSettings
+from atrium.models.mall_classifiers import FingerprintSettings, MallClassifiers
 from atrium.plans import locate, validate
 from atrium.queries import locating
 from atrium.sources.inputs import Inputs
 from tests.comparing import rows, vote_hits
+from tests.samples import frame
 
+TWO_ROUNDS = FingerprintSettings(boosting=BoostingSettings(rate=1.0, depth=2, rounds=2, patience=None), mall_groups=1)
 
-def test_boosting_learns_a_rule_that_needs_two_features_together():
-    x = np.random.default_rng(0).choice([UNHEARD, -80, -40], size=(600, 4)).astype(np.float32)
-    x[:, 0] = 0
-    labels = np.where(x[:, 3] == -40, 2, (x[:, 1] == UNHEARD) ^ (x[:, 2] == UNHEARD))
-    rounds, errors = boost(x[:400], labels[:400], 3, BoostingSettings(rate=0.3, depth=4))
-    chances = class_probabilities(rounds, x[400:], 3)
-    np.testing.assert_allclose(chances.sum(axis=0), 1, rtol=1e-5)
-    assert (chances.argmax(axis=0) == labels[400:]).all()
-    assert len(errors) == errors.index(0) + 1 + 15
 
+def reports(spark, labelled):
+    """Visits to one mall from ``(shop_id, longitude, scan)``, which can also pose as requests."""
+    numbered = [(key, "m", shop, longitude, 0.0, scan) for key, (shop, longitude, scan) in enumerate(labelled)]
+    schema = "row_id BIGINT, mall_id STRING, shop_id STRING, longitude DOUBLE, latitude DOUBLE, wifi_infos STRING"
+    return frame(spark, numbered, schema)
 
-def test_a_single_class_needs_no_splits():
-    rounds, errors = boost(np.zeros((3, 2), np.float32), np.zeros(3, int), 1, BoostingSettings(patience=2))
-    assert ([len(nodes) for nodes in rounds], errors) == ([1, 1, 1], [0, 0, 0])
 
+def test_one_round_gives_the_probabilities_worked_out_by_hand(spark):
+    visits = reports(spark, [("a", 0.0, "p|-40|")] * 30 + [("b", 0.0, "q|-40|")] * 10)
+    boosting = BoostingSettings(rate=0.5, depth=2, rounds=1, patience=None, smoothing=1.0)
+    model = MallClassifiers.fit(visits, visits.limit(0), FingerprintSettings(min_readings=1, boosting=boosting))
+    # The ten visits that hear q were expected to give shop b a quarter each.
+    odds = 0.25 * math.sqrt((10 + 1) / (2.5 + 1))
+    chances = rows(model.probabilities(visits.where("row_id = 39")), "shop_id", "score")
+    assert chances == [("a", pytest.approx(0.75 / (0.75 + odds))), ("b", pytest.approx(odds / (0.75 + odds)))]
 
-def test_shards_are_bounded_even_for_copies_of_one_visit_and_lose_nothing(odd):
-    visits = splits.number_visits(odd.visits.where("length(wifi_infos) < 1000"))
-    routed = ShardRouter(visits, odd.shops, shard_load=1_000).route(visits)
-    assert rows(routed, "row_id") == rows(visits, "row_id")
-    assert max(size for *_, size in rows(routed.groupBy("mall_id", "shard").count())) < 120
 
+def test_deeper_trees_learn_a_rule_that_needs_a_coordinate_and_a_signal_together(spark):
+    scans = {"lobby|-30|;p|-60|": True, "lobby|-30|;p|-90|": False, "lobby|-30|": False}
+    cases = [("a" if near and x > 0 else "b", x, scan) for scan, near in scans.items() for x in (-0.001, 0.001)]
+    visits = reports(spark, cases * 10)
+    settings = FingerprintSettings(boosting=BoostingSettings(rate=1.0, depth=9, rounds=1, patience=None))
+    predictions = MallClassifiers.fit(visits, visits.limit(0), settings).predict(visits)
+    assert rows(predictions, "row_id", "shop_id") == rows(visits, "row_id", "shop_id")
 
-@pytest.mark.parametrize(("shard_load", "share_of_vote"), [(200_000, 1.15), (8_000, 1.05)])
-def test_held_out_accuracy_beats_the_vote_with_and_without_sharding(
-    spark, medium_dir, tmp_path, shard_load, share_of_vote
-):
-    settings = replace(presets.COMPACT_FINGERPRINT, shard_load=shard_load)
-    marked = validate.fingerprint_models(Inputs.from_folder(spark, medium_dir, "visits"), str(tmp_path), settings)
-    assert marked.where("hit").count() >= share_of_vote * vote_hits(medium_dir)
+
+def test_a_busy_mall_has_one_model_whatever_the_layout_of_its_visits(spark, sql_settings):
+    draw = np.random.default_rng(0).integers
+    scans = ((shop, ";".join(f"b_{shop + draw(3)}|-{draw(30, 90)}|" for _ in range(2))) for shop in draw(30, size=12_000))
+    visits = reports(spark, [(f"s_{shop}", 0.0, scan) for shop, scan in scans])
+    asked = visits.where("row_id < 100")
+    model = MallClassifiers.fit(visits, asked, TWO_ROUNDS)
+    assert (model.classes.n_rows, model.trees.n_rows) == (30, 60)
+    chances = model.probabilities(asked)
+    assert set(rows(chances.groupBy("row_id").agg({"score": "sum", "*": "count"}), "`count(1)`", "round(`sum(score)`, 9)")) == {(30, 1)}
+    expected = rows(chances)
+
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert rows(MallClassifiers.fit(visits.repartition(7), asked, TWO_ROUNDS).probabilities(asked)) == expected
+
+
+def test_held_out_accuracy_beats_the_vote(spark, medium_dir, tmp_path):
+    marked = locating.validate_fingerprint_models(spark, medium_dir, str(tmp_path))
+    assert marked.where("hit").count() >= 1.15 * vote_hits(medium_dir)
     assert marked.where("shop_id IS NULL").isEmpty()
     per_mall = spark.read.parquet(f"{tmp_path}/mall_error_rates")
     assert rows(per_mall, "mall_id", "visits") == rows(marked.groupBy("mall_id").count())
 
 
-def test_requests_are_answered_even_from_a_shard_without_visits(worked, tmp_path):
-    predictions = locate.by_fingerprint(worked, str(tmp_path), replace(presets.COMPACT_FINGERPRINT, shard_load=1))
-    assert rows(predictions.join(worked.shops, "shop_id"), "row_id", "mall_id") == [(100, "m_1"), (101, "m_2")]
-
-
 def test_a_run_after_a_complete_one_starts_afresh(worked, tmp_path):
-    locate.by_fingerprint(worked, str(tmp_path), presets.COMPACT_FINGERPRINT)
+    locate.by_fingerprint(worked, str(tmp_path), TWO_ROUNDS)
     fewer = replace(worked, raw_visits=worked.raw_visits.where("shop_id = 's_2'"))
-    predictions = locate.by_fingerprint(fewer, str(tmp_path), presets.COMPACT_FINGERPRINT)
+    predictions = locate.by_fingerprint(fewer, str(tmp_path), TWO_ROUNDS)
     assert rows(predictions) == [(100, "s_2"), (101, None), (102, None)]
 
 
@@ -71,29 +81,30 @@ def test_predictions_do_not_depend_on_the_held_out_labels(small, tmp_path):
         "* EXCEPT (mall_id, first, shop_id)", "if(time_stamp < '2017-08-25', shop_id, first) AS shop_id"
     )
     honest, scrambled = (
-        rows(validate.fingerprint_models(inputs, str(tmp_path), presets.COMPACT_FINGERPRINT), "mall_id", "shop_id")
+        rows(validate.fingerprint_models(inputs, str(tmp_path), TWO_ROUNDS), "mall_id", "shop_id")
         for inputs in (small, Inputs(small.raw_shops, relabelled))
     )
     assert honest == scrambled
 
 
 def test_a_restart_trains_only_the_unfinished_malls(spark, odd, odd_dir, tmp_path, monkeypatch):
-    predict, waves = MallClassifiers.predict, []
+    monkeypatch.setattr(presets, "COMPACT_FINGERPRINT", replace(presets.COMPACT_FINGERPRINT, boosting=TWO_ROUNDS.boosting))
+    predict, groups = MallClassifiers.predict, []
 
-    def fail_in_second_wave(self, requests):
-        waves.append(set(rows(self.models, "mall_id")))
-        if len(waves) == 2:
+    def fail_in_second_group(self, requests):
+        groups.append(set(rows(self.classes.table, "mall_id")))
+        if len(groups) == 2:
             raise OSError("power cut")
         return predict(self, requests)
 
-    in_one_go = locating.locate_by_fingerprint(spark, odd_dir)
-    monkeypatch.setattr(MallClassifiers, "predict", fail_in_second_wave)
+    in_one_go = locate.by_fingerprint(odd, str(tmp_path / "whole"), TWO_ROUNDS)
+    monkeypatch.setattr(MallClassifiers, "predict", fail_in_second_group)
     with pytest.raises(OSError, match="power cut"):
-        locate.by_fingerprint(odd, str(tmp_path), presets.COMPACT_FINGERPRINT, waves=2)
-    resumed = locate.by_fingerprint(odd, str(tmp_path), presets.COMPACT_FINGERPRINT, waves=1)
+        locating.locate_by_fingerprint(spark, odd_dir, str(tmp_path))
+    resumed = locating.locate_by_fingerprint(spark, odd_dir, str(tmp_path))
 
-    finished, interrupted, retrained = waves
-    assert finished and retrained == interrupted
+    finished, interrupted, retrained = groups
+    assert finished and retrained == interrupted and not finished & retrained
     assert rows(resumed) == rows(in_one_go)
     assert rows(resumed, "row_id") == rows(odd.raw_requests, "row_id")
     visited = odd.visits.select("mall_id", "shop_id").distinct()
@@ -102,15 +113,19 @@ def test_a_restart_trains_only_the_unfinished_malls(spark, odd, odd_dir, tmp_pat
     assert resumed.where("shop_id IS NOT NULL").count() == answerable.count()
 
 
-def test_training_curves_fall_and_stop_after_fifteen_rounds_without_gain(spark, odd, odd_dir):
+def test_training_curves_fall_and_stop_when_patience_runs_out(spark, odd, odd_dir, monkeypatch):
+    preset = presets.SHALLOW_FINGERPRINT
+    assert (preset.boosting.rounds, preset.boosting.patience) == (60, 15)
+    quicker = replace(preset.boosting, rate=0.5, rounds=8, patience=2)
+    monkeypatch.setattr(presets, "SHALLOW_FINGERPRINT", replace(preset, boosting=quicker))
     curves, visits = defaultdict(list), dict(rows(odd.visits.groupBy("mall_id").count()))
     for point in locating.mall_training_curves(spark, odd_dir).orderBy("round").collect():
         curves[point.mall_id].append(point.errors)
         assert (point.round, point.visits) == (len(curves[point.mall_id]), visits[point.mall_id])
     assert curves.keys() == visits.keys()
     for errors in curves.values():
-        assert len(errors) == min(60, np.argmin(errors) + 1 + 15)
-    assert curves["m_big"][-1] < curves["m_big"][0] / 2
+        assert len(errors) == min(8, np.argmin(errors) + 1 + 2)
+    assert curves["m_big"][-1] < curves["m_big"][0]
 
 
 def test_the_blend_follows_agreeing_models_and_reports_all_three(spark, small_dir, tmp_path):

@@ -11,11 +11,13 @@ from atrium.models.pair_ranker import PairRanker, TrainingSet
 from atrium.operators import splits
 from atrium.operators.pairs import CONTINUOUS
 from atrium.operators.rules import WifiVote
+from atrium.plans import validate
 from atrium.queries import locating, sql
 from atrium.sources import schemas
 from atrium.sources.inputs import Inputs
 from atrium.sources.readers import read_table
-from tests.comparing import rows, run_sql, vote_hits
+from atrium.sources.scratch import stage
+from tests.comparing import assert_follows_the_vote, rows, run_sql, vote_hits
 
 
 @pytest.mark.parametrize(
@@ -62,17 +64,82 @@ def test_a_counted_visit_is_left_out_of_its_own_share(worked):
     assert training.size() == (8, training.pairs().count())
 
 
-@pytest.mark.parametrize("settings", [presets.COMPACT_TOP_WIFI, presets.COMPACT_LEAN])
-def test_counting_pairs_on_a_grid_keeps_the_weight_of_every_pair(odd, settings):
-    training = TrainingSet.prepare(odd.shops, odd.visits, settings)
-    visits, pairs = training.size()
-    cells = settings.learner.examples(training.pairs(), training.features)
-    assert rows(cells.groupBy("label").sum("weight")) == [(0, pairs - visits), (1, visits)]
-    assert cells.count() < pairs / 2
+def test_trees_see_each_feature_at_its_own_value_even_beside_a_very_large_mall(odd, worked):
+    settings = replace(presets.COMPACT_TOP_WIFI, features=FeatureSet(top_four=True, distance_rank=True))
+    training, without_one = (TrainingSet.prepare(inputs.shops, inputs.visits, settings) for inputs in (odd, worked))
+    numeric, nominal = settings.learner.columns(training.features)
+    other_numeric, other_nominal = settings.learner.columns(without_one.features)
+    assert (numeric, list(nominal)) == (other_numeric, list(other_nominal))
+    assert {*CONTINUOUS, "rn"} < set(numeric)
+    vectors = settings.learner.vectorise(training.pairs(), training.features).select("features", *numeric, *nominal)
+    assert all(list(vector) == values for vector, *values in vectors.take(2_000))
+
+
+def test_the_linear_ranker_has_one_slot_per_value_and_ends_on_its_tolerance(small):
+    training = TrainingSet.prepare(small.shops, small.visits, presets.COMPACT_LINEAR)
+    ranker = PairRanker.fit(training, presets.COMPACT_LINEAR.learner)
+    assert 12 < ranker.model.summary.totalIterations < ranker.learner.iterations
+    first, seen = len(CONTINUOUS) + len(training.features.feature_set.shares), set()
+    for vector, *values in ranker.vectorise(training.pairs()).select("features", "weekday", "hour", "category_id").collect():
+        seen |= set(zip(np.flatnonzero(vector.toArray()[first:]), enumerate(values), strict=True))
+    assert len(seen) == len({slot for slot, _ in seen}) == len({value for _, value in seen}) > 40
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        locating.locate_history_ranker,
+        locating.locate_top_wifi_ranker,
+        locating.locate_linear_ranker,
+        locating.locate_by_fingerprint,
+    ],
+)
+def test_most_answers_agree_with_the_wifi_vote(spark, small_dir, query):
+    assert_follows_the_vote(query(spark, small_dir), small_dir)
+
+
+def test_naming_the_first_shop_of_the_mall_does_not_agree_with_the_vote(small, small_dir):
+    first_shops = small.shops.groupBy("mall_id").agg({"shop_id": "min"}).toDF("mall_id", "shop_id")
+    with pytest.raises(AssertionError):
+        assert_follows_the_vote(small.requests.join(first_shops, "mall_id"), small_dir)
+
+
+@pytest.mark.parametrize("settings", [presets.COMPACT_HISTORY, presets.COMPACT_TOP_WIFI, presets.COMPACT_LINEAR])
+def test_predictions_do_not_depend_on_the_held_out_labels(small, tmp_path, settings):
+    first_of_mall = small.shops.groupBy("mall_id").agg({"shop_id": "min"}).toDF("mall_id", "first")
+    visits = stage(small.visits.join(first_of_mall, "mall_id"))
+
+    def predictions(label: str) -> list[tuple]:
+        labelled = visits.selectExpr("* EXCEPT (mall_id, first, shop_id)", f"{label} AS shop_id")
+        return rows(validate.ranker(Inputs(small.raw_shops, labelled), str(tmp_path), settings), "mall_id", "shop_id")
+
+    assert predictions("shop_id") == predictions("if(time_stamp < '2017-08-25', shop_id, first)")
+
+
+def test_crosses_help_a_ranker_without_shares(spark, medium_dir, tmp_path):
+    compared = locating.compare_crossed_ranker(spark, medium_dir, str(tmp_path))
+    plain, crossed = (compared.where(f"{name}_shop_id = true_shop_id").count() for name in ("plain", "crossed"))
+    assert crossed > max(1.1 * plain, 0.8 * vote_hits(medium_dir))
+    total = len(run_sql(sql.definition("holdout_to_requests"), medium_dir))
+    assert spark.read.json(f"{tmp_path}/reports/accuracy").first().crossed_accuracy == crossed / total
+
+
+def test_loss_falls_with_the_rounds_and_is_that_of_the_models_probabilities(spark, small, small_dir, monkeypatch):
+    settings = replace(presets.SHALLOW_HISTORY, learner=replace(presets.SHALLOW_HISTORY.learner, rounds=12))
+    monkeypatch.setattr(presets, "SHALLOW_HISTORY", settings)
+    curve = locating.tune_boosting_rounds(spark, small_dir).orderBy("round").collect()
+    assert [point.round for point in curve] == list(range(1, 13))
+    assert [point for point in curve if point.best] == [min(curve, key=lambda point: point.holdout_loss)]
+
+    training = TrainingSet.prepare(small.shops, splits.split_train_holdout(small.visits)[0], settings)
+    scored = PairRanker.fit(training, settings.learner).score_pairs(training.pairs())
+    [(pairs, loss)] = rows(scored, "count(*)", "-avg(ln(if(label = 1, score, 1 - score)))")
+    assert (curve[-1].train_pairs, curve[-1].train_loss) == (pairs, pytest.approx(loss, rel=0.01))
+    assert loss < curve[0].train_loss
 
 
 def test_a_ranker_with_every_optional_feature_scores_the_same_after_saving(spark, small, tmp_path):
-    features = FeatureSet(top_four=True, distance_rank=True, crossed=True, indicator_slots=256)
+    features = FeatureSet(top_four=True, distance_rank=True, crossed=True, indicators=True, id_indicators=True)
     ranker = PairRanker.train(small.shops, small.visits, replace(presets.COMPACT_LINEAR, features=features))
     assert ranker.features.feature_set == features
     assert not PairRanker.is_saved(spark, str(tmp_path))
@@ -121,7 +188,7 @@ def test_linear_weights_reach_the_minimum_that_newtons_method_finds(spark, reque
     assert loss(np.array([published[name].weight for name in (*CONTINUOUS, "intercept")])) <= 1.0002 * loss(best)
 
 
-def test_shortlists_are_ordered_and_usually_hold_the_true_shop(spark, small, small_dir, tmp_path):
+def test_shortlists_usually_hold_the_true_shop_and_calibration_bins_their_scores(spark, small, small_dir, tmp_path):
     listed = locating.shortlist_candidate_shops(spark, small_dir, str(tmp_path)).toPandas()
     scores = spark.read.parquet(f"{tmp_path}/scores").toPandas()
     assert len(scores) == splits.split_train_holdout(small.visits)[1].join(small.shops, "mall_id").count()
@@ -131,6 +198,12 @@ def test_shortlists_are_ordered_and_usually_hold_the_true_shop(spark, small, sma
     report = spark.read.json(f"{tmp_path}/reports/accuracy").first()
     assert report.shortlist_accuracy > report.top_1_accuracy > 0.5
 
+    bins = locating.ranker_calibration(spark, small_dir).toPandas().set_index(["scope", "bin"]).sort_index()
+    for scope, pairs in (("all", scores), ("top3", listed), ("top1", listed[listed["rn"] == 1])):
+        assert list(bins["pairs"][scope]) == list(np.bincount((10 * pairs["score"]).astype(int).clip(0, 9), minlength=10))
+    assert bins["positives"]["top3"].sum() == (listed["shop_id"] == listed["true_shop_id"]).sum()
+    assert (bins["observed_rate"].isna() == (bins["pairs"] == 0)).all()
+
 
 def test_negative_counts_are_compared_and_the_best_model_is_saved(spark, odd, odd_dir, tmp_path):
     trials = locating.tune_negative_count(spark, odd_dir, str(tmp_path)).orderBy("k").collect()

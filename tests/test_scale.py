@@ -3,10 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from atrium.models import presets
 from atrium.operators import pairs
+from atrium.operators.encoding import Vocabulary
 from atrium.operators.joins import Measured, fan_out, lookup
 from atrium.operators.numbering import number_among, number_rows, number_within, running_total
+from atrium.operators.popularity import WifiPopularity
+from atrium.plans import locate
 from atrium.queries.catalogue import named_queries
+from atrium.sources.inputs import Inputs
 from tests.comparing import assert_matches_definition, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -115,3 +120,29 @@ def test_time_filter_and_column_choice_reach_the_scan(spark, small_dir, sql_sett
 def test_results_hold_when_no_table_is_small_enough_to_broadcast(spark, small_dir, sql_settings, query):
     sql_settings(NO_BROADCAST)
     assert_matches_definition(named_queries()[query](spark, small_dir), query, small_dir)
+
+
+def test_stand_in_values_do_not_gather_in_one_partition(spark, sql_settings, plan_of):
+    sql_settings({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    columns = ["if(id % 5 = 0, concat('b_', id % 999), '') AS connected_wifi", "concat('b_', id % 999) AS max_wifi"]
+    reports = spark.range(12_000).selectExpr("id", *columns, "int(id % 2) AS weekday")
+    vocabulary = Vocabulary.fit(reports, ["connected_wifi", "weekday"])
+    encoded = vocabulary.encode(reports, ["connected_wifi"])
+    assert largest_partition_share(encoded) < 0.3
+    assert encoded.where("connected_wifi_code = 0").count() == 9_600
+    assert "Join" not in plan_of(vocabulary.encode(reports, ["weekday"]))
+    assert WifiPopularity.count(reports).attach(reports).where("connected_wifi_buy_num = 9600").count() == 9_600
+
+
+def test_a_ranker_job_reads_each_report_once(small, tmp_path):
+    reads = small.spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(scan):
+        reads.add(1)
+        return scan
+
+    scan = counted.asNondeterministic()("wifi_infos")
+    tapped = (reports.withColumn("wifi_infos", scan) for reports in (small.raw_visits, small.raw_requests))
+    locate.by_ranker(Inputs(small.raw_shops, *tapped), str(tmp_path), presets.COMPACT_HISTORY)
+    assert reads.value == small.raw_visits.count() + small.raw_requests.count()

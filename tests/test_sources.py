@@ -8,7 +8,7 @@ import pytest
 from atrium.operators.validation import valid_shops
 from atrium.sources import schemas
 from atrium.sources.deliveries import read_lines
-from atrium.sources.keyed_table import SNAPSHOT_EVERY, KeyedTable
+from atrium.sources.keyed_table import COMPACT_AFTER, KeyedTable
 from atrium.sources.readers import read_shops, read_table
 from atrium.sources.scratch import scratch_path
 from atrium.sources.writers import write_csv, write_predictions
@@ -62,18 +62,31 @@ def test_scratch_paths_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in first
 
 
-def test_keyed_table_applies_upserts_and_deletes_across_a_snapshot(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), COUNTS, ["key"]), {}
+def test_keyed_table_applies_upserts_and_deletes_across_a_compaction(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=1), {}
     assert table.read().isEmpty()
-    for version in range(SNAPSHOT_EVERY + 2):
+    for version in range(COMPACT_AFTER + 2):
         changed, deleted = f"k{version % 5}", f"k{(version + 2) % 5}"
         table.commit(frame(spark, [(changed, version)], COUNTS), frame(spark, [(deleted,)], "key STRING"))
         expected = {key: total for key, total in expected.items() if key != deleted} | {changed: version}
-        if version in (0, 3) or version >= SNAPSHOT_EVERY - 1:
+        if version in (0, 3) or version >= COMPACT_AFTER - 1:
             assert dict(rows(table.read())) == expected
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_change_of_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("atrium.sources.keyed_table.COMPACT_AFTER", 2)
+    table, change = KeyedTable(spark, str(tmp_path), COUNTS, ["key"]), frame(spark, [("k7", 1)], COUNTS)
+    table.commit(frame(spark, [(f"k{number}", 1) for number in range(200)], COUNTS))
+    for version in (1, 2, 3):
+        table.add(change, version)
+    one_key = table.read(matching=change.select("key"))
+    assert rows(one_key) == [("k7", 4)]
+    (bucket,) = {Path(file).parent.name for file in one_key.inputFiles()}
+    assert {folder.name for folder in tmp_path.glob("v*[123]/bucket=*")} == {bucket}
+    assert table.read().count() == 200
+
+
 def test_a_failed_commit_leaves_the_old_table_and_a_repeated_one_counts_once(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])
     counts = frame(spark, [("a", 1), ("b", 2)], COUNTS)

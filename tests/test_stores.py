@@ -3,11 +3,14 @@
 The deliveries, broken lines included, are made up for the tests.
 """
 
+from contextlib import nullcontext
+
 import pytest
 
 from atrium.operators.neighbours import nearest_shops
 from atrium.plans.stores import NeighbourStore, PredictionStore, ShopStore, VisitStore, WifiCountStore
-from atrium.sources import schemas
+from atrium.queries.ingestion import refresh_nearest_shops
+from atrium.sources import files, schemas
 from atrium.sources.keyed_table import KeyedTable
 from tests import samples
 from tests.comparing import assert_matches_definition, rows
@@ -78,11 +81,34 @@ def test_resent_requests_replace_their_prediction_once(spark, worked, tmp_path):
 def test_refreshed_neighbours_equal_fresh_ones_and_other_malls_are_not_rewritten(spark, tmp_path):
     untouched = [(f"t_{number}", None, float(number), 0.0, None, "m_3") for number in range(3)]
     old = [*samples.WORKED["shops"], *untouched]
-    new = [("s_1", None, 0.0, 0.5, None, "m_1"), (*old[1][:5], "m_2"), *old[2:], ("s_5", None, 0.0, 5.0, None, "m_1")]
-    old_shops, new_shops = frame(spark, old, schemas.SHOPS), frame(spark, new, schemas.SHOPS)
-    store = NeighbourStore(spark, str(tmp_path), k=2)
-    store.seed(old_shops)
-    store.refresh(old_shops, new_shops)
-    assert rows(store.read()) == rows(nearest_shops(new_shops, k=2))
+    changed = [("s_1", None, 0.0, 0.5, None, "m_1"), (*old[1][:5], "m_2"), ("s_5", None, 0.0, 5.0, None, "m_1")]
+    shops = ShopStore(spark, str(tmp_path))
+    shops.seed(frame(spark, old, schemas.SHOPS))
+    store = NeighbourStore(spark, str(tmp_path), shops, k=2)
+    store.seed()
+    shops.merge(delivery(spark, "1.csv", schemas.SHOPS, *changed))
+    store.refresh()
+    assert rows(store.read()) == rows(nearest_shops(frame(spark, [*changed, *old[2:]], schemas.SHOPS), k=2))
     assert spark.read.parquet(f"{tmp_path}/neighbours/v*1").where("shop_id LIKE 't%'").isEmpty()
-    assert store.refresh(old_shops, new_shops).isEmpty()
+    assert store.refresh().isEmpty()
+
+
+@pytest.mark.parametrize("stopped_at", [None, "neighbours/v000000001", "built_from/1"])
+def test_neighbours_follow_a_shop_that_moves_and_moves_back(spark, worked, tmp_path, monkeypatch, stopped_at):
+    home, output, write_json = samples.WORKED["shops"][0], str(tmp_path / "store"), files.write_json
+
+    def deliver(name, shop):
+        lines = file_lines(f"{name}.csv", schemas.SHOPS, [shop])
+        return refresh_nearest_shops(spark, samples.write_folder(tmp_path / name, **samples.WORKED, shop_lines=lines), output)
+
+    def fail(session, path, value):
+        if stopped_at and stopped_at in path:
+            raise OSError("power cut")
+        write_json(session, path, value)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError) if stopped_at else nullcontext():
+        patch.setattr(files, "write_json", fail)
+        deliver("1", (*home[:2], 0.0, 9.0, *home[4:]))
+    assert deliver("2", home).isEmpty() == bool(stopped_at)
+    stored = NeighbourStore(spark, output, ShopStore(spark, f"{output}/shops")).read()
+    assert rows(stored) == rows(nearest_shops(worked.shops))

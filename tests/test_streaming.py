@@ -6,13 +6,14 @@ from pyspark.errors import StreamingQueryException
 
 from atrium.models.pair_ranker import PairRanker
 from atrium.queries import streams
-from atrium.sources import schemas
+from atrium.sources import files, schemas
+from atrium.sources.scratch import scratch_root
 from atrium.streaming.answering import RankerAnswering, VoteAnswering
 from atrium.streaming.counters import AccuracyMonitor, HourlyFootfall, ShopPopularity
 from atrium.streaming.feeds import read_feed
 from atrium.streaming.frequent_wifi import FrequentWifi
 from atrium.streaming.stays import MallStays
-from tests.comparing import assert_matches_definition, rows
+from tests.comparing import assert_follows_the_vote, assert_matches_definition, rows
 from tests.samples import arrow_table
 
 
@@ -56,16 +57,18 @@ def test_ranker_resumes_without_retraining_and_equals_batch_scoring(spark, small
     monkeypatch.delattr(PairRanker, "train")
     streamed = streams.stream_ranker_scoring(spark, small_dir, str(tmp_path))
 
+    assert_follows_the_vote(streamed, small_dir)
     at_once = PairRanker.load(spark, f"{tmp_path}/model").predict(small.requests)
     assert rows(streamed) == rows(small.raw_requests.select("row_id").join(at_once, "row_id", "left"))
     rejected = spark.read.parquet(f"{tmp_path}/quarantine")
     assert rows(streamed.where("score IS NULL"), "row_id") == rows(rejected, "row_id")
 
 
-def test_late_visits_extend_and_join_stays(spark, worked, tmp_path):
+def test_late_visits_extend_and_join_stays_and_leave_no_scratch(spark, worked, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
     job = MallStays(worked.shops, str(tmp_path / "job"))
+    scratch_before = set(files.matches(spark, f"{scratch_root(spark)}/*"))
 
     def arrive(shop_id, *clock_times):
         visits = [("u_1", shop_id, f"2017-08-01 {time}", 0.0, 0.0, "b|-1|") for time in clock_times]
@@ -76,3 +79,4 @@ def test_late_visits_extend_and_join_stays(spark, worked, tmp_path):
     assert arrive("s_1", "10:00", "11:00", "11:31") == [(time, time, 1, 1) for time in ("10:00", "11:00", "11:31")]
     assert arrive("s_2", "10:30") == [("10:00", "11:00", 3, 2), ("11:31", "11:31", 1, 1)]
     assert arrive("s_3", "09:30", "10:05", "11:01") == [("09:30", "11:31", 7, 3)]
+    assert set(files.matches(spark, f"{scratch_root(spark)}/*")) <= scratch_before
