@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -112,13 +113,18 @@ class Logistic(Learner):
         return assembled.withMetadata("features", {})
 
     def fit(self, examples: DataFrame, count: int) -> LogisticRegressionModel:
-        return LogisticRegression(
+        model = LogisticRegression(
             family="binomial",
             regParam=1 / (self.c * count),
             standardization=False,
             maxIter=self.iterations,
             tol=self.tolerance,
         ).fit(examples)
+        if model.summary.totalIterations >= self.iterations:
+            logging.getLogger(__name__).warning("The logistic fit has not converged in %d iterations", self.iterations)
+        # The summary holds on to the session, which cannot be sent to tasks along with the model.
+        model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+        return model
 
 
 BY_NAME = {learner.__name__: learner for learner in (BoostedTrees, Logistic)}

@@ -75,10 +75,12 @@ def test_trees_see_each_feature_at_its_own_value_even_beside_a_very_large_mall(o
     assert all(list(vector) == values for vector, *values in vectors.take(2_000))
 
 
-def test_the_linear_ranker_has_one_slot_per_value_and_ends_on_its_tolerance(small):
+def test_the_linear_ranker_has_one_slot_per_value_and_ends_on_its_tolerance(small, caplog):
     training = TrainingSet.prepare(small.shops, small.visits, presets.COMPACT_LINEAR)
     ranker = PairRanker.fit(training, presets.COMPACT_LINEAR.learner)
-    assert 12 < ranker.model.summary.totalIterations < ranker.learner.iterations
+    assert "not converged" not in caplog.text
+    PairRanker.fit(training, replace(ranker.learner, iterations=12))
+    assert "not converged" in caplog.text
     first, seen = len(CONTINUOUS) + len(training.features.feature_set.shares), set()
     for vector, *values in ranker.vectorise(training.pairs()).select("features", "weekday", "hour", "category_id").collect():
         seen |= set(zip(np.flatnonzero(vector.toArray()[first:]), enumerate(values), strict=True))
