@@ -1,6 +1,6 @@
 """Softmax boosting for all malls at once, as joins and aggregates over their fingerprints.
 
-Each round gives every shop one tree. Its root asks whether a report hears the round's *anchor*, one of
+Each round gives every shop new trees. A tree's root asks whether a report hears its *anchor*, one of
 the access points heard in that shop, taken in turn from the most prominent down. Below the root it
 splits freely on any feature. Only reports that hear the anchor reach a leaf that is not 0, so a round
 costs about as much as the readings do, however many shops a mall has, and its sums are still exact.
@@ -31,6 +31,7 @@ from atrium.sources.scratch import checkpoint, stage
 LONGITUDE, LATITUDE = 0, 1
 
 _CLASS = ["mall_id", "label"]
+_TREE = [*_CLASS, "anchor"]
 _NODES = "MAP<BIGINT, STRUCT<feature: BIGINT, threshold: INT, low: DOUBLE, high: DOUBLE>>"
 _NO_MARGINS = "CAST(map() AS MAP<INT, STRUCT<prior: DOUBLE, margin: DOUBLE>>)"
 _TOTAL = "aggregate(map_values(margins), 1D, (total, shop) -> total + shop.prior * expm1(shop.margin))"
@@ -50,8 +51,9 @@ class BoostingSettings:
     rounds: int = 60
     patience: int | None = 15
     seed: int = 0
-    smoothing: float = 0.2
-    min_gain: float = 1.0
+    trees_per_round: int = 1
+    smoothing: float = 0.3
+    min_gain: float = 0.5
 
     def __post_init__(self) -> None:
         if not 2 <= self.depth <= 30 or self.rounds < 1:
@@ -63,7 +65,8 @@ def _anchors(visits: DataFrame, classes: DataFrame, settings: BoostingSettings)
     heard = visits.selectExpr(*_CLASS, "explode(cells) AS (anchor, level)").where(f"anchor NOT IN {LONGITUDE, LATITUDE}")
     prominence = heard.groupBy(*_CLASS, "anchor").agg(F.expr("sum(bigint(pow(greatest(level, 1), 2))) AS prominence"))
     in_order = Window.partitionBy(*_CLASS).orderBy(F.desc("prominence"), F.xxhash64("anchor", F.lit(settings.seed)))
-    turns = prominence.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") <= settings.rounds)
+    reached = F.col("turn") <= settings.rounds * settings.trees_per_round
+    turns = prominence.withColumn("turn", F.row_number().over(in_order)).where(reached)
     counted = turns.withColumn("turns", F.max("turn").over(Window.partitionBy(*_CLASS)))
     return checkpoint(counted.join(classes.drop("shop_id"), _CLASS))
 
@@ -84,15 +87,15 @@ def _best_splits(visits: DataFrame, trees: Measured, level: int, settings: Boost
     chance = "least(prior * exp(coalesce(margins[label].margin, 0)) / total, 1)"
     reached = _descend(visits, trees, level).where(f"node >= {2**level}")
     weighed = reached.selectExpr(
-        *_CLASS, "node", "cells", "int(label = true_label) AS actual", f"bigint({chance} * {_UNITS}) AS expected"
+        *_TREE, "node", "cells", "int(label = true_label) AS actual", f"bigint({chance} * {_UNITS}) AS expected"
     )
     histogram = (
         weighed.selectExpr("* EXCEPT (cells)", "explode(cells) AS (feature, threshold)")
-        .groupBy(*_CLASS, "node", "feature", "threshold")
+        .groupBy(*_TREE, "node", "feature", "threshold")
         .agg(F.expr("sum(actual) AS actual"), F.expr("sum(expected) AS expected"))
     )
-    node, sums = Window.partitionBy(*_CLASS, "node"), ("actual", "expected")
-    downwards = Window.partitionBy(*_CLASS, "node", "feature").orderBy(F.desc("threshold"))
+    node, sums = Window.partitionBy(*_TREE, "node"), ("actual", "expected")
+    downwards = Window.partitionBy(*_TREE, "node", "feature").orderBy(F.desc("threshold"))
     in_node = {f"all_{name}": F.sum(F.expr(f"if(feature = {LONGITUDE}, {name}, 0)")).over(node) for name in sums}
     above = {name: F.sum(name).over(downwards.rowsBetween(Window.unboundedPreceding, 0)) for name in sums}
 
@@ -103,22 +106,22 @@ def _best_splits(visits: DataFrame, trees: Measured, level: int, settings: Boost
     best = (
         histogram.withColumns(in_node)
         .withColumns(above)
-        .groupBy(*_CLASS, "node")
+        .groupBy(*_TREE, "node")
         .agg(F.expr(f"max(({gain} AS gain, feature, threshold, actual, expected, all_actual, all_expected)) AS best"))
-        .selectExpr(*_CLASS, "node", "best.*", f"best.gain >= {settings.min_gain}D AS pays")
+        .selectExpr(*_TREE, "node", "best.*", f"best.gain >= {settings.min_gain}D AS pays")
     )
     # A tree always has a first node. If splitting it does not pay, both sides get the value of the whole.
     low, high = (f"{settings.rate}D * if(pays, {step[side]}, {step['all']}) AS {side}" for side in ("low", "high"))
     added = F.expr(f"map_from_entries(collect_list((node, (feature, threshold, {low}, {high})))) AS added")
-    return best.where("pays OR node = 1").groupBy(*_CLASS).agg(added, F.expr("any(pays) AS growing"))
+    return best.where("pays OR node = 1").groupBy(*_TREE).agg(added, F.expr("any(pays) AS growing"))
 
 
 def _grow(visits: DataFrame, roots: DataFrame, settings: BoostingSettings) -> Measured:
     """One round's trees, grown level by level while any split pays."""
-    bare = roots.selectExpr(*_CLASS, "prior", "anchor", f"CAST(map() AS {_NODES}) AS nodes")
+    bare = roots.selectExpr(*_TREE, "prior", f"CAST(map() AS {_NODES}) AS nodes")
     growing, finished = Measured.of(bare), []
     for level in range(settings.depth - 1):
-        extended = growing.table.join(_best_splits(visits, growing, level, settings), _CLASS, "left")
+        extended = growing.table.join(_best_splits(visits, growing, level, settings), _TREE, "left")
         extended = extended.withColumn("nodes", F.expr("coalesce(map_concat(nodes, added), nodes)")).drop("added")
         if level == settings.depth - 2:
             finished.append(extended)
@@ -147,7 +150,8 @@ def with_margins(reports: DataFrame, trees: Measured, depth: int) -> DataFrame:
         .groupBy("row_id")
         .agg(F.expr("map_from_entries(sort_array(collect_list((label, (prior, margin))))) AS votes"))
     )
-    summed = "(_, old, new) -> coalesce(if(old IS NULL OR new IS NULL, NULL, (old.prior, old.margin + new.margin AS margin)), old, new)"
+    margin = "coalesce(old.margin, 0) + coalesce(new.margin, 0)"
+    summed = f"(_, old, new) -> (coalesce(old.prior, new.prior) AS prior, {margin} AS margin)"
     before = "margins" if "margins" in reports.columns else _NO_MARGINS
     return (
         reports.repartition(tasks, "row_id")
@@ -185,7 +189,8 @@ def boost(visits: DataFrame, classes: Measured, settings: BoostingSettings) -> t
     visits = visits.selectExpr("*", f"{_NO_MARGINS} AS margins", "1D AS total")
     trees, curves = [], []
     for number in range(1, settings.rounds + 1):
-        grown = _grow(visits, anchors.where(f"turn - 1 = {number - 1} % turns"), settings)
+        taken = (number - 1) * settings.trees_per_round
+        grown = _grow(visits, anchors.where(f"pmod(turn - 1 - {taken}, turns) < {settings.trees_per_round}"), settings)
         trees.append(grown.table.where("size(nodes) > 0"))
         if number < settings.rounds or settings.patience:
             visits = stage(with_margins(visits, grown, settings.depth))

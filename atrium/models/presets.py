@@ -27,7 +27,9 @@ _FEW_TREES = BoostedTrees(rate=0.5, depth=6, rounds=3)
 COMPACT_HISTORY = replace(HISTORY, learner=_FEW_TREES)
 COMPACT_TOP_WIFI = replace(TOP_WIFI, learner=_FEW_TREES)
 COMPACT_LINEAR = replace(LINEAR, features=replace(LINEAR.features, id_indicators=False))
-COMPACT_FINGERPRINT = replace(FINGERPRINT, boosting=BoostingSettings(rate=0.8, depth=2, rounds=5, patience=None))
+COMPACT_FINGERPRINT = replace(
+    FINGERPRINT, boosting=BoostingSettings(rate=0.7, depth=2, rounds=5, patience=None, trees_per_round=2)
+)
 
 # For following a model round by round: the full presets' rates and rounds, with the smallest trees.
 SHALLOW_HISTORY = replace(HISTORY, learner=replace(HISTORY.learner, depth=2))
