@@ -43,7 +43,8 @@ class _Reading:
 
     def _weight(self, block: Block) -> float:
         """The mean amount of prose in this place of the template."""
-        prose = ((t.chars - t.link_chars) * (_CONSTANT_WEIGHT if self._is_constant(t) else 1) for t in self._texts(block))
+        texts = self._texts(block)
+        prose = ((t.chars - t.link_chars) * (_CONSTANT_WEIGHT if self._is_constant(t) else 1) for t in texts)
         return sum(prose) / self._terms[id(block)].matches
 
     def _is_template(self, block: Block) -> bool:
@@ -98,7 +99,8 @@ class _Reading:
     def article(self, page: Block) -> str:
         """The article's blocks, joined by spaces."""
         regions = self.regions(page)
-        return " ".join(line for part in regions for line in self.lines(part, part is not page, not self._is_template(part)))
+        texts = (self.lines(part, headed=part is not page, varied=not self._is_template(part)) for part in regions)
+        return " ".join(line for lines in texts for line in lines)
 
 
 def main_text(page: Block, wrapper: Term | None) -> str:

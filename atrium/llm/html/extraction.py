@@ -76,7 +76,8 @@ def _merge(batches: Batches) -> Batches:
 def _extract(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         pages = _pairs(iter([chunk]), "text", "wrapper")
-        texts = pa.array([main_text(parse(page), known and wrappers.loads(known)) for page, known in pages], pa.string())
+        articles = [main_text(parse(page), known and wrappers.loads(known)) for page, known in pages]
+        texts = pa.array(articles, pa.string())
         yield pa.record_batch([chunk["page_id"], chunk["url"], texts], ["page_id", "url", "text"])
 
 

@@ -39,7 +39,11 @@ _FURNITURE_WORDS = frozenset(
 _STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
 _TOKEN = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""", re.S
+    r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?  # a tag and its attributes
+          | !--.*?(?:-->|\Z)                                                          # a comment
+          | [!?/][^>]*+>?                                                             # a declaration
+        )""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MAX_DEPTH = 60

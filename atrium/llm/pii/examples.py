@@ -45,12 +45,18 @@ TEMPLATES = (
     Template("card", "4### #### #### ####|5###-####-####-####|4###.####.####.####|5###############", "|card |visa "),
     Template("card", "37## ###### #####|4###############", "||amex "),
     Template(None, "#### #### #### ####|################|###############", "|order |serial no |ticket "),
-    Template("phone", "(###) ###-####|###-###-####|###.###.####|### ### ####|+1 (###) ###-####", "||call |phone: |fax "),
+    Template(
+        "phone", "(###) ###-####|###-###-####|###.###.####|### ### ####|+1 (###) ###-####", "||call |phone: |fax "
+    ),
     Template("phone", "0## #### ####|0# ## ## ## ##|0###/#######|(0##) ### ####|+## ### ### ###", "|tel. |mobile "),
     Template("phone", "##########|###-####|### ### ###|#### ####", "call |phone: |tel |mobile number "),
-    Template(None, "##########|#########|########|###-####|978-#-###-#####-#|#############", "|order |invoice no |isbn "),
+    Template(
+        None, "##########|#########|########|###-####|978-#-###-#####-#|#############", "|order |invoice no |isbn "
+    ),
     Template(None, "20##-0#-1#|1#.0#.20##|0#/2#/19##|19##-20##|20##-1#-0# ##|20## (##) ###", "||on |from |updated "),
-    Template(None, "# ### ###|##.###.###|#.#######|##.#.####.###|# # # # #|##.## ##.##", "|total |version ", "| usd| km"),
+    Template(
+        None, "# ### ###|##.###.###|#.#######|##.#.####.###|# # # # #|##.## ##.##", "|total |version ", "| usd| km"
+    ),
     Template(None, "1##.1##.1#.2#|##.1##.2#.1##|1##.1##.1##.1##|0.1#.1##.##|0.######", "||from "),
     Template(None, "###-###-####|###-##-####", "part no |sku |order |ref: "),
     Template("national_id", "###-##-####", "|ssn |social security number "),
@@ -94,7 +100,8 @@ def _with_check_digits(value: Column, kind: Column) -> Column:
 def annotated_examples(spark: SparkSession, count: int = 5000, first: int = 0) -> DataFrame:
     """``count`` sentences as ``(text, spans)``, each with one value; ``first`` picks which ones."""
     templates = (F.struct(*(F.lit(value).alias(name) for name, value in vars(t).items())) for t in TEMPLATES)
-    drawn = spark.range(first, first + count, numPartitions=2).select("id", F.inline(F.array(_draw(F.array(*templates)))))
+    numbers = spark.range(first, first + count, numPartitions=2)
+    drawn = numbers.select("id", F.inline(F.array(_draw(F.array(*templates)))))
     filled = drawn.select(
         "kind",
         F.concat(_choose(F.lit(_FILLERS), "filler"), _choose(F.col("before"), "before")).alias("before"),

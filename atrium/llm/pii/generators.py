@@ -120,4 +120,5 @@ def propose(text: Column, generators: Sequence[Generator]) -> Column:
     by_hint: dict[str, list[Column]] = {}
     for generator in generators:
         by_hint.setdefault(generator.hint, []).append(_matches(text, generator))
-    return F.concat(*(F.when(text.rlike(hint), F.concat(*found)).otherwise(F.array()) for hint, found in by_hint.items()))
+    guarded = (F.when(text.rlike(hint), F.concat(*found)).otherwise(F.array()) for hint, found in by_hint.items())
+    return F.concat(*guarded)

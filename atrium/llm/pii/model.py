@@ -160,7 +160,7 @@ class SpanModel:
         calibrate each kind's margins, and a kind that never reaches ``confidence`` is never selected.
         """
         span = F.col("span")
-        right = F.exists("spans", lambda true: (true.start == span.start) & (true.end == span.end) & (true.kind == span.kind))
+        right = F.exists("spans", lambda s: (s.start == span.start) & (s.end == span.end) & (s.kind == span.kind))
         proposed = annotated.select("text", "spans", F.explode(propose(F.col("text"), LOOSE)).alias("span"))
         examples = stage(
             proposed.select(

@@ -44,7 +44,8 @@ def leaves_of(words: Words, documents: np.ndarray, tags: np.ndarray, min_words:
     hashes, (starts, counts) = words.hashes(), words.windows(min_words)
     paths = paths_of(letters_of(hashes), tree_depth(min_words))[starts]
     digests = (mix(fold_windows(hashes, min_words)[starts]) >> (64 - DIGEST_BITS)).view(np.int64)
-    return np.stack([paths, digests, np.repeat(documents, counts), ranges(tags.astype(np.int64) << OFFSET_BITS, counts)])
+    places = ranges(tags.astype(np.int64) << OFFSET_BITS, counts)
+    return np.stack([paths, digests, np.repeat(documents, counts), places])
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,9 @@ def test_shuffled_and_repeated_events_fold_as_replayed(spark):
     rng = random.Random(0)
     kinds, roles = [*RESETS, *["delta"] * 8, "typing", None], ["user", "assistant", None]
     keys = [(conversation, turn, 0) for conversation in (1, 2, None) for turn in (*range(20), None)]
-    events = [(*rng.choice(keys), seq, rng.choice(kinds), rng.choice(roles), rng.choice(ODD_TEXTS)) for seq in range(600)]
+    events = [
+        (*rng.choice(keys), seq, rng.choice(kinds), rng.choice(roles), rng.choice(ODD_TEXTS)) for seq in range(600)
+    ]
     folded = fold_events(table(spark, rng.sample(events + events[::3], 800), EVENTS))
     assert bag(folded) == bag(replay(events))
     assert not runs_python(template.render_parts(folded))
@@ -66,7 +68,8 @@ def test_hostile_and_odd_messages_read_back_across_parts(spark):
     rows += [rows[-1], (1, None, 0, "assistant", "no turn")]
     parts = template.render_parts(table(spark, rows, MESSAGES), turns_per_part=16)
     whole = template.join_parts(parts)
-    turns, masked = whole.select(template.parse_turns(whole.text), template.masked_text(whole.text, whole.loss_spans)).first()
+    read_back = template.parse_turns(whole.text), template.masked_text(whole.text, whole.loss_spans)
+    turns, masked = whole.select(*read_back).first()
     assert parts.count() == 12
     assert turns == [(role or "", text or "") for *_, role, text in rows]
     assert masked == "".join(text or "" for *_, role, text in rows if role == "assistant")

@@ -17,8 +17,9 @@ from tests.llm.corpora import bag, prose
 
 NOTICE = "This site keeps a long notice on every single page, and it is longer than some of its articles are."
 LAYOUTS = {
-    "semantic": "<header><h1>Site</h1><p>{notice}</header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>"
-    "{body}<form>Rate this</form><section id=comments><article>{noise}</article></section></article></main><aside>{noise}",
+    "semantic": "<header><h1>Site</h1><p>{notice}</header><nav>{menu}</nav><main>"
+    "<article><header><h1>{title}</h1></header>{body}<form>Rate this</form>"
+    "<section id=comments><article>{noise}</article></section></article></main><aside>{noise}",
     "named": "<div class='page has-sidebar'><div class=top-menu>{menu}</div><div class=post-{key}><h1>{title}</h1>"
     "<div class=text>{body}<div class=ad>{noise}</div></div></div><div class=sidebar>{noise}</div></div>",
     "opaque": "<div class=xa>{menu}</div><div class=xb>{notice}</div><div class=xc><h1>{title}</h1>{body}"
@@ -41,14 +42,15 @@ def pages_table(spark, rows):
 
 def test_mismatches_become_slots_options_and_repeated_groups():
     assert inferred("<h1>Books</h1><p>a", "<h1>Books</h1><p>b") == "<h1>{constant}</><p>{slot}</>"
-    assert inferred("<ul><li>a</ul>", "<h2>New</h2><ul><li>b<li>c</ul>") == "(<h2>{constant}</>)?<ul>(<li>{slot}</>)+</>"
+    lists = inferred("<ul><li>a</ul>", "<h2>New</h2><ul><li>b<li>c</ul>")
+    assert lists == "(<h2>{constant}</>)?<ul>(<li>{slot}</>)+</>"
     assert inferred("<dt>a<dd>1", "<dt>b<dd>2<dt>c<dd>3", "") == "(<dt>{slot}</><dd>{slot}</>)*"
 
 
 @pytest.mark.parametrize(
     "page, expected",
     [
-        ("<title>t</title><script>var a='</p><p>x';</script><!-- <p>y --><P>a<b>b</b> &amp;lt;\n c<br>d", "ab &lt; c d"),
+        ("<title>t</title><script>a='</p><p>x'</script><!-- <p>y --><P>a<b>b</b> &amp;lt;\n c<br>d", "ab &lt; c d"),
         ('<p title="a > b">1 < 2 &#x1F600;&eacute;</p><p hidden>no</p><p>cut <a href="', "1 < 2 😀é cut"),
         ("<head><meta charset=x>plain", "plain"),
         ("<nav>never closed<article><h1>a</h1><p>b</p></article>", "a b"),

@@ -55,7 +55,9 @@ def test_filter_and_band_equal_the_full_table(monkeypatch, tolerance):
     found = {}
     for text, item, _, _, edits in QGramIndex(items, tolerance).search(texts).T.tolist():
         found[text, item] = min(edits, found.get((text, item), edits))
-    expected = {(t, i): brute_force(item, text, tolerance) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    expected = {
+        (t, i): brute_force(item, text, tolerance) for t, text in enumerate(texts) for i, item in enumerate(items)
+    }
     assert found == {pair: edits for pair, edits in expected.items() if edits is not None}
     assert 15 < len(found) < 100
 
@@ -66,7 +68,8 @@ def test_spans_are_code_points_and_blocks_change_nothing(spark):
     docs, bench = documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id"), benchmark(spark, items)
     for block_chars in (400, 10**6):
         leaks = decontaminate.find_leaks(docs, bench, block_chars=block_chars)
-        assert bag(leaks.select("key.doc_id", "item_id", "start", "end", "edits")) == [(1, 4, 6, 6 + len(items[4][1]), 0)]
+        spans = leaks.select("key.doc_id", "item_id", "start", "end", "edits")
+        assert bag(spans) == [(1, 4, 6, 6 + len(items[4][1]), 0)]
 
 
 def test_odd_rows_on_both_sides(spark):
@@ -88,4 +91,6 @@ def test_query_flags_the_documents_that_quote_an_item(spark, medium_dir):
     quoting = {key for key, text in texts.items() if any(item in text for item in items)}
     flagged = {row.doc_id for row in queries.benchmark_contamination(spark, medium_dir).collect() if row.contaminated}
     assert quoting and quoting <= flagged
-    assert all(any(brute_force(item, texts[key], Tolerance()) is not None for item in items) for key in flagged - quoting)
+    assert all(
+        any(brute_force(item, texts[key], Tolerance()) is not None for item in items) for key in flagged - quoting
+    )

@@ -36,7 +36,9 @@ PLAIN_RULES = {
 
 def brute_force(text):
     rules = PLAIN_RULES.items()
-    spans = [(*hit.span(), kind) for kind, (rule, check) in rules for hit in re.finditer(rule, text or "") if check(hit[0])]
+    spans = [
+        (*hit.span(), kind) for kind, (rule, check) in rules for hit in re.finditer(rule, text or "") if check(hit[0])
+    ]
     return sorted(spans, key=lambda span: span[0])
 
 
@@ -47,7 +49,8 @@ def model(spark):
 
 def test_strict_spans_of_random_fragments_and_odd_rows(spark, model):
     rng = random.Random(0)
-    fragments = ["a@b.c", "_x@y.z", "@", ".", " ", "-", "😀", "+1 (555) 555-0100", "4111 1111 1111 1111", "10.0.0", "256", "007"]
+    fragments = ["a@b.c", "_x@y.z", "@", ".", " ", "-", "😀", "10.0.0", "256", "007"]
+    fragments += ["+1 (555) 555-0100", "4111 1111 1111 1111"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(fragments, k=rng.randint(1, 12))) for _ in range(500))]
     rows = [*enumerate(texts), (3, "one"), (None, "a@b.c")]
     found = redaction.find_personal_data(documents(spark, rows, ["spans", "span", "kind"]), model)
@@ -70,8 +73,9 @@ def test_redaction_by_format_and_context(spark, model):
         "x@192.0.2.1 a@b.c": "[EMAIL] [EMAIL]",
         "a@b.c " * 20_000: "[EMAIL] " * 20_000,
     }
-    unchanged = [*ODD_TEXTS, prose(1, 50_000), "order 4155550134 of 2021-03-14, at 10:30:15", "a" * 200_000, "1 " * 50_000]
-    unchanged += ["commit 0a1b2c3d4e5f60718293a4b5c6d7e8f901234567", "Apache License, Version 2.0. It costs 1 250 000 usd"]
+    unchanged = [*ODD_TEXTS, prose(1, 50_000), "a" * 200_000, "1 " * 50_000, "It costs 1 250 000 usd"]
+    unchanged += ["order 4155550134 of 2021-03-14, at 10:30:15"]
+    unchanged += ["commit 0a1b2c3d4e5f60718293a4b5c6d7e8f901234567", "Apache License, Version 2.0."]
     cases = [*changed.items(), *zip(unchanged, unchanged)]
     redacted = redaction.redact(documents(spark, [(key, text) for key, (text, _) in enumerate(cases)]), model)
     assert [row.text for row in redacted.orderBy("doc_id").collect()] == [expected for _, expected in cases]

@@ -42,7 +42,8 @@ def test_planted_documents_meet_their_stage(spark, small_dir):
     assert docs.count() == len(texts)
     assert texts[1005].endswith(" [EMAIL]")
     assert docs.where("n_chars != length(text)").isEmpty()
-    decoded = {row.doc_id: row.decoded_sha256 for row in corpus_pipeline.encode_tokens(spark, docs, small_dir).collect()}
+    encoded = corpus_pipeline.encode_tokens(spark, docs, small_dir)
+    decoded = {row.doc_id: row.decoded_sha256 for row in encoded.collect()}
     assert decoded == {key: hashlib.sha256(text.encode()).hexdigest() for key, text in texts.items()}
 
 

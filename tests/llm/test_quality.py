@@ -59,7 +59,9 @@ def test_rules_query_counts_without_python(spark, small_dir):
 def test_a_large_bad_host_is_blocked_and_a_small_one_with_a_worse_rate_is_not(spark):
     failures = {f"fine{number}": (number % 4, 30) for number in range(20)} | {"farm": (125, 200), "tiny": (2, 3)}
     pages = [(host, junk(3 * k) if k < bad else prose(k)) for host, (bad, n) in failures.items() for k in range(n)]
-    docs = spark.createDataFrame([(key, *page) for key, page in enumerate(pages)], "doc_id INT, source STRING, text STRING")
+    docs = spark.createDataFrame(
+        [(key, *page) for key, page in enumerate(pages)], "doc_id INT, source STRING, text STRING"
+    )
     verdicts = {row.host: row for row in rules.host_verdicts(rules.measure_documents(docs)).collect()}
     assert {host: (row.n_symbolic, row.n_docs) for host, row in verdicts.items()} == failures
     assert [host for host, row in verdicts.items() if row.host_blocked] == ["farm"]

@@ -56,7 +56,8 @@ def test_odd_rows_encode_as_tiktoken_does_and_decode_exactly(spark, ranks, libra
 
 def test_the_leftmost_of_equal_pairs_is_merged_first(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"ab": 257}
-    assert bag(bpe.encode(documents(spark, [(1, "aaab"), (2, "aaaaa")]), ranks)) == [(1, [256, 257]), (2, [256, 256, 97])]
+    encoded = bpe.encode(documents(spark, [(1, "aaab"), (2, "aaaaa")]), ranks)
+    assert bag(encoded) == [(1, [256, 257]), (2, [256, 256, 97])]
 
 
 def test_unknown_ids_decode_to_null_and_no_ids_to_nothing(spark, ranks):
