@@ -212,7 +212,9 @@ def build_parser() -> argparse.ArgumentParser:
     retraining.set_defaults(method="fingerprint")
     _add_paths(retraining)
     retraining.add_argument("--files", required=True, help="delivered visits, as CSV files or a table of their lines")
-    retraining.add_argument("--drift-share", type=float, default=DRIFT_SHARE, help="share of new access points to exceed")
+    retraining.add_argument(
+        "--drift-share", type=float, default=DRIFT_SHARE, help="share of new access points to exceed"
+    )
     _add_model_options(retraining)
 
     tuning = command("tune-rounds", _tune_rounds, "report the history ranker's loss after every boosting round")

@@ -62,7 +62,8 @@ class BoostingSettings:
 
 def _anchors(visits: DataFrame, classes: DataFrame, settings: BoostingSettings) -> DataFrame:
     """Each shop's access points with their ``turn``. One is the more prominent the louder its readings are."""
-    heard = visits.selectExpr(*_CLASS, "explode(cells) AS (anchor, level)").where(f"anchor NOT IN {LONGITUDE, LATITUDE}")
+    cells = visits.selectExpr(*_CLASS, "explode(cells) AS (anchor, level)")
+    heard = cells.where(~F.col("anchor").isin(LONGITUDE, LATITUDE))
     prominence = heard.groupBy(*_CLASS, "anchor").agg(F.expr("sum(bigint(pow(greatest(level, 1), 2))) AS prominence"))
     in_order = Window.partitionBy(*_CLASS).orderBy(F.desc("prominence"), F.xxhash64("anchor", F.lit(settings.seed)))
     reached = F.col("turn") <= settings.rounds * settings.trees_per_round
@@ -99,7 +100,8 @@ def _best_splits(visits: DataFrame, trees: Measured, level: int, settings: Boost
     in_node = {f"all_{name}": F.sum(F.expr(f"if(feature = {LONGITUDE}, {name}, 0)")).over(node) for name in sums}
     above = {name: F.sum(name).over(downwards.rowsBetween(Window.unboundedPreceding, 0)) for name in sums}
 
-    sides = {"all": ("all_actual", "all_expected"), "high": sums, "low": ("all_actual - actual", "all_expected - expected")}
+    below = ("all_actual - actual", "all_expected - expected")
+    sides = {"all": ("all_actual", "all_expected"), "high": sums, "low": below}
     weight = {side: f"({actual} + {settings.smoothing}D)" for side, (actual, _) in sides.items()}
     step = {side: f"ln({weight[side]} / (({sides[side][1]}) / {_UNITS} + {settings.smoothing}D))" for side in sides}
     gain = f"{weight['low']} * {step['low']} + {weight['high']} * {step['high']} - {weight['all']} * {step['all']}"
@@ -166,7 +168,8 @@ def with_likeliest(scored: DataFrame, classes: Measured) -> DataFrame:
     """Add the ``likeliest`` label. Of the shops without a margin, only the most visited can be it."""
     first_other = F.expr("array_min(array_except(sequence(0, size(margins)), map_keys(margins)))")
     others = classes.renamed({"label": "other", "prior": "other_prior", "shop_id": "other_shop_id"})
-    odds = "transform(map_entries(margins), shop -> (-shop.value.prior * exp(shop.value.margin) AS rank, shop.key AS label))"
+    rank = "-shop.value.prior * exp(shop.value.margin)"
+    odds = f"transform(map_entries(margins), shop -> ({rank} AS rank, shop.key AS label))"
     likeliest = f"array_min(array_append({odds}, (-coalesce(other_prior, -1) AS rank, other AS label))).label"
     joined = lookup(scored.withColumn("other", first_other), others, ["mall_id", "other"])
     return joined.selectExpr(*scored.columns, f"{likeliest} AS likeliest")

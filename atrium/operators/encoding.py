@@ -83,7 +83,8 @@ class Vocabulary:
     def encode(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``<feature>_code`` for each named column. Common values are looked up without a join."""
         for name in features:
-            entries = [F.lit(part) for row in self._common_codes if row.feature == name for part in (row.value, row.code)]
+            own = (row for row in self._common_codes if row.feature == name)
+            entries = [F.lit(part) for row in own for part in (row.value, row.code)]
             common = F.create_map(*entries).cast("MAP<STRING, BIGINT>")[F.col("_value")]
             df, sources = df.withColumn("_value", F.col(name).cast("string")), [common]
             if self.size(name) > _FEW_VALUES:
@@ -100,14 +101,16 @@ class Vocabulary:
 
     def decode_values(self, coded: DataFrame) -> DataFrame:
         """Add the ``value`` of each ``(feature, code)``; null for the code of unseen values."""
-        return self._translate(coded, "code", "value", {(row.feature, row.code): row.value for row in self._common_codes})
+        common = {(row.feature, row.code): row.value for row in self._common_codes}
+        return self._translate(coded, "code", "value", common)
 
     def _translate(self, df: DataFrame, given: str, wanted: str, common: dict[tuple, object]) -> DataFrame:
         """Add ``wanted`` by ``feature`` and ``given``: from ``common`` if it is there, else by a join."""
         known = {f"{feature}={key}": found for (feature, key), found in common.items()}
         key, kind = F.concat("feature", F.lit("="), F.col(given).cast("string")), self.codes.schema[wanted].dataType
         literals = F.create_map(*(F.lit(part) for entry in known.items() for part in entry))
-        joined = join_except(df.withColumn("_key", key), self.codes.select(key.alias("_key"), wanted), ["_key"], list(known))
+        table = self.codes.select(key.alias("_key"), wanted)
+        joined = join_except(df.withColumn("_key", key), table, ["_key"], list(known))
         from_literals = literals.cast(MapType(StringType(), kind))[F.col("_key")]
         return joined.withColumn(wanted, F.coalesce(wanted, from_literals)).drop("_key")
 

@@ -78,7 +78,8 @@ class Inputs:
 
         def digest(checked: DataFrame) -> DataFrame:
             faulty = F.col("fault").isNotNull()
-            given = checked.withColumn("given", F.struct("time_stamp", F.when(faulty, F.col("wifi_infos")).alias("scan")))
+            faulty_scan = F.when(faulty, F.col("wifi_infos")).alias("scan")
+            given = checked.withColumn("given", F.struct("time_stamp", faulty_scan))
             parsable = given.withColumns({name: F.when(~faulty, F.col(name)) for name in ("time_stamp", "wifi_infos")})
             restored = {"time_stamp": F.col("given.time_stamp"), "wifi_infos": F.col("given.scan")}
             return stage(with_report_features(parsable).withColumns(restored).select(*checked.columns, *features))

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from atrium.models import presets
 from atrium.models.boosting import BoostingSettings
@@ -47,13 +48,16 @@ def test_deeper_trees_learn_a_rule_that_needs_a_coordinate_and_a_signal_together
 
 def test_a_busy_mall_has_one_model_whatever_the_layout_of_its_visits(spark, sql_settings):
     draw = np.random.default_rng(0).integers
-    scans = ((shop, ";".join(f"b_{shop + draw(3)}|-{draw(30, 90)}|" for _ in range(2))) for shop in draw(30, size=12_000))
+    scans = (
+        (shop, ";".join(f"b_{shop + draw(3)}|-{draw(30, 90)}|" for _ in range(2))) for shop in draw(30, size=12_000)
+    )
     visits = reports(spark, [(f"s_{shop}", 0.0, scan) for shop, scan in scans])
     asked = visits.where("row_id < 100")
     model = MallClassifiers.fit(visits, asked, TWO_ROUNDS)
     assert (model.classes.n_rows, model.trees.n_rows) == (30, 60)
     chances = model.probabilities(asked)
-    assert set(rows(chances.groupBy("row_id").agg({"score": "sum", "*": "count"}), "`count(1)`", "round(`sum(score)`, 9)")) == {(30, 1)}
+    per_request = chances.groupBy("row_id").agg(F.count("*"), F.round(F.sum("score"), 9)).drop("row_id")
+    assert rows(per_request) == [(30, 1)] * 100
     expected = rows(chances)
 
     sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -88,7 +92,8 @@ def test_predictions_do_not_depend_on_the_held_out_labels(small, tmp_path):
 
 
 def test_a_restart_trains_only_the_unfinished_malls(spark, odd, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(presets, "COMPACT_FINGERPRINT", replace(presets.COMPACT_FINGERPRINT, boosting=TWO_ROUNDS.boosting))
+    quicker = replace(presets.COMPACT_FINGERPRINT, boosting=TWO_ROUNDS.boosting)
+    monkeypatch.setattr(presets, "COMPACT_FINGERPRINT", quicker)
     predict, groups = MallClassifiers.predict, []
 
     def fail_in_second_group(self, requests):

@@ -82,7 +82,8 @@ def test_the_linear_ranker_has_one_slot_per_value_and_ends_on_its_tolerance(smal
     PairRanker.fit(training, replace(ranker.learner, iterations=12))
     assert "not converged" in caplog.text
     first, seen = len(CONTINUOUS) + len(training.features.feature_set.shares), set()
-    for vector, *values in ranker.vectorise(training.pairs()).select("features", "weekday", "hour", "category_id").collect():
+    vectors = ranker.vectorise(training.pairs()).select("features", "weekday", "hour", "category_id")
+    for vector, *values in vectors.collect():
         seen |= set(zip(np.flatnonzero(vector.toArray()[first:]), enumerate(values), strict=True))
     assert len(seen) == len({slot for slot, _ in seen}) == len({value for _, value in seen}) > 40
 
@@ -202,7 +203,8 @@ def test_shortlists_usually_hold_the_true_shop_and_calibration_bins_their_scores
 
     bins = locating.ranker_calibration(spark, small_dir).toPandas().set_index(["scope", "bin"]).sort_index()
     for scope, pairs in (("all", scores), ("top3", listed), ("top1", listed[listed["rn"] == 1])):
-        assert list(bins["pairs"][scope]) == list(np.bincount((10 * pairs["score"]).astype(int).clip(0, 9), minlength=10))
+        expected = np.bincount((10 * pairs["score"]).astype(int).clip(0, 9), minlength=10)
+        assert list(bins["pairs"][scope]) == list(expected)
     assert bins["positives"]["top3"].sum() == (listed["shop_id"] == listed["true_shop_id"]).sum()
     assert (bins["observed_rate"].isna() == (bins["pairs"] == 0)).all()
 

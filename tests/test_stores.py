@@ -99,7 +99,8 @@ def test_neighbours_follow_a_shop_that_moves_and_moves_back(spark, worked, tmp_p
 
     def deliver(name, shop):
         lines = file_lines(f"{name}.csv", schemas.SHOPS, [shop])
-        return refresh_nearest_shops(spark, samples.write_folder(tmp_path / name, **samples.WORKED, shop_lines=lines), output)
+        data_dir = samples.write_folder(tmp_path / name, **samples.WORKED, shop_lines=lines)
+        return refresh_nearest_shops(spark, data_dir, output)
 
     def fail(session, path, value):
         if stopped_at and stopped_at in path:

@@ -25,7 +25,8 @@ def visits(day: str, times: int, **access_points: str) -> list[tuple]:
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     """In m_1 all access points are new, in m_2 those of exactly a fifth, and m_3 has its first visit."""
-    delivered = visits("2017-09-02", 20, a="new_a", b="new_b") + visits("2017-09-06", 1, b="new_b", e="new_e", c="new_c")
+    delivered = visits("2017-09-02", 20, a="new_a", b="new_b")
+    delivered += visits("2017-09-06", 1, b="new_b", e="new_e", c="new_c")
     delivered += visits("2017-09-02", 2, c="old_c", d="old_d")
     scans = [("m_1", "new_b"), ("m_2", "old_d"), ("m_3", "new_e"), ("m_9", "new_e")]
     return samples.write_folder(
