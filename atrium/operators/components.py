@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.operators.joins import Measured, lookup
+from atrium.session import tasks_for
 from atrium.sources.scratch import stage
 
 
@@ -16,31 +17,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in a logarithmic number of passes. Both are an aggregate and a join, so a hub is never gathered.
     The lowest node of a component has no row.
     """
-    edges = stage(edges.distinct())
-    while not _is_flat(edges):
-        edges = stage(_small_star(_large_star(edges)))
+    measured = Measured.of(edges.distinct())
+    # No step adds edges, so the first count bounds every later table.
+    edges, tasks = measured.table, tasks_for(edges.sparkSession, 2 * measured.n_rows)
+    while measured.n_rows and not _is_flat(edges, tasks):
+        edges = stage(_small_star(_large_star(edges, tasks), tasks))
     return edges
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.expr("min(lower) AS lowest"))
+def _lowest_neighbours(edges: DataFrame, tasks: int) -> DataFrame:
+    return edges.groupBy("node").agg(F.expr("min(lower) AS lowest")).coalesce(tasks)
 
 
-def _large_star(edges: DataFrame, hops: int = 3) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int, hops: int = 3) -> DataFrame:
     """Move the lower end of each edge on to its own lowest neighbour, ``hops`` times."""
-    onwards = Measured.of(_lowest_neighbours(edges).withColumnRenamed("node", "lower"))
+    onwards = Measured.of(_lowest_neighbours(edges, tasks).withColumnRenamed("node", "lower"))
     for _ in range(hops):
         edges = lookup(edges, onwards, "lower").selectExpr("node", "coalesce(lowest, lower) AS lower")
     return edges
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Link each node, and all its lower neighbours, to the lowest of them."""
-    relinked = lookup(edges, _lowest_neighbours(edges), "node")
-    return relinked.selectExpr("if(lower = lowest, node, lower) AS node", "lowest AS lower").distinct()
+    relinked = lookup(edges, _lowest_neighbours(edges, tasks), "node")
+    return relinked.selectExpr("if(lower = lowest, node, lower) AS node", "lowest AS lower").distinct().coalesce(tasks)
 
 
-def _is_flat(edges: DataFrame) -> bool:
+def _is_flat(edges: DataFrame, tasks: int) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, lower, false) AS (node, upper)")
-    return ends.groupBy("node").agg(F.expr("any(upper) AND count(*) > 1 AS inner")).where("inner").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(upper) AND count(*) > 1 AS inner"))
+    return nodes.coalesce(tasks).where("inner").isEmpty()

@@ -23,6 +23,8 @@ _ON_ONE_MACHINE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+_NARROW_ROWS_PER_TASK = 500_000
+
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -62,6 +64,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for that many narrow rows. More would only write more tiny files."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // _NARROW_ROWS_PER_TASK))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; it is negative where broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
