@@ -26,8 +26,8 @@ def text_tag() -> Column:
 
 
 def row_key() -> Column:
-    """A row's ``doc_id`` and :func:`text_tag` as one join key, under which null ids match too."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_tag().alias("tag"))
+    """A row's ``doc_id`` and a hash of its text as one join key, under which null ids match too."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("tag"))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from atrium.llm.arrays import text_chunks
 from atrium.llm.columns import row_key, text_or_empty, unused_name
 from atrium.llm.leaks.matching import QGramIndex, Tolerance
+from atrium.llm.sieve import without
 from atrium.operators.joins import lookup
 from atrium.operators.numbering import running_total
 from atrium.sources.scratch import stage
 
 BLOCK_CHARS = 2_000_000
 
-_LEAKS = "key STRUCT<doc_id: LONG, tag: INT>, item_id LONG, start LONG, end LONG, edits LONG"
+_LEAKS = "key STRUCT<doc_id: LONG, tag: LONG>, item_id LONG, start LONG, end LONG, edits LONG"
 
 
 def _blocks(benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> Iterator[pa.Table]:
@@ -80,4 +81,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
     """The rows without any leak, unchanged."""
     key = unused_name(docs, "key")
     leaking = find_leaks(docs, benchmark, tolerance).select(F.col("key").alias(key)).distinct()
-    return lookup(docs.withColumn(key, row_key()), leaking, key, "left_anti").drop(key)
+    return without(docs.withColumn(key, row_key()), leaking, key).drop(key)

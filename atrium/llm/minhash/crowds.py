@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from atrium.llm.arrays import owners_of, run_starts
 from atrium.llm.minhash.shingles import Likeness
+from atrium.llm.sieve import pick
 from atrium.operators.joins import Measured, lookup
+from atrium.session import tasks_for
 from atrium.sources.scratch import stage
 
 TILE_LOAD = 200_000
@@ -25,26 +27,26 @@ _DOCUMENT_LOAD = 300
 _COLUMNS_AT_ONCE = 2048
 
 
-def _crowds(members: DataFrame) -> DataFrame:
+def _crowds(members: DataFrame, tasks: int) -> DataFrame:
     """Pool the regions with several components by their lowest one, so that trees do not repeat the work."""
     spread = members.groupBy("region").agg(F.min("component").alias("crowd"), F.max("component").alias("highest"))
-    mixed = spread.where("crowd < highest").drop("highest")
-    return lookup(members, mixed, "region", "inner").select("crowd", "component", "node").distinct()
+    mixed = spread.where("crowd < highest").drop("highest").coalesce(tasks)
+    return lookup(members, mixed, "region", "inner").select("crowd", "component", "node").distinct().coalesce(tasks)
 
 
-def _contenders(crowds: DataFrame, likeness: Likeness) -> DataFrame:
+def _contenders(crowds: DataFrame, likeness: Likeness, tasks: int) -> DataFrame:
     """The members that share enough shingles with other components to link with the smallest such member."""
     member = ["crowd", "component", "node", "n_shingles"]
     held = crowds.select(*member, F.explode("shingles").alias("shingle"))
     spread = held.groupBy("crowd", "shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
-    crossing = lookup(held, spread.where("crosses").drop("crosses"), ["crowd", "shingle"], "left_semi")
+    crossing = lookup(held, spread.where("crosses").drop("crosses").coalesce(tasks), ["crowd", "shingle"], "left_semi")
     shared, size = F.col("count"), F.col("n_shingles")
-    hopeful = stage(crossing.groupBy(*member).count().where(likeness.links(shared, size, shared)))
-    smallest = hopeful.groupBy("crowd").agg(F.min(size).alias("smallest"))
+    hopeful = stage(crossing.groupBy(*member).count().where(likeness.links(shared, size, shared)).coalesce(tasks))
+    smallest = hopeful.groupBy("crowd").agg(F.min(size).alias("smallest")).coalesce(tasks)
     return lookup(hopeful, smallest, "crowd").where(likeness.links(shared, size, F.col("smallest"))).select(*member)
 
 
-def _in_cells(contenders: DataFrame, tile_load: int) -> DataFrame:
+def _in_cells(contenders: DataFrame, tile_load: int, tasks: int) -> DataFrame:
     """Deal each crowd into tiles, and put each member into a cell for every tile that it has to meet."""
     loads = contenders.groupBy("crowd", "component").agg(F.expr(f"sum(n_shingles + {_DOCUMENT_LOAD}) AS load"))
     layouts = loads.groupBy("crowd").agg(
@@ -52,7 +54,7 @@ def _in_cells(contenders: DataFrame, tile_load: int) -> DataFrame:
         F.expr(f"ceil(max(load) / {tile_load}) AS major_tiles"),
         F.expr(f"ceil((sum(load) - max(load)) / {tile_load}) AS minor_tiles"),
     )
-    tiled = lookup(contenders, layouts.where("minor_tiles > 0"), "crowd", "inner").selectExpr(
+    tiled = lookup(contenders, layouts.where("minor_tiles > 0").coalesce(tasks), "crowd", "inner").selectExpr(
         "crowd",
         "component",
         "node",
@@ -95,7 +97,8 @@ def remaining_links(members: DataFrame, sets: Measured, likeness: Likeness, tile
 
     ``members`` has ``(region, node, component)``, and ``sets`` has ``(node, n_shingles, shingles)``.
     """
-    crowds = lookup(sets.table, _crowds(members), "node", "inner")
-    cells = _in_cells(stage(_contenders(crowds, likeness)), tile_load)
-    filled = lookup(sets.table, cells, "node", "inner").select("cell", "component", "shingles")
+    tasks = tasks_for(members.sparkSession, sets.n_bytes // 8)
+    crowds = stage(pick(sets.table, _crowds(members, tasks), "node").coalesce(tasks))
+    cells = _in_cells(stage(_contenders(crowds, likeness, tasks)), tile_load, tasks)
+    filled = pick(sets.table, cells, "node").select("cell", "component", "shingles")
     return filled.groupBy("cell").applyInArrow(lambda cell: _merges(cell, likeness), "node LONG, lower LONG")

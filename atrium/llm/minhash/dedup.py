@@ -19,6 +19,7 @@ from atrium.llm.columns import releasing_shuffles, row_key, text_or_empty, unuse
 from atrium.llm.minhash import crowds
 from atrium.llm.minhash.forest import Forest, candidate_pairs, search, unfinished_regions
 from atrium.llm.minhash.shingles import Likeness, shingle_sets
+from atrium.llm.sieve import pick, without
 from atrium.operators.components import connected_components
 from atrium.operators.joins import Measured, lookup
 from atrium.sources.scratch import stage
@@ -37,7 +38,7 @@ def _sketch(docs: DataFrame, forest: Forest) -> DataFrame:
             columns = [chunk["key"], sizes, digests, forest.signatures(shingles, sizes)]
             yield pa.record_batch(columns, ["key", "n_shingles", "digest", "signature"])
 
-    schema = "key STRUCT<doc_id: LONG, tag: INT>, n_shingles LONG, digest BINARY, signature BINARY"
+    schema = "key STRUCT<doc_id: LONG, tag: LONG>, n_shingles LONG, digest BINARY, signature BINARY"
     return docs.select(row_key().alias("key"), text_or_empty()).mapInArrow(sketch, schema)
 
 
@@ -57,22 +58,22 @@ def _full_sets(docs: DataFrame, keys: DataFrame, likeness: Likeness) -> DataFram
             columns = [chunk["node"], sizes, list_array(sizes, shingles.view(np.int64))]
             yield pa.record_batch(columns, ["node", "n_shingles", "shingles"])
 
-    wanted = _one_per_key(lookup(docs.select(row_key().alias("key"), "text"), keys, "key", "left_semi"), "key")
+    wanted = _one_per_key(pick(docs.select(row_key().alias("key"), "text"), keys, "key"), "key")
     texts = wanted.select(F.col("key.doc_id").alias("node"), text_or_empty())
     return texts.mapInArrow(expand, "node LONG, n_shingles LONG, shingles ARRAY<LONG>")
 
 
 def _confirmed(pairs: DataFrame, sets: Measured, likeness: Likeness) -> DataFrame:
-    others = Measured(sets.table.toDF("lower", "other_size", "other_shingles"), sets.n_rows, sets.n_bytes)
+    others = sets.renamed({"node": "lower", "n_shingles": "other_size", "shingles": "other_shingles"})
     both = lookup(lookup(pairs, others, "lower", "inner"), sets, "node", "inner")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     counted = both.select("node", "lower", "n_shingles", "other_size", F.explode(F.array(shared)).alias("shared"))
     return counted.where(likeness.links(counted.shared, counted.n_shingles, counted.other_size)).select("node", "lower")
 
 
-def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, roots: Measured) -> DataFrame:
     """Move each row's ``component`` on to its root, where ``roots (node, lower)`` names one."""
-    moved = lookup(rows, roots.toDF("component", "root"), "component")
+    moved = lookup(rows, roots.renamed({"node": "component", "lower": "root"}), "component")
     return moved.withColumn("component", F.coalesce("root", "component")).drop("root")
 
 
@@ -90,13 +91,14 @@ def _components(docs: DataFrame, forest: Forest, tile_load: int) -> DataFrame:
         involved = findings.select(F.explode(F.array_compact(F.array("node", "lower"))).alias("node")).distinct()
         keys = nodes.select("node", "key").join(involved, "node", "left_semi").select("key")
         sets = Measured.of(_full_sets(docs, keys, likeness))
-        roots = connected_components(_confirmed(candidate_pairs(findings), sets, likeness))
+        roots = Measured.of(connected_components(_confirmed(candidate_pairs(findings), sets, likeness)))
         members = stage(_relabel(unfinished_regions(findings).withColumn("component", F.col("node")), roots))
-        merges = connected_components(crowds.remaining_links(members, sets, likeness, tile_load))
+        merges = Measured.of(connected_components(crowds.remaining_links(members, sets, likeness, tile_load)))
 
     classes = _relabel(_relabel(nodes.select("digest", F.col("node").alias("component")), roots), merges)
     component = F.when(linkable, F.col("component")).otherwise(F.col("key.doc_id"))
-    return lookup(sketches.drop("signature"), classes, "digest").select("key", "n_shingles", component.alias("component"))
+    classified = lookup(sketches.drop("signature"), classes, "digest")
+    return classified.select("key", "n_shingles", component.alias("component"))
 
 
 def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), tile_load: int = crowds.TILE_LOAD) -> DataFrame:
@@ -114,6 +116,10 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), tile_load:
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, unchanged; of rows equal in id and text, one stays."""
     key = unused_name(docs, "key")
-    components = _components(docs, Forest(likeness), crowds.TILE_LOAD)
-    dropped = components.where("key.doc_id != component").select(F.col("key").alias(key)).distinct()
-    return _one_per_key(lookup(docs.withColumn(key, row_key()), dropped, key, "left_anti"), key).drop(key)
+    counted = _components(docs, Forest(likeness), crowds.TILE_LOAD).groupBy(F.col("key").alias(key))
+    verdicts = counted.agg(F.expr("any(key.doc_id <=> component) AS kept"), F.expr("count(*) AS copies"))
+    surplus, keyed = stage(verdicts.where("NOT kept OR copies > 1")), docs.withColumn(key, row_key())
+    single, repeated = without(keyed, surplus.select(key), key), Measured.of(surplus.where("kept").select(key))
+    if repeated.n_rows:
+        single = single.unionByName(pick(keyed, repeated, key).dropDuplicates([key, "text"]))
+    return single.drop(key)
