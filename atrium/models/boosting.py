@@ -11,16 +11,16 @@ a bound on the softmax loss for all shops together (Darroch and Ratcliff, 1972).
 The tables are:
 
 - reports: ``row_id``, ``mall_id`` and ``cells``, a map from feature to binned value; visits add ``label``
-- classes: ``mall_id``, ``shop_id``, its share of the visits, ``prior``, and its ``label``, by falling prior
-- trees: ``mall_id``, ``label``, ``prior``, ``anchor``, and ``nodes``, a map from node number to split
+- classes: ``mall_id``, ``shop_id``, its ``label``, in order of id, and the mall's number of ``shops``
+- trees: ``mall_id``, ``label``, ``shops``, ``anchor``, and ``nodes``, a map from node number to split
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.operators.joins import Measured, lookup
@@ -33,8 +33,8 @@ LONGITUDE, LATITUDE = 0, 1
 _CLASS = ["mall_id", "label"]
 _TREE = [*_CLASS, "anchor"]
 _NODES = "MAP<BIGINT, STRUCT<feature: BIGINT, threshold: INT, low: DOUBLE, high: DOUBLE>>"
-_NO_MARGINS = "CAST(map() AS MAP<INT, STRUCT<prior: DOUBLE, margin: DOUBLE>>)"
-_TOTAL = "aggregate(map_values(margins), 1D, (total, shop) -> total + shop.prior * expm1(shop.margin))"
+# The probability of the shop ``label`` for a report.
+CHANCE = "least(exp(coalesce(margins[label], 0)) / greatest(shops + surplus, 1e-12), 1)"
 # Sums are taken in whole units of this size, so that they do not depend on the order of the rows.
 _UNITS = 2**24
 
@@ -52,15 +52,15 @@ class BoostingSettings:
     patience: int | None = 15
     seed: int = 0
     trees_per_round: int = 1
-    smoothing: float = 0.3
-    min_gain: float = 0.5
+    smoothing: float = 0.1
+    min_gain: float = 0.1
 
     def __post_init__(self) -> None:
         if not 2 <= self.depth <= 30 or self.rounds < 1:
             raise ValueError("A mall's model needs at least one round, and a depth from 2 to 30")
 
 
-def _anchors(visits: DataFrame, classes: DataFrame, settings: BoostingSettings) -> DataFrame:
+def _anchors(visits: DataFrame, classes: DataFrame, settings: BoostingSettings) -> Measured:
     """Each shop's access points with their ``turn``. One is the more prominent the louder its readings are."""
     cells = visits.selectExpr(*_CLASS, "explode(cells) AS (anchor, level)")
     heard = cells.where(~F.col("anchor").isin(LONGITUDE, LATITUDE))
@@ -69,7 +69,7 @@ def _anchors(visits: DataFrame, classes: DataFrame, settings: BoostingSettings)
     reached = F.col("turn") <= settings.rounds * settings.trees_per_round
     turns = prominence.withColumn("turn", F.row_number().over(in_order)).where(reached)
     counted = turns.withColumn("turns", F.max("turn").over(Window.partitionBy(*_CLASS)))
-    return checkpoint(counted.join(classes.drop("shop_id"), _CLASS))
+    return Measured.of(counted.join(classes.drop("shop_id"), _CLASS))
 
 
 def _descend(reports: DataFrame, trees: Measured, levels: int) -> DataFrame:
@@ -85,10 +85,9 @@ def _descend(reports: DataFrame, trees: Measured, levels: int) -> DataFrame:
 
 def _best_splits(visits: DataFrame, trees: Measured, level: int, settings: BoostingSettings) -> DataFrame:
     """Per tree, the ``added`` splits of its nodes at ``level``. Unheard features go with the low values."""
-    chance = "least(prior * exp(coalesce(margins[label].margin, 0)) / total, 1)"
     reached = _descend(visits, trees, level).where(f"node >= {2**level}")
     weighed = reached.selectExpr(
-        *_TREE, "node", "cells", "int(label = true_label) AS actual", f"bigint({chance} * {_UNITS}) AS expected"
+        *_TREE, "node", "cells", "int(label = true_label) AS actual", f"bigint({CHANCE} * {_UNITS}) AS expected"
     )
     histogram = (
         weighed.selectExpr("* EXCEPT (cells)", "explode(cells) AS (feature, threshold)")
@@ -105,11 +104,13 @@ def _best_splits(visits: DataFrame, trees: Measured, level: int, settings: Boost
     weight = {side: f"({actual} + {settings.smoothing}D)" for side, (actual, _) in sides.items()}
     step = {side: f"ln({weight[side]} / (({sides[side][1]}) / {_UNITS} + {settings.smoothing}D))" for side in sides}
     gain = f"{weight['low']} * {step['low']} + {weight['high']} * {step['high']} - {weight['all']} * {step['all']}"
+    # Of equal gains a coordinate wins, since every report has one whatever it hears.
+    merit = f"{gain} AS gain, feature IN ({LONGITUDE}, {LATITUDE}) AS is_coordinate"
     best = (
         histogram.withColumns(in_node)
         .withColumns(above)
         .groupBy(*_TREE, "node")
-        .agg(F.expr(f"max(({gain} AS gain, feature, threshold, actual, expected, all_actual, all_expected)) AS best"))
+        .agg(F.expr(f"max(({merit}, feature, threshold, actual, expected, all_actual, all_expected)) AS best"))
         .selectExpr(*_TREE, "node", "best.*", f"best.gain >= {settings.min_gain}D AS pays")
     )
     # A tree always has a first node. If splitting it does not pay, both sides get the value of the whole.
@@ -118,10 +119,12 @@ def _best_splits(visits: DataFrame, trees: Measured, level: int, settings: Boost
     return best.where("pays OR node = 1").groupBy(*_TREE).agg(added, F.expr("any(pays) AS growing"))
 
 
-def _grow(visits: DataFrame, roots: DataFrame, settings: BoostingSettings) -> Measured:
-    """One round's trees, grown level by level while any split pays."""
-    bare = roots.selectExpr(*_TREE, "prior", f"CAST(map() AS {_NODES}) AS nodes")
-    growing, finished = Measured.of(bare), []
+def _grow(visits: DataFrame, anchors: Measured, number: int, settings: BoostingSettings) -> Measured:
+    """The trees of round ``number``, grown level by level while any split pays."""
+    taken = (number - 1) * settings.trees_per_round
+    roots = anchors.table.where(f"pmod(turn - 1 - {taken}, turns) < {settings.trees_per_round}")
+    bare = roots.selectExpr(*_TREE, "shops", f"CAST(map() AS {_NODES}) AS nodes")
+    growing, finished = replace(anchors, table=bare), []
     for level in range(settings.depth - 1):
         extended = growing.table.join(_best_splits(visits, growing, level, settings), _TREE, "left")
         extended = extended.withColumn("nodes", F.expr("coalesce(map_concat(nodes, added), nodes)")).drop("added")
@@ -136,48 +139,47 @@ def _grow(visits: DataFrame, roots: DataFrame, settings: BoostingSettings) -> Me
     return Measured.of(reduce(DataFrame.unionByName, finished).drop("growing"))
 
 
-def with_margins(reports: DataFrame, trees: Measured, depth: int) -> DataFrame:
-    """Add the trees' leaves to each report's ``margins``, and renew ``total``, its softmax denominator.
+def without_margins(reports: DataFrame) -> DataFrame:
+    """Reports as they are before any tree, with all shops of their mall equally likely.
 
-    ``margins`` maps a label to its ``(prior, margin)``; the margin of every other shop of the mall is 0.
+    ``margins`` maps a label to its margin, which is 0 for every other shop, and ``complete`` says that there
+    is no other. The softmax denominator is the mall's number of shops plus the report's ``surplus``.
     """
+    return reports.selectExpr("*", "CAST(map() AS MAP<INT, DOUBLE>) AS margins", "0D AS surplus", "false AS complete")
+
+
+def with_margins(reports: DataFrame, trees: Measured, depth: int) -> DataFrame:
+    """Add the leaves that each report reaches to its margins; see :func:`without_margins`."""
     leaf = "if(node % 2 = 0, nodes[node DIV 2].low, nodes[node DIV 2].high)"
     tasks = parallelism(reports.sparkSession)
     votes = (
-        _descend(reports.select("row_id", "mall_id", "cells"), trees, depth - 1)
-        .selectExpr("row_id", "label", "prior", f"bigint({leaf} * {_UNITS}) AS vote")
-        .repartition(tasks, "row_id")
-        .groupBy("row_id", "label", "prior")
-        .agg(F.expr(f"sum(vote) / {_UNITS} AS margin"))
-        .groupBy("row_id")
-        .agg(F.expr("map_from_entries(sort_array(collect_list((label, (prior, margin))))) AS votes"))
+        _descend(reports.select("row_id", "mall_id", "cells").repartition(tasks, "row_id"), trees, depth - 1)
+        .groupBy("row_id", "shops", "label")
+        .agg(F.expr(f"sum(bigint({leaf} * {_UNITS})) / {_UNITS} AS margin"))
+        .groupBy("row_id", "shops")
+        .agg(F.expr("map_from_entries(sort_array(collect_list((label, margin)))) AS votes"))
     )
-    margin = "coalesce(old.margin, 0) + coalesce(new.margin, 0)"
-    summed = f"(_, old, new) -> (coalesce(old.prior, new.prior) AS prior, {margin} AS margin)"
-    before = "margins" if "margins" in reports.columns else _NO_MARGINS
+    summed = "map_zip_with(margins, votes, (_, old, new) -> coalesce(old, 0) + coalesce(new, 0))"
     return (
         reports.repartition(tasks, "row_id")
         .join(votes.hint("merge"), "row_id", "left")
-        .withColumn("margins", F.expr(f"coalesce(map_zip_with({before}, votes, {summed}), {before})"))
-        .withColumn("total", F.expr(f"greatest({_TOTAL}, 1e-12)"))
-        .drop("votes")
+        .withColumn("margins", F.expr(f"coalesce({summed}, margins)"))
+        .withColumn("surplus", F.expr("aggregate(map_values(margins), 0D, (total, margin) -> total + expm1(margin))"))
+        .withColumn("complete", F.expr("complete OR size(margins) <=> shops"))
+        .drop("votes", "shops")
     )
 
 
-def with_likeliest(scored: DataFrame, classes: Measured) -> DataFrame:
-    """Add the ``likeliest`` label. Of the shops without a margin, only the most visited can be it."""
-    first_other = F.expr("array_min(array_except(sequence(0, size(margins)), map_keys(margins)))")
-    others = classes.renamed({"label": "other", "prior": "other_prior", "shop_id": "other_shop_id"})
-    rank = "-shop.value.prior * exp(shop.value.margin)"
-    odds = f"transform(map_entries(margins), shop -> ({rank} AS rank, shop.key AS label))"
-    likeliest = f"array_min(array_append({odds}, (-coalesce(other_prior, -1) AS rank, other AS label))).label"
-    joined = lookup(scored.withColumn("other", first_other), others, ["mall_id", "other"])
-    return joined.selectExpr(*scored.columns, f"{likeliest} AS likeliest")
+def likeliest_label() -> Column:
+    """The label with the highest margin; the lowest wins a tie."""
+    ranked = "transform(map_entries(margins), shop -> (-shop.value AS rank, shop.key AS label))"
+    first_other = "array_min(array_except(sequence(0, size(margins)), map_keys(margins)))"
+    return F.expr(f"least(array_min({ranked}), if(complete, NULL, (0D AS rank, {first_other} AS label))).label")
 
 
-def _progress(visits: DataFrame, classes: Measured, number: int, before: DataFrame | None) -> DataFrame:
+def _progress(visits: DataFrame, number: int, before: DataFrame | None) -> DataFrame:
     """Each mall's ``errors`` after a round, and its ``best``: the fewest so far and the first round with them."""
-    counts = with_likeliest(visits, classes).groupBy("mall_id")
+    counts = visits.withColumn("likeliest", likeliest_label()).groupBy("mall_id")
     now = counts.agg(F.expr("count(*) AS visits"), F.expr("count_if(likeliest != label) AS errors"))
     now = now.selectExpr("*", f"{number} AS round", f"(errors, {number} AS round) AS best")
     if before is not None:
@@ -186,19 +188,19 @@ def _progress(visits: DataFrame, classes: Measured, number: int, before: DataFra
     return stage(now)
 
 
-def boost(visits: DataFrame, classes: Measured, settings: BoostingSettings) -> tuple[DataFrame, DataFrame | None]:
+def boost(visits: DataFrame, classes: DataFrame, settings: BoostingSettings) -> tuple[DataFrame, DataFrame | None]:
     """All trees and, where ``patience`` has them measured, each mall's training errors by round."""
-    anchors = _anchors(visits, classes.table, settings)
-    visits = visits.selectExpr("*", f"{_NO_MARGINS} AS margins", "1D AS total")
+    anchors = _anchors(visits, classes, settings)
+    visits = without_margins(visits)
     trees, curves = [], []
     for number in range(1, settings.rounds + 1):
-        taken = (number - 1) * settings.trees_per_round
-        grown = _grow(visits, anchors.where(f"pmod(turn - 1 - {taken}, turns) < {settings.trees_per_round}"), settings)
+        grown = _grow(visits, anchors, number, settings)
         trees.append(grown.table.where("size(nodes) > 0"))
         if number < settings.rounds or settings.patience:
             visits = stage(with_margins(visits, grown, settings.depth))
         if settings.patience:
-            curves.append(_progress(visits, classes, number, curves[-1] if curves else None))
+            curves.append(_progress(visits, number, curves[-1] if curves else None))
+        if settings.patience and settings.patience < number < settings.rounds:
             improving = Measured.of(curves[-1].where(f"round - best.round < {settings.patience}").select("mall_id"))
             if not improving.n_rows:
                 break

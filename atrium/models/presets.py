@@ -23,13 +23,15 @@ LINEAR = RankerSettings(Logistic(c=1.0), FeatureSet(top_four=True, indicators=Tr
 FINGERPRINT = FingerprintSettings(boosting=BoostingSettings(rate=0.1, depth=9, rounds=60, patience=15, seed=0))
 
 _FEW_TREES = BoostedTrees(rate=0.5, depth=6, rounds=3)
+# Steps this long need more smoothing.
+_FEW_ROUNDS = BoostingSettings(
+    rate=0.5, depth=2, rounds=4, patience=None, trees_per_round=3, smoothing=0.3, min_gain=0.5
+)
 
 COMPACT_HISTORY = replace(HISTORY, learner=_FEW_TREES)
 COMPACT_TOP_WIFI = replace(TOP_WIFI, learner=_FEW_TREES)
 COMPACT_LINEAR = replace(LINEAR, features=replace(LINEAR.features, id_indicators=False))
-COMPACT_FINGERPRINT = replace(
-    FINGERPRINT, boosting=BoostingSettings(rate=0.7, depth=2, rounds=5, patience=None, trees_per_round=2)
-)
+COMPACT_FINGERPRINT = replace(FINGERPRINT, boosting=_FEW_ROUNDS)
 
 # For following a model round by round: the full presets' rates and rounds, with the smallest trees.
 SHALLOW_HISTORY = replace(HISTORY, learner=replace(HISTORY.learner, depth=2))

@@ -51,7 +51,9 @@ def test_a_missing_input_is_named():
         cli.main(["locate", "nearest", "--shops=s", "--output=o"])
 
 
-@pytest.mark.parametrize("method", [["nearest"], ["fingerprint", "--min-readings=1"]])
+@pytest.mark.parametrize(
+    "method", [["nearest"], ["fingerprint", "--min-readings=1", "--patience=2", "--mall-groups=1"]]
+)
 def test_locating_writes_a_prediction_file(spark, paths, tmp_path, method):
     cli.main(["locate", *method, *paths])
     predictions = read_table(spark, f"{tmp_path}/predictions", schemas.PREDICTIONS)

@@ -31,10 +31,10 @@ def test_one_round_gives_the_probabilities_worked_out_by_hand(spark):
     visits = reports(spark, [("a", 0.0, "p|-40|")] * 30 + [("b", 0.0, "q|-40|")] * 10)
     boosting = BoostingSettings(rate=0.5, depth=2, rounds=1, patience=None, smoothing=1.0)
     model = MallClassifiers.fit(visits, visits.limit(0), FingerprintSettings(min_readings=1, boosting=boosting))
-    # The ten visits that hear q were expected to give shop b a quarter each.
-    odds = 0.25 * math.sqrt((10 + 1) / (2.5 + 1))
+    # The ten visits that hear q were expected to give shop b a half each.
+    odds = math.sqrt((10 + 1) / (5 + 1))
     chances = rows(model.probabilities(visits.where("row_id = 39")), "shop_id", "score")
-    assert chances == [("a", pytest.approx(0.75 / (0.75 + odds))), ("b", pytest.approx(odds / (0.75 + odds)))]
+    assert chances == [("a", pytest.approx(1 / (1 + odds))), ("b", pytest.approx(odds / (1 + odds)))]
 
 
 def test_deeper_trees_learn_a_rule_that_needs_a_coordinate_and_a_signal_together(spark):
