@@ -60,7 +60,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the bytes they decode to."""
     ranks = bpe.read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks).selectExpr(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",

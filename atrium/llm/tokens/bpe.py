@@ -23,13 +23,17 @@ from atrium.llm.arrays import bounded_slices, list_array, owners_of, ranges, tex
 from atrium.llm.columns import text_or_empty
 from atrium.llm.tokens.pretokens import TextEncoder
 
+Batches = Iterator[pa.RecordBatch]
 Ranks = Mapping[bytes, int]
 
 MAX_VOCABULARY = 2**20
 # The query takes one pass per merge, so its cost grows with the square of a word's length.
 LONGEST_QUERY_WORD = 64
 
-_DECODED_AT_ONCE = 400_000
+_ENCODED = "doc_id LONG, ids ARRAY<INT>"
+_DECODED = f"{_ENCODED}, decoded BINARY"
+_ENCODED_AT_ONCE = 2 * 2**20
+_DECODED_AT_ONCE = 200_000
 
 # Each row also carries the token after it, so that finding the pairs needs no sorting.
 MERGE_TO_FIXPOINT = """
@@ -135,49 +139,62 @@ def _share(df: DataFrame, ranks: Ranks) -> Broadcast:
     return df.sparkSession.sparkContext.broadcast(dict(ranks))
 
 
-def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
-    """``(doc_id, ids)`` for every row of ``docs``, without special tokens.
-
-    A null or empty text has no ids. Rows are independent, so null and repeated ids pass through, and
-    other columns are ignored. Texts and words may be of any length.
-    """
-    shared = _share(docs, ranks)
-
-    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _connect() as database:
-            encoder = None
-            for chunk in text_chunks(batches):
-                encoder = encoder or TextEncoder(_Merger(database, shared.value).encode_words)
-                yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": encoder.encode(chunk["text"])})
-
-    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_or_empty())
-    return texts.mapInArrow(encode_partition, "doc_id LONG, ids ARRAY<INT>")
+def _encode_partition(batches: Batches, ranks: Ranks) -> Batches:
+    with _connect() as database:
+        encoder = None
+        for chunk in text_chunks(batches, _ENCODED_AT_ONCE):
+            encoder = encoder or TextEncoder(_Merger(database, ranks).encode_words)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": encoder.encode(chunk["text"])})
 
 
 def _decode_lists(database: duckdb.DuckDBPyConnection, ids: pa.ListArray) -> pa.Array:
     lengths = ids.value_lengths().fill_null(0).to_numpy()
     columns = [owners_of(lengths).astype(np.int32), ranges(0, lengths).astype(np.int32), ids.flatten()]
     database.register("token_ids", pa.table(columns, ["document", "position", "token"]))
-    gathered = database.execute(CONCATENATE_BYTES).to_arrow_table()
+    gathered = database.sql(CONCATENATE_BYTES).to_arrow_table()
     places = pc.index_in(pa.array(range(len(ids)), pa.int32()), gathered["document"].combine_chunks())
     joined = pc.binary_join(gathered["pieces"].combine_chunks(), pa.scalar(b"")).take(places)
     return pc.if_else(places.is_null(), b"", joined)
 
 
+def _decode_partition(batches: Batches, ranks: Ranks) -> Batches:
+    with _connect() as database:
+        tokens = {"token": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)}
+        database.from_arrow(pa.table(tokens)).create("vocabulary")
+        for batch in batches:
+            for rows in bounded_slices(batch["ids"].value_lengths().fill_null(0).to_numpy(), _DECODED_AT_ONCE):
+                yield batch[rows].append_column("decoded", _decode_lists(database, batch["ids"][rows]))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_or_empty())
+
+
+def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """``(doc_id, ids)`` for every row of ``docs``, without special tokens.
+
+    A null or empty text has no ids. Rows are independent, so null and repeated ids pass through, and
+    other columns are ignored. Texts and words may be of any length.
+    """
+    shared = _share(docs, ranks)
+    return _texts(docs).mapInArrow(lambda batches: _encode_partition(batches, shared.value), _ENCODED)
+
+
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """``(doc_id, ids, decoded)``: each row's ids with the bytes they stand for.
 
     A null or empty list gives no bytes. ``decoded`` is null if an id is null or not in the vocabulary.
     """
     shared = _share(encoded, ranks)
+    lists = encoded.selectExpr("CAST(doc_id AS LONG) AS doc_id", "CAST(ids AS ARRAY<INT>) AS ids")
+    return lists.mapInArrow(lambda batches: _decode_partition(batches, shared.value), _DECODED)
 
-    def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _connect() as database:
-            tokens = {"token": pa.array(shared.value.values(), pa.int32()), "bytes": list(shared.value)}
-            database.from_arrow(pa.table(tokens)).create("vocabulary")
-            for batch in batches:
-                for rows in bounded_slices(batch["ids"].value_lengths().fill_null(0).to_numpy(), _DECODED_AT_ONCE):
-                    yield batch[rows].append_column("decoded", _decode_lists(database, batch["ids"][rows]))
 
-    lists = encoded.selectExpr("CAST(doc_id AS LONG) AS doc_id", "CAST(ids AS ARRAY<INT>) AS ids")
-    return lists.mapInArrow(decode_partition, "doc_id LONG, ids ARRAY<INT>, decoded BINARY")
+def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """:func:`decode` of :func:`encode`, with one Python worker a task instead of two."""
+    shared = _share(docs, ranks)
+
+    def there_and_back(batches: Batches) -> Batches:
+        return _decode_partition(_encode_partition(batches, shared.value), shared.value)
+
+    return _texts(docs).mapInArrow(there_and_back, _DECODED)
