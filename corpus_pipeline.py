@@ -47,7 +47,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their number, and a digest of the bytes they decode to; a null text has none."""
     ranks = bpe.read_ranks(tokenizer_file(RANK_FILE))
-    return bpe.decode(bpe.encode(docs, ranks), ranks).selectExpr(
+    return bpe.round_trip(docs, ranks).selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
 
