@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from atrium.llm.arrays import list_array, offsets_of, ranges, utf8_bytes
@@ -41,7 +42,7 @@ def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     letter or digit. Most pieces are one match, and the pattern splits the others.
     """
     data, offsets = utf8_bytes(texts)
-    classes = np.array([_byte_class(byte) for byte in range(256)], np.uint8)[data]
+    classes = np.array([_byte_class(byte) for byte in range(256)], np.uint8).take(data)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = (classes[1:] == _SPACE) & (data[:-1] > 0x20)
     cuts[2:-1] &= np.logical_and.reduce([data[:-2] != byte for byte in _WIDE_SPACE_BYTES])
@@ -69,10 +70,14 @@ class TextEncoder:
         self._ids = np.zeros(0, np.int32)
         self._offsets = np.zeros(1, np.int64)
 
-    def _learn(self, pieces: np.ndarray) -> None:
-        matches = [self._split(piece) for piece in pieces]
-        encoded = self._encode_words([word for words in matches for word in words])
-        ends = offsets_of(encoded.value_lengths().to_numpy())[np.cumsum([len(words) for words in matches])]
+    def _learn(self, pieces: pa.Array) -> None:
+        words, ends_of_pieces = [], []
+        whole = pc.match_substring_regex(pieces, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        for piece, is_one_match in zip(pieces.to_numpy(zero_copy_only=False), whole.tolist()):
+            words += (piece,) if is_one_match else self._split(piece)
+            ends_of_pieces.append(len(words))
+        encoded = self._encode_words(words)
+        ends = offsets_of(encoded.value_lengths().to_numpy())[ends_of_pieces]
         self._offsets = np.concatenate((self._offsets, len(self._ids) + ends))
         self._ids = np.concatenate((self._ids, encoded.flatten().to_numpy()))
 
@@ -86,9 +91,9 @@ class TextEncoder:
         slots, known = self._slots, len(self._slots)
         found = np.fromiter((slots.setdefault(piece, len(slots)) for piece in distinct), np.int64, len(distinct))
         if len(slots) > known:
-            self._learn(distinct[found >= known])
+            self._learn(coded.dictionary.filter(found >= known))
 
         codes = coded.indices.to_numpy()
-        starts, lengths = self._offsets[found][codes], (self._offsets[found + 1] - self._offsets[found])[codes]
+        starts, lengths = self._offsets[found].take(codes), np.diff(self._offsets)[found].take(codes)
         ids_per_text = np.diff(offsets_of(lengths)[offsets_of(pieces_per_text)])
-        return list_array(ids_per_text, self._ids[ranges(starts, lengths)])
+        return list_array(ids_per_text, self._ids.take(ranges(starts, lengths)))

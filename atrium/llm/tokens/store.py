@@ -9,6 +9,7 @@ A store is a folder of two tables, with Parquet as the container so that commits
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, fields
 from pathlib import Path
@@ -30,7 +31,9 @@ from atrium.session import parallelism
 from atrium.sources.scratch import checkpoint
 
 _DOCUMENTS = [("doc_ids", pa.list_(pa.int64())), ("doc_lengths", pa.list_(pa.int32()))]
-_RUNS = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("stop", pa.int64()), *_DOCUMENTS, ("ids", pa.binary())])
+_RUNS = pa.schema(
+    [("part", pa.int32()), ("start", pa.int64()), ("stop", pa.int64()), *_DOCUMENTS, ("ids", pa.binary())]
+)
 _BLOCKS = pa.schema(
     [
         ("start", pa.int64()),
@@ -63,11 +66,15 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
 
     # Byte-level vocabularies spell each unprintable byte as a code point from 256 on.
     unprintable = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
-    spelling = [chr(256 + unprintable.index(byte) if byte in unprintable else byte) for byte in range(256)]
+    spelling = "".join(chr(256 + unprintable.index(byte) if byte in unprintable else byte) for byte in range(256))
 
     def encode_words(words: list[str]) -> pa.ListArray:
-        spelled = (word.encode().decode("latin-1").translate(spelling) for word in words)
-        return pa.array([[token.id for token in tokenize(word)] for word in spelled], id_lists)
+        ids, lengths = [], []
+        for word in words:
+            tokens = tokenize(codecs.charmap_decode(word.encode(), "strict", spelling)[0])
+            ids += [token.id for token in tokens]
+            lengths.append(len(tokens))
+        return list_array(lengths, np.array(ids, np.int32))
 
     word_by_word = (
         tokenizer.normalizer is None
@@ -76,18 +83,20 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         and not splitter.add_prefix_space
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
-    return TextEncoder(encode_words).encode if word_by_word else encode_texts
+    return TextEncoder(encode_words, capacity=1_200_000).encode if word_by_word else encode_texts
 
 
 def _tokenise_in_order(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """Runs of consecutive documents with their ids, placed by ``start`` within their ``part``."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # A worker keeps its copy of a broadcast from task to task, and with it the words it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, start = None, 0
+        worker, start = shared.value, 0
         for chunk in text_chunks(batches):
-            encode = encode or _text_encoder(shared.value)
-            encoded = encode(chunk["text"])
+            if "encode" not in worker:
+                worker["encode"] = _text_encoder(worker["definition"])
+            encoded = worker["encode"](chunk["text"])
             lengths = encoded.value_lengths().to_numpy()
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
             run = {"part": TaskContext.get().partitionId(), "start": start, "stop": start + len(ids)}
