@@ -57,9 +57,14 @@ def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their ``text`` column."""
+    """Cut batches by the size of their ``text`` column.
+
+    Workers outlive their tasks, so after each batch the memory that was freed goes back to the system.
+    """
     for batch in batches:
         yield from (batch[rows] for rows in text_slices(batch["text"], limit))
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
