@@ -15,6 +15,8 @@ _EVERYWHERE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Two sides that were dealt out by one of a join's keys then need no second shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # A batch is copied several times outside the heap on its way to a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
 }
 
 # Scans take far more processor time than their bytes suggest, so small inputs are still split up.
