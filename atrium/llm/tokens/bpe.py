@@ -32,8 +32,8 @@ LONGEST_QUERY_WORD = 64
 
 _ENCODED = "doc_id LONG, ids ARRAY<INT>"
 _DECODED = f"{_ENCODED}, decoded BINARY"
-_ENCODED_AT_ONCE = 2 * 2**20
-_DECODED_AT_ONCE = 200_000
+_ENCODED_AT_ONCE = 2**20
+_DECODED_AT_ONCE = 100_000
 
 # Each row also carries the token after it, so that finding the pairs needs no sorting.
 MERGE_TO_FIXPOINT = """
