@@ -20,6 +20,7 @@ from atrium.llm.arrays import list_array
 from atrium.llm.columns import text_or_empty
 from atrium.llm.isotonic import isotonic_steps
 from atrium.llm.quality.statistics import NAMES, text_statistics
+from atrium.llm.sieve import may_match
 from atrium.operators.joins import lookup
 from atrium.sources.scratch import stage
 
@@ -167,5 +168,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: KernelRidge = Ke
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows that score ``threshold`` or more, unchanged. They are scored in place, so no text is shuffled."""
-    return docs.where(fit_quality_model(document_statistics(docs), labels).score_text() >= threshold)
+    """The rows that :func:`score_quality` gives ``threshold`` or more, unchanged.
+
+    The fit describes only the texts that have a label, and all are then scored in place, so no text is shuffled.
+    """
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    labelled = may_match(docs.select(doc_id, "text"), labels.select(doc_id), "doc_id")
+    return docs.where(fit_quality_model(document_statistics(labelled), labels).score_text() >= threshold)

@@ -26,10 +26,15 @@ def _sift(rows: DataFrame, table: Measured, key: str, how: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), (word == bitmap.word) & (F.getbit(bitmap.bits, bit) == 1), how)
 
 
+def may_match(rows: DataFrame, keys: DataFrame | Measured, key: str) -> DataFrame:
+    """Every row whose key is among ``keys``, and a few others. No row is shuffled."""
+    return _sift(rows, Measured.of(keys), key, "left_semi")
+
+
 def pick(rows: DataFrame, table: DataFrame | Measured, key: str) -> DataFrame:
     """The inner join of ``rows`` with a table that has the keys of only some of them."""
     table = Measured.of(table)
-    return lookup(rows if table.is_small else _sift(rows, table, key, "left_semi"), table, key, "inner")
+    return lookup(rows if table.is_small else may_match(rows, table, key), table, key, "inner")
 
 
 def without(rows: DataFrame, keys: DataFrame | Measured, key: str) -> DataFrame:
@@ -37,5 +42,5 @@ def without(rows: DataFrame, keys: DataFrame | Measured, key: str) -> DataFrame:
     keys = Measured.of(keys)
     if keys.is_small:
         return lookup(rows, keys, key, "left_anti")
-    suspects = _sift(rows, keys, key, "left_semi")
+    suspects = may_match(rows, keys, key)
     return _sift(rows, keys, key, "left_anti").unionByName(lookup(suspects, keys, key, "left_anti"))
