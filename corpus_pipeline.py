@@ -1,12 +1,16 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage is written as Parquet to the shared checkpoint folder and read again by the next, so a lost
-executor costs at most a retry within one stage. The data folder holds ``documents``, ``labels`` and
-``benchmark``. Odd rows are treated as each stage's operator describes.
+executor costs at most a retry within one stage, and a stopped run can resume after its last whole stage.
+The data folder holds ``documents``, ``labels`` and ``benchmark``. Odd rows are treated as each stage's
+operator describes, extra columns pass through all stages but the last, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,8 @@ from atrium.llm.quality.classifier import keep_good
 from atrium.llm.queries import RANK_FILE, read_table, training_labels
 from atrium.llm.tokens import bpe
 from atrium.llm.tokens.pretokens import tokenizer_file
-from atrium.sources.scratch import stage
+from atrium.sources import files
+from atrium.sources.scratch import scratch_path, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +66,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, each writing to a folder of its name under ``output_dir``.
+
+    A stage ends by naming its table and its number of rows in ``finished.json``. Another run with the same
+    ``output_dir`` takes over such stages, so new input needs a new folder; by default it gets one.
+    """
+    docs, output_dir = read_table(spark, sf_dir, "documents"), output_dir or scratch_path(spark, "corpus")
+    for name, apply_stage in STAGES:
+        folder = f"{output_dir}/{name}"
+        marker = f"{folder}/finished.json"
+        if not files.exists(spark, marker):
+            attempt = f"attempt-{uuid.uuid4().hex}"
+            written = stage(apply_stage(spark, docs, sf_dir), f"{folder}/{attempt}")
+            files.write_json(spark, marker, {"table": attempt, "rows": written.count()})
+        finished = files.read_json(spark, marker)
+        logging.getLogger(__name__).info("%s left %d rows in %s", name, finished["rows"], folder)
+        docs = spark.read.parquet(f"{folder}/{finished['table']}")
     return docs
