@@ -20,10 +20,10 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [(value is None, value) for value in row])
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, tables: tuple[str, ...] = TABLES) -> pa.Table:
     """The result of a statement over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             path = Path(data_dir, f"{table}.parquet")
             pattern = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE TABLE {table} AS SELECT * FROM '{pattern}'")
