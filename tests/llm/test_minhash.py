@@ -4,9 +4,10 @@ from itertools import combinations
 
 import pyarrow.parquet as pq
 
-from atrium.llm import queries
+from atrium.llm import definitions, queries
 from atrium.llm.minhash.dedup import drop_near_duplicates, near_duplicates
 from atrium.llm.minhash.shingles import Likeness
+from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpora import ODD_TEXTS, bag, documents, edited, prose, words_of
 
 
@@ -59,4 +60,6 @@ def test_an_empty_table(spark):
 def test_query_components(spark, medium_dir):
     table = pq.read_table(f"{medium_dir}/documents.parquet")
     rows = list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
-    assert bag(queries.near_duplicate_components(spark, medium_dir)) == brute_force(rows, Likeness(3, 85))
+    result = queries.near_duplicate_components(spark, medium_dir)
+    assert bag(result) == brute_force(rows, Likeness(3, 85))
+    assert_same_table(result.toArrow(), run_sql(definitions.NEAR_DUPLICATE_COMPONENTS, medium_dir, ("documents",)))

@@ -4,6 +4,7 @@ import hashlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from atrium.sources.scratch import stage
@@ -52,3 +53,22 @@ def test_empty_tables_run_through(spark, small_dir, tmp_path):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert (result.columns, result.count()) == (["doc_id", "ids", "n_tokens", "decoded_sha256"], 0)
+
+
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, small_dir, tmp_path, monkeypatch):
+    started = []
+
+    def keeping(name, condition):
+        def apply_stage(_spark, docs, _sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply_stage
+
+    first = keeping("first", "doc_id < 10")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "assert_true(doc_id < 5) IS NULL")])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "doc_id > 7")])
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, small_dir, str(tmp_path)).collect()) == [8, 9]
+    assert started == ["first", "second", "second"]

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from atrium.llm import queries
+from atrium.llm import definitions, queries
 from atrium.llm.isotonic import isotonic_steps
 from atrium.llm.quality import classifier, rules
+from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, runs_python, words_of
 
 COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -52,6 +53,7 @@ def test_rules_query_counts_without_python(spark, small_dir):
     judged = queries.host_quality_rules(spark, small_dir)
     assert bag(judged.select(COUNTS)) == bag(brute_force_counts(row["doc_id"], row["text"]) for row in table)
     assert judged.where("kept = base_failed").isEmpty()
+    assert_same_table(judged.toArrow(), run_sql(definitions.HOST_QUALITY_RULES, small_dir, ("documents",)))
     assert not runs_python(judged)
     assert not runs_python(rules.measure_documents(queries.read_table(spark, small_dir, "documents")))
 

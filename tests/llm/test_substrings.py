@@ -8,11 +8,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from atrium.llm import queries
+from atrium.llm import definitions, queries
 from atrium.llm.arrays import Words
 from atrium.llm.substrings import subtrees
 from atrium.llm.substrings.dedup import remove_repeats
 from atrium.llm.substrings.prefixes import plan_groups
+from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpora import ODD_TEXTS, bag, documents, edited, prose, words_of
 
 
@@ -68,4 +69,6 @@ def test_query_digests(spark, medium_dir):
     table = pq.read_table(f"{medium_dir}/documents.parquet")
     expected = brute_force(list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist())))
     digests = ((*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest()) for *counts, kept in expected)
-    assert bag(queries.substring_dedup(spark, medium_dir)) == bag(digests)
+    result = queries.substring_dedup(spark, medium_dir)
+    assert bag(result) == bag(digests)
+    assert_same_table(result.toArrow(), run_sql(definitions.SUBSTRING_DEDUP, medium_dir, ("documents",)))
