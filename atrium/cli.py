@@ -61,6 +61,7 @@ _MODEL_OPTIONS = {
     "rate": {"type": float, "help": "learning rate of boosting"},
     "depth": {"type": int, "help": "greatest tree depth"},
     "leaves": {"type": int, "help": "most leaves in a ranker's tree"},
+    "leaf_pairs": {"type": int, "help": "fewest pairs in a leaf of a ranker's tree"},
     "rounds": {"type": int, "help": "boosting rounds"},
     "patience": {"type": int, "help": "rounds without gain after which a mall's model stops"},
     "seed": {"type": int, "help": "seed of the tree learners"},

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from atrium.models.pair_features import CALENDAR, PairFeatures
 
+# A node whose residuals are all equal can still show a tiny gain, which must not count as one.
+_ROUNDING_NOISE = 1e-12
+
 
 def assemble_features(numeric: Sequence[str], nominal: Mapping[str, int] | None = None) -> Column:
     """The ``features`` vector; ``nominal`` gives categorical columns and their numbers of codes."""
@@ -55,12 +58,16 @@ class Learner(ABC):
 
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
-    """Gradient-boosted trees. MLlib has no leaf limit, so each leaf must hold 1/``leaves`` of the pairs."""
+    """Gradient-boosted trees.
+
+    MLlib has no leaf limit, so each leaf must hold 1/``leaves`` of the pairs, and at least ``leaf_pairs``.
+    """
 
     rate: float = 0.1
     depth: int = 14
     leaves: int = 4096
     rounds: int = 200
+    leaf_pairs: int = 20
     bins: int = 255
     seed: int = 0
 
@@ -78,13 +85,16 @@ class BoostedTrees(Learner):
     def fit(self, examples: DataFrame, count: int) -> GBTClassificationModel:
         nominal = examples.schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
         codes = max(feature["num_vals"] for feature in nominal)
-        if count < codes:
-            # MLlib wants as many rows as a feature has codes. Repeating all rows alike changes no tree.
-            examples = examples.selectExpr("*", f"explode(sequence(0, {codes // count})) AS copy")
+        # MLlib wants as many rows as a feature has codes. Repeating all rows alike changes no tree.
+        copies = -(-codes // count)
+        if copies > 1:
+            examples = examples.selectExpr("*", f"explode(sequence(1, {copies})) AS copy")
         return GBTClassifier(
             stepSize=self.rate,
             maxDepth=self.depth,
             minWeightFractionPerNode=min(1 / self.leaves, 0.49),
+            minInstancesPerNode=self.leaf_pairs * copies,
+            minInfoGain=_ROUNDING_NOISE,
             maxIter=self.rounds,
             maxBins=max(self.bins, codes),
             seed=self.seed,

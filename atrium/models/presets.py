@@ -22,7 +22,7 @@ TOP_WIFI = RankerSettings(BoostedTrees(rate=0.05, depth=30, leaves=16384, rounds
 LINEAR = RankerSettings(Logistic(c=1.0), FeatureSet(top_four=True, indicators=True, id_indicators=True))
 FINGERPRINT = FingerprintSettings(boosting=BoostingSettings(rate=0.1, depth=9, rounds=60, patience=15, seed=0))
 
-_FEW_TREES = BoostedTrees(rate=0.5, depth=6, rounds=3)
+_FEW_TREES = BoostedTrees(rate=0.5, depth=6, rounds=3, leaf_pairs=1)
 # Steps this long need more smoothing.
 _FEW_ROUNDS = BoostingSettings(
     rate=0.5, depth=2, rounds=4, patience=None, trees_per_round=3, smoothing=0.3, min_gain=0.5
