@@ -36,7 +36,7 @@ class _Reading:
         self._terms = {id(block): term for term in self._wrapper.walk() for block in term.blocks}
 
     def _texts(self, block: Block) -> list[Term]:
-        return [term for term in self._terms[id(block)].walk() if term.label == TEXT]
+        return [term for term in self._terms[id(block)].walk() if term.chars]
 
     def _is_constant(self, text: Term) -> bool:
         return text.constant is not None and text.matches >= _CONSTANT_AFTER

@@ -7,6 +7,7 @@ A host with a third of all pages is therefore as spread out as the pages are.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,11 @@ from atrium.operators.joins import lookup
 
 Batches = Iterator[pa.RecordBatch]
 
+# A larger wrapper sums up the terms that only one page has. Those that pages share stay, however many they are.
 MAX_TERMS = 400
 
+# While a large wrapper is being learned, a term waits so many pages for a second page that has it.
+_PATIENCE = 100
 _HOSTS_AT_ONCE = 1000
 _LANES = 32
 _WRAPPERS = "host STRING, wrapper STRING"
@@ -34,28 +38,46 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def _bounded(wrapper: wrappers.Term) -> wrappers.Term:
-    """Forget the rarest terms beyond :data:`MAX_TERMS`. A page that has them brings them back as it is read."""
-    matches = [term.matches for term in wrapper.walk()]
-    if len(matches) > MAX_TERMS:
-        too_rare = sorted(matches)[-MAX_TERMS]
-        for term in wrapper.walk():
-            term.children = [child for child in term.children if child.matches > too_rare]
+def _condensed(wrapper: wrappers.Term, patience: int) -> wrappers.Term:
+    """Sum up the terms of a large wrapper that one page had, and none of the ``patience`` pages after it.
+
+    Their amount of text stays with the enclosing term, and their page brings them back as it is read.
+    """
+    if wrapper.matches <= max(patience, 1) or len(terms := list(wrapper.walk())) <= MAX_TERMS:
+        return wrapper
+    for term in (term for term in terms if term.only_page is None):
+        children, term.children = term.children, []
+        for child in children:
+            if child.only_page is None or child.only_page + patience >= wrapper.matches:
+                term.children.append(child)
+            else:
+                term.chars += sum(inner.chars for inner in child.walk())
+                term.link_chars += sum(inner.link_chars for inner in child.walk())
     return wrapper
 
 
-def _fold_by_host(described: Iterable[tuple[str, wrappers.Term]]) -> Batches:
+def _extended(wrapper: wrappers.Term, later: wrappers.Term) -> wrappers.Term:
+    """A wrapper for the pages of both, with those of ``later`` numbered last."""
+    for term in later.walk():
+        if term.only_page is not None:
+            term.only_page += wrapper.matches
+    return _condensed(wrappers.generalise(wrapper, later), _PATIENCE)
+
+
+def _fold_by_host(described: Iterable[tuple[str, wrappers.Term]], final: bool = False) -> Batches:
+    """With ``final``, each host's wrappers are adjacent and cover all its pages, so no term has more to wait for."""
     known: dict[str, wrappers.Term] = {}
 
     def drain() -> pa.RecordBatch:
-        columns = [pa.array(known.keys(), pa.string()), pa.array(map(wrappers.dumps, known.values()), pa.string())]
+        learned = (_condensed(wrapper, patience=0) if final else wrapper for wrapper in known.values())
+        columns = [pa.array(known.keys(), pa.string()), pa.array(map(wrappers.dumps, learned), pa.string())]
         known.clear()
         return pa.record_batch(columns, ["host", "wrapper"])
 
     for host, wrapper in described:
-        known[host] = _bounded(wrappers.generalise(known[host], wrapper) if host in known else wrapper)
-        if len(known) >= _HOSTS_AT_ONCE:
+        if host not in known and len(known) >= _HOSTS_AT_ONCE:
             yield drain()
+        known[host] = _extended(known[host], wrapper) if host in known else wrapper
     yield drain()
 
 
@@ -69,8 +91,8 @@ def _induce(batches: Batches) -> Batches:
     return _fold_by_host((host, wrappers.describe(parse(page))) for host, page in pages)
 
 
-def _merge(batches: Batches) -> Batches:
-    return _fold_by_host((host, wrappers.loads(text)) for host, text in _pairs(batches, "host", "wrapper"))
+def _merge(batches: Batches, final: bool) -> Batches:
+    return _fold_by_host(((host, wrappers.loads(text)) for host, text in _pairs(batches, "host", "wrapper")), final)
 
 
 def _extract(batches: Batches) -> Batches:
@@ -84,11 +106,11 @@ def _extract(batches: Batches) -> Batches:
 def learn_wrappers(pages: DataFrame) -> DataFrame:
     """``(host, wrapper)`` from all ``(url, html)`` rows that have both; it can be stored and used on later crawls."""
     known = pages.select(host_of("url").alias("host"), text_or_empty("html")).where("host IS NOT NULL AND text != ''")
-    partial = known.mapInArrow(_induce, _WRAPPERS)
-    for keys in (["host", F.spark_partition_id() % _LANES], ["host"]):
-        dealt = partial.withColumn("lane", F.xxhash64(*keys)).repartition("lane").drop("lane")
-        partial = dealt.sortWithinPartitions("host", "wrapper").mapInArrow(_merge, _WRAPPERS)
-    return partial
+    learned = known.mapInArrow(_induce, _WRAPPERS)
+    for keys, final in ((["host", F.spark_partition_id() % _LANES], False), (["host"], True)):
+        dealt = learned.withColumn("lane", F.xxhash64(*keys)).repartition("lane").drop("lane")
+        learned = dealt.sortWithinPartitions("host", "wrapper").mapInArrow(partial(_merge, final=final), _WRAPPERS)
+    return learned
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:

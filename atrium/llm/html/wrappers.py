@@ -26,7 +26,9 @@ _ANONYMOUS = frozenset({"div", "section", "table", "tr", "td"})
 class Term:
     """An element, a text or a group of a wrapper, with totals over the blocks it has matched.
 
-    ``constant`` is a hash of the text if that has always been the same, and None for a slot.
+    ``constant`` is a hash of the text if that has always been the same, and None for a slot. ``only_page``
+    is the number of the one page that has the term, and None once two have. An element's ``chars`` and
+    ``link_chars`` are those of the terms that were summed up into it.
     """
 
     label: str
@@ -37,6 +39,7 @@ class Term:
     link_chars: int = 0
     optional: bool = False
     repeated: bool = False
+    only_page: int | None = 0
     blocks: list[Block] = field(default_factory=list)
 
     def __str__(self) -> str:
@@ -61,7 +64,7 @@ def dumps(wrapper: Term) -> str:
 
     def plain(term: Term) -> list:
         totals = [term.constant, term.matches, term.chars, term.link_chars, int(term.optional), int(term.repeated)]
-        return [term.label, [plain(child) for child in term.children], *totals]
+        return [term.label, [plain(child) for child in term.children], *totals, term.only_page]
 
     return json.dumps(plain(wrapper), separators=(",", ":"))
 
@@ -90,6 +93,8 @@ def generalise(wrapper: Term, other: Term) -> Term:
     """Widen ``wrapper`` in place to match all that ``other`` matches; ``other`` is used up."""
     if wrapper.constant != other.constant:
         wrapper.constant = None
+    if wrapper.only_page != other.only_page:
+        wrapper.only_page = None
     wrapper.matches += other.matches
     wrapper.chars += other.chars
     wrapper.link_chars += other.link_chars

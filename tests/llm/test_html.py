@@ -91,6 +91,34 @@ def test_a_host_without_a_template_has_a_bounded_wrapper(spark):
     assert {row.text for row in extract_main_text(pages).collect()} == {" ".join("x" * 90)}
 
 
+@pytest.mark.parametrize(
+    "frame, row, count", [("<table>{}</table>", "<tr><td>{0}a<td>{0}b<td>{0}c", 60), ("{}", "<div>{0}</div>", 200)]
+)
+def test_a_host_of_large_pages_loses_its_notice(spark, frame, row, count):
+    bodies = [frame.format("".join(row.format(f"w{key}x{line}") for line in range(count))) for key in range(9)]
+    articles = [f"<h1>Title {key}</h1><p>Lead {key}</p>{body}" for key, body in enumerate(bodies)]
+    texts = [f"<article>{article}<div class=xb>{NOTICE}</div></article>" for article in articles]
+    assert all(len(list(wrappers.describe(parse(text)).walk())) > MAX_TERMS for text in texts)
+    pages = pages_table(spark, [(key, "http://a.example", text) for key, text in enumerate(texts)])
+    expected = (" ".join(re.sub("<[^>]*>", " ", article).split()) for article in articles)
+    assert bag(extract_main_text(pages).select("page_id", "text")) == bag(enumerate(expected))
+
+
+def test_a_large_wrapper_keeps_rare_notices_and_the_weight_of_all_text(spark):
+    rows, expected, notices = [], [], {0: "xa", 1: "xa", 2: "xa", 200: "xb", 240: "xb", 299: "xb"}
+    for key in range(300):
+        names = ["".join(chr(97 + int(digit)) for digit in f"{key}{part}") for part in range(3)]
+        notice = f"<div class={notices[key]}>{NOTICE}</div>" if key in notices else ""
+        body = "".join(f"<p class=z{name}>{name}</p>" for name in names)
+        rows.append((key, "http://a.example", f"<article><div class=text>{body}</div>{notice}</article>"))
+        expected.append((key, " ".join(names)))
+    pages = pages_table(spark, rows).coalesce(1).sortWithinPartitions("page_id")
+    assert bag(extract_main_text(pages).select("page_id", "text")) == bag(expected)
+    terms = list(wrappers.loads(learn_wrappers(pages).first().wrapper).walk())
+    assert len(terms) <= MAX_TERMS
+    assert sum(term.chars for term in terms) == sum(len(re.sub("<[^>]*>", "", page)) for _, _, page in rows)
+
+
 def test_query_returns_each_article(spark, medium_dir):
     def article(row):
         inner = re.search("<article>(.*)</article>", row["html"], re.S)[1]
