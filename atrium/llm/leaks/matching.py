@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from atrium.llm.arrays import bounded_slices, fold_windows, offsets_of, owners_of, ranges, run_starts, windows_within
+from atrium.llm.arrays import bounded_slices, fold_windows, offsets_of, ranges, run_starts, windows_within
 
 _SPACE, _GAP = ord(" "), 0
 _CHARACTERS_AT_ONCE = 2**16
@@ -26,12 +26,11 @@ _ALIGNMENTS_AT_ONCE = 2**14
 class Tolerance:
     """What counts as a leak: ``window`` characters of an item that occur within ``max_edits`` edits.
 
-    Windows start every ``stride`` characters, and the last ends with the item. A shorter item is one
-    window with a smaller share of edits. Items under ``min_chars`` would match by chance and never leak.
+    A window may start at any character of the item. A shorter item is one window with a smaller share
+    of edits. Items under ``min_chars`` would match by chance and never leak.
     """
 
     window: int = 64
-    stride: int = 8
     max_edits: int = 4
     q: int = 10
     min_chars: int = 24
@@ -94,17 +93,15 @@ class Folded:
 
 
 class QGramIndex:
-    """The q-grams and windows of some benchmark items."""
+    """The q-grams of some benchmark items. A window is known by its start in the folded items."""
 
     def __init__(self, items: Sequence[str], tolerance: Tolerance):
         self.tolerance = tolerance
         folded = self.fold(items)
         self._codes, lengths = folded.codes, folded.lengths
         widths = np.minimum(lengths, tolerance.window)
-        counts = np.where(lengths < tolerance.min_chars, 0, 1 - (widths - lengths) // tolerance.stride)
-        self._items = owners_of(counts)
-        offsets = np.minimum(ranges(0, counts) * tolerance.stride, (lengths - widths)[self._items])
-        self._starts, self._widths = folded.starts[self._items] + offsets, widths[self._items]
+        self._starts, self._widths = folded.starts[:-1], widths
+        self._last_windows = self._starts + np.where(lengths < tolerance.min_chars, -1, lengths - widths)
         needed = widths + 1 - tolerance.q * (tolerance.edits_for(widths) + 1)
         self._needed = np.repeat(needed, lengths + folded.gap).astype(np.int32)
 
@@ -124,6 +121,9 @@ class QGramIndex:
     def _hash(self, codes: np.ndarray) -> np.ndarray:
         return fold_windows(codes.astype(np.uint64), self.tolerance.q) * np.uint64(0xBF58476D1CE4E5B9)
 
+    def _items_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._starts, places, side="right") - 1
+
     def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Text and item positions of shared q-grams, in bounded lots that overlap by a whole window."""
         overlap = self.tolerance.window + self.tolerance.max_edits
@@ -140,7 +140,7 @@ class QGramIndex:
                 yield first + positions[same], self._places.take(entries[same])
 
     def _regions(self, positions: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Each band and window that share enough q-grams, as ``band * windows + window``."""
+        """Each band and window that share enough q-grams, as ``band * characters + window``."""
         tolerance, size = self.tolerance, len(self._codes) + self.tolerance.window
         bands, within = np.divmod(positions - places, tolerance.band_step)
         cells = bands * size + places
@@ -152,30 +152,36 @@ class QGramIndex:
         enough = (lasts < len(cells)) & (reach <= tolerance.window)
 
         firsts, reach = firsts[enough], reach[enough]
-        lowest = np.searchsorted(self._starts + self._widths, firsts + reach)
-        counts = np.maximum(np.searchsorted(self._starts, firsts, side="right") - lowest, 0)
-        return np.unique(ranges(cells[enough] // size * len(self._starts) + lowest, counts))
+        items = self._items_at(firsts)
+        lowest = np.maximum(firsts + reach - self._widths[items], self._starts[items])
+        counts = np.maximum(np.minimum(firsts, self._last_windows[items]) + 1 - lowest, 0)
+        lowest += cells[enough] // size * len(self._codes)
+        # Neighbouring q-grams name nearly the same windows. The ranges ascend, so each starts after the one before.
+        lowest, ends = lowest[counts > 0], (lowest + counts)[counts > 0]
+        lowest[1:] = np.maximum(lowest[1:], ends[:-1])
+        return ranges(lowest, ends - lowest)
 
     def _align(self, codes: np.ndarray, regions: np.ndarray) -> np.ndarray:
         """Rows of item, start, end and edits for the regions whose window aligns within its budget.
 
-        The table has one column for each diagonal of the band. A cell holds the edits so far times the
-        band's width, plus the column in which its alignment began.
+        Each step has one cell for each diagonal of the band. A cell holds the edits so far times the
+        band's width, plus the diagonal on which its alignment began.
         """
-        bands, windows = np.divmod(regions, len(self._starts))
-        starts, widths = self._starts[windows], self._widths[windows]
+        bands, starts = np.divmod(regions, len(self._codes))
+        items = self._items_at(starts)
+        widths, corners = self._widths[items], starts + bands * self.tolerance.band_step
         edit = self.tolerance.band_step + self.tolerance.max_edits
-        columns, corners = np.arange(edit), starts + bands * self.tolerance.band_step
-        cells = np.tile(columns, (len(regions), 1))
-        for row in range(widths.max()):
-            at = (corners + row)[:, None] + columns
-            differs = (codes.take(at, mode="clip") != self._codes.take(starts + row, mode="clip")[:, None]) | (at < 0)
-            below = cells + edit * differs
-            np.minimum(below[:, :-1], cells[:, 1:] + edit, out=below[:, :-1])
-            below = np.minimum.accumulate(below - edit * columns, axis=1) + edit * columns
-            cells = np.where((row < widths)[:, None], below, cells)
-        edits, entry = np.divmod(cells.min(axis=1), edit)
-        aligned = np.stack([self._items[windows], corners + entry, corners + widths + cells.argmin(axis=1), edits])
+        reached = (corners + offset for offset in range(widths.max() + edit - 1))
+        text = np.stack([np.where(at < 0, _GAP, codes.take(at, mode="clip")) for at in reached])
+        cells = np.tile(np.arange(edit, dtype=np.int32)[:, None], len(regions))
+        for step in range(widths.max()):
+            below = cells + np.int32(edit) * (text[step : step + edit] != self._codes.take(starts + step, mode="clip"))
+            np.minimum(below[:-1], cells[1:] + edit, out=below[:-1])
+            for diagonal in range(1, edit):
+                np.minimum(below[diagonal], below[diagonal - 1] + edit, out=below[diagonal])
+            np.copyto(cells, below, where=step < widths)
+        edits, entry = np.divmod(cells.min(axis=0), edit)
+        aligned = np.stack([items, corners + entry, corners + widths + cells.argmin(axis=0), edits])
         return aligned[:, edits <= self.tolerance.edits_for(widths)]
 
     def search(self, texts: Sequence[str]) -> np.ndarray:

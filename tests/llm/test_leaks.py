@@ -30,7 +30,7 @@ def brute_force(item, text, tolerance):
     """The edits of the item's closest window, or None if that is over its budget."""
     item, text = folded(item), folded(text)
     width = min(len(item), tolerance.window)
-    starts = {*range(0, len(item) - width, tolerance.stride), len(item) - width}
+    starts = range(len(item) - width + 1)
     edits = min(least_edits(item[start : start + width], text) for start in starts)
     return edits if len(item) >= tolerance.min_chars and edits <= tolerance.edits_for(np.array(width)) else None
 
@@ -44,7 +44,7 @@ def benchmark(spark, items):
     return documents(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(window=60, stride=5, max_edits=10, q=4, min_chars=30)])
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(window=60, max_edits=10, q=4, min_chars=30)])
 def test_filter_and_band_equal_the_full_table(monkeypatch, tolerance):
     monkeypatch.setattr(matching, "_CHARACTERS_AT_ONCE", 300)
     monkeypatch.setattr(matching, "_HITS_AT_ONCE", 500)
@@ -62,6 +62,20 @@ def test_filter_and_band_equal_the_full_table(monkeypatch, tolerance):
     assert 15 < len(found) < 100
 
 
+@pytest.mark.parametrize("typos", range(6))
+def test_a_quote_of_one_window_is_found_wherever_it_starts(typos):
+    # The item is made up for the test, and its quotes are deliberately corrupted with a letter that it lacks.
+    rng = random.Random(typos)
+    item = "".join(rng.choices("abcdefghijklmnop", k=150))
+    quotes = [list(item[start : start + 64]) for start in range(len(item) - 63)]
+    for quote in quotes:
+        for place in rng.sample(range(64), typos):
+            quote[place] = "z"
+    texts = [f"zzzzzz{''.join(quote)}zzzzzzz" for quote in quotes]
+    rows, _, _, _, edits = QGramIndex([item], Tolerance()).search(texts).tolist()
+    assert list(zip(rows, edits)) == [(row, typos) for row in range(len(texts)) if typos <= 4]
+
+
 def test_spans_are_code_points_and_blocks_change_nothing(spark):
     items = [(key, prose(key, 25).rstrip(".,")) for key in range(6)]
     rows = [(1, f"😀 é!! {items[4][1].upper()}... end"), (2, items[1][1][:40]), (3, items[1][1][40:80])]
