@@ -77,9 +77,10 @@ STRICT = (
 
 _AT = r"(?:\x20?[\[(](?i:at)[\])]\x20?|\x20(?i:at|@)\x20)"
 _DOT = r"(?:\x20?[\[(](?i:dot)[\])]\x20?|\x20(?i:dot)\x20|\.)"
+_AT_HINT = r"[@\[(]|\x20(?i:dot\x20|at\x20[\w-]++\.[\w-])"
 
 LOOSE = (
-    Generator("email", rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,3}}", r"[@\[(]|\x20(?i:dot)\x20"),
+    Generator("email", rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,3}}", _AT_HINT),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])", ":"),
     Generator("card", r"(?<!\d)\d{4}(?:(?:[\x20.-]?\d{4}){3}|[\x20.-]?\d{6}[\x20.-]?\d{4,5})(?!\d)"),
     Generator("phone", r"(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{3}\)|(?<!\w)\d{3})[\x20.-]?\d{3}[\x20.-]\d{4}(?!\d)"),

@@ -6,6 +6,7 @@ All addresses, numbers and credentials here are made up for the tests.
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from atrium.llm import queries
 from atrium.llm.pii import redaction
 from atrium.llm.pii.examples import annotated_examples
+from atrium.llm.pii.generators import LOOSE, STRICT, propose
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, runs_python
 
 
@@ -60,6 +62,25 @@ def test_strict_spans_of_random_fragments_and_odd_rows(spark, model):
     assert redaction.redact(documents(spark, []), model).count() == 0
 
 
+def test_hints_lose_no_proposal(spark):
+    ats = ["@", " @ ", " at ", " AT ", "[at]", " (At) "]
+    dots = [".", " dot ", " DOT ", "[dot]", " (dot) "]
+    texts = [f"jane{at}{name}{dot}com" for at in ats for dot in dots for name in ("example", "My-site_2")]
+    written = documents(spark, list(enumerate([*texts, "abcd::ef"]))).select("text")
+    sentences = written.union(annotated_examples(spark, 500).select("text")).localCheckpoint()
+    for generator in (*STRICT, *LOOSE):
+        hinted, plain = (propose(F.col("text"), [each]) for each in (generator, replace(generator, hint="")))
+        found = sentences.select("text", hinted.alias("hinted"), plain.alias("plain")).collect()
+        assert any(row.plain for row in found)
+        assert [row.text for row in found if row.hinted != row.plain] == []
+
+
+def test_a_spelled_out_at_is_redacted_whatever_else_the_text_has(spark, model):
+    texts = ["write to jane at example.com", "write to jane at example.com (soon)", "we meet at 10.30"]
+    redacted = redaction.redact(documents(spark, list(enumerate(texts))), model).orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == ["write to [EMAIL]", "write to [EMAIL] (soon)", texts[2]]
+
+
 def test_redaction_by_format_and_context(spark, model):
     changed = {
         "é😀 ann@example.org, 192.0.2.1.": "é😀 [EMAIL], [IP].",
