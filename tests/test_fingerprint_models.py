@@ -46,6 +46,18 @@ def test_deeper_trees_learn_a_rule_that_needs_a_coordinate_and_a_signal_together
     assert rows(predictions, "row_id", "shop_id") == rows(visits, "row_id", "shop_id")
 
 
+def test_a_request_that_hears_no_anchor_is_placed_by_its_fix_and_the_shops_visits(spark):
+    cases = [("a", 0.0, "p")] * 20 + [("b", 0.002, "q")] * 10 + [("c", 0.004, "r")] * 10 + [("d", 0.004, "s")] * 30
+    visits = reports(spark, [(shop, x, f"{anchor}|-40|;faint|-90|") for shop, x, anchor in cases])
+    boosting = BoostingSettings(rate=1.0, depth=2, rounds=1, patience=None)
+    model = MallClassifiers.fit(visits, visits.limit(0), FingerprintSettings(min_readings=1, boosting=boosting))
+    unanchored = [("a", 0.0001, "new|-40|"), ("b", 0.0021, "new|-40|"), ("b", 0.0019, "faint|-90|")]
+    asked = reports(spark, [*unanchored, ("d", 0.004, "faint|-90|"), ("c", 0.0, "r|-40|")])
+    assert rows(model.predict(asked), "row_id", "shop_id") == rows(asked, "row_id", "shop_id")
+    chances = dict(rows(model.probabilities(asked).where("row_id = 3"), "shop_id", "score"))
+    assert chances == pytest.approx({"a": 0, "b": 0, "c": 0.25, "d": 0.75}, abs=1e-4)
+
+
 def test_a_busy_mall_has_one_model_whatever_the_layout_of_its_visits(spark, sql_settings):
     draw = np.random.default_rng(0).integers
     scans = (
