@@ -14,11 +14,14 @@ from atrium.llm.leaks.decontaminate import drop_contaminated
 from atrium.llm.leaks.matching import Tolerance
 from atrium.llm.minhash.dedup import drop_near_duplicates
 from atrium.llm.minhash.shingles import Likeness
+from atrium.llm.periodic.collapse import collapse_runs
 from atrium.llm.pii.model import SpanModel
 from atrium.llm.pii.redaction import redact
 from atrium.llm.quality.classifier import keep_good
 from atrium.llm.quality.rules import apply_rules
+from atrium.llm.spelling.variants import LATIN_LETTERS, count_words, group_variants, letter_runs
 from atrium.llm.substrings.dedup import remove_repeats
+from atrium.llm.suffixes.dedup import remove_repeated_bytes
 from atrium.llm.tokens import bpe
 from atrium.llm.tokens.store import write_token_store
 from atrium.session import build_session
@@ -51,6 +54,18 @@ def build_parser() -> argparse.ArgumentParser:
     repeats = command("cut-repeats", "cut passages that a document with a smaller id also has")
     repeats.add_argument("--min-words", type=int, default=13, help="words in the shortest passage")
 
+    strings = command("cut-bytes", "cut byte strings that a document with a smaller id also has, in any script")
+    strings.add_argument("--min-bytes", type=int, default=50, help="bytes in the shortest string")
+
+    loops = command("collapse-loops", "cut stretches that repeat on the spot down to one period")
+    loops.add_argument("--min-words", type=int, default=12, help="words in the shortest stretch")
+
+    spelling = command("group-spellings", "list each word with the usual spelling that it is a variant of")
+    spelling.add_argument("--letters", default=LATIN_LETTERS, help="what words are made of, as in a regex class")
+    spelling.add_argument("--min-length", type=int, default=6, help="letters in the shortest word")
+    spelling.add_argument("--min-count", type=int, default=5, help="occurrences of the rarest word")
+    spelling.add_argument("--ratio", type=float, default=5, help="how many times as frequent a usual spelling is")
+
     leaks = command("decontaminate", "drop the documents that quote a benchmark")
     leaks.add_argument("--benchmark", required=True, help="a table with item_id and text")
     leaks.add_argument("--window", type=int, default=Tolerance.window, help="characters in the shortest quotation")
@@ -85,6 +100,14 @@ def _transformed(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
             return drop_near_duplicates(rows, Likeness(args.words, args.percent))
         case "cut-repeats":
             return remove_repeats(rows, args.min_words)
+        case "cut-bytes":
+            cut = remove_repeated_bytes(rows, args.min_bytes)
+            return cut.selectExpr("* EXCEPT (kept)", "make_valid_utf8(string(kept)) AS text")
+        case "collapse-loops":
+            return collapse_runs(rows, args.min_words)
+        case "group-spellings":
+            vocabulary = count_words(letter_runs(rows, args.letters), args.min_length, args.min_count)
+            return group_variants(vocabulary, args.ratio)
         case "decontaminate":
             return drop_contaminated(rows, read(args.benchmark), Tolerance(args.window, max_edits=args.max_edits))
         case "redact":

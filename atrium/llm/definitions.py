@@ -102,3 +102,37 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base
        host_failure_rate
 FROM judged LEFT JOIN rates USING (source)
 """
+
+SUFFIX_ARRAY_DEDUP = r"""
+WITH bytes AS (
+    SELECT doc_id, unnest(bytes) AS byte, generate_subscripts(bytes, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(hex(encode(text)), '..') AS bytes FROM documents)
+), tens AS (
+    SELECT *, concat(byte, lead(byte, 1) OVER along, lead(byte, 2) OVER along, lead(byte, 3) OVER along,
+                     lead(byte, 4) OVER along, lead(byte, 5) OVER along, lead(byte, 6) OVER along,
+                     lead(byte, 7) OVER along, lead(byte, 8) OVER along, lead(byte, 9) OVER along) AS ten
+    FROM bytes
+    WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+), strings AS (
+    SELECT doc_id, place, byte, concat(ten, lead(ten, 10) OVER along, lead(ten, 20) OVER along,
+                                       lead(ten, 30) OVER along, lead(ten, 40) OVER along) AS string
+    FROM tens
+    WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+), firsts AS (
+    SELECT string, min(doc_id) AS first_id FROM strings GROUP BY string
+), judged AS (
+    SELECT doc_id, place, byte,
+           bool_or(length(string) = 100 AND doc_id > first_id)
+               OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    FROM strings JOIN firsts USING (string)
+), edges AS (
+    SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM judged
+)
+SELECT doc_id,
+       count(byte) AS n_bytes,
+       count(byte) FILTER (removed) AS n_removed,
+       count(byte) FILTER (opens) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
+FROM documents LEFT JOIN edges USING (doc_id)
+GROUP BY doc_id
+"""

@@ -17,6 +17,7 @@ from atrium.llm.pii.redaction import find_personal_data
 from atrium.llm.quality.classifier import score_quality
 from atrium.llm.quality.rules import apply_rules
 from atrium.llm.substrings.dedup import remove_repeats
+from atrium.llm.suffixes.dedup import remove_repeated_bytes
 from atrium.llm.tokens import bpe
 from atrium.llm.tokens.pretokens import tokenizer_file
 from atrium.llm.tokens.store import read_token_store, write_token_store
@@ -50,6 +51,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every 50 bytes that an earlier document has; per document, the counts and a digest of what is left."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=50).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, and whether its label was held out."""
     scores = score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
