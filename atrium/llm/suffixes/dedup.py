@@ -1,22 +1,24 @@
 """Removes the bytes of every long string that a document with a smaller id also has (Lee et al., 2022).
 
-One suffix array of the corpus is not needed, only that equal windows meet in the same one. So the text that may
-be repeated is cut into segments, and the distinct segments of each anchor get a suffix array. Equal windows are
-neighbours in it, and those of the lowest document among them are the originals. Every other suspect is a repeat.
+One suffix array of the corpus is not needed, only that equal windows meet in the same one. So the pieces of text
+that may be repeated go to their meetings (see :mod:`atrium.llm.suffixes.suspects`), and each meeting gets a suffix
+array. Equal windows are neighbours in it, and those of the lowest document among them are the originals. Every
+other suspect is a repeat.
 
-Copies of a segment are reduced to the first before they are shuffled. An anchor with very many different
-segments, as at the edge of a notice that many documents share, is split by cutting them again on longer anchors.
+Copies of a piece are reduced to the first before they are shuffled. A meeting of very many different pieces, as at
+the edge of a notice that many documents share, is split by cutting them again on longer anchors.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.llm import spans
@@ -30,34 +32,40 @@ from atrium.llm.arrays import (
     text_chunks,
     utf8_bytes,
 )
-from atrium.llm.columns import releasing_shuffles
+from atrium.llm.columns import bind, releasing_shuffles
 from atrium.llm.sieve import pick
 from atrium.llm.suffixes.grouping import suffix_arrays
 from atrium.llm.suffixes.segments import Segments, gather
-from atrium.llm.suffixes.suspects import ROWS_OF_WINDOWS, suspect_windows
+from atrium.llm.suffixes.suspects import suspect_windows
 from atrium.operators.joins import Measured, lookup
-from atrium.session import parallelism, tasks_for
 
 Batches = Iterator[pa.RecordBatch]
 
 _LAST_ID = 2**63 - 1
 _OWNER = ["rank", "tag"]
-_SEGMENTS = "anchor LONG, text BINARY, rank LONG, tag INT, start INT"
+_PIECES = "rank LONG, tag INT, meeting LONG, start INT, text BINARY"
+_ORIGINALS = "rank LONG, tag INT, start INT, end INT"
 _RESULT = "doc_id LONG, kept BINARY, spans ARRAY<STRUCT<start: LONG, end: LONG>>, n_bytes LONG"
-_SORTED_AT_ONCE = 2**19
+_BYTES_AT_ONCE = 2**20
+_BYTES_PER_TASK = 2**25
 
 
-def _by_owner(rows: DataFrame, name: str) -> Measured:
-    """Each text's rows of windows as one list of ranges, which is never longer than the text."""
-    in_text = Window.partitionBy(*_OWNER).orderBy("start", "end")
-    reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    ranged = rows.withColumn("end", F.expr("start + windows")).withColumn("reach", reach)
-    gathered = ranged.groupBy(*_OWNER).agg(
-        F.expr("sort_array(collect_list(start) FILTER (WHERE start > reach OR reach IS NULL)) AS start"),
-        F.expr("sort_array(array_append(collect_list(reach) FILTER (WHERE start > reach), max(end))) AS end"),
-    )
+def _by_owner(rows: DataFrame, name: str, *alike: str) -> Measured:
+    """Each text's ranges of windows as one list, joined where they touch and are ``alike`` in the given columns."""
+
+    def joins(left: Column, right: Column) -> Column:
+        same = reduce(operator.and_, (left[column] == right[column] for column in alike), right.start <= left.end)
+        return F.coalesce(same, F.lit(False))
+
+    def joined(parts: Column) -> Column:
+        opening = F.filter(parts, lambda part, at: ~joins(F.get(parts, at - 1), part))
+        closing = F.filter(parts, lambda part, at: ~joins(part, F.get(parts, at + 1)))
+        return F.zip_with(opening, closing, lambda first, last: first.withField("end", last.end))
+
+    listed = F.sort_array(F.collect_list(F.struct("start", "end", *alike)))
+    gathered = rows.repartition(*_OWNER).groupBy(*_OWNER).agg(bind(listed, joined).alias(name))
     with releasing_shuffles(rows.sparkSession):
-        return Measured.of(gathered.select(F.struct(*_OWNER).alias("owner"), F.arrays_zip("start", "end").alias(name)))
+        return Measured.of(gathered.select(F.struct(*_OWNER).alias("owner"), name))
 
 
 def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,47 +75,48 @@ def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _cut(batches: Batches, window: int, gram: int) -> Batches:
-    """The segments of pieces of text, each of which begins at ``start`` in its owner."""
-    for chunk in text_chunks(batches, _SORTED_AT_ONCE):
+    """The segments of pieces, with their anchors as meetings."""
+    for chunk in text_chunks(batches, _BYTES_AT_ONCE):
         data, offsets = utf8_bytes(chunk["text"])
         found = Segments.of(data, offsets, window, gram)
         lengths = found.windows + window - 1
-        for some in bounded_slices(lengths, 2 * _SORTED_AT_ONCE):
+        for some in bounded_slices(lengths, _BYTES_AT_ONCE):
             pieces, starts = found.texts[some], found.starts[some]
             yield pa.record_batch(
                 {
-                    "anchor": found.anchors[some],
-                    "text": gather(data, offsets[pieces] + starts, lengths[some]),
                     **{name: chunk[name].take(pieces) for name in _OWNER},
+                    "meeting": found.anchors[some],
                     "start": chunk["start"].to_numpy()[pieces] + starts.astype(np.int32),
+                    "text": gather(data, offsets[pieces] + starts, lengths[some]),
                 }
             )
 
 
-def _first_segments(pieces: DataFrame, window: int, grams: list[int], crowd: int) -> tuple[DataFrame, int]:
-    """Each distinct segment where its lowest owner has it, no more than ``crowd`` to an anchor, and a row count."""
-    parts, total = [], 0
-    for gram in grams:
-        segments = pieces.mapInArrow(lambda batches, gram=gram: _cut(batches, window, gram), _SEGMENTS)
-        place = F.rank().over(Window.partitionBy("anchor", "text").orderBy("rank"))
-        with releasing_shuffles(pieces.sparkSession):
-            firsts = Measured.of(segments.withColumn("place", place).where("place = 1").drop("place"))
-            crowded = Measured.of(firsts.table.groupBy("anchor").count().where(F.col("count") > crowd))
-        total += firsts.n_rows
-        # A whole window as the anchor leaves only its own copies together.
-        if gram == window or not crowded.n_rows:
-            return reduce(DataFrame.union, parts, firsts.table), total
-        parts.append(lookup(firsts.table, crowded, "anchor", "left_anti"))
-        pieces = lookup(firsts.table, crowded, "anchor", "left_semi")
-
-
-def _whole_anchors(batches: Batches) -> Batches:
-    """Regroup rows that come anchor by anchor, so that no anchor lies in two batches."""
+def _first_pieces(pieces: DataFrame, window: int, grams: list[int], crowd: int) -> tuple[DataFrame, int]:
+    """Each distinct piece where its lowest owner has it, and their bytes.
+
+    Meetings of over ``crowd`` pieces are split on each of ``grams`` in turn. The last is a whole window, which
+    leaves only its own copies together.
+    """
+    place = F.rank().over(Window.partitionBy("meeting", "text").orderBy("rank"))
+    with releasing_shuffles(pieces.sparkSession):
+        firsts = Measured.of(pieces.withColumn("place", place).where("place = 1").drop("place"))
+        sizes = firsts.table.groupBy("meeting").agg(F.count_distinct(F.xxhash64("text")).alias("size"))
+        if not grams or not (crowded := Measured.of(sizes.where(F.col("size") > crowd))).n_rows:
+            return firsts.table, firsts.n_bytes
+    calm, busy = (lookup(firsts.table, crowded, "meeting", how) for how in ("left_anti", "left_semi"))
+    finer = busy.mapInArrow(lambda batches: _cut(batches, window, grams[0]), _PIECES)
+    split, n_bytes = _first_pieces(finer, window, grams[1:], crowd)
+    return calm.unionByName(split), firsts.n_bytes + n_bytes
+
+
+def _whole_meetings(batches: Batches) -> Batches:
+    """Regroup rows that come meeting by meeting, so that no meeting lies in two batches."""
     held = []
-    for batch in (batch for batch in batches if len(batch)):
-        anchors = batch["anchor"].to_numpy()
-        last = np.flatnonzero(run_starts(anchors))[-1]
-        if last or (held and held[-1]["anchor"][-1].as_py() != anchors[0]):
+    for batch in text_chunks(batches, _BYTES_AT_ONCE):
+        meetings = batch["meeting"].to_numpy()
+        last = np.flatnonzero(run_starts(meetings))[-1]
+        if last or (held and held[-1]["meeting"][-1].as_py() != meetings[0]):
             yield pa.concat_batches([*held, batch[:last]])
             held = []
         held.append(batch[last:])
@@ -116,20 +125,20 @@ def _whole_anchors(batches: Batches) -> Batches:
 
 
 def _originals(batches: Batches, window: int) -> Batches:
-    """The windows that no lower owner has, from rows sorted by anchor, text and rank."""
-    for batch in _whole_anchors(batches):
-        anchors, ranks = batch["anchor"].to_numpy(), batch["rank"].to_numpy()
-        is_new = run_starts(anchors, batch["text"].dictionary_encode().indices.to_numpy())
+    """The windows that no lower owner has, from rows sorted by meeting, text and rank."""
+    for batch in _whole_meetings(batches):
+        meetings, ranks = batch["meeting"].to_numpy(), batch["rank"].to_numpy()
+        is_new = run_starts(meetings, batch["text"].dictionary_encode().indices.to_numpy())
         data, offsets = utf8_bytes(batch["text"].filter(is_new))
         lengths = np.diff(offsets)
-        segments = owners_of(lengths)
+        pieces = owners_of(lengths)
 
-        suffixes = suffix_arrays(data, np.add.reduceat(lengths, np.flatnonzero(run_starts(anchors[is_new]))))
-        suffixes = suffixes[suffixes + window <= offsets[segments[suffixes] + 1]]
+        suffixes = suffix_arrays(data, np.add.reduceat(lengths, np.flatnonzero(run_starts(meetings[is_new]))))
+        suffixes = suffixes[suffixes + window <= offsets[pieces[suffixes] + 1]]
         heads = np.ndarray(len(data) - window + 1, f"S{window}", data, strides=1)[suffixes]
         intervals = np.flatnonzero(run_starts(heads))
         lowest = np.empty(len(data), np.int64)
-        in_interval = np.minimum.reduceat(ranks[is_new][segments[suffixes]], intervals)
+        in_interval = np.minimum.reduceat(ranks[is_new][pieces[suffixes]], intervals)
         lowest[suffixes] = np.repeat(in_interval, np.diff(intervals, append=len(suffixes)))
 
         of_row = np.cumsum(is_new) - 1
@@ -137,13 +146,9 @@ def _originals(batches: Batches, window: int) -> Batches:
         bounds = offsets_of(counts)
         is_original = lowest[ranges(offsets[of_row], counts)] == np.repeat(ranks, counts)
         starts, ends, rows = spans.stretches(is_original, bounds)
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(rows) for name in _OWNER},
-                "start": (batch["start"].to_numpy()[rows] + starts - bounds[rows]).astype(np.int32),
-                "windows": (ends - starts).astype(np.int32),
-            }
-        )
+        shifts = batch["start"].to_numpy()[rows] - bounds[rows]
+        places = {"start": (starts + shifts).astype(np.int32), "end": (ends + shifts).astype(np.int32)}
+        yield pa.record_batch({name: batch[name].take(rows) for name in _OWNER} | places)
 
 
 def _remove(batches: Batches, window: int) -> Batches:
@@ -175,7 +180,7 @@ def remove_repeated_bytes(
     Returns for each row ``doc_id``, the ``kept`` bytes, which may begin or end inside a character, the removed
     ``spans`` as byte offsets with the end exclusive, ``n_bytes`` before the cut and ``n_removed``. Strings are
     compared byte by byte and judged on the input, and repeats within one document stay. A task holds about
-    ``bucket_size`` anchors, or one whole document of any length, and a suffix array ``crowd`` segments.
+    ``bucket_size`` anchors, or one whole document of any length, and a suffix array ``crowd`` pieces.
 
     A null text is empty and a null id counts as the largest. Rows with equal ids are each judged against smaller
     ids only, so repeated rows get equal results. An empty table stays empty, and other columns are ignored.
@@ -186,19 +191,20 @@ def remove_repeated_bytes(
     # The tag tells apart different rows with the same id.
     owner = F.struct(F.coalesce(doc_id, F.lit(_LAST_ID)).alias("rank"), F.hash(text).alias("tag"))
     texts = docs.select(doc_id.alias("doc_id"), owner.alias("owner"), text.alias("text"))
-    grams = sorted({max(1, min_bytes * quarters // 4 - 1) for quarters in (2, 3)} | {min_bytes})
+    gram, longer_gram = (max(1, min_bytes * quarters // 4 - 1) for quarters in (2, 3))
 
-    suspects = _by_owner(suspect_windows(texts.select("owner.*", "text"), min_bytes, grams[0], bucket_size), "suspects")
-    piece = f"(at.start AS start, substring(text, at.start + 1, at.end - at.start + {min_bytes - 1}) AS text)"
+    sighted = suspect_windows(texts.select("owner.*", "text"), min_bytes, gram, bucket_size)
+    suspects = _by_owner(sighted, "suspects", "meeting")
+    piece = f"(at.meeting, at.start, substring(text, at.start + 1, at.end - at.start + {min_bytes - 1}) AS text)"
     pieces = pick(texts, suspects, "owner").selectExpr("owner.*", f"inline(transform(suspects, at -> {piece}))")
-    segments, count = _first_segments(pieces, min_bytes, grams, crowd)
+    pieces, n_bytes = _first_pieces(pieces, min_bytes, [longer_gram, min_bytes], crowd)
     # Suffix arrays that are built side by side take as many steps as the longest, so like sizes go together.
     arranged = (
-        segments.repartition(max(parallelism(spark), tasks_for(spark, 3 * count)), "anchor")
-        .withColumn("size", F.count("*").over(Window.partitionBy("anchor")))
-        .sortWithinPartitions("size", "anchor", "text", "rank")
+        pieces.repartition(max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK), "meeting")
+        .withColumn("size", F.sum(F.octet_length("text")).over(Window.partitionBy("meeting")))
+        .sortWithinPartitions("size", "meeting", "text", "rank")
     )
-    found = arranged.mapInArrow(lambda batches: _originals(batches, min_bytes), ROWS_OF_WINDOWS)
+    found = arranged.mapInArrow(lambda batches: _originals(batches, min_bytes), _ORIGINALS)
     verdicts = lookup(suspects.table, _by_owner(found, "originals"), "owner")
     cut = lookup(texts, verdicts, "owner").mapInArrow(lambda batches: _remove(batches, min_bytes), _RESULT)
     return cut.withColumn("n_removed", F.col("n_bytes") - F.octet_length("kept"))

@@ -1,9 +1,11 @@
-"""Narrows a corpus down to the windows that may occur twice, by shuffling anchors instead of text.
+"""Narrows a corpus down to the windows that may occur twice, and says where each has to meet its equals.
 
-A window whose anchor occurs nowhere else is certainly unique. All others are suspects, so nothing is lost.
+Only anchors are shuffled, not text. A window whose anchor occurs in no other document is certainly not repeated.
+All others are suspects, and the windows of one anchor all get the same *meeting*. That is the stretch of text where
+the anchor first occurs, so a copied passage meets its original in one piece, and not anchor by anchor.
 
-A task that sees an anchor twice reports its windows at once and sends on only a note that the anchor is shared.
-A passage in a third of all documents therefore reaches its bucket once for every chunk of text, not once a copy.
+A frequent anchor is a meeting of its own. A task that sees it often enough therefore needs no answer, and sends on
+only a note. A passage in a third of all documents reaches its bucket once for every chunk of text, not once a copy.
 """
 
 from __future__ import annotations
@@ -16,50 +18,63 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atrium.llm.arrays import list_array, run_starts, text_chunks, utf8_bytes
+from atrium.llm.arrays import list_array, mix, run_starts, text_chunks, utf8_bytes
 from atrium.llm.suffixes.segments import Segments
 from atrium.session import parallelism
 
 Batches = Iterator[pa.RecordBatch]
 Sightings = dict[str, np.ndarray]
 
-ROWS_OF_WINDOWS = "rank LONG, tag INT, start INT, windows INT"
-
-# A sighting without windows is the note that its anchor is shared.
-_SIGHTING = {"anchor": np.int32, "rank": np.int64, "tag": np.int32, "start": np.int32, "windows": np.int32}
-_PARCEL = """bucket INT, settled BOOLEAN,
-             anchor ARRAY<INT>, rank ARRAY<LONG>, tag ARRAY<INT>, start ARRAY<INT>, windows ARRAY<INT>"""
+# An anchor with more sightings than this is frequent.
+_RARE = 6
+_STRETCH_BYTES = 512
+# A sighting without windows is the note that its anchor is frequent.
+_SIGHTING = {"anchor": np.int32, "rank": np.int64, "tag": np.int32, "start": np.int32, "windows": np.int8}
+_PARCEL = """bucket INT, meeting ARRAY<LONG>,
+             anchor ARRAY<INT>, rank ARRAY<LONG>, tag ARRAY<INT>, start ARRAY<INT>, windows ARRAY<BYTE>"""
+_SUSPECTS = "rank LONG, tag INT, start INT, end INT, meeting LONG"
 
 
 def _take(sightings: Sightings, chosen: np.ndarray) -> Sightings:
     return {name: values[chosen] for name, values in sightings.items()}
 
 
-def _joined(sightings: Sightings) -> Sightings:
-    """Sightings that continue each other as one."""
-    starts, windows = sightings["start"], sightings["windows"]
-    opens = run_starts(sightings["rank"], sightings["tag"])
-    opens[1:] |= starts[1:] != (starts + windows)[:-1]
-    return _take(sightings, opens) | {"windows": np.add.reduceat(windows, np.flatnonzero(opens), dtype=np.int32)}
+def _by_anchor(sightings: Sightings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the sightings by anchor, where each anchor begins in it, and how many sightings it has."""
+    order = np.argsort(sightings["anchor"])
+    firsts = np.flatnonzero(run_starts(sightings["anchor"][order]))
+    return order, firsts, np.diff(firsts, append=len(order))
 
 
-def _settle(sightings: Sightings) -> tuple[Sightings, Sightings]:
-    """One sighting or note for each anchor, and the suspects that are already plain."""
-    order = np.argsort(sightings["anchor"])
-    opens = run_starts(sightings["anchor"][order])
-    first, shared = np.empty_like(opens), np.empty_like(opens)
-    first[order], shared[order] = opens, ~(opens & np.roll(opens, -1))
-    noted = sightings | {"windows": np.where(shared, 0, sightings["windows"])}
-    return _take(noted, first), _joined(_take(sightings, shared & (sightings["windows"] > 0)))
+def _shed_frequent(sightings: Sightings) -> tuple[Sightings, Sightings]:
+    """The sightings of rare anchors with a note for each frequent one, and the sightings of the frequent ones."""
+    order, firsts, counts = _by_anchor(sightings)
+    is_note = sightings["windows"] == 0
+    frequent, first = np.empty(len(order), bool), np.zeros(len(order), bool)
+    frequent[order] = np.repeat((counts > _RARE) | np.logical_or.reduceat(is_note[order], firsts), counts)
+    first[order[firsts]] = True
+    noted = sightings | {"windows": np.where(frequent, 0, sightings["windows"])}
+    return _take(noted, first | ~frequent), _take(sightings, frequent & ~is_note)
+
+
+def _meet_at_first(sightings: Sightings) -> tuple[Sightings, np.ndarray]:
+    """The sightings of anchors that several documents have, and for each the stretch of the anchor's first."""
+    order, firsts, counts = _by_anchor(sightings)
+    ranks, starts = sightings["rank"][order], sightings["start"][order]
+    lowest, highest = (np.repeat(extreme.reduceat(ranks, firsts), counts) for extreme in (np.minimum, np.maximum))
+    earliest = np.repeat(np.minimum.reduceat(np.where(ranks == lowest, starts, 2**31 - 1), firsts), counts)
+    shared = lowest < highest
+    meetings = mix(lowest[shared].view(np.uint64)).view(np.int64) ^ earliest[shared] // _STRETCH_BYTES
+    return _take(sightings, order[shared]), meetings
 
 
 def _parcels(sightings: Sightings, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
     order = np.argsort(buckets, kind="stable")
     firsts = np.flatnonzero(run_starts(buckets[order]))
     sizes = np.diff(firsts, append=len(order))
+    meetings = list_array(sizes, sightings["anchor"][order]) if settled else pa.nulls(len(sizes), pa.list_(pa.int64()))
     lists = {name: list_array(sizes, sightings[name][order].astype(kind)) for name, kind in _SIGHTING.items()}
-    address = {"bucket": buckets[order[firsts]].astype(np.int32), "settled": np.full(len(firsts), settled)}
-    return pa.record_batch(address | lists)
+    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), "meeting": meetings} | lists)
 
 
 def _send(batches: Batches, window: int, gram: int, n_buckets: int) -> Batches:
@@ -67,39 +82,44 @@ def _send(batches: Batches, window: int, gram: int, n_buckets: int) -> Batches:
     for chunk in text_chunks(batches):
         found = Segments.of(*utf8_bytes(chunk["text"]), window, gram)
         owners = {name: chunk[name].to_numpy()[found.texts] for name in ("rank", "tag")}
-        unsure, plain = _settle(owners | {"anchor": found.anchors, "start": found.starts, "windows": found.windows})
-        # The upper half of an anchor picks the bucket, and only the lower half travels.
-        yield _parcels(unsure, ((unsure["anchor"] >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets)), False)
-        yield _parcels(plain, np.full(len(plain["anchor"]), own_bucket), True)
+        # The upper half of an anchor becomes its bucket, and only the lower half travels.
+        anchors = (found.anchors >> 32) % n_buckets << 32 | found.anchors % 2**32
+        rare, frequent = _shed_frequent(owners | {"anchor": anchors, "start": found.starts, "windows": found.windows})
+        yield _parcels(rare, (rare["anchor"] >> 32).astype(np.min_scalar_type(n_buckets)), settled=False)
+        yield _parcels(frequent, np.full(len(frequent["anchor"]), own_bucket), settled=True)
 
 
 def _receive(batches: Batches, bucket_size: int) -> Batches:
+    upper_half = TaskContext.get().partitionId() << 32
+
     def opened(parcels: pa.RecordBatch) -> Sightings:
-        return {name: parcels[name].flatten().to_numpy() for name in _SIGHTING}
+        sightings = {name: parcels[name].flatten().to_numpy() for name in _SIGHTING}
+        return sightings | {"anchor": upper_half | sightings["anchor"].astype(np.int64) % 2**32}
 
-    def report(suspects: Sightings) -> pa.RecordBatch:
-        return pa.record_batch({name: suspects[name] for name in ("rank", "tag", "start", "windows")})
+    def report(suspects: Sightings, meetings: np.ndarray | pa.Array) -> pa.RecordBatch:
+        place = {name: suspects[name] for name in ("rank", "tag", "start")}
+        return pa.record_batch(place | {"end": suspects["start"] + suspects["windows"], "meeting": meetings})
 
     def shed(held: list[Sightings]) -> pa.RecordBatch:
         held[:] = [{name: np.concatenate([part[name] for part in held]) for name in _SIGHTING}]
-        held[0], suspects = _settle(held[0])
-        return report(suspects)
+        held[0], frequent = _shed_frequent(held[0])
+        return report(frequent, frequent["anchor"])
 
     held, arrived = [], 0
     for batch in batches:
-        settled = batch["settled"].to_numpy(zero_copy_only=False)
-        yield report(opened(batch.filter(settled)))
-        held.append(opened(batch.filter(~settled)))
+        yield report(opened(batch.filter(batch["meeting"].is_valid())), batch["meeting"].flatten())
+        held.append(opened(batch.filter(batch["meeting"].is_null())))
         arrived += len(held[-1]["anchor"])
         if arrived > 2 * bucket_size:
             yield shed(held)
             arrived = 0
-    if arrived:
+    if held:
         yield shed(held)
+        yield report(*_meet_at_first(held[0]))
 
 
 def suspect_windows(texts: DataFrame, window: int, gram: int, bucket_size: int) -> DataFrame:
-    """Rows of ``windows`` from ``start`` on, in the text named by ``rank`` and ``tag``, whose anchor occurs again."""
+    """The windows from ``start`` to ``end`` of the text named by ``rank`` and ``tag``, with their ``meeting``."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     anchors = 2 * total // (window - gram + 2)
     n_buckets = max(parallelism(texts.sparkSession), anchors // bucket_size)
@@ -107,4 +127,4 @@ def suspect_windows(texts: DataFrame, window: int, gram: int, bucket_size: int)
     ordered = texts.select("rank", "tag", "text").sortWithinPartitions("rank", "tag")
     parcels = ordered.mapInArrow(lambda batches: _send(batches, window, gram, n_buckets), _PARCEL)
     arriving = parcels.repartitionById(n_buckets, "bucket")
-    return arriving.mapInArrow(lambda batches: _receive(batches, bucket_size), ROWS_OF_WINDOWS)
+    return arriving.mapInArrow(lambda batches: _receive(batches, bucket_size), _SUSPECTS)

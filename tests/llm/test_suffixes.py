@@ -84,17 +84,17 @@ def test_forty_nine_bytes_stay_and_strings_are_judged_on_the_input(spark):
 
 
 def test_a_notice_in_most_documents_crowds_no_suffix_array(spark, monkeypatch):
-    notice, first_segments, sizes = prose(0, 6), dedup._first_segments, []
+    notice, first_pieces, sizes = prose(0, 6), dedup._first_pieces, []
     rows = [(n, f"{prose(n, 4)} {notice} {prose(-n, 5)}") for n in range(1, 1500)]
 
     def measuring(*arguments):
-        segments, count = first_segments(*arguments)
-        sizes.append(segments.groupBy("anchor").count().agg(F.max("count")).first()[0])
-        return segments, count
+        pieces, n_bytes = first_pieces(*arguments)
+        sizes.append(pieces.groupBy("meeting").count().agg(F.max("count")).first()[0])
+        return pieces, n_bytes
 
-    monkeypatch.setattr(dedup, "_first_segments", measuring)
+    monkeypatch.setattr(dedup, "_first_pieces", measuring)
     assert removed(documents(spark, rows)) == removed_by_definition(rows, 50)
-    assert 1 < sizes[0] <= 32
+    assert len(sizes) > 1 and max(sizes) <= 32
 
 
 def test_very_long_texts_are_compared_whole(spark):
