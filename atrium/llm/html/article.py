@@ -1,119 +1,214 @@
 """Reads a page's article off its host's wrapper.
 
-The article is the part of the wrapper whose slots hold the most prose over all pages, so it is found
-even on a page where it is one word long. Within it, what the wrapper shows to be constant or mostly
-links is dropped, as is whatever the markup itself names as furniture.
+The article is the part of the wrapper whose slots hold the most prose over all pages, so it is found even on a
+page where it is one word long. Within it, what the wrapper shows to be constant, mostly links, or a trailing list
+of signed records is dropped. An advert or a sidebar can vary just as an article does. Only there does it count
+what the markup calls a block, and never against a block that the wrapper shows to hold the article.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-from atrium.llm.html.markup import HEADINGS, TEXT, Block
-from atrium.llm.html.wrappers import Term, describe, generalise
+from atrium.llm.html import wrappers
+from atrium.llm.html.markup import HEADINGS, TEXT, Block, Hint
+from atrium.llm.html.wrappers import Term
 
 # Elements that make up running text. They are parts of an article, never the article.
 _PROSE = HEADINGS | {TEXT, "p", "ul", "ol", "dl", "pre", "blockquote", "figure"}
+# Their parts repeat from page to page without being furniture, as the head of a table does.
+_KEPT_WHOLE = _PROSE | {"table"}
 _DOMINANT_SHARE = 0.6
+_NEARLY_ALL = 0.9
 # The page being read is counted once more, so this takes three pages.
 _CONSTANT_AFTER = 4
 # Copies of one page make even its article constant, so constants keep a little weight.
 _CONSTANT_WEIGHT = 0.02
+# The longest that a name and a date are taken to be, on average.
+_SIGNATURE_CHARS = 40
 
 
-def _outermost(block: Block, tag: str, through_furniture: bool = False) -> Iterator[Block]:
-    for child in block.children:
-        if through_furniture or not child.furniture:
-            yield from [child] if child.tag == tag else _outermost(child, tag, through_furniture)
+class HostWrapper:
+    """A stored wrapper, parsed once for all pages that are read with it."""
 
+    def __init__(self, text: str):
+        self._listed = json.loads(text)
+        self.marks = {mark for label, *_ in self._listed for mark in label.split()[1:]}
+
+    def copy(self) -> Term:
+        """The wrapper, to be aligned with one page."""
+        return wrappers.build(self._listed)
 
-class _Reading:
-    """One page aligned with a wrapper."""
 
-    def __init__(self, page: Block, wrapper: Term | None):
-        own = describe(page, remember=True)
-        self._wrapper = generalise(wrapper, own) if wrapper else own
-        self._terms = {id(block): term for term in self._wrapper.walk() for block in term.blocks}
+@dataclass(slots=True)
+class _Chars:
+    """The characters that a term and all within it have matched."""
 
-    def _texts(self, block: Block) -> list[Term]:
-        return [term for term in self._terms[id(block)].walk() if term.chars]
+    slots: int = 0
+    constants: int = 0
+    links: int = 0
+    varies: bool = False
 
-    def _is_constant(self, text: Term) -> bool:
-        return text.constant is not None and text.matches >= _CONSTANT_AFTER
+
+class _Reading:
+    """One page aligned with a wrapper."""
+
+    def __init__(self, page: Block, wrapper: HostWrapper | None):
+        self._page, blocks = page, list(page.walk())
+        names = wrapper.marks if wrapper else {word for block in blocks for word in block.words}
+        aligned = wrappers.describe([block.token() for block in blocks], names, remember=True)
+        terms = list((wrappers.generalise(wrapper.copy(), aligned) if wrapper else aligned).walk())
+        self._terms = {blocks[place]: term for term in terms for place in term.places}
+        self._chars: dict[Term, _Chars] = {}
+        for term in reversed(terms):
+            self._chars[term] = self._total(term)
+        # The tags within each block, leaving out its furniture, and the prose that is left there.
+        self._tags: dict[Block, set[str]] = {}
+        self._furniture: set[Block] = set()
+        self._own_prose: dict[Block, float] = {}
+        for block in reversed(blocks):
+            self._survey(block)
+
+    def _total(self, term: Term) -> _Chars:
+        if term.label == TEXT:
+            varies, plain = term.constant is None or term.matches < _CONSTANT_AFTER, term.chars - term.link_chars
+            return _Chars(plain * varies, plain * (not varies), term.link_chars, varies)
+        total = _Chars()
+        for part in map(self._chars.get, term.children):
+            total.slots += part.slots
+            total.constants += part.constants
+            total.links += part.links
+            total.varies |= part.varies
+        return total
+
+    def _prose(self, block: Block) -> float:
+        chars = self._chars[self._terms[block]]
+        return chars.slots + _CONSTANT_WEIGHT * chars.constants
+
+    def _survey(self, block: Block) -> None:
+        tags, lost = {block.tag}, {}
+        for child in block.children:
+            is_furniture = child in self._furniture
+            tags |= set() if is_furniture else self._tags[child]
+            lost[self._terms[child]] = self._prose(child) - (0 if is_furniture else self._own_prose[child])
+        self._tags[block], self._own_prose[block] = tags, max(self._prose(block) - sum(lost.values()), 0)
+        if block.hint is not Hint.NONE and not self._overrules_hint(block):
+            self._furniture.add(block)
+
+    def _overrules_hint(self, block: Block) -> bool:
+        tags, share = self._tags[block], self._prose(block) / (self._prose(self._page) or 1)
+        if "main" in tags or tags >= {"article", "h1"} or (tags >= {"h1", "p"} and share >= 1 - _DOMINANT_SHARE):
+            return True
+        if block.hint is Hint.WEAK and any(child.tag in ("p", "pre") for child in block.children):
+            return not self._is_template(block)
+        return share >= _NEARLY_ALL and not self._has_paragraph_beside(block)
+
+    def _has_paragraph_beside(self, block: Block) -> bool:
+        """Whether the page has varying paragraphs outside this block and all others with a hint."""
+        plain = self._page.walk(lambda other: other is not block and other.hint is Hint.NONE)
+        return any(other.tag == "p" and not self._is_template(other) for other in plain)
 
     def _weight(self, block: Block) -> float:
         """The mean amount of prose in this place of the template."""
-        texts = self._texts(block)
-        prose = ((t.chars - t.link_chars) * (_CONSTANT_WEIGHT if self._is_constant(t) else 1) for t in texts)
-        return sum(prose) / self._terms[id(block)].matches
+        return self._own_prose[block] / self._terms[block].matches
 
     def _is_template(self, block: Block) -> bool:
-        texts = self._texts(block)
-        return all(map(self._is_constant, texts)) or 2 * sum(t.link_chars for t in texts) > sum(t.chars for t in texts)
+        chars = self._chars[self._terms[block]]
+        return not chars.varies or chars.links > chars.slots + chars.constants
+
+    def _parts(self, block: Block) -> list[Block]:
+        return [child for child in block.children if child not in self._furniture and self._weight(child)]
+
+    def _outermost(self, block: Block, tag: str) -> list[Block]:
+        around = block.walk(lambda other: other not in self._furniture and other.tag != tag and tag in self._tags[other])
+        return [child for outer in around for child in outer.children if child.tag == tag and child not in self._furniture]
 
     def _heaviest(self, blocks: list[Block]) -> list[Block]:
         """All blocks that match the heaviest of their terms."""
-        best = self._terms[id(max(blocks, key=self._weight))]
-        return [block for block in blocks if self._terms[id(block)] is best]
+        best = self._terms[max(blocks, key=self._weight)]
+        return [block for block in blocks if self._terms[block] is best]
 
     def _narrow(self, block: Block) -> Block:
         """Descend while one child holds both title and paragraphs, or else most of the prose."""
-        while children := [child for child in block.children if not child.furniture and self._weight(child)]:
-            titled = [child for child in children if any(_outermost(child, "h1")) and not self._is_template(child)]
-            if len(titled) == 1 and any(_outermost(titled[0], "p")):
+        while children := self._parts(block):
+            titled = [child for child in children if "h1" in self._tags[child] and not self._is_template(child)]
+            if len(titled) == 1 and "p" in self._tags[titled[0]]:
                 chosen = titled
-            elif len(children) > 1 and (titled or any(child.tag in _PROSE for child in children)):
+            elif not titled and any(map(self._is_own_header, block.children)):
+                break
+            elif len(children) > 1 and (titled or any(self._is_running_text(child) for child in children)):
                 chosen = titled if self._heaviest(children) == titled else []
             else:
                 chosen = self._heaviest(children)
                 if self._weight(chosen[0]) < _DOMINANT_SHARE * sum(map(self._weight, children)):
                     break
-            if len(chosen) != 1 or chosen[0].tag in _PROSE:
+            if len(chosen) != 1 or chosen[0].tag in _PROSE or chosen[0].is_header:
                 break
             block = chosen[0]
         return block
 
-    def regions(self, page: Block) -> list[Block]:
+    def _is_running_text(self, block: Block) -> bool:
+        return block.tag in _PROSE and not self._is_notice(block, self._page)
+
+    def _is_own_header(self, block: Block) -> bool:
+        """Whether a block is a header whose title the wrapper has seen change from page to page."""
+        titles = (inner for inner in block.walk() if inner.tag == "h1") if block.is_header else ()
+        return any(self._terms[text].constant is None for title in titles for text in title.children if text.text)
+
+    def _is_notice(self, block: Block, region: Block) -> bool:
+        """Whether a paragraph is a constant in a region that is not; near copies of one page have many more."""
+        term, around = self._terms[block], self._chars[self._terms[region]]
+        return block.tag == "p" and not self._chars[term].varies and around.slots > (1 - _NEARLY_ALL) * around.constants
+
+    def _is_thread(self, block: Block) -> bool:
+        """Whether a block consists of records that repeat, each a short signature and a text, as comments do."""
+        parts = [part for part in self._parts(block) if part.tag not in HEADINGS]
+        if self._terms[block].repeated and block.tag not in _KEPT_WHOLE and self._tags[block].isdisjoint(HEADINGS):
+            signed = len(parts) > 1 and self._terms[parts[0]] is not self._terms[parts[1]]
+            return signed and self._weight(parts[0]) <= min(_SIGNATURE_CHARS, self._weight(block) / 2)
+        return False
+
+    def _regions(self) -> list[Block]:
         """The blocks that hold the article."""
-        main = max(_outermost(page, "main"), key=self._weight, default=page)
-        articles = list(_outermost(main, "article"))
-        titled = [article for article in articles if any(_outermost(article, "h1"))]
+        main = max(self._outermost(self._page, "main"), key=self._weight, default=self._page)
+        articles = self._outermost(main, "article")
+        titled = [article for article in articles if any(inner.tag == "h1" for inner in article.walk())]
         if titled or (articles and sum(map(self._weight, articles)) >= (1 - _DOMINANT_SHARE) * self._weight(main)):
             return self._heaviest(titled or articles)
         return [self._narrow(main)]
 
-    def lines(self, block: Block, headed: bool, varied: bool) -> Iterator[str]:
-        """The texts in a block. If ``headed``, a header's headings are the article's own."""
-        for child in block.children:
-            if child.label == TEXT:
-                yield child.text
-            elif child.furniture:
-                if headed and "header" in child.label:
-                    titles = (title for title in child.children if title.tag in HEADINGS)
-                    yield from (text.text for title in titles for text in _outermost(title, TEXT))
-            elif child.label in _PROSE or child.tag in HEADINGS:
-                yield from self.lines(child, headed, varied=False)
-            elif not (varied and self._is_template(child)):
-                yield from self.lines(child, headed, varied and child.tag != "table")
-
-    def article(self, page: Block) -> str:
+    def _trailing_thread(self, region: Block) -> list[Block]:
+        """The last part of a region, if it is a list of comments after the paragraphs of an article."""
+        *body, last = [part for part in self._parts(region) if not self._is_template(part)] or [region]
+        records = [part for part in self._parts(last) if part.tag not in HEADINGS and not self._is_template(part)]
+        follows_text = last.tag != "table" and any("p" in self._tags[part] for part in body)
+        return [last] if follows_text and records and all(map(self._is_thread, records)) else []
+
+    def _lines(self, region: Block) -> Iterator[str]:
+        thread, pending = self._trailing_thread(region), [(region, not self._is_template(region))]
+        while pending:
+            block, judged = pending.pop()
+            if block.tag == TEXT:
+                yield block.text
+            for child in reversed(block.children):
+                if child in self._furniture and not child.is_header:
+                    dropped = True
+                elif child in self._furniture and region is self._page:
+                    dropped = not self._is_own_header(child)
+                elif child.tag in HEADINGS or (child.tag in _PROSE and not child.words):
+                    dropped = judged and self._is_notice(child, region)
+                else:
+                    dropped = child in thread or (judged and self._is_template(child))
+                if not dropped:
+                    pending.append((child, judged and child.tag not in _KEPT_WHOLE))
+
+    def article(self) -> str:
         """The article's blocks, joined by spaces."""
-        regions = self.regions(page)
-        texts = (self.lines(part, headed=part is not page, varied=not self._is_template(part)) for part in regions)
-        return " ".join(line for lines in texts for line in lines)
-
-
-def main_text(page: Block, wrapper: Term | None) -> str:
-    """The article of a parsed page; ``wrapper`` is used up. Without one, the page is its own wrapper.
-
-    If nothing is left, an unclosed or all-enclosing piece of furniture may have swallowed the article,
-    so it is looked for once more within furniture, by its markup alone.
-    """
-    if text := _Reading(page, wrapper).article(page):
-        return text
-    titled = (block for block in _outermost(page, "article", True) if any(_outermost(block, "h1", True)))
-    swallowed = next(_outermost(page, "main", True), None) or next(titled, None)
-    if swallowed is None:
-        return ""
-    alone = Block("body", "body", children=[Block(swallowed.tag, swallowed.tag, children=swallowed.children)])
-    return _Reading(alone, None).article(alone)
+        return " ".join(line for region in self._regions() for line in self._lines(region))
+
+
+def main_text(page: Block, wrapper: HostWrapper | None) -> str:
+    """The article of a parsed page. Without a wrapper, the page is its own."""
+    return _Reading(page, wrapper).article()

@@ -1,35 +1,35 @@
 """Learns one wrapper for each host from all its pages, and extracts every page with it.
 
-Pages are aligned where they lie, and only the small wrappers are shuffled and merged, in two levels.
-A host with a third of all pages is therefore as spread out as the pages are.
+Learning shuffles only the pages' outlines. They are aligned in lanes and the lanes' wrappers are merged, so no task
+gets much more than the square root of a host's pages. Lanes and the order within them depend on the outlines alone,
+so the wrappers do not depend on how the pages are stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+import json
+from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache, reduce
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.llm.arrays import text_chunks
-from atrium.llm.columns import text_or_empty
+from atrium.llm.columns import releasing_shuffles, text_or_empty
 from atrium.llm.html import wrappers
-from atrium.llm.html.article import main_text
-from atrium.llm.html.markup import parse
-from atrium.operators.joins import lookup
+from atrium.llm.html.article import HostWrapper, main_text
+from atrium.llm.html.markup import TEXT_MARK, parse, tokens_of
+from atrium.operators.joins import Measured, lookup
+from atrium.sources.scratch import stage
 
 Batches = Iterator[pa.RecordBatch]
 
-# A larger wrapper sums up the terms that only one page has. Those that pages share stay, however many they are.
-MAX_TERMS = 400
-
-# While a large wrapper is being learned, a term waits so many pages for a second page that has it.
-_PATIENCE = 100
-_HOSTS_AT_ONCE = 1000
-_LANES = 32
-_WRAPPERS = "host STRING, wrapper STRING"
+# A paragraph is a landmark of the template if this share of its host's pages have it, and at least three.
+_LANDMARK_SHARE = 0.75
+_PAGES_PER_LANE = 10_000
+_WRAPPERS_AT_ONCE = 256
 
 
 def host_of(url: Column | str) -> Column:
@@ -38,89 +38,99 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def _condensed(wrapper: wrappers.Term, patience: int) -> wrappers.Term:
-    """Sum up the terms of a large wrapper that one page had, and none of the ``patience`` pages after it.
-
-    Their amount of text stays with the enclosing term, and their page brings them back as it is read.
-    """
-    if wrapper.matches <= max(patience, 1) or len(terms := list(wrapper.walk())) <= MAX_TERMS:
-        return wrapper
-    for term in (term for term in terms if term.only_page is None):
-        children, term.children = term.children, []
-        for child in children:
-            if child.only_page is None or child.only_page + patience >= wrapper.matches:
-                term.children.append(child)
-            else:
-                term.chars += sum(inner.chars for inner in child.walk())
-                term.link_chars += sum(inner.link_chars for inner in child.walk())
-    return wrapper
-
-
-def _extended(wrapper: wrappers.Term, later: wrappers.Term) -> wrappers.Term:
-    """A wrapper for the pages of both, with those of ``later`` numbered last."""
-    for term in later.walk():
-        if term.only_page is not None:
-            term.only_page += wrapper.matches
-    return _condensed(wrappers.generalise(wrapper, later), _PATIENCE)
-
-
-def _fold_by_host(described: Iterable[tuple[str, wrappers.Term]], final: bool = False) -> Batches:
-    """With ``final``, each host's wrappers are adjacent and cover all its pages, so no term has more to wait for."""
-    known: dict[str, wrappers.Term] = {}
+def _outline(batches: Batches) -> Batches:
+    for chunk in text_chunks(batches):
+        pages = list(map(tokens_of, chunk["text"].to_pylist()))
+        marks = [list({mark for token in tokens for mark in token.marks}) for tokens in pages]
+        outlines = [json.dumps(tokens, separators=(",", ":")) for tokens in pages]
+        yield pa.record_batch({"host": chunk["host"], "text": outlines, "marks": pa.array(marks, pa.list_(pa.string()))})
 
-    def drain() -> pa.RecordBatch:
-        learned = (_condensed(wrapper, patience=0) if final else wrapper for wrapper in known.values())
-        columns = [pa.array(known.keys(), pa.string()), pa.array(map(wrappers.dumps, learned), pa.string())]
-        known.clear()
-        return pa.record_batch(columns, ["host", "wrapper"])
 
-    for host, wrapper in described:
-        if host not in known and len(known) >= _HOSTS_AT_ONCE:
-            yield drain()
-        known[host] = _extended(known[host], wrapper) if host in known else wrapper
-    yield drain()
+def _align_pages(rows: Iterator[dict]) -> wrappers.Term:
+    """The wrapper of a lane, whose first row has the marks that its host's pages share."""
+    shared = set(next(rows)["marks"])
+    return reduce(wrappers.generalise, (wrappers.describe(json.loads(row["text"]), shared) for row in rows))
 
 
-def _pairs(batches: Batches, first: str, second: str) -> Iterator[tuple[str, str]]:
-    for batch in batches:
-        yield from zip(batch[first].to_pylist(), batch[second].to_pylist())
+def _align_wrappers(rows: Iterator[dict]) -> wrappers.Term:
+    return reduce(wrappers.generalise, (wrappers.loads(row["text"]) for row in rows))
 
 
-def _induce(batches: Batches) -> Batches:
-    pages = _pairs(text_chunks(batches), "host", "text")
-    return _fold_by_host((host, wrappers.describe(parse(page))) for host, page in pages)
+def _by_lane(rows: DataFrame, align: Callable[[Iterator[dict]], wrappers.Term]) -> DataFrame:
+    """Stream the rows of each host and lane, in order of their ``text``, into one wrapper."""
 
+    def fold(batches: Batches) -> Batches:
+        lanes = groupby((row for batch in batches for row in batch.to_pylist()), lambda row: (row["host"], row["lane"]))
+        aligned = ((host, align(members)) for (host, _), members in lanes)
+        listed = ({"host": host, "pages": term.matches, "text": wrappers.dumps(term)} for host, term in aligned)
+        return (pa.RecordBatch.from_pylist(list(some)) for some in batched(listed, _WRAPPERS_AT_ONCE))
 
-def _merge(batches: Batches, final: bool) -> Batches:
-    return _fold_by_host(((host, wrappers.loads(text)) for host, text in _pairs(batches, "host", "wrapper")), final)
+    ordered = rows.repartition("host", "lane").sortWithinPartitions("host", "lane", "text")
+    return ordered.mapInArrow(fold, "host STRING, pages LONG, text STRING")
 
 
-def _extract(batches: Batches) -> Batches:
-    for chunk in text_chunks(batches):
-        pages = _pairs(iter([chunk]), "text", "wrapper")
-        articles = [main_text(parse(page), known and wrappers.loads(known)) for page, known in pages]
-        texts = pa.array(articles, pa.string())
-        yield pa.record_batch([chunk["page_id"], chunk["url"], texts], ["page_id", "url", "text"])
+def _in_lanes(rows: DataFrame, of_hosts: DataFrame) -> DataFrame:
+    """Rows spread by their ``text`` over their host's number of ``lanes``, with the host's own row in each lane."""
+    busy = of_hosts.where("lanes > 1").select("host", "lanes")
+    spread = lookup(rows, busy, "host").withColumn("lane", F.expr("pmod(xxhash64(text), coalesce(lanes, 1))"))
+    heads = of_hosts.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
+    return spread.unionByName(heads, allowMissingColumns=True).drop("lanes", "pages")
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, wrapper)`` from all ``(url, html)`` rows that have both; it can be stored and used on later crawls."""
+    """``(host, pages, wrapper)`` from all ``(url, html)`` rows that have both; it can be stored for later crawls.
+
+    A word of an id or class that only one page of a host has tells nothing about the template, and is ignored.
+    """
     known = pages.select(host_of("url").alias("host"), text_or_empty("html")).where("host IS NOT NULL AND text != ''")
-    learned = known.mapInArrow(_induce, _WRAPPERS)
-    for keys, final in ((["host", F.spark_partition_id() % _LANES], False), (["host"], True)):
-        dealt = learned.withColumn("lane", F.xxhash64(*keys)).repartition("lane").drop("lane")
-        learned = dealt.sortWithinPartitions("host", "wrapper").mapInArrow(partial(_merge, final=final), _WRAPPERS)
-    return learned
+    outlines = stage(known.mapInArrow(_outline, "host STRING, text STRING, marks ARRAY<STRING>"))
+    with releasing_shuffles(pages.sparkSession):
+        hosts = Measured.of(outlines.groupBy("host").agg(F.count("*").alias("pages")))
+        counted = outlines.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").count()
+        marks = lookup(counted, hosts, "host")
+        needed = f"if(startswith(mark, '{TEXT_MARK}'), greatest(3, {_LANDMARK_SHARE} * pages), least(2, pages))"
+        shared = marks.where(f"count >= {needed}").groupBy("host").agg(F.collect_list("mark").alias("marks"))
+        templates = stage(hosts.table.join(shared, "host", "left"))
+    of_hosts = templates.selectExpr("host", "coalesce(marks, array()) AS marks", "ceil(sqrt(pages) / 8) AS lanes")
+    partial = _by_lane(_in_lanes(outlines.drop("marks"), of_hosts), _align_pages)
+    return _by_lane(partial.withColumn("lane", F.lit(0)), _align_wrappers).withColumnRenamed("text", "wrapper")
+
+
+def _extract(batches: Batches, broadcast: Mapping[str, str]) -> Batches:
+    """Read pages with their host's wrapper, which is broadcast or else comes in a row ahead of them."""
+    parsed, latest = lru_cache(_WRAPPERS_AT_ONCE)(HostWrapper), {}
+    for chunk in text_chunks(batches):
+        articles = []
+        for host, page, sent in zip(*(chunk[name].to_pylist() for name in ("host", "text", "wrapper"))):
+            if page is None:
+                latest = {host: sent}
+                continue
+            known = broadcast.get(host) or latest.get(host)
+            articles.append(main_text(parse(page), known and parsed(known)))
+        read = chunk.select(["page_id", "url"]).filter(chunk["text"].is_valid())
+        yield read.append_column("text", pa.array(articles, pa.string()))
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
     """``(page_id, url, text)`` for every row: its article, with one space within and between blocks.
 
-    Null or empty HTML gives an empty text, and a page without a host or a wrapper is read by itself.
-    Pages may be of any length or depth. Null and repeated ids pass through, the first of equally heavy
-    parts wins, and other columns are ignored.
+    Pages are read where they lie if the wrappers prove few enough to broadcast. Otherwise they are shuffled by
+    host and lane, and each lane gets its wrapper once.
+
+    Null or empty HTML gives an empty text, and a page without a host or a wrapper is read by itself. Pages may be
+    of any length or depth. Null and repeated ids pass through, the first of equally heavy parts wins, an empty
+    table stays empty, and other columns are ignored.
     """
     page_id = F.col("page_id").cast("long").alias("page_id")
-    keyed = pages.select(page_id, "url", host_of("url").alias("host"), text_or_empty("html"))
-    matched = lookup(keyed, learn_wrappers(pages) if host_wrappers is None else host_wrappers, "host")
-    return matched.mapInArrow(_extract, "page_id LONG, url STRING, text STRING")
+    rows = pages.select(page_id, "url", host_of("url").alias("host"), text_or_empty("html"))
+    rows = rows.withColumn("wrapper", F.lit(None).cast("string"))
+    known, listed = Measured.of(learn_wrappers(pages) if host_wrappers is None else host_wrappers), {}
+    if known.is_small:
+        listed = dict(known.table.select("host", "wrapper").collect())
+    else:
+        of_hosts = known.table.withColumn("lanes", F.ceil(F.col("pages") / _PAGES_PER_LANE))
+        dealt = _in_lanes(rows.where("host IS NOT NULL"), of_hosts).repartition("host", "lane")
+        ordered = dealt.sortWithinPartitions("host", F.isnotnull("text")).drop("lane")
+        rows = ordered.unionByName(rows.where("host IS NULL"))
+    shared = pages.sparkSession.sparkContext.broadcast(listed)
+    return rows.mapInArrow(lambda batches: _extract(batches, shared.value), "page_id LONG, url STRING, text STRING")

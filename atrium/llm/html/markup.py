@@ -1,17 +1,24 @@
 """Turns HTML of any quality into a balanced stream of block tags and text, held as a tree.
 
-Inline tags dissolve into the text around them. Each block is labelled by its tag, id, classes and
-role, without their digits, so that the same place in a template has the same label on every page.
+Inline tags dissolve into the text around them. A block keeps the words of its id, classes and role, without
+their digits, so that the same place in a template looks the same on every page. Only what a reader cannot see
+as text is left out.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from enum import Enum
+from typing import NamedTuple
 
 TEXT = "#text"
+# A mark that starts with this stands for a paragraph's text, and no word does.
+TEXT_MARK = "#"
 
 # Element names of the HTML standard, by how they behave.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -22,9 +29,10 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("iframe noscript script style textarea title".split())
 _IN_HEAD = frozenset("base link meta noscript script style template title".split())
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form head header menu nav object select svg template video".split()
-)
+_NOT_TEXT = frozenset("audio button canvas dialog head object select svg template video".split())
+_FURNITURE_TAGS = frozenset("aside footer form header menu nav".split())
+# Whatever these are called, they belong to what is around them.
+_PARTS = HEADINGS | frozenset("main caption dd dt li pre tbody td tfoot th thead tr".split())
 _ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_OPEN["tr"] = {"tr", "td", "th"}
 
@@ -33,7 +41,13 @@ _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter "
     "notice pagination popup promo related replies search share sidebar social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "topbar widget "
+    "anzeige kommentar kommentare werbung commentaire commentaires publicite comentario comentarios publicidad".split()
+)
+# Words that only say where or how something is laid out.
+_LAYOUT_WORDS = frozenset(
+    "area bar block bottom box container inner item left list main outer page panel reader right section site slot "
+    "top user wrap wrapper".split()
 )
 # Class names that start so describe a state or topic of the page, not the element itself.
 _STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
@@ -46,38 +60,81 @@ _TOKEN = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_MAX_DEPTH = 60
 
 
-@dataclass(slots=True)
+class Hint(Enum):
+    """How plainly the markup calls a block furniture: by its tag or a whole name, or by one word of a name."""
+
+    NONE = 0
+    WEAK = 1
+    STRONG = 2
+
+
+class Token(NamedTuple):
+    """A block as alignment sees it. ``marks`` may tell it from its like, and ``constant`` is a hash of a text."""
+
+    tag: str
+    marks: Sequence[str]
+    n_children: int
+    constant: int | None
+    chars: int
+    link_chars: int
+
+
+@dataclass(slots=True, eq=False)
 class Block:
-    """A block element, or under the label :data:`TEXT` the text between two block tags."""
+    """A block element, or under the tag :data:`TEXT` the text between two block tags."""
 
     tag: str
-    label: str
-    furniture: bool = False
+    words: tuple[str, ...] = ()
+    hint: Hint = Hint.NONE
     text: str = ""
     link_chars: int = 0
     children: list[Block] = field(default_factory=list)
 
-
-def _block(tag: str, attributes: str) -> Block:
-    if not attributes:
-        return Block(tag, tag, tag in _FURNITURE_TAGS)
-    values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
-    names = f"{values.get('id', '')} {values.get('class', '')} {values.get('role', '')}".split()
-    words = {word for name in names if not name.startswith(_STATE_PREFIXES) for word in re.findall("[a-z]+", name)}
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    tag_or_role = "main" if values.get("role") == "main" else tag
-    named = tag_or_role not in ("main", *HEADINGS) and not words.isdisjoint(_FURNITURE_WORDS)
-    return Block(tag_or_role, ".".join([tag, *sorted(words)]), tag in _FURNITURE_TAGS or hidden or named)
+    @property
+    def is_header(self) -> bool:
+        """Whether the markup calls this a header, be it the site's or the article's."""
+        return self.hint is not Hint.NONE and "header" in (self.tag, *self.words)
+
+    def walk(self, enters: Callable[[Block], bool] | None = None) -> Iterator[Block]:
+        """This block and those within it in page order, optionally only through blocks that it ``enters``."""
+        pending = [self]
+        while pending:
+            yield (block := pending.pop())
+            pending += filter(enters, reversed(block.children))
+
+    def token(self) -> Token:
+        """The block without its contents. Its marks are its words and, for a paragraph, the hash of its text."""
+        if self.tag == TEXT:
+            return Token(TEXT, (), 0, zlib.crc32(self.text.encode()), len(self.text), self.link_chars)
+        texts = self.children if self.tag == "p" and len(self.children) == 1 else ()
+        marks = (*self.words, *(f"{TEXT_MARK}{zlib.crc32(text.text.encode())}" for text in texts))
+        return Token(self.tag, marks, len(self.children), None, 0, 0)
+
+
+def _block(tag: str, attributes: str) -> Block | None:
+    """The element of a start tag, or None if it shows no text."""
+    values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
+    if tag in _NOT_TEXT or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        return None
+    by_tag = Hint.STRONG if tag in _FURNITURE_TAGS else Hint.NONE
+    block = Block("main" if values.get("role") == "main" else tag, hint=by_tag)
+    if values and tag not in _INLINE:
+        names = f"{values.get('id', '')} {values.get('class', '')} {values.get('role', '')}".split()
+        worded = [set(re.findall("[a-z]+", name)) for name in names if not name.startswith(_STATE_PREFIXES)]
+        block.words = tuple(sorted(set().union(*worded)))
+        telling = [words - _LAYOUT_WORDS for words in worded if not words.isdisjoint(_FURNITURE_WORDS)]
+        if telling and block.hint is Hint.NONE and block.tag not in _PARTS:
+            block.hint = Hint.STRONG if any(words <= _FURNITURE_WORDS for words in telling) else Hint.WEAK
+    return block
 
 
 class _TreeBuilder:
     """Balances tags as they arrive: stray end tags are ignored and missing ones are implied."""
 
     def __init__(self) -> None:
-        self.root = Block("body", "body")
+        self.root = Block("body")
         self._open: list[tuple[str, Block]] = [("", self.root)]
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -91,7 +148,7 @@ class _TreeBuilder:
 
     def flush(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self._open[-1][1].children.append(Block(TEXT, TEXT, False, text, min(self._link_chars, len(text))))
+            self._open[-1][1].children.append(Block(TEXT, text=text, link_chars=min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
     def _pop(self) -> str:
@@ -107,18 +164,16 @@ class _TreeBuilder:
             self._pieces.append("" if tag in _INLINE else " ")
             return
         block = _block(tag, attributes)
-        if tag in _INLINE and not block.furniture:
+        if tag in _INLINE and block:
             return
         self.flush()
         while tag not in _INLINE and ((top := self._open[-1][0]) == "p" or top in _ENDS_OPEN.get(tag, ())):
             self._pop()
         if attributes.endswith(("\"/", "'/", " /")) or attributes == "/":
             return
-        parent = self._open[-1][1]
-        if len(self._open) < _MAX_DEPTH or (block.furniture and not parent.furniture):
-            parent.children.append(block)
-            parent = block
-        self._open.append((tag, parent))
+        if block:
+            self._open[-1][1].children.append(block)
+        self._open.append((tag, block or Block(tag)))
         self._open_counts[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -130,7 +185,7 @@ class _TreeBuilder:
 
 
 def parse(page: str) -> Block:
-    """The tree of a page. Blocks nested deeper than any template goes only separate their texts."""
+    """The tree of a page."""
     builder, position = _TreeBuilder(), 0
     while token := _TOKEN.search(page, position):
         if token.start() > position:
@@ -147,3 +202,8 @@ def parse(page: str) -> Block:
     builder.text(page[position:] or " ")
     builder.flush()
     return builder.root
+
+
+def tokens_of(page: str) -> list[Token]:
+    """The blocks of a page, each before its children."""
+    return [block.token() for block in parse(page).walk()]

@@ -3,17 +3,20 @@
 One page is the first wrapper, and each further page is aligned with it. Where texts differ, the wrapper
 gets a slot. Where tags differ, it first looks for a repeated group, and otherwise makes the surplus
 optional. Two wrappers align in the same way, so each task infers its own and they are merged after.
+
+Pages may nest deeper than Python can recurse. The alignment's steps are therefore generators, which yield
+the two terms to be generalised where they would make that call.
 """
 
 from __future__ import annotations
 
 import json
-import zlib
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Container, Generator, Hashable, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from typing import TypeVar
 
-from atrium.llm.html.markup import TEXT, Block
+from atrium.llm.html.markup import TEXT, Token
 
 GROUP = "#group"
 
@@ -22,13 +25,12 @@ _LONGEST_GROUP = 3
 _ANONYMOUS = frozenset({"div", "section", "table", "tr", "td"})
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Term:
     """An element, a text or a group of a wrapper, with totals over the blocks it has matched.
 
-    ``constant`` is a hash of the text if that has always been the same, and None for a slot. ``only_page``
-    is the number of the one page that has the term, and None once two have. An element's ``chars`` and
-    ``link_chars`` are those of the terms that were summed up into it.
+    An element's label is its tag and its marks, joined by spaces. ``constant`` is a hash of the text if that has
+    always been the same, and None for a slot. ``places`` are the tokens it has matched in the page being read.
     """
 
     label: str
@@ -39,8 +41,7 @@ class Term:
     link_chars: int = 0
     optional: bool = False
     repeated: bool = False
-    only_page: int | None = 0
-    blocks: list[Block] = field(default_factory=list)
+    places: list[int] = field(default_factory=list)
 
     def __str__(self) -> str:
         body = "".join(map(str, self.children))
@@ -52,71 +53,103 @@ class Term:
         return f"({body}){quantifier}" if quantifier else body
 
     def walk(self) -> Iterator[Term]:
-        """This term and all within it."""
+        """This term and all within it, each before its children and those in page order."""
         pending = [self]
         while pending:
             yield (term := pending.pop())
-            pending += term.children
+            pending += reversed(term.children)
+
+
+Result = TypeVar("Result")
+Steps = Generator[tuple[Term, Term], None, Result]
 
 
 def dumps(wrapper: Term) -> str:
-    """A wrapper as JSON."""
+    """A wrapper as flat JSON."""
 
     def plain(term: Term) -> list:
         totals = [term.constant, term.matches, term.chars, term.link_chars, int(term.optional), int(term.repeated)]
-        return [term.label, [plain(child) for child in term.children], *totals, term.only_page]
+        return [term.label, len(term.children), *totals]
+
+    return json.dumps(list(map(plain, wrapper.walk())), separators=(",", ":"))
+
 
-    return json.dumps(plain(wrapper), separators=(",", ":"))
+def build(listed: Sequence[Sequence]) -> Term:
+    """A fresh copy of the wrapper whose :func:`dumps` has been parsed."""
+    built = []
+    for label, n_children, *totals in reversed(listed):
+        built.append(Term(label, [built.pop() for _ in range(n_children)], *totals))
+    return built[0]
 
 
 def loads(text: str) -> Term:
     """The wrapper that :func:`dumps` wrote."""
+    return build(json.loads(text))
 
-    def term(label: str, children: list, *totals) -> Term:
-        return Term(label, [term(*child) for child in children], *totals)
 
-    return term(*json.loads(text))
+def describe(tokens: Sequence[Token], shared: Container[str] | None = None, remember: bool = False) -> Term:
+    """The wrapper of a single page. Its labels keep the marks that are ``shared`` in its host, by default all.
 
-
-def describe(block: Block, remember: bool = False) -> Term:
-    """The wrapper of a single page. With ``remember``, terms keep their blocks through later alignments."""
-    blocks = [block] if remember else []
-    if block.label == TEXT:
-        return Term(TEXT, [], zlib.crc32(block.text.encode()), 1, len(block.text), block.link_chars, blocks=blocks)
-    children = [] if block.furniture else [describe(child, remember) for child in block.children]
-    if len(children) > 1:
-        children = _fold(children, lambda term: id(term) if term.label in _ANONYMOUS else _name(term))
-    return Term(block.label, children, blocks=blocks)
+    With ``remember``, terms keep the places of their tokens through later alignments.
+    """
+    built = []
+    for place in reversed(range(len(tokens))):
+        tag, marks, n_children, constant, chars, link_chars = tokens[place]
+        children = [built.pop() for _ in range(n_children)]
+        if n_children > 1:
+            children = _run(_fold(children, lambda term: id(term) if term.label in _ANONYMOUS else _name(term)))
+        label = " ".join([tag, *(mark for mark in marks if shared is None or mark in shared)]) if marks else tag
+        built.append(Term(label, children, constant, 1, chars, link_chars, places=[place] if remember else []))
+    return built[0]
 
 
 def generalise(wrapper: Term, other: Term) -> Term:
     """Widen ``wrapper`` in place to match all that ``other`` matches; ``other`` is used up."""
-    if wrapper.constant != other.constant:
-        wrapper.constant = None
-    if wrapper.only_page != other.only_page:
-        wrapper.only_page = None
-    wrapper.matches += other.matches
-    wrapper.chars += other.chars
-    wrapper.link_chars += other.link_chars
-    wrapper.optional |= other.optional
-    wrapper.repeated |= other.repeated
-    wrapper.blocks += other.blocks
-    if wrapper.children or other.children:
-        wrapper.children = _align(wrapper.children, other.children)
+    _run(_pair_off([wrapper], [other]))
     return wrapper
 
 
+def _run(steps: Steps[Result]) -> Result:
+    calls = [steps]
+    while True:
+        try:
+            ours, theirs = next(calls[-1])
+        except StopIteration as finished:
+            calls.pop()
+            if not calls:
+                return finished.value
+            continue
+        if ours.constant != theirs.constant:
+            ours.constant = None
+        ours.matches += theirs.matches
+        ours.chars += theirs.chars
+        ours.link_chars += theirs.link_chars
+        ours.optional |= theirs.optional
+        ours.repeated |= theirs.repeated
+        ours.places += theirs.places
+        if ours.children or theirs.children:
+            calls.append(_align(ours, theirs))
+
+
+def _pair_off(left: list[Term], right: list[Term]) -> Steps[None]:
+    yield from zip(left, right)
+
+
 def _name(term: Term) -> Hashable:
     return tuple(map(_name, term.children)) if term.label == GROUP else term.label
 
 
 def _fixed_text(term: Term) -> Hashable:
     """The constants within a term, or None if it has a slot."""
-    constants = tuple(inner.constant for inner in term.walk() if inner.label == TEXT)
-    return None if None in constants else constants
+    constants = []
+    for text in (inner for inner in term.walk() if inner.label == TEXT):
+        if text.constant is None:
+            return None
+        constants.append(text.constant)
+    return tuple(constants)
 
 
-def _fold(terms: list[Term], key: Callable[[Term], Hashable]) -> list[Term]:
+def _fold(terms: list[Term], key: Callable[[Term], Hashable]) -> Steps[list[Term]]:
     """Collapse squares, terms or short groups that directly follow their like, into repeated ones."""
     for period in range(1, _LONGEST_GROUP + 1):
         if len(terms) < 2 * period:
@@ -125,8 +158,7 @@ def _fold(terms: list[Term], key: Callable[[Term], Hashable]) -> list[Term]:
         while start < len(terms):
             end = start + period
             while keys[end : end + period] == keys[start : start + period]:
-                for first, again in zip(terms[start : start + period], terms[end : end + period]):
-                    generalise(first, again)
+                yield from zip(terms[start : start + period], terms[end : end + period])
                 end += period
             if end == start + period:
                 folded.append(terms[start])
@@ -148,9 +180,11 @@ def _group_like(terms: list[Term], models: list[Term]) -> list[Term]:
     return terms
 
 
-def _align(left: list[Term], right: list[Term]) -> list[Term]:
+def _align(wrapper: Term, other: Term) -> Steps[None]:
+    left, right = wrapper.children, other.children
     if list(map(_name, left)) == list(map(_name, right)):
-        return [generalise(a, b) for a, b in zip(left, right)]
+        yield from zip(left, right)
+        return
 
     landmarks = set.intersection(*({_fixed_text(t) for t in side if t.label in _ANONYMOUS} for side in (left, right)))
 
@@ -161,19 +195,24 @@ def _align(left: list[Term], right: list[Term]) -> list[Term]:
         fixed = _fixed_text(term)
         return term.label, fixed if fixed and fixed in landmarks else frozenset(map(_name, term.children))
 
-    left, right = _fold(left, outline), _fold(right, outline)
-    return _interleave(_group_like(left, right), _group_like(right, left), [outline, _name])
+    left = yield from _fold(left, outline)
+    right = yield from _fold(right, outline)
+    wrapper.children = yield from _interleave(_group_like(left, right), _group_like(right, left), [outline, _name])
 
 
-def _interleave(left: list[Term], right: list[Term], keys: list[Callable[[Term], Hashable]]) -> list[Term]:
+def _interleave(left: list[Term], right: list[Term], keys: list[Callable[[Term], Hashable]]) -> Steps[list[Term]]:
     """Pair terms by the first key, what lies between by the next, and make the rest optional."""
     if not (left and right and keys):
         for term in left + right:
             term.optional = True
         return left + right
     merged: list[Term] = []
-    matcher = SequenceMatcher(None, [keys[0](term) for term in left], [keys[0](term) for term in right])
+    matcher = SequenceMatcher(None, list(map(keys[0], left)), list(map(keys[0], right)), autojunk=False)
     for outcome, left_start, left_end, right_start, right_end in matcher.get_opcodes():
         ours, theirs = left[left_start:left_end], right[right_start:right_end]
-        merged += map(generalise, ours, theirs) if outcome == "equal" else _interleave(ours, theirs, keys[1:])
+        if outcome == "equal":
+            yield from zip(ours, theirs)
+            merged += ours
+        else:
+            merged += yield from _interleave(ours, theirs, keys[1:])
     return merged

@@ -11,8 +11,8 @@ import pytest
 from atrium.llm import queries
 from atrium.llm.html import wrappers
 from atrium.llm.html.article import main_text
-from atrium.llm.html.extraction import MAX_TERMS, extract_main_text, learn_wrappers
-from atrium.llm.html.markup import parse
+from atrium.llm.html.extraction import extract_main_text, learn_wrappers
+from atrium.llm.html.markup import parse, tokens_of
 from tests.llm.corpora import bag, prose
 
 NOTICE = "This site keeps a long notice on every single page, and it is longer than some of its articles are."
@@ -30,7 +30,7 @@ LAYOUTS = {
 
 
 def inferred(*pages):
-    wrapper = reduce(wrappers.generalise, (wrappers.describe(parse(page)) for page in pages))
+    wrapper = reduce(wrappers.generalise, (wrappers.describe(tokens_of(page), shared=()) for page in pages))
     return "".join(map(str, wrappers.loads(wrappers.dumps(wrapper)).children))
 
 
@@ -56,8 +56,10 @@ def test_mismatches_become_slots_options_and_repeated_groups():
         ("<nav>never closed<article><h1>a</h1><p>b</p></article>", "a b"),
         ("<nav>menu</nav><footer>only</footer>", ""),
         ("<div>" * 5000 + "deep<nav>menu</nav>" + "</span>" * 5000, "deep"),
+        ("<div>" * 5000 + "<div><a href=/>Home</a></div><article><h1>a</h1><p>b</article><div>notice", "a b"),
+        ("<h1>a</h1>" + "<div>b" * 5000, "a" + " b" * 5000),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_broken_markup(page, expected):
     assert main_text(parse(page), None) == expected
@@ -87,7 +89,7 @@ def test_a_host_without_a_template_has_a_bounded_wrapper(spark):
     rows = [(1, "http://a.example", "".join(f"<p class=z{name}>x</p>" for name in page)) for page in names]
     pages = pages_table(spark, rows)
     (row,) = learn_wrappers(pages).collect()
-    assert len(list(wrappers.loads(row.wrapper).walk())) <= MAX_TERMS
+    assert len(list(wrappers.loads(row.wrapper).walk())) <= 3
     assert {row.text for row in extract_main_text(pages).collect()} == {" ".join("x" * 90)}
 
 
@@ -98,14 +100,14 @@ def test_a_host_of_large_pages_loses_its_notice(spark, frame, row, count):
     bodies = [frame.format("".join(row.format(f"w{key}x{line}") for line in range(count))) for key in range(9)]
     articles = [f"<h1>Title {key}</h1><p>Lead {key}</p>{body}" for key, body in enumerate(bodies)]
     texts = [f"<article>{article}<div class=xb>{NOTICE}</div></article>" for article in articles]
-    assert all(len(list(wrappers.describe(parse(text)).walk())) > MAX_TERMS for text in texts)
+    assert all(len(list(wrappers.describe(tokens_of(text)).walk())) > 400 for text in texts)
     pages = pages_table(spark, [(key, "http://a.example", text) for key, text in enumerate(texts)])
     expected = (" ".join(re.sub("<[^>]*>", " ", article).split()) for article in articles)
     assert bag(extract_main_text(pages).select("page_id", "text")) == bag(enumerate(expected))
 
 
 def test_a_large_wrapper_keeps_rare_notices_and_the_weight_of_all_text(spark):
-    rows, expected, notices = [], [], {0: "xa", 1: "xa", 2: "xa", 200: "xb", 240: "xb", 299: "xb"}
+    rows, expected, notices = [], [], {0: "xa", 1: "xa", 2: "xa", 3: "xb", 150: "xb", 299: "xb"}
     for key in range(300):
         names = ["".join(chr(97 + int(digit)) for digit in f"{key}{part}") for part in range(3)]
         notice = f"<div class={notices[key]}>{NOTICE}</div>" if key in notices else ""
@@ -115,10 +117,46 @@ def test_a_large_wrapper_keeps_rare_notices_and_the_weight_of_all_text(spark):
     pages = pages_table(spark, rows).coalesce(1).sortWithinPartitions("page_id")
     assert bag(extract_main_text(pages).select("page_id", "text")) == bag(expected)
     terms = list(wrappers.loads(learn_wrappers(pages).first().wrapper).walk())
-    assert len(terms) <= MAX_TERMS
+    assert len(terms) <= 12
     assert sum(term.chars for term in terms) == sum(len(re.sub("<[^>]*>", "", page)) for _, _, page in rows)
 
 
+# What stands around a title and two paragraphs, of which the second is given the place of ``{more}``.
+MISLEADING = [
+    "<div>{menu}</div><form><h1>{title}</h1><p>{lead}</p><p>{more}</p></form>",
+    "<div>{menu}</div><form><h2>{title}</h2><div>{lead}</div><div>{more}</div></form>",
+    "<div class=content-sidebar-wrap><div><h1>{title}</h1><p>{lead}<p>{more}</div><div class=sidebar>{noise}</div></div>",
+    "<article><h1>{title}</h1><p>{lead}</p><section id=related-work><p>{more}</p></section></article>",
+    "<article><h1>{title}</h1><section id=binary-search><h2>{lead}</h2><p>{more}</p></section></article>",
+    "<article><h1>{title}</h1><table><tr class=header><th>{lead}<tr><td>{more}</table></article>",
+    "<article><h1>{title}</h1><pre><code>{lead} <span class=hljs-comment>{more}</span></code></pre></article>",
+    "<article><header><h1>{title}</h1><p>{lead}</p></header><p>{more}</p></article>",
+    "<header>{menu}</header><div><header><h1>{title}</h1></header><div class=x><p>{lead}<p>{more}</div></div>",
+    "<article><h1>{title}</h1><p>{lead}</p><p>{notice}</p><p>{more}</p></article>",
+    "<p>{notice}</p><div>{menu}</div><h1>{title}</h1><p>{lead}</p><p>{more}</p>",
+    "<article><h1>{title}</h1><p>{lead}<p>{more}</p><div class=kommentare><p>{noise}</p></div></article>",
+    "<div class=q>{menu}</div><div class=r><h1>{title}</h1><p>{lead}<p>{more}</p><div class=s>{thread}</div></div>",
+    "<h1>{title}</h1><p>{lead}<p>{more}</p><div id=comments><p>" + "{noise} " * 30 + "</div>",
+]
+
+
+def test_the_wrapper_overrules_names_whatever_the_order_and_layout_of_the_pages(spark, sql_settings):
+    rows, expected = [], []
+    for host, layout in enumerate(MISLEADING):
+        for key in range(8):
+            sizes = {"title": 5, "lead": 20, "more": 40}
+            parts = {name: " ".join(prose(size + key, size).split()) for name, size in sizes.items()}
+            thread = "".join(f"<div class=t><b>user{key}{n}</b><p>{prose(n - key, 25)}</div>" for n in range(1 + key % 3))
+            around = {"menu": "<a href=/>Home</a> <a href=/shop>Shop</a>", "noise": prose(-key, 30), "thread": thread}
+            rows.append((100 * host + key, f"http://h{host}.example", layout.format(notice=NOTICE, **parts, **around)))
+            expected.append((rows[-1][0], " ".join(parts.values())))
+    pages, backwards = pages_table(spark, rows), pages_table(spark, rows[::-1]).repartition(5, "url")
+    assert bag(extract_main_text(pages).select("page_id", "text")) == bag(expected)
+    assert bag(learn_wrappers(backwards)) == bag(learn_wrappers(pages))
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert bag(extract_main_text(backwards).select("page_id", "text")) == bag(expected)
+
+
 def test_query_returns_each_article(spark, medium_dir):
     def article(row):
         inner = re.search("<article>(.*)</article>", row["html"], re.S)[1]
