@@ -1,19 +1,20 @@
 """Searches every document for every benchmark item, and drops the documents that leak one.
 
-The benchmark is cut into blocks of bounded size. Each block is broadcast and the corpus is scanned
-against it, so documents are searched where they lie and only the matches are written.
+Documents are searched where they lie, and only the matches are written. One scan of them serves a broadcast of up
+to ``SCAN_CHARS`` characters of the benchmark, of which a task indexes one block at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import batched, product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atrium.llm.arrays import text_chunks
+from atrium.llm.arrays import bounded_slices, text_chunks
 from atrium.llm.columns import row_key, text_or_empty, unused_name
 from atrium.llm.leaks.matching import QGramIndex, Tolerance
 from atrium.llm.sieve import without
@@ -22,32 +23,38 @@ from atrium.operators.numbering import running_total
 from atrium.sources.scratch import stage
 
 BLOCK_CHARS = 2_000_000
+SCAN_CHARS = 50_000_000
 
-_LEAKS = "key STRUCT<doc_id: LONG, tag: LONG>, item_id LONG, start LONG, end LONG, edits LONG"
+_LEAKS = "key STRUCT<doc_id: LONG, tag: LONG>, item_id LONG, start LONG, end LONG, edits LONG, by_chance BOOLEAN"
+# A task searches this many megabytes of text with one block's index before it builds the next.
+_CHUNKS_AT_ONCE = 32
 
 
-def _blocks(benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> Iterator[pa.Table]:
-    """The items in at least one block, each of at most ``block_chars`` characters and one item more."""
+def _portions(benchmark: DataFrame, scan_chars: int) -> Iterator[pa.Table]:
+    """The items in at least one portion, each of at most ``scan_chars`` characters and one item more."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_or_empty())
-    items = items.withColumn("chars", F.length("text")).where(F.col("chars") >= tolerance.min_chars)
+    items = items.withColumn("chars", F.length("text")).where("chars > 0")
     total = items.agg(F.sum("chars")).first()[0] or 0
-    if total <= block_chars:
+    if total <= scan_chars:
         yield items.toArrow()
         return
     placed = stage(running_total(items, ["item_id", F.xxhash64("text")], "chars", "reach"))
-    for start in range(0, total, block_chars):
-        yield placed.where(F.col("reach").between(start + 1, start + block_chars)).toArrow()
+    for start in range(0, total, scan_chars):
+        yield placed.where(F.col("reach").between(start + 1, start + scan_chars)).toArrow()
 
 
-def _search(docs: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:
+def _search(docs: DataFrame, items: pa.Table, tolerance: Tolerance, block_chars: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
+    blocks = list(bounded_slices(items["chars"].to_numpy(), block_chars))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, item_ids = QGramIndex(shared.value["text"].to_pylist(), tolerance), shared.value["item_id"]
-        for chunk in text_chunks(batches, limit=2**20):
-            rows, found, *spans = index.search(chunk["text"].to_pylist())
-            columns = [chunk["key"].take(rows), item_ids.combine_chunks().take(found), *spans]
-            yield pa.record_batch(columns, ["key", "item_id", "start", "end", "edits"])
+        index_of = lru_cache(1)(lambda block: QGramIndex(shared.value["text"][block].to_pylist(), tolerance))
+        for chunks in batched(text_chunks(batches, limit=2**20), _CHUNKS_AT_ONCE if len(blocks) > 1 else 1):
+            for block, chunk in product(blocks, chunks):
+                rows, found, *spans = index_of(block).search(chunk["text"].to_pylist())
+                item_ids = shared.value["item_id"][block].combine_chunks().take(found)
+                columns = [chunk["key"].take(rows), item_ids, *spans, index_of(block).by_chance[found]]
+                yield pa.record_batch(columns, ["key", "item_id", "start", "end", "edits", "by_chance"])
 
     leaks = stage(docs.select(row_key().alias("key"), text_or_empty()).mapInArrow(search, _LEAKS))
     shared.destroy()
@@ -60,25 +67,35 @@ def find_leaks(
     """Every stretch of a document that matches an item of ``benchmark (item_id, text)``.
 
     Returns the row's ``key``, which holds its ``doc_id``, then ``item_id``, ``start`` and ``end`` in code
-    points, and the ``edits`` of the closest window. Case, punctuation and spacing are ignored. Null and
-    empty texts on either side match nothing, null ids are reported as null, a repeated row or item is
-    reported once, and other columns are ignored.
+    points, the ``edits`` of the closest window, and whether so short an item may be there ``by_chance``.
+    Case, punctuation and spacing are ignored, and texts of any length are searched whole. Null and empty
+    texts and empty tables on either side match nothing, null ids are reported as null, a repeated row or
+    item is reported once, and other columns are ignored.
     """
-    by_block = [_search(docs, items, tolerance) for items in _blocks(benchmark, tolerance, block_chars)]
-    return reduce(DataFrame.unionByName, by_block).distinct()
+    scans = [_search(docs, items, tolerance, block_chars) for items in _portions(benchmark, SCAN_CHARS)]
+    return reduce(DataFrame.unionByName, scans).distinct()
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """For every row its ``doc_id``, whether it is ``contaminated``, and its ``leaks`` in order of position."""
-    spans = F.sort_array(F.collect_list(F.struct("start", "end", "item_id", "edits")))
-    by_row = find_leaks(docs, benchmark, tolerance).groupBy("key").agg(spans.alias("leaks"))
+    """For every row its ``doc_id``, whether it is ``contaminated``, and its ``leaks`` in order of position.
+
+    Matches that may be by chance are listed apart, as ``chance_matches``.
+    """
+
+    def listed(condition: str) -> Column:
+        return F.expr(f"sort_array(collect_list((start, end, item_id, edits)) FILTER (WHERE {condition}))")
+
+    found = find_leaks(docs, benchmark, tolerance).groupBy("key")
+    by_row = found.agg(listed("NOT by_chance").alias("leaks"), listed("by_chance").alias("chance_matches"))
     return lookup(docs.select(row_key().alias("key")), by_row, "key").selectExpr(
-        "key.doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks"
+        "key.doc_id",
+        "coalesce(array_size(leaks), 0) > 0 AS contaminated",
+        *(f"coalesce({name}, array()) AS {name}" for name in ("leaks", "chance_matches")),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows without any leak, unchanged."""
     key = unused_name(docs, "key")
-    leaking = find_leaks(docs, benchmark, tolerance).select(F.col("key").alias(key)).distinct()
+    leaking = find_leaks(docs, benchmark, tolerance).where("NOT by_chance").select(F.col("key").alias(key)).distinct()
     return without(docs.withColumn(key, row_key()), leaking, key).drop(key)

@@ -12,6 +12,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 
 from atrium.llm.arrays import bounded_slices, fold_windows, offsets_of, ranges, run_starts, windows_within
@@ -27,13 +28,15 @@ class Tolerance:
     """What counts as a leak: ``window`` characters of an item that occur within ``max_edits`` edits.
 
     A window may start at any character of the item. A shorter item is one window with a smaller share
-    of edits. Items under ``min_chars`` would match by chance and never leak.
+    of edits, and one under ``min_chars`` must occur exactly. If it has under ``min_bytes`` of UTF-8, it may
+    well do so by chance: it is reported as such, and contaminates nothing.
     """
 
     window: int = 64
     max_edits: int = 4
     q: int = 10
     min_chars: int = 24
+    min_bytes: int = 24
 
     def __post_init__(self) -> None:
         if self.window < self.q * (self.max_edits + 1) or self.min_chars < self.q:
@@ -91,6 +94,10 @@ class Folded:
         """The folded length of each text."""
         return np.diff(self.starts) - self.gap
 
+    def text(self, number: int) -> str:
+        """One folded text."""
+        return self.codes[self.starts[number] : self.starts[number + 1] - self.gap].tobytes().decode("utf-32-le")
+
 
 class QGramIndex:
     """The q-grams of some benchmark items. A window is known by its start in the folded items."""
@@ -114,6 +121,13 @@ class QGramIndex:
         sizes = np.bincount((self._hashes >> self._shift).view(np.int64), minlength=1 << bits)
         self._occupied, self._buckets = sizes > 0, offsets_of(sizes).astype(np.int32)
 
+        self.by_chance, self._short = np.zeros(len(items), bool), ahocorasick.Automaton()
+        for item in np.flatnonzero((lengths > 0) & (lengths < tolerance.min_chars)).tolist():
+            text = folded.text(item)
+            self._short.add_word(text, (*self._short.get(text, ()), item))
+            self.by_chance[item] = len(text.encode()) < tolerance.min_bytes
+        self._short.make_automaton()
+
     def fold(self, texts: Sequence[str]) -> Folded:
         """Texts in the form in which they are compared."""
         return Folded.of(texts, gap=self.tolerance.max_edits + 1)
@@ -184,6 +198,15 @@ class QGramIndex:
         aligned = np.stack([items, corners + entry, corners + widths + cells.argmin(axis=0), edits])
         return aligned[:, edits <= self.tolerance.edits_for(widths)]
 
+    def _quote_short_items(self, folded: Folded) -> np.ndarray:
+        """Rows as from :meth:`_align`, for the first occurrence in each text of each item too short to align."""
+        firsts = {}
+        for number, start in enumerate(folded.starts[:-1].tolist() if len(self._short) else ()):
+            for last, items in self._short.iter(folded.text(number)):
+                firsts.setdefault((number, items), start + last + 1)
+        found = [(item, end - self._widths[item], end, 0) for (_, items), end in firsts.items() for item in items]
+        return np.array(found, np.int64).reshape(-1, 4).T
+
     def search(self, texts: Sequence[str]) -> np.ndarray:
         """Rows of text, item, start, end and least edits, one column for each stretch of overlapping windows.
 
@@ -193,7 +216,7 @@ class QGramIndex:
         found = [self._regions(*hits) for hits in self._hits(folded.codes)]
         regions = np.unique(np.concatenate([np.zeros(0, np.int64), *found]))
         lots = (regions[first : first + _ALIGNMENTS_AT_ONCE] for first in range(0, len(regions), _ALIGNMENTS_AT_ONCE))
-        aligned = np.hstack([np.zeros((4, 0), np.int64), *(self._align(folded.codes, lot) for lot in lots)])
+        aligned = np.hstack([self._quote_short_items(folded), *(self._align(folded.codes, lot) for lot in lots)])
         if not aligned.size:
             return np.zeros((5, 0), np.int64)
 

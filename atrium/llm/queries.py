@@ -118,7 +118,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes the benchmark, and where, as ``item:start:end`` joined by commas."""
     found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     spans = "array_join(transform(leaks, leak -> concat_ws(':', leak.item_id, leak.start, leak.end)), ',')"
-    return found.selectExpr("doc_id", "contaminated", "bigint(size(leaks)) AS n_leaks", f"{spans} AS leaks")
+    n_leaks, n_by_chance = (f"bigint(size({name})) AS n_{name}" for name in ("leaks", "chance_matches"))
+    return found.selectExpr("doc_id", "contaminated", n_leaks, f"{spans} AS leaks", n_by_chance)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

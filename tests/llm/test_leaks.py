@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from atrium.llm import queries
 from atrium.llm.leaks import decontaminate, matching
@@ -76,16 +77,42 @@ def test_a_quote_of_one_window_is_found_wherever_it_starts(typos):
     assert list(zip(rows, edits)) == [(row, typos) for row in range(len(texts)) if typos <= 4]
 
 
-def test_spans_are_code_points_and_blocks_change_nothing(spark):
+def test_spans_are_code_points_and_blocks_change_nothing(spark, monkeypatch):
     items = [(key, prose(key, 25).rstrip(".,")) for key in range(6)]
     rows = [(1, f"😀 é!! {items[4][1].upper()}... end"), (2, items[1][1][:40]), (3, items[1][1][40:80])]
     docs, bench = documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id"), benchmark(spark, items)
-    for block_chars in (400, 10**6):
+    for block_chars, scan_chars in ((400, 10**6), (10**6, 400), (10**6, 10**6)):
+        monkeypatch.setattr(decontaminate, "SCAN_CHARS", scan_chars)
         leaks = decontaminate.find_leaks(docs, bench, block_chars=block_chars)
         spans = leaks.select("key.doc_id", "item_id", "start", "end", "edits")
         assert bag(spans) == [(1, 4, 6, 6 + len(items[4][1]), 0)]
 
 
+def test_a_benchmark_of_several_blocks_costs_one_scan(spark):
+    reads, items = spark.sparkContext.accumulator(0), [(key, prose(key, 25)) for key in range(6)]
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, items).withColumn("text", counted.asNondeterministic()("text"))
+    assert decontaminate.find_leaks(docs, benchmark(spark, items), block_chars=200).count() == 6
+    assert reads.value == 6
+
+
+def test_short_items_are_matched_exactly_and_the_shortest_only_reported(spark):
+    # The question is made up for the test.
+    question = "如果三只猫每天吃两条鱼那么一周一共要吃多少条"
+    rows = [(1, f"问：{question}？"), (2, question[:-1]), (3, "Oh yes. YES!")]
+    found = decontaminate.contamination(documents(spark, rows), benchmark(spark, [(7, question), (8, "Yes")]))
+    assert sorted(found.collect()) == [
+        (1, True, [(2, 24, 7, 0)], []),
+        (2, False, [], []),
+        (3, False, [], [(3, 6, 8, 0)]),
+    ]
+
+
 def test_odd_rows_on_both_sides(spark):
     item = prose(7, 30)
     bench = benchmark(spark, [(1, item), (1, item), (None, prose(8, 30)), (2, None), (3, ""), (4, "one")])
@@ -94,7 +121,7 @@ def test_odd_rows_on_both_sides(spark):
     docs = documents(spark, clean + leaking, ["key", "leaks", "item_id"])
     assert bag(decontaminate.drop_contaminated(docs, bench)) == bag((*row, "extra", "extra", "extra") for row in clean)
     flags = [*((key, False) for key, _ in clean), *((key, True) for key, _ in leaking)]
-    assert bag(decontaminate.contamination(docs, bench).drop("leaks")) == bag(flags)
+    assert bag(decontaminate.contamination(docs, bench).drop("leaks", "chance_matches")) == bag(flags)
     assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == docs.count()
     assert decontaminate.contamination(docs.limit(0), bench).count() == 0
 
