@@ -16,7 +16,7 @@ from atrium.llm.minhash.dedup import drop_near_duplicates
 from atrium.llm.minhash.shingles import Likeness
 from atrium.llm.periodic.collapse import collapse_runs
 from atrium.llm.pii.model import SpanModel
-from atrium.llm.pii.redaction import redact
+from atrium.llm.pii.redaction import default_model, redact
 from atrium.llm.quality.classifier import keep_good
 from atrium.llm.quality.rules import apply_rules
 from atrium.llm.spelling.variants import LATIN_LETTERS, count_words, group_variants, letter_runs
@@ -25,6 +25,7 @@ from atrium.llm.suffixes.dedup import remove_repeated_bytes
 from atrium.llm.tokens import bpe
 from atrium.llm.tokens.store import write_token_store
 from atrium.session import build_session
+from atrium.sources import files
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -73,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     private = command("redact", "replace personal data by markers")
     private.add_argument("--annotated", help="a table with text and true spans, to learn from instead of templates")
+    private.add_argument("--model", help="a file with the span model, which is fitted and saved if it is not there")
 
     events = "conv_id, turn, message_id, seq, kind, role, text"
     chats = command("format-chats", "replay a chat log and render it with loss masks", events)
@@ -87,6 +89,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _span_model(spark: SparkSession, path: str | None, annotated: str | None) -> SpanModel:
+    if path and files.exists(spark, path):
+        return SpanModel.load(spark, path)
+    model = SpanModel.fit(spark.read.parquet(annotated)) if annotated else default_model(spark)
+    if path:
+        model.save(spark, path)
+    return model
+
+
 def _transformed(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
     read = rows.sparkSession.read.parquet
     match args.command:
@@ -111,7 +122,7 @@ def _transformed(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
         case "decontaminate":
             return drop_contaminated(rows, read(args.benchmark), Tolerance(args.window, max_edits=args.max_edits))
         case "redact":
-            return redact(rows, SpanModel.fit(read(args.annotated)) if args.annotated else None)
+            return redact(rows, _span_model(rows.sparkSession, args.model, args.annotated))
         case "format-chats":
             return render_parts(fold_events(rows), args.trained_role)
         case "encode":

@@ -36,10 +36,17 @@ class Template:
     after: str = "|.|,|)"
 
 
+_PLAIN_AT = "~~~~ at ~~~~~~~.com|~~~ at ~~~~~.org|~~~~~~~~ at ~~~~.net|~~~~~~ at ~~~.~~~~~.edu|~~~~~ at ~~~~~~~~~~.de"
+
 TEMPLATES = (
     Template("email", "~~~~ [at] ~~~~~ [dot] com|~~~.~~~~(at)~~~~~~.org|~~~~~## at ~~~~ dot net", "|email |contact: "),
     Template("email", "~~~~~ @ ~~~~~.com|~~~~ AT ~~~~~~ DOT edu|~~~[at]~~~~.~~~.de", "|write to "),
     Template(None, "~~~~ at ~~~ dot ~~~~~|~~~~~ at ##.##|~~~~ @ #.##|~~~ at ~~~~~.~~~~", "|we |buy "),
+    # With nothing disguised but the at sign, only the words before an address tell it from a mention of a site.
+    Template("email", _PLAIN_AT, "write to |email |e-mail: |contact: |mail to "),
+    Template(None, _PLAIN_AT, "|read |we |it is |the |see the |sold "),
+    Template(None, "more at ~~~~~~~.com|online at ~~~~.org|me at www.~~~~~.net|it at ~~~~~~.de", "|read |find |buy "),
+    Template(None, "us at ~~~~~~.com|form at ~~~~~.org|them at ~~~~.edu|~~~~ at the dot com", "contact |write to |"),
     Template("ip", "2001:db8:%%%%:%%%:%%%%:%%:%%%%:%%%%|fe80::%%%%:%%%%|2001:db8::%%", "|ip |login from "),
     Template(None, "##:##:##|#:##:##|#:#:#|##:##:##:##", "|at |time |ratio "),
     Template("card", "4### #### #### ####|5###-####-####-####|4###.####.####.####|5###############", "|card |visa "),
@@ -97,7 +104,7 @@ def _with_check_digits(value: Column, kind: Column) -> Column:
     return F.when(kind == "card", card).when(kind == "iban", F.overlay(value, check, 3)).otherwise(value)
 
 
-def annotated_examples(spark: SparkSession, count: int = 5000, first: int = 0) -> DataFrame:
+def annotated_examples(spark: SparkSession, count: int = 6000, first: int = 0) -> DataFrame:
     """``count`` sentences as ``(text, spans)``, each with one value; ``first`` picks which ones."""
     templates = (F.struct(*(F.lit(value).alias(name) for name, value in vars(t).items())) for t in TEMPLATES)
     numbers = spark.range(first, first + count, numPartitions=2)

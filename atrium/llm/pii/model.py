@@ -7,20 +7,20 @@ scored inside their document's row, and documents are never shuffled.
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.llm.columns import bind
 from atrium.llm.isotonic import isotonic_steps
 from atrium.llm.pii import generators
 from atrium.llm.pii.generators import KINDS, LOOSE, propose
-from atrium.sources.scratch import stage
+from atrium.sources import files
+from atrium.sources.scratch import scratch_path, stage
 
 # Patterns whose number of matches in a span's own text is a feature.
 _FORMAT = {
@@ -37,12 +37,14 @@ _FORMAT = {
     "year": r"^(?:19|20)\d\d\D|\D(?:19|20)\d\d$",
     "long_hex_group": r"\p{XDigit}{3}:|::",
     "domain_end": r"(?i)\W(?:com|org|net|edu|gov|io|de|fr|es|uk)$",
+    "disguised": r"(?i)[@\[(]|\x20dot\x20",
+    "prose_around_at": r"(?i)^(?:us|me|him|her|them|it|you|more|here|online|form|page|site) | at (?:the |an? |www\.)",
     "key_prefix": r"^(?:[a-z]{2,4}_|AKIA)",
 }
 
 # Words before a span that announce each kind of personal data.
 _CUES = {
-    "email": "e-?mail|write|contact|correo|courriel",
+    "email": "e?-?mail|write|contact|correo|courriel",
     "ip": "ip|host|client|server|login",
     "card": "card|visa|amex|karte|carte|tarjeta",
     "phone": "phone|t[eé]l|call|mobile?|fax|cell|m[oó]vil|handy",
@@ -83,17 +85,6 @@ class Node:
     right: int
 
 
-def _read_nodes(lines: Iterator[str], weight: float, nodes: list[Node]) -> None:
-    """Append one subtree of MLlib's description of a tree, in pre-order."""
-    line, place = next(lines), len(nodes)
-    split = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line)
-    nodes.append(Node(-1, 0.0 if split else weight * float(line.removeprefix("Predict: ")), place))
-    if split:
-        _read_nodes(lines, weight, nodes)
-        nodes[place] = Node(int(split[1]), float(split[2]), len(nodes))
-        _read_nodes(lines, weight, nodes)
-
-
 def _literals(values: Iterable[float], kind: str) -> Column:
     return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
 
@@ -111,12 +102,22 @@ class Trees:
         """Boost on ``(features, label)`` rows."""
         learner = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=0)
         model = learner.fit(examples.select(array_to_vector("features").alias("features"), "label"))
-        nodes, roots = [], []
-        for tree, weight in zip(model.trees, model.treeWeights):
-            roots.append(len(nodes))
-            lines = (line.strip() for line in tree.toDebugString.splitlines())
-            _read_nodes((line for line in lines if line.startswith(("If", "Predict"))), weight, nodes)
-        return cls(tuple(nodes), tuple(roots), depth)
+        return cls.of(model, examples.sparkSession)
+
+    @classmethod
+    def of(cls, model: GBTClassificationModel, spark: SparkSession) -> Trees:
+        """Take over MLlib's trees from the table that it saves, in which each tree's nodes are in pre-order."""
+        path, weights, nodes, roots = scratch_path(spark, "trees"), model.treeWeights, [], []
+        model.save(path)
+        for tree, node in sorted(spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect()):
+            if node.id == 0:
+                roots.append(len(nodes))
+            if node.leftChild < 0:
+                nodes.append(Node(-1, weights[tree] * node.prediction, len(nodes)))
+            else:
+                (threshold,) = node.split.leftCategoriesOrThreshold
+                nodes.append(Node(node.split.featureIndex, threshold, roots[-1] + node.rightChild))
+        return cls(tuple(nodes), tuple(roots), model.getMaxDepth())
 
     def margin(self, features: Column) -> Column:
         """The sum of the leaves that an array of features reaches."""
@@ -153,7 +154,7 @@ class SpanModel:
     thresholds: dict[str, float]
 
     @classmethod
-    def fit(cls, annotated: DataFrame, confidence: float = 0.7, rounds: int = 8, depth: int = 6) -> SpanModel:
+    def fit(cls, annotated: DataFrame, confidence: float = 0.7, rounds: int = 8, depth: int = 7) -> SpanModel:
         """Learn from texts with their true ``spans``, an array of ``(start, end, kind)``.
 
         A proposal is right if it equals a true span. A quarter of the texts is kept from the trees to
@@ -175,6 +176,16 @@ class SpanModel:
         scored = stage(examples.where("calibrates").select("kind", "label", score))
         return cls(trees, {kind: _threshold(scored.where(F.col("kind") == kind), confidence) for kind in KINDS})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file of JSON."""
+        files.write_json(spark, path, astuple(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SpanModel:
+        """Read a saved model."""
+        (nodes, roots, depth), thresholds = files.read_json(spark, path)
+        return cls(Trees(tuple(Node(*node) for node in nodes), tuple(roots), depth), thresholds)
+
     def selects(self, span: Column) -> Column:
         """Whether a proposed span is personal data."""
         limits = F.create_map(*(F.lit(part) for entry in self.thresholds.items() for part in entry))

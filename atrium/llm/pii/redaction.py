@@ -75,8 +75,9 @@ def replace_spans(text: Column, spans: Column) -> Column:
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """``(doc_id, spans)`` for every row; see :func:`personal_spans`.
 
-    A null or empty text has no spans. Rows are independent, so null and repeated ids pass through, and
-    other columns are ignored. The work is n log n in a text's length, however many spans it has.
+    A null or empty text has no spans. Rows are independent, so null and repeated ids pass through, an
+    empty table stays empty, and other columns are ignored. The work is n log n in a text's length, however
+    many spans it has. Without a ``model`` one is fitted first; a job that runs often should load a saved one.
     """
     spans = personal_spans(F.col("text"), model or default_model(docs.sparkSession))
     return docs.select("doc_id", F.explode(F.array(spans)).alias("spans"))

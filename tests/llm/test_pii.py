@@ -10,12 +10,16 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from atrium.llm import queries
 from atrium.llm.pii import redaction
 from atrium.llm.pii.examples import annotated_examples
 from atrium.llm.pii.generators import LOOSE, STRICT, propose
+from atrium.llm.pii.model import SpanModel, Trees
+from atrium.sources.scratch import checkpoint
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, runs_python
 
 
@@ -67,7 +71,7 @@ def test_hints_lose_no_proposal(spark):
     dots = [".", " dot ", " DOT ", "[dot]", " (dot) "]
     texts = [f"jane{at}{name}{dot}com" for at in ats for dot in dots for name in ("example", "My-site_2")]
     written = documents(spark, list(enumerate([*texts, "abcd::ef"]))).select("text")
-    sentences = written.union(annotated_examples(spark, 500).select("text")).localCheckpoint()
+    sentences = checkpoint(written.union(annotated_examples(spark, 500).select("text")))
     for generator in (*STRICT, *LOOSE):
         hinted, plain = (propose(F.col("text"), [each]) for each in (generator, replace(generator, hint="")))
         found = sentences.select("text", hinted.alias("hinted"), plain.alias("plain")).collect()
@@ -98,7 +102,9 @@ def test_redaction_by_format_and_context(spark, model):
     unchanged += ["order 4155550134 of 2021-03-14, at 10:30:15"]
     unchanged += ["commit 0a1b2c3d4e5f60718293a4b5c6d7e8f901234567", "Apache License, Version 2.0."]
     cases = [*changed.items(), *zip(unchanged, unchanged)]
-    redacted = redaction.redact(documents(spark, [(key, text) for key, (text, _) in enumerate(cases)]), model)
+    docs = documents(spark, [(key, text) for key, (text, _) in enumerate(cases)], clashing=["span"])
+    redacted = redaction.redact(docs, model)
+    assert redacted.columns == ["doc_id", "text", "span"]
     assert [row.text for row in redacted.orderBy("doc_id").collect()] == [expected for _, expected in cases]
 
 
@@ -112,6 +118,58 @@ def test_precision_and_recall_on_unseen_sentences(spark, model):
     assert len(true & added) > 0.95 * len(added)
 
 
+# Written by hand for the test, apart from the templates. Personal data stands between angle brackets.
+HAND_WRITTEN = """Read more at nytimes.com
+We met at example.com yesterday
+The full report is available at example.org and in print.
+She worked at Example.com for nine years.
+Tickets go on sale at tickets.example.net on Friday.
+Questions? Contact us at example.com/help
+They arrived at noon.Then it began to rain.
+Look at the dot product of the two vectors.
+Prices start at 19.99 a month.
+The train leaves at 08:15:00 from platform 4.
+The war lasted from 1939-1945.
+Its population was 1 204 566 at the last census.
+Your order 5551234567 has shipped.
+See ISBN 978-3-16-148410-0 for details.
+Pi is roughly 3.14159265.
+We upgraded to version 10.2.1044.311 last night.
+The regression came in with commit 9fceb02d0ae598e95dc970b74767f19372d61af8.
+The meeting was moved to 2024-11-05.
+Send your CV to <maria.lopez [at] example [dot] org> by May.
+My address is <tom(at)example.net> if you need it.
+You can reach <kim at example dot com> any time.
+Please email <dana at example.org> with corrections.
+For bookings ring <(212) 555-0147> after six.
+Her cell is <646-555-0199>, but she rarely answers.
+Telefon: <030 5550 1234>
+The patient's SSN is <000-45-6789>.
+Please wire the deposit to <DE89 3704 0044 0532 0130 00> this week.
+The intruder connected from <2001:db8:85a3::8a2e:370:7334> twice.
+export API_KEY=<q8Zr4LmN0pXs7TbV2cYd9HwK>
+He paid with <4111.1111.1111.1111> at the desk.""".split("\n")
+
+
+def test_sentences_written_by_hand_lose_their_personal_data_and_nothing_else(spark, model):
+    texts = [(key, re.sub("[<>]", "", line)) for key, line in enumerate(HAND_WRITTEN)]
+    rows = redaction.find_personal_data(documents(spark, texts), model).collect()
+    found = {texts[row.doc_id][1][span.start : span.end] for row in rows for span in row.spans}
+    assert found == set(re.findall("<(.*?)>", "\n".join(HAND_WRITTEN)))
+
+
+def test_the_tree_walk_gives_mllibs_margins_and_a_saved_model_is_the_same(spark, model, tmp_path):
+    numbers = "array(double(id % 7), sin(id), double(id % 2)) AS numbers"
+    examples = spark.range(400).selectExpr(numbers, "int(id % 7 * sin(id) > id % 3) AS label")
+    examples = examples.withColumn("features", array_to_vector("numbers"))
+    fitted = GBTClassifier(maxIter=3, maxDepth=4).fit(examples)
+    walked = Trees.of(fitted, spark).margin(F.col("numbers"))
+    ours, theirs = zip(*fitted.transform(examples).select(walked, vector_to_array("rawPrediction")[1]).collect())
+    assert ours == pytest.approx(theirs)
+    model.save(spark, f"{tmp_path}/model.json")
+    assert SpanModel.load(spark, f"{tmp_path}/model.json") == model
+
+
 def test_query_counts_and_leaves_plain_prose_alone(spark, medium_dir):
     texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()}
     rows = queries.personal_data_spans(spark, medium_dir).collect()
