@@ -8,6 +8,8 @@ operator describes, extra columns pass through all stages but the last, and an e
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 import uuid
 
@@ -66,21 +68,32 @@ STAGES = [
 ]
 
 
+def _identity(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the names of the input files and of each table's size."""
+    tables = ("documents", "labels", "benchmark")
+    names = [sorted(read_table(spark, sf_dir, table).inputFiles()) for table in tables]
+    sizes = [files.sizes(spark, f"{sf_dir}/{table}.parquet") for table in tables]
+    return hashlib.sha256(json.dumps([names, sizes]).encode()).hexdigest()
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, each writing to a folder of its name under ``output_dir``.
 
-    A stage ends by naming its table and its number of rows in ``finished.json``. Another run with the same
-    ``output_dir`` takes over such stages, so new input needs a new folder; by default it gets one.
+    A stage ends by noting its table, its number of rows and a digest of the input files in ``finished.json``.
+    Another run with the same ``output_dir`` takes over such stages, and refuses to if the input is another.
     """
     docs, output_dir = read_table(spark, sf_dir, "documents"), output_dir or scratch_path(spark, "corpus")
+    source = _identity(spark, sf_dir)
     for name, apply_stage in STAGES:
         folder = f"{output_dir}/{name}"
         marker = f"{folder}/finished.json"
         if not files.exists(spark, marker):
             attempt = f"attempt-{uuid.uuid4().hex}"
             written = stage(apply_stage(spark, docs, sf_dir), f"{folder}/{attempt}")
-            files.write_json(spark, marker, {"table": attempt, "rows": written.count()})
+            files.write_json(spark, marker, {"table": attempt, "rows": written.count(), "input": source})
         finished = files.read_json(spark, marker)
+        if finished["input"] != source:
+            raise ValueError(f"{folder} was made from other input; choose a new output folder")
         logging.getLogger(__name__).info("%s left %d rows in %s", name, finished["rows"], folder)
         docs = spark.read.parquet(f"{folder}/{finished['table']}")
     return docs
