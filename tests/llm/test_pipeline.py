@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from atrium.sources.scratch import stage
-from tests.llm.corpora import edited
+from tests.llm.corpora import bag, documents, edited, prose
 
 
 def test_planted_documents_meet_their_stage(spark, small_dir):
@@ -48,6 +48,16 @@ def test_planted_documents_meet_their_stage(spark, small_dir):
     assert decoded == {key: hashlib.sha256(text.encode()).hexdigest() for key, text in texts.items()}
 
 
+def test_each_stage_takes_a_null_text_a_very_long_one_and_clashing_columns(spark, small_dir):
+    clashing = ["key", "score", "features", "copy", "spans", "ids"]
+    docs = documents(spark, [(5000, None), (5001, prose(1, 60_000))], clashing)
+    for name, apply_stage in corpus_pipeline.STAGES[:-1]:
+        kept = bag(apply_stage(spark, docs, small_dir))
+        assert set(kept) <= set(bag(docs)) if name == "quality_classifier" else kept == bag(docs)
+    encoded = corpus_pipeline.encode_tokens(spark, docs, small_dir)
+    assert bag(encoded.selectExpr("doc_id", "n_tokens > 60000")) == [(5000, False), (5001, True)]
+
+
 def test_empty_tables_run_through(spark, small_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
@@ -55,7 +65,7 @@ def test_empty_tables_run_through(spark, small_dir, tmp_path):
     assert (result.columns, result.count()) == (["doc_id", "ids", "n_tokens", "decoded_sha256"], 0)
 
 
-def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, small_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, small_dir, medium_dir, tmp_path, monkeypatch):
     started = []
 
     def keeping(name, condition):
@@ -72,3 +82,5 @@ def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, small_dir, tmp_
     monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "doc_id > 7")])
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, small_dir, str(tmp_path)).collect()) == [8, 9]
     assert started == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, medium_dir, str(tmp_path))
