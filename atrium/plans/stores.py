@@ -210,7 +210,7 @@ class _VisitFileLoader(ABC):
         self._spark = spark
         self._path = path
         schema = "file_name STRING, load STRING"
-        self._ledger = KeyedTable(spark, f"{path}/loaded_files", schema, ["file_name"], buckets=1)
+        self._ledger = KeyedTable(spark, f"{path}/loaded_files", schema, ["file_name"])
 
     def loaded_files(self) -> DataFrame:
         """The ``file_name`` of every loaded file, with the id of its ``load``."""

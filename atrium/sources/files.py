@@ -32,12 +32,25 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(target) or []]
 
 
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes in each file or folder that matches a glob pattern."""
+    system, target = _resolve(spark, pattern)
+    paths = (status.getPath() for status in system.globStatus(target) or [])
+    return {path.toString(): system.getContentSummary(path).getLength() for path in paths}
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, target = _resolve(spark, path)
     system.create(target).close()
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run has made."""
+    system, target = _resolve(spark, path)
+    system.delete(target, True)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small new file that appears whole or not at all."""
     system, target = _resolve(spark, path)

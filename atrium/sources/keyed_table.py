@@ -8,23 +8,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from atrium.sources import files
+from atrium.sources import buckets, files
+from atrium.sources.buckets import Manifest, Merge, Run
 
-BUCKETS = 16
-COMPACT_AFTER = 16
+BUCKET_BYTES = 2**26
 
 _MANIFEST = "_MANIFEST"
-
-Manifest = list[list[int]]
+# A commit may rewrite this many old bytes for each new one, which is more than keeping up takes.
+_REWRITES_PER_BYTE = 8
+# A read of up to this many groups skips to their pages; a larger one reads their buckets.
+_LISTED_GROUPS = 2_000
+_PAGE_ROWS = 128
+# Up to this share of one bucket, reading the whole table costs less than finding out what to skip.
+_NOT_WORTH_SKIPPING = 1 / 16
 
 
 class KeyedTable:
     """Numbered versions of a table, each a folder of changed rows with a subfolder for each bucket.
 
-    Rows are hashed to ``buckets`` by the key columns ``bucket_by``, by default all; the number is fixed
-    by the first commit. A read opens only the buckets it needs, and a bucket is rewritten whole only
-    when it has gathered ``COMPACT_AFTER`` changes. A version's manifest, which lists the versions that
-    make up each bucket, is written last: a stop leaves the old table or the new one.
+    A table starts as one bucket, and a bucket splits when it outgrows ``bucket_bytes``. Rows that are equal in the
+    key columns ``bucket_by``, by default all, stay together as long as they fit in one. Files are sorted by a hash
+    of those columns, so the range that Parquet records for each file and page lets a read skip to its keys.
+
+    Small runs of a bucket are merged with their like, and each commit does only as much of that as is in proportion
+    to its own size. A version's manifest, which lists the runs, is written last: a stop leaves the old table or
+    the new one.
     """
 
     def __init__(
@@ -34,15 +42,15 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         bucket_by: Sequence[str] | None = None,
-        buckets: int = BUCKETS,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._bucket_by = list(bucket_by or keys)
-        self._first_buckets = buckets
-        self._stored_schema = StructType.fromDDL(f"{schema}, _version BIGINT, _deleted BOOLEAN")
-        self.columns = self._stored_schema.names[:-2]
+        self._bucket_bytes = bucket_bytes
+        self._stored_schema = StructType.fromDDL(f"{schema}, _version BIGINT, _deleted BOOLEAN, _group BIGINT")
+        self.columns = self._stored_schema.names[:-3]
 
     def version(self) -> int:
         """The newest committed version, or -1 before the first."""
@@ -57,20 +65,21 @@ class KeyedTable:
     ) -> DataFrame:
         """The rows as of a version, by default the newest.
 
-        ``matching`` is a table of key columns that include ``bucket_by``; only its buckets are opened.
+        ``matching`` is a table of key columns that include ``bucket_by``; only its buckets or pages are read.
         ``where`` is a condition on key columns that the scan can skip files by.
         """
-        manifest = self._manifest(self.version() if version is None else version)
-        buckets = range(len(manifest))
-        if matching is not None and any(manifest):
-            buckets = matching.agg(F.collect_set(self._bucket(manifest))).first()[0]
-        log = self._log(manifest, buckets)
-        if where is not None:
-            log = log.where(where)
-        if matching is not None:
-            log = log.join(matching, matching.columns, "left_semi")
-        changed = any(len(manifest[bucket]) > 1 for bucket in buckets)
-        return (self._newest(log) if changed else log).where("NOT _deleted").selectExpr(*self.columns)
+        manifest, wanted = self._manifest(self.version() if version is None else version), F.lit(True)
+        stored_bytes = sum(map(buckets.size, manifest.values()))
+        if matching is not None and stored_bytes > _NOT_WORTH_SKIPPING * self._bucket_bytes:
+            manifest, wanted = self._narrowed(manifest, matching)
+
+        def log(changed: bool) -> DataFrame:
+            rows = self._log(run for runs in manifest.values() if (len(runs) > 1) == changed for run in runs)
+            rows = rows.where(wanted if where is None else wanted & where)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        current = log(changed=False).unionByName(self._newest(log(changed=True)))
+        return current.where("NOT _deleted").selectExpr(*self.columns)
 
     def commit(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
@@ -85,23 +94,18 @@ class KeyedTable:
         if version not in (newest, newest + 1):
             raise ValueError(f"{self.path} is at version {newest} and cannot take version {version}")
 
-        stamp, manifest, folder = f"{version}L AS _version", self._manifest(version - 1), self._folder(version)
+        stamp, manifest, folder = f"{version}L AS _version", self._manifest(version - 1), f"v{version:09d}"
         rows = upserts.selectExpr(*self.columns, stamp, "false AS _deleted")
         if deletes is not None:
             gone = deletes.selectExpr(*self.keys, stamp, "true AS _deleted")
             rows = rows.unionByName(gone, allowMissingColumns=True)
-        due = [bucket for bucket, versions in enumerate(manifest) if len(versions) >= COMPACT_AFTER]
-        if due:
-            merged = self._newest(self._log(manifest, due).unionByName(rows))
-            rows = merged.where(~(F.col("_deleted") & self._bucket(manifest).isin(due)))
-
-        placed = rows.to(self._stored_schema).withColumn("bucket", self._bucket(manifest))
-        placed.hint("rebalance", "bucket").write.parquet(folder, mode="overwrite", partitionBy="bucket")
-        for bucket in due:
-            manifest[bucket] = []
-        for written in files.matches(self.spark, f"{folder}/bucket=*"):
-            manifest[int(written.rpartition("=")[2])].append(version)
-        files.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
+        added = self._write(rows.withColumn("_group", self._hash(self._bucket_by)), manifest, folder)
+        for bucket, run in added.items():
+            manifest[bucket].append(run)
+        budget = _REWRITES_PER_BYTE * buckets.size(added.values())
+        if merges := buckets.plan_merges(manifest, self._bucket_bytes, budget):
+            manifest = self._merged(manifest, merges, f"m{version:09d}")
+        files.write_json(self.spark, f"{self.path}/{folder}/{_MANIFEST}", manifest)
 
     def add(self, counts: DataFrame, version: int, where: Column | None = None) -> None:
         """Commit ``version`` as the one before it plus ``counts``, summing all non-key columns.
@@ -115,20 +119,52 @@ class KeyedTable:
             counts = counts.unionByName(stored).groupBy(*self.keys).agg(*sums)
         self.commit(counts, version=version)
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/v{version:09d}"
-
     def _manifest(self, version: int) -> Manifest:
         if version < 0:
-            return [[] for _ in range(self._first_buckets)]
-        return files.read_json(self.spark, f"{self._folder(version)}/{_MANIFEST}")
-
-    def _bucket(self, manifest: Manifest) -> Column:
-        stored_keys = (F.col(name).cast(self._stored_schema[name].dataType) for name in self._bucket_by)
-        return F.pmod(F.xxhash64(*stored_keys), F.lit(len(manifest)))
-
-    def _log(self, manifest: Manifest, buckets: Iterable[int]) -> DataFrame:
-        folders = [f"{self._folder(version)}/bucket={bucket}" for bucket in buckets for version in manifest[bucket]]
+            return {1: []}
+        listed = files.read_json(self.spark, f"{self.path}/v{version:09d}/{_MANIFEST}")
+        return {int(bucket): [Run(*run) for run in runs] for bucket, runs in listed.items()}
+
+    def _hash(self, names: Sequence[str]) -> Column:
+        return buckets.half_hash(F.col(name).cast(self._stored_schema[name].dataType) for name in names)
+
+    def _bucket(self, among: Iterable[int]) -> Column:
+        return buckets.bucket_of(F.col("_group"), self._hash(self.keys), among)
+
+    def _narrowed(self, manifest: Manifest, matching: DataFrame) -> tuple[Manifest, Column]:
+        """The buckets that may hold matching rows, and a condition on those rows if they are of few groups."""
+        home = buckets.bucket_of(F.col("_group"), F.lit(0), set(map(buckets.group_bucket, manifest)))
+        groups = matching.select(self._hash(self._bucket_by).alias("_group")).withColumn("home", home)
+        few = dict(groups.distinct().take(_LISTED_GROUPS + 1))
+        if len(few) <= _LISTED_GROUPS:
+            homes, wanted = set(few.values()), F.expr(buckets.among("_group", sorted(few)))
+        else:
+            homes, wanted = set(groups.agg(F.collect_set("home")).first()[0]), F.lit(True)
+        return {bucket: runs for bucket, runs in manifest.items() if buckets.group_bucket(bucket) in homes}, wanted
+
+    def _write(self, rows: DataFrame, into: Iterable[int], folder: str) -> dict[int, Run]:
+        placed = rows.to(self._stored_schema).withColumn("bucket", self._bucket(into))
+        writer = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "_group").write
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(f"{self.path}/{folder}", mode="overwrite", partitionBy="bucket")
+        sizes = files.sizes(self.spark, f"{self.path}/{folder}/bucket=*")
+        written = {int(path.rpartition("=")[2]): n_bytes for path, n_bytes in sizes.items()}
+        return {bucket: Run(f"{folder}/bucket={bucket}", n_bytes) for bucket, n_bytes in written.items()}
+
+    def _merged(self, manifest: Manifest, merges: list[Merge], folder: str) -> Manifest:
+        rows = self._newest(self._log(run for merge in merges for run in manifest[merge.bucket][merge.first :]))
+        # A delete can be forgotten only where no older run is left.
+        if whole := [merge.bucket for merge in merges if merge.first == 0]:
+            rows = rows.where(~F.col("_deleted") | self._bucket(whole).isNull())
+        written = self._write(rows, (part for merge in merges for part in merge.parts), folder)
+        manifest = dict(manifest)
+        for merge in merges:
+            older = manifest.pop(merge.bucket)[: merge.first]
+            manifest |= {part: [*older, written[part]] if part in written else older for part in merge.parts}
+        return manifest
+
+    def _log(self, runs: Iterable[Run]) -> DataFrame:
+        folders = [f"{self.path}/{run.folder}" for run in runs]
         log = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", True).parquet(*folders)
         return log if folders else log.limit(0)
 

@@ -20,6 +20,25 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [(value is None, value) for value in row])
 
 
+def _metric(plan, kind: str, name: str) -> int:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _metric(plan.executedPlan(), kind, name)
+    if plan.nodeName().endswith("QueryStage"):
+        return _metric(plan.plan(), kind, name)
+    own, children = plan.metrics().apply(name).value() if plan.nodeName().startswith(kind) else 0, plan.children()
+    return own + sum(_metric(children.apply(number), kind, name) for number in range(children.size()))
+
+
+def rows_shuffled(collected: DataFrame) -> int:
+    """The rows that Spark shuffled when the table was collected."""
+    return _metric(collected._jdf.queryExecution().executedPlan(), "Exchange", "shuffleRecordsWritten")
+
+
+def rows_scanned(collected: DataFrame) -> int:
+    """The rows that Spark decoded from Parquet when the table was collected."""
+    return _metric(collected._jdf.queryExecution().executedPlan(), "Scan parquet", "numOutputRows")
+
+
 def run_sql(statement: str, data_dir: str, tables: tuple[str, ...] = TABLES) -> pa.Table:
     """The result of a statement over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

@@ -41,9 +41,14 @@ def small_dir() -> str:
 
 
 @pytest.fixture
-def medium_dir(sql_settings) -> str:
-    """Generated tables of 8,000 visits, enough to measure a model, with plans compiled as in production."""
+def compiled(sql_settings) -> None:
+    """Has plans compiled as in production, for tests on more than a few thousand rows."""
     sql_settings({"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"})
+
+
+@pytest.fixture
+def medium_dir(compiled) -> str:
+    """Generated tables of 8,000 visits, enough to measure a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
