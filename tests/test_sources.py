@@ -1,4 +1,4 @@
-"""Reading and writing files, and the keyed table. The corrupted lines are made up for the tests."""
+"""Reading and writing files. The corrupted lines are made up for the tests."""
 
 import csv
 from pathlib import Path
@@ -8,16 +8,14 @@ import pytest
 from atrium.operators.validation import valid_shops
 from atrium.sources import schemas
 from atrium.sources.deliveries import read_lines
-from atrium.sources.keyed_table import COMPACT_AFTER, KeyedTable
+from atrium.sources.layout import Layout
 from atrium.sources.readers import read_shops, read_table
-from atrium.sources.scratch import scratch_path
+from atrium.sources.scratch import scratch_path, scratch_root
 from atrium.sources.writers import write_csv, write_predictions
 from tests import samples
-from tests.comparing import rows
+from tests.comparing import rows, rows_shuffled
 from tests.samples import frame
 
-COUNTS = "key STRING, total BIGINT"
-
 
 @pytest.mark.parametrize("table", ["shops", "visits", "requests"])
 def test_tables_survive_a_csv_round_trip(spark, tmp_path, table):
@@ -62,41 +60,18 @@ def test_scratch_paths_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in first
 
 
-def test_keyed_table_applies_upserts_and_deletes_across_a_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=1), {}
-    assert table.read().isEmpty()
-    for version in range(COMPACT_AFTER + 2):
-        changed, deleted = f"k{version % 5}", f"k{(version + 2) % 5}"
-        table.commit(frame(spark, [(changed, version)], COUNTS), frame(spark, [(deleted,)], "key STRING"))
-        expected = {key: total for key, total in expected.items() if key != deleted} | {changed: version}
-        if version in (0, 3) or version >= COMPACT_AFTER - 1:
-            assert dict(rows(table.read())) == expected
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-
-
-def test_a_change_of_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("atrium.sources.keyed_table.COMPACT_AFTER", 2)
-    table, change = KeyedTable(spark, str(tmp_path), COUNTS, ["key"]), frame(spark, [("k7", 1)], COUNTS)
-    table.commit(frame(spark, [(f"k{number}", 1) for number in range(200)], COUNTS))
-    for version in (1, 2, 3):
-        table.add(change, version)
-    one_key = table.read(matching=change.select("key"))
-    assert rows(one_key) == [("k7", 4)]
-    (bucket,) = {Path(file).parent.name for file in one_key.inputFiles()}
-    assert {folder.name for folder in tmp_path.glob("v*[123]/bucket=*")} == {bucket}
-    assert table.read().count() == 200
-
-
-def test_a_failed_commit_leaves_the_old_table_and_a_repeated_one_counts_once(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])
-    counts = frame(spark, [("a", 1), ("b", 2)], COUNTS)
-    table.add(counts, 0)
-    with pytest.raises(Exception, match="lost"):
-        table.commit(spark.range(4).selectExpr("string(id) AS key", "if(id < 3, id, raise_error('lost')) AS total"))
-    assert rows(table.read()) == [("a", 1), ("b", 2)]
-
-    for _ in range(2):
-        table.add(counts.where("key = 'b'"), 1)
-    assert rows(table.read()) == [("a", 1), ("b", 4)]
-    with pytest.raises(ValueError, match="cannot take version 3"):
-        table.commit(counts, version=3)
+def test_tables_of_a_layout_meet_without_a_shuffle_and_go_with_it(spark):
+    def checkpoints() -> set[Path]:
+        return set(Path(scratch_root(spark).removeprefix("file:")).glob("rdd-*"))
+
+    before, numbers = checkpoints(), spark.range(100).selectExpr("id % 10 AS key", "id")
+    with Layout(spark, 3) as layout:
+        assert layout.spark.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+        table = layout.keep(layout.deal(layout.adopt(numbers), "key"))
+        totals = layout.keep_measured(table.groupBy("key").sum("id").toDF("key", "total"))
+        joined = table.join(totals, "key").groupBy("key", "total").count()
+        assert len(joined.collect()) == 10 and rows_shuffled(joined) == 0
+        released = layout.release(totals)
+    assert rows(released) == [(key, 10 * key + 450) for key in range(10)]
+    assert checkpoints() <= before
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
