@@ -1,49 +1,44 @@
 """Softmax boosting for all malls at once, as joins and aggregates over their fingerprints.
 
-Each round gives every shop new trees. A tree's root asks whether a report hears its *anchor*, one of
-the access points heard in that shop, taken in turn from the most prominent down. Below the root it
-splits freely on any feature. Only reports that hear the anchor reach a leaf that is not 0, so a round
-costs about as much as the readings do, however many shops a mall has, and its sums are still exact.
+Each round gives every shop new trees (see :mod:`atrium.models.trees`), whose anchors are taken in turn from the
+shop's most prominent access point down. They grow level by level (see :mod:`atrium.models.histograms`).
 
-A leaf holds the logarithm of its visits to the shop over those the model expected. That step minimises
-a bound on the softmax loss for all shops together (Darroch and Ratcliff, 1972).
-
-The tables are:
-
-- reports: ``row_id``, ``mall_id`` and ``cells``, a map from feature to binned value; visits add ``label``
-- classes: ``mall_id``, ``shop_id``, its ``label``, in order of id, and the mall's number of ``shops``
-- trees: ``mall_id``, ``label``, ``shops``, ``anchor``, and ``nodes``, a map from node number to split
+The visits are dealt once into *lanes*, and stay there with their margins through all rounds. A mall has one lane
+or, if it is busy, several. Histograms are summed in each lane, so a mall with one lane shuffles nothing at all,
+and a busy one only its sums and its trees. Of two sibling nodes only the smaller is counted; the histogram of the
+other is that of their parent minus this one (Ke et al., 2017). All sums are whole numbers, so neither changes a tree.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import logging
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from atrium.models import histograms, trees
+from atrium.models.trees import CHANCE, UNITS
 from atrium.operators.joins import Measured, lookup
-from atrium.session import parallelism
-from atrium.sources.scratch import checkpoint, stage
-
-# The features that every report has. All others are hashes of access points.
-LONGITUDE, LATITUDE = 0, 1
+from atrium.sources.layout import Layout
 
 _CLASS = ["mall_id", "label"]
-_TREE = [*_CLASS, "anchor"]
-_NODES = "MAP<BIGINT, STRUCT<feature: BIGINT, threshold: INT, low: DOUBLE, high: DOUBLE>>"
-# The probability of the shop ``label`` for a report.
-CHANCE = "least(exp(coalesce(margins[label], 0)) / greatest(shops + surplus, 1e-12), 1)"
-# Sums are taken in whole units of this size, so that they do not depend on the order of the rows.
-_UNITS = 2**24
+_NODE = ["tree", "node", "lane"]
+_SUMS = ("visits", "actual", "expected")
+_EVERY_LANE = "explode(transform(sequence(0L, lanes - 1), salt -> xxhash64(mall_id) ^ salt)) AS lane"
+_FEWEST_VISITS_PER_TASK = 1_000
+# Lists are gathered from rows that are already in order.
+_GATHER_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``depth`` counts the root. With ``patience``, a mall stops after that many rounds without a better
-    training error. ``smoothing`` is added to a leaf's actual and expected visits, and ``seed`` orders
-    anchors that are equally prominent.
+    """``depth`` counts the root. With ``patience``, a mall stops after that many rounds without fewer misses.
+
+    ``smoothing`` is added to a leaf's actual and expected visits, and a split must gain over ``min_gain`` in log
+    likelihood. ``seed`` orders anchors that are equally prominent. A mall gets a lane for every ``lane_visits``
+    of its visits, which bounds the work of a task and has no effect on the model.
     """
 
     rate: float = 0.1
@@ -54,155 +49,160 @@ class BoostingSettings:
     trees_per_round: int = 1
     smoothing: float = 0.1
     min_gain: float = 0.1
+    lane_visits: int = 20_000
 
     def __post_init__(self) -> None:
         if not 2 <= self.depth <= 30 or self.rounds < 1:
             raise ValueError("A mall's model needs at least one round, and a depth from 2 to 30")
 
 
-def _anchors(visits: DataFrame, classes: DataFrame, settings: BoostingSettings) -> Measured:
-    """Each shop's access points with their ``turn``. One is the more prominent the louder its readings are."""
-    cells = visits.selectExpr(*_CLASS, "explode(cells) AS (anchor, level)")
-    heard = cells.where(~F.col("anchor").isin(LONGITUDE, LATITUDE))
-    prominence = heard.groupBy(*_CLASS, "anchor").agg(F.expr("sum(bigint(pow(greatest(level, 1), 2))) AS prominence"))
+def choose_anchors(visits: DataFrame, settings: BoostingSettings) -> DataFrame:
+    """Each shop's access points with their ``turn`` of ``turns``. The louder one's readings, the earlier it comes."""
+    readings = visits.selectExpr(*_CLASS, "explode(loudness) AS (anchor, loudness)")
+    prominence = readings.groupBy(*_CLASS, "anchor").agg(F.expr("sum(loudness * loudness) AS prominence"))
     in_order = Window.partitionBy(*_CLASS).orderBy(F.desc("prominence"), F.xxhash64("anchor", F.lit(settings.seed)))
     reached = F.col("turn") <= settings.rounds * settings.trees_per_round
     turns = prominence.withColumn("turn", F.row_number().over(in_order)).where(reached)
-    counted = turns.withColumn("turns", F.max("turn").over(Window.partitionBy(*_CLASS)))
-    return Measured.of(counted.join(classes.drop("shop_id"), _CLASS))
-
-
-def _descend(reports: DataFrame, trees: Measured, levels: int) -> DataFrame:
-    """Pair each report with the trees whose anchor it hears, and add the ``node`` it reaches in ``levels`` steps."""
-    heard = reports.withColumn("anchor", F.explode(F.map_keys("cells")))
-    side = "int(coalesce(cells[nodes[node].feature] >= nodes[node].threshold, false))"
-    pairs = lookup(heard.withColumnRenamed("label", "true_label"), trees, ["mall_id", "anchor"], "inner")
-    pairs = pairs.withColumn("node", F.expr("1L"))
-    for _ in range(levels):
-        pairs = pairs.withColumn("node", F.expr(f"if(nodes[node] IS NULL, node, 2 * node + {side})"))
-    return pairs
-
-
-def _best_splits(visits: DataFrame, trees: Measured, level: int, settings: BoostingSettings) -> DataFrame:
-    """Per tree, the ``added`` splits of its nodes at ``level``. Unheard features go with the low values."""
-    reached = _descend(visits, trees, level).where(f"node >= {2**level}")
-    weighed = reached.selectExpr(
-        *_TREE, "node", "cells", "int(label = true_label) AS actual", f"bigint({CHANCE} * {_UNITS}) AS expected"
-    )
-    histogram = (
-        weighed.selectExpr("* EXCEPT (cells)", "explode(cells) AS (feature, threshold)")
-        .groupBy(*_TREE, "node", "feature", "threshold")
-        .agg(F.expr("sum(actual) AS actual"), F.expr("sum(expected) AS expected"))
-    )
-    node, sums = Window.partitionBy(*_TREE, "node"), ("actual", "expected")
-    downwards = Window.partitionBy(*_TREE, "node", "feature").orderBy(F.desc("threshold"))
-    in_node = {f"all_{name}": F.sum(F.expr(f"if(feature = {LONGITUDE}, {name}, 0)")).over(node) for name in sums}
-    above = {name: F.sum(name).over(downwards.rowsBetween(Window.unboundedPreceding, 0)) for name in sums}
-
-    below = ("all_actual - actual", "all_expected - expected")
-    sides = {"all": ("all_actual", "all_expected"), "high": sums, "low": below}
-    weight = {side: f"({actual} + {settings.smoothing}D)" for side, (actual, _) in sides.items()}
-    step = {side: f"ln({weight[side]} / (({sides[side][1]}) / {_UNITS} + {settings.smoothing}D))" for side in sides}
-    gain = f"{weight['low']} * {step['low']} + {weight['high']} * {step['high']} - {weight['all']} * {step['all']}"
-    # Of equal gains a coordinate wins, since every report has one whatever it hears.
-    merit = f"{gain} AS gain, feature IN ({LONGITUDE}, {LATITUDE}) AS is_coordinate"
-    best = (
-        histogram.withColumns(in_node)
-        .withColumns(above)
-        .groupBy(*_TREE, "node")
-        .agg(F.expr(f"max(({merit}, feature, threshold, actual, expected, all_actual, all_expected)) AS best"))
-        .selectExpr(*_TREE, "node", "best.*", f"best.gain >= {settings.min_gain}D AS pays")
-    )
-    # A tree always has a first node. If splitting it does not pay, both sides get the value of the whole.
-    low, high = (f"{settings.rate}D * if(pays, {step[side]}, {step['all']}) AS {side}" for side in ("low", "high"))
-    added = F.expr(f"map_from_entries(collect_list((node, (feature, threshold, {low}, {high})))) AS added")
-    return best.where("pays OR node = 1").groupBy(*_TREE).agg(added, F.expr("any(pays) AS growing"))
-
-
-def _grow(visits: DataFrame, anchors: Measured, number: int, settings: BoostingSettings) -> Measured:
-    """The trees of round ``number``, grown level by level while any split pays."""
-    taken = (number - 1) * settings.trees_per_round
-    roots = anchors.table.where(f"pmod(turn - 1 - {taken}, turns) < {settings.trees_per_round}")
-    bare = roots.selectExpr(*_TREE, "shops", f"CAST(map() AS {_NODES}) AS nodes")
-    growing, finished = replace(anchors, table=bare), []
-    for level in range(settings.depth - 1):
-        extended = growing.table.join(_best_splits(visits, growing, level, settings), _TREE, "left")
-        extended = extended.withColumn("nodes", F.expr("coalesce(map_concat(nodes, added), nodes)")).drop("added")
-        if level == settings.depth - 2:
-            finished.append(extended)
-            break
-        extended = checkpoint(extended)
-        finished.append(extended.where("growing IS NOT TRUE"))
-        growing = Measured.of(extended.where("growing").drop("growing"))
-        if not growing.n_rows:
-            break
-    return Measured.of(reduce(DataFrame.unionByName, finished).drop("growing"))
-
-
-def without_margins(reports: DataFrame) -> DataFrame:
-    """Reports as they are before any tree, with all shops of their mall equally likely.
-
-    ``margins`` maps a label to its margin, which is 0 for every other shop, and ``complete`` says that there
-    is no other. The softmax denominator is the mall's number of shops plus the report's ``surplus``.
-    """
-    return reports.selectExpr("*", "CAST(map() AS MAP<INT, DOUBLE>) AS margins", "0D AS surplus", "false AS complete")
-
-
-def with_margins(reports: DataFrame, trees: Measured, depth: int) -> DataFrame:
-    """Add the leaves that each report reaches to its margins; see :func:`without_margins`."""
-    leaf = "if(node % 2 = 0, nodes[node DIV 2].low, nodes[node DIV 2].high)"
-    tasks = parallelism(reports.sparkSession)
-    votes = (
-        _descend(reports.select("row_id", "mall_id", "cells").repartition(tasks, "row_id"), trees, depth - 1)
-        .groupBy("row_id", "shops", "label")
-        .agg(F.expr(f"sum(bigint({leaf} * {_UNITS})) / {_UNITS} AS margin"))
-        .groupBy("row_id", "shops")
-        .agg(F.expr("map_from_entries(sort_array(collect_list((label, margin)))) AS votes"))
-    )
-    summed = "map_zip_with(margins, votes, (_, old, new) -> coalesce(old, 0) + coalesce(new, 0))"
-    return (
-        reports.repartition(tasks, "row_id")
-        .join(votes.hint("merge"), "row_id", "left")
-        .withColumn("margins", F.expr(f"coalesce({summed}, margins)"))
-        .withColumn("surplus", F.expr("aggregate(map_values(margins), 0D, (total, margin) -> total + expm1(margin))"))
-        .withColumn("complete", F.expr("complete OR size(margins) <=> shops"))
-        .drop("votes", "shops")
-    )
+    return turns.withColumn("turns", F.max("turn").over(Window.partitionBy(*_CLASS))).drop("prominence")
 
 
-def likeliest_label() -> Column:
-    """The label with the highest margin; the lowest wins a tie."""
-    ranked = "transform(map_entries(margins), shop -> (-shop.value AS rank, shop.key AS label))"
-    first_other = "array_min(array_except(sequence(0, size(margins)), map_keys(margins)))"
-    return F.expr(f"least(array_min({ranked}), if(complete, NULL, (0D AS rank, {first_other} AS label))).label")
+class _Lanes:
+    """The visits of the malls that are still learning, with their margins, and the anchors of their shops.
+
+    A tree's nodes and histograms lie in one lane of its mall. If the mall has several, ``home`` names that one.
+    """
+
+    def __init__(self, layout: Layout, visits: DataFrame, anchors: DataFrame, settings: BoostingSettings):
+        self._layout = layout
+        self._settings = settings
+        dealt = layout.deal(layout.adopt(anchors), "lane")
+        self._anchors, seen = layout.keep_observing(dealt, "count(home) > 0 AS any_busy")
+        self._any_busy = seen["any_busy"]
+        self.visits = layout.keep(trees.without_margins(layout.deal(layout.adopt(visits), "lane")))
+
+    def grow(self, number: int) -> DataFrame:
+        """The nodes of round ``number``, grown level by level while any split pays."""
+        settings, levels = self._settings, self._settings.depth - 1
+        taken, learned = (number - 1) * settings.trees_per_round, self.visits.where("learned")
+        roots = self._anchors.where(f"pmod(turn - 1 - {taken}, turns) < {settings.trees_per_round}")
+        first_nodes = self._meet(learned, roots).selectExpr("*", "1L AS node")
+        nodes, growing = self._keep(self._split(first_nodes, histograms.OF_ROOTS, last=levels == 1))
+        grown = 1
+        while growing:
+            grown, parents = grown + 1, nodes
+            parents.createOrReplaceTempView("parents")
+            paired = self._meet(learned, self.assemble(parents).where("size(smaller) > 0"))
+            # A filter would be pushed below the walk and take a copy of it along.
+            if_smaller = f"explode(array_intersect(smaller, array({trees.walk(levels)}))) AS node"
+            added = self._split(paired.selectExpr("*", if_smaller), histograms.OF_SIBLINGS, last=grown == levels)
+            nodes, growing = self._keep(added.union(parents.selectExpr(*_NODE, "NULL", "NULL", "split")))
+            self._layout.discard(parents)
+        logging.getLogger(__name__).info("Round %d took %d passes over the visits", number, grown)
+        return nodes
+
+    def assemble(self, nodes: DataFrame, *also_by: str) -> DataFrame:
+        """One row for each tree, with the map of its ``nodes`` and the ``smaller`` sides of its newest splits."""
+        gathered = nodes.groupBy("tree", "lane", *also_by).agg(
+            F.expr("map_from_entries(sort_array(collect_list((node, split)))) AS nodes"),
+            F.expr("collect_list(smaller) AS smaller"),
+        )
+        return self._anchors.join(gathered.hint("shuffle_hash"), ["tree", "lane"])
+
+    def advance(self, nodes: DataFrame) -> None:
+        """Add a round's leaves to the margins of all visits."""
+        paired = self._meet(self.visits.select("row_id", "lane", "cells"), self.assemble(nodes))
+        self._replace_visits(trees.with_margins(self.visits, paired, self._settings.depth, ["row_id", "lane"]))
+
+    def retain(self, malls: DataFrame) -> None:
+        """Go on with the given malls only."""
+        self._replace_visits(self.visits.join(malls.selectExpr(_EVERY_LANE), "lane", "left_semi"))
+
+    def _replace_visits(self, visits: DataFrame) -> None:
+        earlier, self.visits = self.visits, self._layout.keep_measured(visits)
+        self._layout.discard(earlier)
+
+    def _keep(self, nodes: DataFrame) -> tuple[DataFrame, bool]:
+        kept, seen = self._layout.keep_observing(nodes, "count(smaller) > 0 AS growing")
+        return kept, seen["growing"]
+
+    def _meet(self, visits: DataFrame, grown: DataFrame) -> DataFrame:
+        """Pair visits with the trees whose anchor they hear. A busy mall's trees are sent to all its lanes."""
+        if self._any_busy:
+            copies = grown.where("home IS NOT NULL").selectExpr("* EXCEPT (lane)", _EVERY_LANE)
+            grown = grown.where("home IS NULL").unionByName(self._layout.deal(copies, "lane"))
+        return trees.by_anchor(visits).join(grown.hint("shuffle_hash"), ["lane", "anchor"])
+
+    def _split(self, pairs: DataFrame, of_nodes: str, last: bool) -> DataFrame:
+        """Count visits into their nodes and choose the splits. A busy mall's sums are first sent to their trees."""
+        weights = ("1L AS visits", "bigint(label = true_label) AS actual", f"ceil({CHANCE} * {UNITS}) AS expected")
+        weighed = pairs.selectExpr(*_NODE, "home", "cells", *weights)
+        counted = weighed.selectExpr("* EXCEPT (cells)", "explode(cells) AS (feature, bin)")
+        if self._any_busy:
+            in_lane = counted.where("home IS NOT NULL").groupBy(*_NODE, "home", "feature", "bin")
+            sums = in_lane.agg(*(F.sum(name).alias(name) for name in _SUMS)).withColumn("lane", F.col("home"))
+            counted = counted.where("home IS NULL").unionByName(self._layout.deal(sums, "lane"))
+        counted.createOrReplaceTempView("counted")
+        rate, smoothing, min_gain = self._settings.rate, self._settings.smoothing, self._settings.min_gain
+        return self._layout.spark.sql(histograms.best_splits(of_nodes, rate, smoothing, min_gain, last))
 
 
 def _progress(visits: DataFrame, number: int, before: DataFrame | None) -> DataFrame:
     """Each mall's ``errors`` after a round, and its ``best``: the fewest so far and the first round with them."""
-    counts = visits.withColumn("likeliest", likeliest_label()).groupBy("mall_id")
-    now = counts.agg(F.expr("count(*) AS visits"), F.expr("count_if(likeliest != label) AS errors"))
+    answer = F.when(F.size("margins") > 0, trees.likeliest_label()).otherwise(F.col("placed"))
+    counts = visits.withColumn("answer", F.when(F.col("watched"), answer)).groupBy("mall_id", "lanes")
+    errors = "count_if(watched AND (answer = true_label) IS NOT TRUE) AS errors"
+    now = counts.agg(F.expr("count_if(watched) AS visits"), F.expr(errors))
     now = now.selectExpr("*", f"{number} AS round", f"(errors, {number} AS round) AS best")
-    if before is not None:
-        earlier = before.selectExpr("mall_id", "best AS earlier")
-        now = now.join(earlier, "mall_id").withColumn("best", F.least("best", "earlier")).drop("earlier")
-    return stage(now)
-
-
-def boost(visits: DataFrame, classes: DataFrame, settings: BoostingSettings) -> tuple[DataFrame, DataFrame | None]:
-    """All trees and, where ``patience`` has them measured, each mall's training errors by round."""
-    anchors = _anchors(visits, classes, settings)
-    visits = without_margins(visits)
-    trees, curves = [], []
-    for number in range(1, settings.rounds + 1):
-        grown = _grow(visits, anchors, number, settings)
-        trees.append(grown.table.where("size(nodes) > 0"))
-        if number < settings.rounds or settings.patience:
-            visits = stage(with_margins(visits, grown, settings.depth))
-        if settings.patience:
-            curves.append(_progress(visits, number, curves[-1] if curves else None))
-        if settings.patience and settings.patience < number < settings.rounds:
-            improving = Measured.of(curves[-1].where(f"round - best.round < {settings.patience}").select("mall_id"))
-            if not improving.n_rows:
+    if before is None:
+        return now
+    earlier = before.selectExpr("mall_id", "lanes", "best AS earlier")
+    return now.join(earlier, ["mall_id", "lanes"]).withColumn("best", F.least("best", "earlier")).drop("earlier")
+
+
+def boost(
+    visits: DataFrame, anchors: DataFrame, settings: BoostingSettings, progress_path: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """All trees with their ``round`` and, with a ``patience``, each mall's misses after every round.
+
+    Trees learn from the visits that are flagged ``learned``, and misses are counted among those flagged ``watched``.
+    A visit that reaches no tree is answered with the label ``placed``. Anchors need their mall's number of ``shops``.
+    Each round's misses are written to a folder of ``progress_path`` as it ends.
+    """
+    spark = visits.sparkSession
+    sizes = visits.groupBy("mall_id").agg(F.expr("count(*) AS size"))
+    malls = Measured.of(sizes.withColumn("lanes", F.ceil(F.col("size") / settings.lane_visits)))
+    total = malls.table.agg(F.sum("size")).first()[0] or 0
+    busy_cores = min(spark.sparkContext.defaultParallelism, total // _FEWEST_VISITS_PER_TASK)
+
+    dealt = lookup(visits, malls, "mall_id").selectExpr(
+        *("row_id", "mall_id", "lanes", "cells", "label AS true_label", "learned", "watched", "placed"),
+        "xxhash64(mall_id) ^ pmod(xxhash64(row_id), lanes) AS lane",
+    )
+    rooted = lookup(anchors, malls, "mall_id").selectExpr(
+        "* EXCEPT (size)",
+        "xxhash64(mall_id, label, anchor) AS tree",
+        "xxhash64(mall_id) ^ pmod(tree, lanes) AS lane",
+        "if(lanes > 1, lane, NULL) AS home",
+    )
+    with Layout(spark, max(busy_cores, total // settings.lane_visits), _GATHER_BY_SORTING) as layout:
+        lanes, grown, folders, progress = _Lanes(layout, dealt, rooted, settings), [], [], None
+        for number in range(1, settings.rounds + 1):
+            nodes = lanes.grow(number)
+            grown.append(nodes.selectExpr("*", f"{number} AS round"))
+            if number < settings.rounds or settings.patience:
+                lanes.advance(nodes)
+            if not settings.patience:
+                continue
+            folders.append(f"{progress_path}/round-{number:04d}")
+            improving, tally = f"round - best.round < {settings.patience}", Observation()
+            progress = _progress(lanes.visits, number, progress)
+            counts = F.expr("count(*) AS malls"), F.expr(f"count_if({improving}) AS improving")
+            progress.observe(tally, *counts).write.parquet(folders[-1], mode="overwrite")
+            progress = layout.spark.read.schema(progress.schema).parquet(folders[-1])
+            if not tally.get["improving"]:
                 break
-            visits = lookup(visits, improving, "mall_id", "left_semi")
-    return reduce(DataFrame.unionByName, trees), reduce(DataFrame.unionByName, curves) if curves else None
+            if tally.get["improving"] < tally.get["malls"]:
+                lanes.retain(progress.where(improving))
+        assembled = lanes.assemble(reduce(DataFrame.union, grown), "round")
+        model = layout.release(assembled.select(*_CLASS, "shops", "anchor", "round", "nodes"))
+    return model, spark.read.schema(progress.schema).parquet(*folders).drop("lanes") if folders else None
