@@ -21,9 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.models.pair_features import CALENDAR, PairFeatures
+from atrium.models.regression import TableLogistic
+from atrium.sources.scratch import checkpoint
 
 # A node whose residuals are all equal can still show a tiny gain, which must not count as one.
 _ROUNDING_NOISE = 1e-12
+# In deeper trees each pair remembers its node, so that no pass ships the tree or walks it from the root.
+_SHALLOW = 8
 
 
 def assemble_features(numeric: Sequence[str], nominal: Mapping[str, int] | None = None) -> Column:
@@ -61,6 +65,8 @@ class BoostedTrees(Learner):
     """Gradient-boosted trees.
 
     MLlib has no leaf limit, so each leaf must hold 1/``leaves`` of the pairs, and at least ``leaf_pairs``.
+    A pass over the pairs grows as many nodes as have room for their histograms in ``histogram_megabytes``.
+    Every ``checkpoint_rounds`` rounds the margins go to shared storage, so that a lost executor costs no more.
     """
 
     rate: float = 0.1
@@ -70,6 +76,8 @@ class BoostedTrees(Learner):
     leaf_pairs: int = 20
     bins: int = 255
     seed: int = 0
+    histogram_megabytes: int = 256
+    checkpoint_rounds: int = 5
 
     model_class: ClassVar = GBTClassificationModel
 
@@ -89,6 +97,9 @@ class BoostedTrees(Learner):
         copies = -(-codes // count)
         if copies > 1:
             examples = examples.selectExpr("*", f"explode(sequence(1, {copies})) AS copy")
+        # A long fit stages its vectors, or each of its thousands of jobs would carry the plan that built the pairs.
+        if self.rounds > self.checkpoint_rounds:
+            examples = checkpoint(examples)
         return GBTClassifier(
             stepSize=self.rate,
             maxDepth=self.depth,
@@ -98,6 +109,9 @@ class BoostedTrees(Learner):
             maxIter=self.rounds,
             maxBins=max(self.bins, codes),
             seed=self.seed,
+            cacheNodeIds=self.depth > _SHALLOW,
+            checkpointInterval=self.checkpoint_rounds,
+            maxMemoryInMB=self.histogram_megabytes,
         ).fit(examples)
 
 
@@ -137,4 +151,4 @@ class Logistic(Learner):
         return model
 
 
-BY_NAME = {learner.__name__: learner for learner in (BoostedTrees, Logistic)}
+BY_NAME = {learner.__name__: learner for learner in (BoostedTrees, Logistic, TableLogistic)}

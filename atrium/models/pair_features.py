@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.defaults import STAND_INS
+from atrium.models.weights import Terms, WeightTable
 from atrium.operators import pairs
-from atrium.operators.encoding import IndicatorLayout, Vocabulary, as_mllib_vector, feature_values
+from atrium.operators.encoding import IndicatorLayout, Vocabulary, as_mllib_vector
 from atrium.operators.joins import Measured, join_except
 from atrium.operators.pairs import Circles
 from atrium.operators.popularity import WifiPopularity, shop_features, wifi_shop_shares
 from atrium.operators.readings import TOP_WIFI, with_report_features
+from atrium.operators.shop_blocks import BLOCK_SHOPS, ShopBlocks
+from atrium.operators.validation import attach_shop
 from atrium.session import concurrently
 from atrium.sources.scratch import checkpoint, stage
 from atrium.sources.writers import write_table
@@ -33,8 +35,10 @@ class FeatureSet:
     adds the candidate's rank by distance, which means the same in training and scoring only in malls
     that have no more shops than a visit has partners.
 
-    With ``indicators``, each category, weekday and hour gets a slot of its own in an indicator vector.
-    With ``id_indicators`` so does each mall, shop and access point, and the model grows with them.
+    With ``indicators``, each category, weekday and hour gets a weight of its own. With ``id_indicators`` so
+    does each mall, shop and access point, which takes a learner that keeps its weights in a table.
+
+    A mall's shops are paired in blocks of up to about ``block_shops``, which has no effect on the features.
     """
 
     top_four: bool = False
@@ -43,6 +47,7 @@ class FeatureSet:
     wifi_shares: bool = True
     indicators: bool = False
     id_indicators: bool = False
+    block_shops: int = BLOCK_SHOPS
 
     @property
     def access_points(self) -> tuple[str, ...]:
@@ -52,7 +57,7 @@ class FeatureSet:
     @property
     def report_features(self) -> tuple[str, ...]:
         """All that is taken from a report's time stamp and scan."""
-        return (*CALENDAR, *self.access_points)
+        return tuple(dict.fromkeys((*CALENDAR, *self.access_points, *self.crossed_access_points)))
 
     @property
     def strongest(self) -> str:
@@ -62,7 +67,7 @@ class FeatureSet:
     @property
     def crossed_access_points(self) -> tuple[str, ...]:
         """The access-point columns that are crossed with the candidate."""
-        return (self.strongest, "connected_wifi") if self.crossed else ()
+        return ("max_wifi", "connected_wifi") if self.crossed else ()
 
     @property
     def shares(self) -> tuple[str, ...]:
@@ -79,14 +84,15 @@ class FeatureSet:
         return (*pairs.CONTINUOUS, "rn") if self.distance_rank else pairs.CONTINUOUS
 
     @property
-    def coded_of_reports(self) -> tuple[str, ...]:
-        """The columns of a report that the vocabulary numbers."""
-        return self.access_points if self.id_indicators else ()
-
-    @property
-    def coded_of_shops(self) -> tuple[str, ...]:
-        """The columns of a shop that the vocabulary numbers."""
-        return ("category_id", "mall_id", "shop_id") if self.id_indicators else ("category_id",)
+    def terms(self) -> Terms:
+        """What a table of weights has rows for."""
+        return Terms(
+            numbers=(*self.measures, *self.shares),
+            calendar=tuple(CALENDAR) if self.indicators else (),
+            access_points=self.access_points if self.id_indicators else (),
+            shop=("category_id",) * self.indicators + ("mall_id", "shop_id") * self.id_indicators,
+            crossed=self.crossed_access_points,
+        )
 
     @property
     def indicator_vectors(self) -> tuple[str, ...]:
@@ -101,44 +107,58 @@ class FeatureSet:
 
 @dataclass(frozen=True)
 class PairFeatures:
-    """Counts and codes taken from past visits, applied alike to training and scoring pairs."""
+    """Counts and codes taken from past visits, applied alike to training and scoring pairs.
+
+    Those of a ranker whose model is a table of ``weights`` also bring each pair the weights that apply to it.
+    """
 
     feature_set: FeatureSet
     shops: DataFrame
+    blocks: ShopBlocks
     wifi: WifiPopularity
     wifi_shops: DataFrame
     vocabulary: Vocabulary
+    weights: WeightTable | None = None
 
     @classmethod
     def fit(cls, feature_set: FeatureSet, shops: DataFrame, visits: DataFrame) -> PairFeatures:
         """Learn from :meth:`FeatureSet.of_reports` visits; those flagged ``counted`` are counted."""
-        counted, coded = visits.where("counted"), feature_set.coded_of_shops
-        values = feature_values(shops, coded)
-        if feature_set.coded_of_reports:
-            values = values.union(feature_values(visits, feature_set.coded_of_reports))
-        described, wifi, wifi_shops, vocabulary = concurrently(
+        counted = visits.where("counted")
+
+        def count_by_block() -> tuple[ShopBlocks, DataFrame]:
+            blocks, shares = concurrently(
+                shops.sparkSession,
+                lambda: ShopBlocks.of(shops, feature_set.block_shops),
+                lambda: wifi_shop_shares(counted, {name: name for name in feature_set.access_points}),
+            )
+            return blocks, stage(blocks.gather(_without_stand_ins(shares), "visits", "bssid", "kind", "ap_visits"))
+
+        described, wifi, (blocks, wifi_shops), vocabulary = concurrently(
             shops.sparkSession,
             lambda: shop_features(shops, counted),
             lambda: WifiPopularity.count(counted, feature_set.strongest),
-            lambda: stage(_shops_by_access_point(counted, feature_set)),
-            lambda: Vocabulary.of_values(values),
+            count_by_block,
+            lambda: Vocabulary.fit(shops, ["category_id"]),
         )
-        keyed = vocabulary.encode(described, coded).withColumn("shop_key", F.xxhash64("shop_id"))
-        return cls(feature_set, stage(keyed), wifi, wifi_shops, vocabulary)
+        keyed = vocabulary.encode(described, ["category_id"]).withColumn("shop_key", F.xxhash64("shop_id"))
+        return cls(feature_set, stage(blocks.place(keyed)), blocks, wifi, wifi_shops, vocabulary)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, feature_set: FeatureSet) -> PairFeatures:
+    def load(cls, spark: SparkSession, path: str, feature_set: FeatureSet, weighted: bool) -> PairFeatures:
         """Read what :meth:`save` wrote."""
+        shops = spark.read.parquet(f"{path}/shops")
         return cls(
             feature_set,
-            spark.read.parquet(f"{path}/shops"),
+            shops,
+            ShopBlocks.of(shops, feature_set.block_shops),
             WifiPopularity(spark.read.parquet(f"{path}/wifi_counts"), feature_set.strongest),
             spark.read.parquet(f"{path}/wifi_shops"),
             Vocabulary.load(spark, f"{path}/vocabulary"),
+            WeightTable(feature_set.terms, spark.read.parquet(f"{path}/weights")) if weighted else None,
         )
 
     def save(self, path: str) -> None:
-        """Write the count tables and the vocabulary."""
+        """Write the count tables, the vocabulary and any weights."""
         concurrently(
             self.shops.sparkSession,
             lambda: write_table(self.shops, f"{path}/shops"),
@@ -146,65 +166,75 @@ class PairFeatures:
             lambda: write_table(self.wifi_shops, f"{path}/wifi_shops"),
             lambda: self.vocabulary.save(f"{path}/vocabulary"),
         )
+        if self.weights:
+            write_table(self.weights.table, f"{path}/weights")
 
     def training_pairs(self, visits: DataFrame, circles: Circles) -> DataFrame:
         """Labelled pairs. A ``counted`` visit is left out of its own shares, lest they leak its shop."""
-        paired = pairs.training_pairs(checkpoint(self._describe(visits)), self._candidates(), circles)
+        paired = pairs.training_pairs(checkpoint(self._describe(visits)), self._candidates(), circles, "block")
         return self._complete(paired, own_visit="int(counted)", own_hit="int(counted) * label")
 
     def scoring_pairs(self, requests: DataFrame, *columns: str) -> DataFrame:
         """Valid requests paired with every shop of their mall; the named columns are carried along."""
         reports = self._describe(self.feature_set.of_reports(requests, "row_id", *columns))
-        return self._complete(pairs.candidate_pairs(reports, self._scoring_candidates))
+        return self._complete(pairs.candidate_pairs(reports, self._scoring_candidates, "block"))
 
     @cached_property
     def _scoring_candidates(self) -> Measured:
         return pairs.prepared_candidates(self._candidates())
 
+    @cached_property
+    def _crosses(self) -> dict[str, DataFrame]:
+        """For each crossed column, its weights by access point and block."""
+
+        def by_block(name: str) -> DataFrame:
+            crosses = attach_shop(_without_stand_ins(self.weights.crosses(name)), self.shops, "mall_id")
+            return stage(self.blocks.gather(crosses, "weight", "bssid"))
+
+        return {name: by_block(name) for name in self.weights.terms.crossed} if self.weights else {}
+
     def _with_indicators(self, coded: DataFrame, name: str, widths: dict[str, int]) -> DataFrame:
         if not self.feature_set.indicators:
             return coded
         layout = IndicatorLayout(widths)
         return coded.withColumn(name, as_mllib_vector(layout.sparse_vector(layout.slots(list(widths)))))
 
-    def _widths(self, features: Sequence[str]) -> dict[str, int]:
-        return {name: self.vocabulary.size(name) + 1 for name in features}
-
     def _candidates(self) -> DataFrame:
-        return self._with_indicators(self.shops, "shop_indicators", self._widths(self.feature_set.coded_of_shops))
+        if self.weights:
+            return self.weights.describe_shops(self.shops)
+        widths = {"category_id": self.vocabulary.size("category_id") + 1}
+        return self._with_indicators(self.shops, "shop_indicators", widths)
+
+    def _shared_access_points(self) -> tuple[str, ...]:
+        return self.feature_set.access_points if self.feature_set.wifi_shares else ()
 
     def _describe(self, reports: DataFrame) -> DataFrame:
-        chosen = self.feature_set
-        reports = self.vocabulary.encode(self.wifi.attach(reports), chosen.coded_of_reports)
-        for name in chosen.access_points:
-            table = self.wifi_shops.where(f"kind = '{name}'").selectExpr(
-                "mall_id", f"bssid AS {name}", f"by_shop AS {name}_by_shop", f"ap_visits AS {name}_visits"
-            )
-            reports = join_except(reports, table, ["mall_id", name], STAND_INS)
+        reports = self.wifi.attach(reports)
+        reports = self.blocks.repeat(self.weights.describe_reports(reports) if self.weights else reports)
+
+        def attach(table: DataFrame, name: str, *columns: str) -> DataFrame:
+            renamed = table.selectExpr("mall_id", "block", f"bssid AS {name}", *columns)
+            return join_except(reports, renamed, ["mall_id", "block", name], STAND_INS)
+
+        for name in self._shared_access_points():
+            counts = self.wifi_shops.where(f"kind = '{name}'")
+            reports = attach(counts, name, f"by_shop AS {name}_by_shop", f"ap_visits AS {name}_visits")
+        for name, weights in self._crosses.items():
+            reports = attach(weights, name, f"by_shop AS {name}_cross_by_shop")
         coded = reports.withColumns({f"{name}_code": F.col(name) for name in CALENDAR})
-        return self._with_indicators(coded, "report_indicators", CALENDAR | self._widths(chosen.coded_of_reports))
+        return self._with_indicators(coded, "report_indicators", CALENDAR)
 
     def _complete(self, paired: DataFrame, own_visit: str = "0", own_hit: str = "0") -> DataFrame:
-        chosen = self.feature_set
         shares = (
             f"coalesce(try_divide({name}_by_shop[shop_key] - {own_hit}, {name}_visits - {own_visit}), 0D)"
             f" AS {name}_share"
-            for name in chosen.access_points
+            for name in self._shared_access_points()
         )
-        maps = ", ".join(f"{name}_by_shop" for name in chosen.access_points)
-        paired = paired.selectExpr(f"* EXCEPT ({maps})", *shares)
-        return pairs.with_distance_rank(paired) if chosen.distance_rank else paired
+        crosses = (f"{name}_cross_by_shop[shop_key] AS {name}_cross" for name in self._crosses)
+        plain = (name for name in paired.columns if not name.endswith("_by_shop"))
+        paired = paired.selectExpr(*plain, *shares, *crosses)
+        return pairs.with_distance_rank(paired) if self.feature_set.distance_rank else paired
 
 
-def _shops_by_access_point(counted: DataFrame, feature_set: FeatureSet) -> DataFrame:
-    """Per feature, access point and mall, a map from hashed shop id to visits.
-
-    A map has no more entries than a report of that mall has candidates. It rides along with the
-    report, which spares one shuffle of the pairs for every share.
-    """
-    return (
-        wifi_shop_shares(counted, {name: name for name in feature_set.access_points})
-        .where(~F.col("bssid").isin(*STAND_INS))
-        .groupBy("bssid", "kind", "mall_id", "ap_visits")
-        .agg(F.expr("map_from_entries(collect_list((xxhash64(shop_id), visits))) AS by_shop"))
-    )
+def _without_stand_ins(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("bssid").isin(*STAND_INS))

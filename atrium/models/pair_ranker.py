@@ -15,12 +15,17 @@ from atrium.models import learners
 from atrium.models.crosses import CrossWeights
 from atrium.models.learners import Learner
 from atrium.models.pair_features import FeatureSet, PairFeatures
+from atrium.models.regression import TableLogistic
+from atrium.models.weights import WeightTable
 from atrium.operators.pairs import Circles, best_shop
 from atrium.operators.scaling import FeatureRanges
 from atrium.operators.sizing import expansion
-from atrium.session import concurrently
+from atrium.session import concurrently, tasks_for
 from atrium.sources import files
-from atrium.sources.scratch import checkpoint
+from atrium.sources.scratch import checkpoint, stage
+
+# A task of fewer pairs takes longer to start than to run, and a learner starts thousands.
+_FEWEST_PAIRS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -31,12 +36,16 @@ class RankerSettings:
     limits training to the later ones. Without it, all visits serve both ends.
     """
 
-    learner: Learner
+    learner: Learner | TableLogistic
     features: FeatureSet = FeatureSet()
     neighbours: int = NEIGHBOURS
     train_from: str | None = None
     recent_only: bool = True
 
+    def __post_init__(self) -> None:
+        if self.features.id_indicators and not isinstance(self.learner, TableLogistic):
+            raise ValueError("Indicators of ids need a learner that keeps its weights in a table")
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -74,9 +83,12 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class PairRanker:
-    """A fitted ranker. ``model`` is None if there was no negative pair; distance then decides."""
+    """A fitted ranker: an MLlib ``model``, or a table of weights among its features.
+
+    It has neither if there was no negative pair; distance then decides.
+    """
 
-    learner: Learner
+    learner: Learner | TableLogistic
     features: PairFeatures
     ranges: FeatureRanges
     model: Model | None
@@ -88,16 +100,30 @@ class PairRanker:
         return cls.fit(TrainingSet.prepare(shops, visits, settings), settings.learner)
 
     @classmethod
-    def fit(cls, training: TrainingSet, learner: Learner) -> PairRanker:
+    def fit(cls, training: TrainingSet, learner: Learner | TableLogistic) -> PairRanker:
         """Fit a ranker to all pairs of a prepared training set."""
-        (positives, count), pairs = concurrently(training.visits.sparkSession, training.size, training.pairs)
-        scaled = training.features.feature_set.measures if learner.needs_scaling else ()
-        ranker = cls(learner, training.features, FeatureRanges.fit(pairs, scaled), None)
+        spark, features, chosen = training.visits.sparkSession, training.features, training.features.feature_set
+        (positives, count), pairs = concurrently(spark, training.size, training.pairs)
         if count == positives:
-            return ranker
-        ranker = replace(ranker, model=learner.fit(ranker.vectorise(pairs).select("label", "features"), count))
-        crossed = training.features.feature_set.crossed_access_points
-        return replace(ranker, crosses=CrossWeights.fit(ranker.score_pairs(pairs), crossed)) if crossed else ranker
+            return cls(learner, features, FeatureRanges({}), None)
+        if isinstance(learner, TableLogistic):
+            # Pairs that share their weights lie side by side, and a hot access point still spreads over tasks.
+            order = ["mall_id", chosen.strongest, "row_id"]
+            needed = pairs.select(*dict.fromkeys(["label", *order, *chosen.terms.columns]))
+            pairs = stage(needed.repartitionByRange(tasks_for(spark, count), *order).sortWithinPartitions(*order))
+            ranges = FeatureRanges.fit(pairs, chosen.measures)
+            weights = WeightTable.fit(ranges.scale(pairs), chosen.terms, learner, positives, count)
+            return cls(learner, replace(features, weights=weights), ranges, None)
+
+        if chosen.crossed:
+            pairs = stage(pairs)
+        scaled = chosen.measures if learner.needs_scaling else ()
+        ranker = cls(learner, features, FeatureRanges.fit(pairs, scaled), None)
+        examples = ranker.vectorise(pairs).select("label", "features")
+        if count < _FEWEST_PAIRS_PER_TASK * spark.sparkContext.defaultParallelism:
+            examples = examples.coalesce(1 + count // _FEWEST_PAIRS_PER_TASK)
+        ranker = replace(ranker, model=learner.fit(examples, count))
+        return replace(ranker, crosses=CrossWeights.fit(ranker.score_pairs(pairs), chosen.crossed_access_points))
 
     def vectorise(self, pairs: DataFrame) -> DataFrame:
         """Add ``features``, the vector that the model sees."""
@@ -108,6 +134,8 @@ class PairRanker:
 
         The feature columns come back as the model saw them, which may be scaled.
         """
+        if self.features.weights:
+            return self.ranges.scale(pairs).withColumn("score", 1 / (1 + F.exp(-self.features.weights.margin())))
         if self.model is None:
             return pairs.withColumn("score", F.expr("1 / (1 + sqrt(distance))"))
         scored = self.model.transform(self.vectorise(pairs)).withColumn("score", vector_to_array("probability")[1])
@@ -134,6 +162,7 @@ class PairRanker:
             "ranges": self.ranges.bounds,
             "crosses": list(self.crosses.tables),
             "fitted": self.model is not None,
+            "weighted": self.features.weights is not None,
         }
         spark = self.features.shops.sparkSession
         text = spark.range(1, numPartitions=1).select(F.lit(json.dumps(description)))
@@ -149,9 +178,10 @@ class PairRanker:
         """Read a saved ranker."""
         description = json.loads(spark.read.text(f"{path}/description").first().value)
         learner = learners.BY_NAME[description["learner"]](**description["parameters"])
+        feature_set = FeatureSet(**description["features"])
         return cls(
             learner,
-            PairFeatures.load(spark, f"{path}/features", FeatureSet(**description["features"])),
+            PairFeatures.load(spark, f"{path}/features", feature_set, description["weighted"]),
             FeatureRanges({name: tuple(bounds) for name, bounds in description["ranges"].items()}),
             learner.model_class.load(f"{path}/model") if description["fitted"] else None,
             CrossWeights.load(spark, f"{path}/crosses", description["crosses"]),

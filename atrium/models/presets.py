@@ -14,33 +14,49 @@ from atrium.models.learners import BoostedTrees, Logistic
 from atrium.models.mall_classifiers import FingerprintSettings
 from atrium.models.pair_features import FeatureSet
 from atrium.models.pair_ranker import RankerSettings
+from atrium.models.regression import TableLogistic
 
 Settings = RankerSettings | FingerprintSettings
 
 HISTORY = RankerSettings(BoostedTrees(rate=0.1, depth=14, leaves=4096, rounds=200), train_from=TRAIN_FROM)
 TOP_WIFI = RankerSettings(BoostedTrees(rate=0.05, depth=30, leaves=16384, rounds=300), FeatureSet(top_four=True))
-LINEAR = RankerSettings(Logistic(c=1.0), FeatureSet(top_four=True, indicators=True, id_indicators=True))
+LINEAR = RankerSettings(TableLogistic(c=1.0), FeatureSet(top_four=True, indicators=True, id_indicators=True))
 FINGERPRINT = FingerprintSettings(boosting=BoostingSettings(rate=0.1, depth=9, rounds=60, patience=15, seed=0))
 
+# The full preset, with only those splits that a likelihood-ratio test finds significant.
+EARLY_STOPPING = replace(FINGERPRINT, boosting=replace(FINGERPRINT.boosting, min_gain=3))
+
+# Linear rankers in which crosses, and not shares, tie a scan to a shop.
+INDICATORS = replace(LINEAR, features=replace(LINEAR.features, crossed=True, wifi_shares=False))
+CROSSED_HISTORY = replace(
+    HISTORY, learner=LINEAR.learner, features=FeatureSet(crossed=True, wifi_shares=False, indicators=True)
+)
+
 _FEW_TREES = BoostedTrees(rate=0.5, depth=6, rounds=3, leaf_pairs=1)
 # Steps this long need more smoothing.
-_FEW_ROUNDS = BoostingSettings(
-    rate=0.5, depth=2, rounds=4, patience=None, trees_per_round=3, smoothing=0.3, min_gain=0.5
-)
+_FEW_ROUNDS = BoostingSettings(rate=0.4, depth=2, rounds=4, patience=None, trees_per_round=3, smoothing=0.3, min_gain=2)
 
 COMPACT_HISTORY = replace(HISTORY, learner=_FEW_TREES)
 COMPACT_TOP_WIFI = replace(TOP_WIFI, learner=_FEW_TREES)
-COMPACT_LINEAR = replace(LINEAR, features=replace(LINEAR.features, id_indicators=False))
-COMPACT_FINGERPRINT = replace(FINGERPRINT, boosting=_FEW_ROUNDS)
+COMPACT_LINEAR = RankerSettings(Logistic(c=1.0), replace(LINEAR.features, id_indicators=False))
+COMPACT_INDICATORS = replace(INDICATORS, learner=replace(INDICATORS.learner, tolerance=0.1))
+COMPACT_FINGERPRINT = replace(FINGERPRINT, boosting=_FEW_ROUNDS, signal_bins=8, position_bins=64)
 
 # For following a model round by round: the full presets' rates and rounds, with the smallest trees.
 SHALLOW_HISTORY = replace(HISTORY, learner=replace(HISTORY.learner, depth=2))
 SHALLOW_FINGERPRINT = replace(FINGERPRINT, boosting=replace(FINGERPRINT.boosting, depth=2))
 
-FULL = {"history": HISTORY, "top-wifi": TOP_WIFI, "linear": LINEAR, "fingerprint": FINGERPRINT}
+FULL = {
+    "history": HISTORY,
+    "top-wifi": TOP_WIFI,
+    "linear": LINEAR,
+    "indicators": INDICATORS,
+    "fingerprint": FINGERPRINT,
+}
 COMPACT = {
     "history": COMPACT_HISTORY,
     "top-wifi": COMPACT_TOP_WIFI,
     "linear": COMPACT_LINEAR,
+    "indicators": COMPACT_INDICATORS,
     "fingerprint": COMPACT_FINGERPRINT,
 }

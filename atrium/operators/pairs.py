@@ -68,15 +68,16 @@ class Circles:
         return cls(of_shop, of_shop.unionByName(stage(nearby)), k)
 
 
-def training_pairs(visits: DataFrame, shops: DataFrame, circles: Circles) -> DataFrame:
+def training_pairs(visits: DataFrame, shops: DataFrame, circles: Circles, *also_equal: str) -> DataFrame:
     """Pair each visit, which needs a ``row_id``, with its circle; its own shop has ``label`` 1.
 
     The negatives, with ``label`` 0, are neighbours of the true shop and not of the phone. All
     columns of ``shops`` describe the candidate, and ``distance`` runs from the phone to it.
+    A row meets only the shops that it equals in the columns ``also_equal``.
     """
     rows = visits.join(circles.of_shop, "shop_id", "left").withColumnRenamed("shop_id", "true_shop_id")
     candidates = circles.members.join(_as_candidates(shops), "shop_id")
-    return fan_out(rows.drop("mall_id"), candidates, "circle").withColumns(
+    return fan_out(rows.drop("mall_id"), candidates, "circle", *also_equal).withColumns(
         {"label": F.expr("int(shop_id = true_shop_id)"), "distance": squared_distance()}
     )
 
@@ -86,10 +87,10 @@ def prepared_candidates(shops: DataFrame) -> Measured:
     return Measured.of(_as_candidates(shops))
 
 
-def candidate_pairs(requests: DataFrame, shops: DataFrame | Measured) -> DataFrame:
+def candidate_pairs(requests: DataFrame, shops: DataFrame | Measured, *also_equal: str) -> DataFrame:
     """Pair each request with every shop of its mall, with ``distance`` from the phone to the shop."""
     candidates = shops if isinstance(shops, Measured) else prepared_candidates(shops)
-    return fan_out(requests, candidates, "mall_id").withColumn("distance", squared_distance())
+    return fan_out(requests, candidates, "mall_id", *also_equal).withColumn("distance", squared_distance())
 
 
 def _with_falling_rank(pairs: DataFrame, measure: str) -> DataFrame:
