@@ -14,7 +14,6 @@ from atrium.operators.pairs import Circles
 from atrium.operators.popularity import SHOP_COUNTS, WIFI_COUNTS, WifiPopularity, shop_features
 from atrium.operators.readings import split_labelled, stack_visits_requests, with_report_features
 from atrium.operators.scaling import FeatureRanges
-from atrium.operators.validation import attach_shop
 from atrium.session import concurrently
 from atrium.sources import schemas
 from atrium.sources.inputs import Inputs
@@ -97,11 +96,7 @@ def point_in_time_pairs(inputs: Inputs, k: int = NEIGHBOURS) -> DataFrame:
         lambda: _features(splits.number_visits(inputs.visits), *report),
         lambda: Circles.around(inputs.shops, k),
     )
-    paired = pairs.training_pairs(checkpoint(timelines.with_past_of_visits(visits)), inputs.shops, circles)
-    counts = ("mall_buy_num", "shop_buy_num", "category_id_buy_num", *WIFI_COUNTS)
-    return timelines.with_past_of_pairs(paired, attach_shop(visits, inputs.shops, "category_id")).select(
-        "row_id", "shop_id", "label", *counts, "connected_wifi_share", "max_wifi_share"
-    )
+    return timelines.pairs_with_past(visits, inputs.shops, circles)
 
 
 def _top_wifi_reports(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
