@@ -11,7 +11,7 @@ from atrium.functions.aggregates import leader
 from atrium.operators.joins import Measured, lookup
 from atrium.operators.popularity import count_by
 from atrium.operators.readings import with_strongest_wifi
-from atrium.operators.spatial import ShopIndex
+from atrium.operators.spatial import ShopIndex, with_nearest_anywhere
 from atrium.operators.validation import attach_shop
 from atrium.session import concurrently
 from atrium.sources.scratch import checkpoint
@@ -35,10 +35,8 @@ def audit_claimed_malls(requests: DataFrame, shops: DataFrame) -> DataFrame:
 
     The ``verdict`` is ``agrees``, ``differs``, or ``unknown`` if no shop is in the given mall.
     """
-    anywhere = F.lit("").alias("mall_id")
-    points = requests.select("row_id", F.col("mall_id").alias("given_mall_id"), anywhere, "longitude", "latitude")
-    found = ShopIndex(shops.withColumn("mall_id", anywhere)).with_nearest(points)
-    nearest = found.selectExpr("row_id", "given_mall_id", "inline_outer(nearest)")
+    points = requests.select("row_id", F.col("mall_id").alias("given_mall_id"), "longitude", "latitude")
+    nearest = with_nearest_anywhere(points, shops)
     malls = shops.selectExpr("mall_id AS given_mall_id", "true AS known").distinct()
     verdict = "CASE WHEN known IS NULL THEN 'unknown' WHEN given_mall_id = mall_id THEN 'agrees' ELSE 'differs' END"
     return lookup(attach_shop(nearest, shops, "mall_id"), malls, "given_mall_id").selectExpr(

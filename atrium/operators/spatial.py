@@ -1,4 +1,4 @@
-"""Exact nearest-shop search within a mall, without a row for every point and shop.
+"""Exact nearest-shop search within a mall or across all malls, without a row for every point and shop.
 
 Shops are ordered by ``(distance, shop_id)`` throughout, so the lowest id wins a tie.
 """
@@ -17,12 +17,16 @@ from atrium.operators.popularity import mall_sizes
 from atrium.sources.scratch import checkpoint, stage
 
 LISTED_SHOPS = 1024
+# Cells of under a kilometre. A power of two keeps their edges exact.
+CELLS_PER_DEGREE = 128
 
 _BRANCHES = 16
 _POINT = ("mall_id", "longitude", "latitude")
 
 # Lambdas are interpreted, and pow(d, 2), which equals d * d exactly, takes each difference only once.
 _LISTED_DISTANCES = "zip_with(xs, ys, (x, y) -> pow(longitude - x, 2) + pow(latitude - y, 2))"
+_NEAREST_LISTED = """(
+    array_min(distances) AS distance, ids[array_position(distances, array_min(distances)) - 1] AS shop_id)"""
 
 
 class ShopIndex:
@@ -51,8 +55,7 @@ class ShopIndex:
     def with_nearest(self, points: DataFrame, k: int = 1) -> DataFrame:
         """Add ``nearest``: up to ``k`` of ``(distance, shop_id)`` in order; null in unknown malls."""
         if k == 1:
-            first = "ids[array_position(distances, array_min(distances)) - 1]"
-            from_list = f"array((array_min(distances) AS distance, {first} AS shop_id))"
+            from_list = f"array({_NEAREST_LISTED})"
         else:
             shops = "zip_with(distances, ids, (away, id) -> (away AS distance, id AS shop_id))"
             from_list = f"slice(sort_array({shops}), 1, {k})"
@@ -85,6 +88,50 @@ class ShopIndex:
         return lookup(points, self._lists, "mall_id").selectExpr(*columns, f"{answer} AS {name}")
 
 
+def search_cells(
+    points: DataFrame, shops: DataFrame, per_degree: int = CELLS_PER_DEGREE, listed_shops: int = LISTED_SHOPS
+) -> DataFrame:
+    """Add ``nearest``, the ``(distance, shop_id)`` among all shops, where a point's own cell proves it, else null.
+
+    A cell lists the shops in it and in a border of half its width. The nearest of those is the nearest of all if it
+    is closer than the border's outer edge. Cells with over ``listed_shops`` spots prove nothing.
+    """
+    spots = shops.groupBy(F.col("longitude").alias("x"), F.col("latitude").alias("y")).agg(F.min("shop_id").alias("id"))
+    halves = (f"floor({axis} * {2 * per_degree})" for axis in "xy")
+    east, north = (f"explode(array(shiftright({half} - 1, 1), shiftright({half} + 1, 1)))" for half in halves)
+    bordered = checkpoint(spots.selectExpr("*", f"{east} AS east").selectExpr("*", f"{north} AS north"))
+    crowded = bordered.groupBy("east", "north").count().where(f"count > {listed_shops}")
+    cells = (
+        lookup(bordered, crowded, ["east", "north"], "left_anti")
+        .groupBy("east", "north")
+        .agg(F.expr("sort_array(collect_list((id, x, y))) AS shops"))
+        .selectExpr("east", "north", "shops.id AS ids", "shops.x AS xs", "shops.y AS ys")
+    )
+    axes = {"east": "longitude", "north": "latitude"}
+    placed = points.selectExpr("*", *(f"floor({axis} * {per_degree}) AS {cell}" for cell, axis in axes.items()))
+    to_edges = ", ".join(
+        f"{axis} - ({cell} - 0.5D) / {per_degree}, ({cell} + 1.5D) / {per_degree} - {axis}"
+        for cell, axis in axes.items()
+    )
+    proven = f"distances -> if(array_min(distances) < pow(least({to_edges}), 2), {_NEAREST_LISTED}, NULL)"
+    nearest = f"transform(array({_LISTED_DISTANCES}), {proven})[0] AS nearest"
+    return lookup(placed, cells, list(axes)).selectExpr(*points.columns, nearest)
+
+
+def with_nearest_anywhere(points: DataFrame, shops: DataFrame, **cell_options: int) -> DataFrame:
+    """Add the ``distance`` and ``shop_id`` of the nearest shop in any mall; both are null without shops.
+
+    Most points are answered by :func:`search_cells`. Only the others, such as stray fixes, walk a tree of all shops.
+    """
+    searched = stage(search_cells(points, shops, **cell_options))
+    found, left_over = searched.where("nearest IS NOT NULL"), searched.where("nearest IS NULL").drop("nearest")
+    if not left_over.isEmpty():
+        index = ShopIndex(shops.withColumn("mall_id", F.lit("")))
+        carried = left_over.selectExpr("struct(*) AS point", "'' AS mall_id", "longitude", "latitude")
+        found = found.unionByName(index.with_nearest(carried).selectExpr("point.*", "get(nearest, 0) AS nearest"))
+    return found.select(*points.columns, "nearest.distance", "nearest.shop_id")
+
+
 class _BoxTree:
     """Bounding boxes over ever longer runs of a mall's shops along a Z-curve.
 

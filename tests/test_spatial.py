@@ -5,7 +5,7 @@ import random
 import pytest
 
 from atrium.operators.neighbours import nearest_shops
-from atrium.operators.spatial import ShopIndex
+from atrium.operators.spatial import ShopIndex, search_cells, with_nearest_anywhere
 from tests.comparing import rows
 from tests.samples import frame
 
@@ -54,3 +54,24 @@ def test_rank(spark, index):
 
 def test_neighbours_are_the_same_from_tree_and_lists(shops, index):
     assert rows(nearest_shops(shops, 5, index)) == rows(nearest_shops(shops, 5))
+
+
+@pytest.mark.parametrize("cells", [{}, {"per_degree": 512, "listed_shops": 9}, {"per_degree": 1}])
+def test_the_nearest_shop_of_any_mall_is_exact_at_the_edges_of_cells(spark, shops, cells):
+    steps = [(east / 2048, north / 2048) for east in range(-20, 40, 3) for north in range(-20, 40, 4)]
+    points = frame(spark, [*POINTS, *(("claimed", *spot) for spot in steps), (None, -180.0, 90.0)], PLACE)
+
+    def nearest(x, y):
+        return min(by_distance(mall, x, y)[0] for mall in ("grid", "scattered", "small"))
+
+    assert rows(with_nearest_anywhere(points, shops, **cells)) == [(*row, *nearest(*row[1:])) for row in rows(points)]
+
+
+def test_only_stray_fixes_are_left_over_by_their_cell(small):
+    left_over = search_cells(small.requests, small.shops).where("nearest IS NULL")
+    assert 0 < left_over.count() < 0.1 * small.requests.count()
+
+
+def test_without_shops_no_point_has_a_nearest(spark, shops):
+    found = with_nearest_anywhere(frame(spark, POINTS[:1], PLACE), shops.limit(0))
+    assert rows(found) == [(*POINTS[0], None, None)]
