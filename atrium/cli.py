@@ -34,6 +34,7 @@ _JOBS = {
     "history": _RANKER_JOBS,
     "top-wifi": _RANKER_JOBS,
     "linear": _RANKER_JOBS,
+    "indicators": _RANKER_JOBS,
     "fingerprint": {"predict": locate.by_fingerprint, "validate": validate.fingerprint_models},
     "nearest": {"predict": locate.by_nearest_shop, "validate": validate.nearest_shop},
     "radio-map": {"predict": locate.by_radio_map, "validate": validate.radio_map},
@@ -64,9 +65,18 @@ _MODEL_OPTIONS = {
     "leaf_pairs": {"type": int, "help": "fewest pairs in a leaf of a ranker's tree"},
     "rounds": {"type": int, "help": "boosting rounds"},
     "patience": {"type": int, "help": "rounds without gain after which a mall's model stops"},
+    "min_gain": {"type": float, "help": "log likelihood that a split in a mall's model must gain"},
+    "validation_share": {"type": float, "help": "share of visits held back to choose each mall's best round"},
+    "signal_bins": {"type": int, "help": "quantiles of an access point's strength that trees may split at"},
+    "position_bins": {"type": int, "help": "quantiles of a coordinate that trees may split at"},
+    "lane_visits": {"type": int, "help": "visits of a mall that one task works on"},
+    "block_shops": {"type": int, "help": "shops of a mall that a report is paired with at a time"},
+    "histogram_megabytes": {"type": int, "help": "memory of a task for the histograms of a ranker's tree"},
+    "checkpoint_rounds": {"type": int, "help": "rounds of a ranker that a lost executor may cost"},
     "seed": {"type": int, "help": "seed of the tree learners"},
     "c": {"type": float, "help": "inverse strength of the logistic ranker's penalty"},
     "iterations": {"type": int, "help": "most iterations of the logistic ranker"},
+    "tolerance": {"type": float, "help": "relative gain below which the logistic ranker has converged"},
     "min_readings": {"type": int, "help": "readings an access point needs to be a feature"},
     "mall_groups": {"type": int, "help": "groups of malls whose answers are each kept through a stop"},
 }
@@ -133,6 +143,20 @@ def _tune_rounds(args: argparse.Namespace) -> None:
     write_table(experiments.loss_by_round(inputs, settings), f"{args.output}/loss_by_round").where("best").show()
 
 
+def _early_stop(args: argparse.Namespace) -> None:
+    settings = model_settings(args)
+    if not settings.boosting.patience:
+        raise SystemExit("This job needs --patience")
+    inputs = Inputs.read(_session(), args.shops, _required(args, "visits"))
+    write_table(experiments.early_stopping(inputs, args.output, settings), f"{args.output}/answers")
+
+
+def _fit_weights(args: argparse.Namespace) -> None:
+    settings = model_settings(args)
+    inputs = Inputs.read(_session(), args.shops, _required(args, "visits"))
+    experiments.indicator_weights(inputs, args.output, settings).groupBy("feature").count().show(50)
+
+
 def _check(args: argparse.Namespace) -> None:
     inputs = Inputs.read(_session(), args.shops, args.visits, args.requests)
     ingest.clean_inputs(inputs, args.output, args.strict).groupBy("source", "fault").count().show()
@@ -223,6 +247,16 @@ def build_parser() -> argparse.ArgumentParser:
     _add_paths(tuning)
     _add_model_options(tuning)
 
+    stopping = command("early-stop", _early_stop, "fit each mall's model until unseen visits stop gaining")
+    stopping.set_defaults(method="fingerprint")
+    _add_paths(stopping)
+    _add_model_options(stopping)
+
+    weighing = command("fit-weights", _fit_weights, "publish a weight for every id and cross of access point and shop")
+    weighing.set_defaults(method="indicators")
+    _add_paths(weighing)
+    _add_model_options(weighing)
+
     checking = command("check", _check, "split the inputs into clean and invalid rows")
     _add_paths(checking)
     checking.add_argument("--strict", action="store_true", help="fail on any invalid row")

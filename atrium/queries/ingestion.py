@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from atrium.defaults import NEIGHBOURS
 from atrium.operators.readings import stack_visits_requests
 from atrium.plans import ingest, locate
+from atrium.plans.backfill import VisitArchive
 from atrium.plans.stores import (
     NeighbourStore,
     PredictionStore,
@@ -123,3 +124,14 @@ def refresh_nearest_shops(
     neighbours = NeighbourStore(spark, folder, shops)
     concurrently(spark, lambda: shops.merge(delivered(spark, data_dir, "shop_lines")), neighbours.seed)
     return neighbours.refresh()
+
+
+def backfill_late_shops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """After shop deliveries, release and refile the stored visits concerned, and correct the popularity counts."""
+    inputs, folder = Inputs.from_folder(spark, data_dir, "visits"), output_folder(spark, output_dir)
+    shops = ShopStore(spark, f"{folder}/shops")
+    shops.seed(inputs.shops)
+    archive, lines = VisitArchive(spark, folder, shops), delivered(spark, data_dir, "shop_lines")
+    concurrently(spark, lambda: shops.merge(lines), lambda: archive.seed(inputs.raw_visits))
+    archive.backfill()
+    return archive.popularity()

@@ -1,4 +1,4 @@
-"""Queries that locate requests and test the models, using the compact model presets."""
+"""Queries that locate requests and test the models, mostly with the compact presets."""
 
 from __future__ import annotations
 
@@ -106,6 +106,12 @@ def mall_training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.training_curves(inputs, presets.SHALLOW_FINGERPRINT)
 
 
+def early_stop_mall_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Boost each mall's model at full settings until unseen visits stop gaining, and cut it back to its best round."""
+    inputs = Inputs.from_folder(spark, data_dir, "visits")
+    return experiments.early_stopping(inputs, output_folder(spark, output_dir), presets.EARLY_STOPPING)
+
+
 def validate_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and recall of the history ranker as a classifier of pairs, on a random split."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")
@@ -124,6 +130,12 @@ def linear_ranker_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.linear_weights(inputs)
 
 
+def fit_indicator_ranker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The converged weights of a logistic ranker in which every id and cross is a category of its own."""
+    inputs = Inputs.from_folder(spark, data_dir, "visits")
+    return experiments.indicator_weights(inputs, output_folder(spark, output_dir))
+
+
 def shortlist_candidate_shops(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -157,7 +169,7 @@ def ranker_calibration(spark: SparkSession, data_dir: str, output_dir: str | Non
 def compare_crossed_ranker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test on the held-out week whether crosses of access point and shop help the pair ranker."""
     inputs = Inputs.from_folder(spark, data_dir, "visits")
-    return experiments.compare_crosses(inputs, output_folder(spark, output_dir), presets.COMPACT_HISTORY)
+    return experiments.compare_crosses(inputs, output_folder(spark, output_dir))
 
 
 def tune_boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

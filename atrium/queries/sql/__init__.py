@@ -23,8 +23,13 @@ def defined_queries() -> list[str]:
 
 
 def definition(query: str) -> str:
-    """One statement that computes the query, led by just the terms it needs."""
-    body, needed = _text(query), []
+    """One statement that computes the query."""
+    return with_terms(_text(query))
+
+
+def with_terms(body: str) -> str:
+    """A statement led by just the terms that it needs."""
+    needed = []
     for term in reversed(_text(_TERMS).split("\n\n")):
         name = re.search(r"^(\w+) AS", term, re.MULTILINE).group(1)
         if any(re.search(rf"\b{name}\b", user) for user in (body, *needed)):

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from atrium.models import presets
 from atrium.models.boosting import BoostingSettings
 from atrium.models.mall_classifiers import FingerprintSettings, MallClassifiers
-from atrium.plans import locate, validate
+from atrium.operators.fingerprints import kept_access_points
+from atrium.operators.readings import stack_visits_requests
+from atrium.operators.split_points import best_split_points
+from atrium.plans import experiments, locate, validate
 from atrium.queries import locating
+from atrium.sources import schemas
 from atrium.sources.inputs import Inputs
-from tests.comparing import rows, vote_hits
+from tests.comparing import assert_matches_definition, rows, vote_hits
 from tests.samples import frame
 
 TWO_ROUNDS = FingerprintSettings(boosting=BoostingSettings(rate=1.0, depth=2, rounds=2, patience=None), mall_groups=1)
@@ -76,6 +80,92 @@ def test_a_busy_mall_has_one_model_whatever_the_layout_of_its_visits(spark, sql_
     assert rows(MallClassifiers.fit(visits.repartition(7), asked, TWO_ROUNDS).probabilities(asked)) == expected
 
 
+def test_trees_grown_by_subtraction_in_lanes_are_those_of_a_plain_recursion(spark):
+    draw = np.random.default_rng(1)
+    signals = np.where(draw.random((300, 3)) < 0.3, np.nan, -draw.integers(40, 52, (300, 3)))
+    shops = (np.nan_to_num(signals, nan=-41) @ [1, -1, 0.5] + draw.normal(0, 2, 300) > -22).astype(int)
+    scans = (";".join(["all|-9|", *(f"p{at}|{v:.0f}|" for at, v in enumerate(row) if v == v)]) for row in signals)
+    visits = reports(spark, [(f"s_{shop}", 0.0, scan) for shop, scan in zip(shops, scans)])
+
+    def step(members, shop):
+        return math.log(((shops[members] == shop).sum() + 0.1) / (len(members) / 2 + 0.1))
+
+    def worth(members, shop):
+        return ((shops[members] == shop).sum() + 0.1) * step(members, shop)
+
+    def leaves(members, shop, levels):
+        columns = (np.nan_to_num(signals[members, at], nan=unheard) for at in range(3) for unheard in (-99, 0))
+        splits = [(members[column < value], members[column >= value]) for column in columns for value in set(column)]
+        sides = max(splits, key=lambda sides: sum(worth(side, shop) for side in sides))
+        if not levels or sum(worth(side, shop) for side in sides) - worth(members, shop) <= 1:
+            return dict.fromkeys(members, step(members, shop))
+        return leaves(sides[0], shop, levels - 1) | leaves(sides[1], shop, levels - 1)
+
+    first, second = (leaves(np.arange(300), shop, 3) for shop in (0, 1))
+    assert len(set(first.values())) > 4
+    expected = [1 / (1 + math.exp(first[row] - second[row])) for row in range(300)]
+    for lane_visits in (1_000, 70):
+        boosting = BoostingSettings(rate=1, depth=4, rounds=1, patience=None, min_gain=1, lane_visits=lane_visits)
+        model = MallClassifiers.fit(visits, visits.limit(0), FingerprintSettings(boosting=boosting, signal_bins=128))
+        chances = rows(model.probabilities(visits).where("shop_id = 's_1'"), "row_id", "score")
+        assert [chance for _, chance in chances] == pytest.approx(expected, abs=1e-6)
+
+
+def test_shops_two_decibels_or_five_metres_apart_are_told_apart(spark):
+    spots = {"a": (120.00001, -50), "b": (120.00001, -52), "c": (120.000055, -50)}
+    cases = [(shop, x + step * 1e-6, f"p|{rssi}|") for shop, (x, rssi) in spots.items() for step in range(12)]
+    visits = reports(spark, cases)
+    predictions = MallClassifiers.fit(visits, visits.limit(0), TWO_ROUNDS).predict(visits)
+    assert rows(predictions, "row_id", "shop_id") == rows(visits, "row_id", "shop_id")
+
+
+def test_split_points_stay_exact_when_a_feature_is_cut_into_bands(odd, odd_dir):
+    kept = kept_access_points(stack_visits_requests(odd.visits, odd.requests))
+    assert_matches_definition(best_split_points(odd.visits, kept, band_visits=15), "fingerprint_split_points", odd_dir)
+
+
+def test_a_mall_that_overfits_is_cut_back_while_another_goes_on(spark, tmp_path):
+    def visits(day: int, cases: dict[tuple[str, str], int]) -> list[tuple]:
+        at = f"2017-08-{day:02d} 10:00"
+        return [("u", shop, at, 0.0, 0.0, scan) for (shop, scan), count in cases.items() for _ in range(count)]
+
+    # In the first mall, a hotspot happens to mark a few visits to b. Later it is heard in a, like everything else.
+    # The second mall's shop d has three entrances, and its trees come to one in each round.
+    entrances = {("c", "e1|-80|;e2|-80|;e3|-80|;k|-30|"): 9, ("d", "e1|-40|"): 9, ("d", "e2|-40|;k|-90|"): 6}
+    entrances["d", "e3|-40|;k|-30|"] = 4
+    history = visits(1, {("a", "p|-40|"): 30, ("a", "p|-40|;hotspot|-20|"): 5, ("b", "q|-30|"): 9} | entrances)
+    history += visits(2, {("b", "p|-40|;hotspot|-20|"): 6})
+    later = {("a", "p|-40|;hotspot|-20|"): 5, ("b", "q|-30|"): 5, ("e", "r|-30|"): 1} | entrances
+    malls = {"a": "overfits", "b": "overfits", "c": "learns", "d": "learns", "e": "new"}
+    shops = frame(spark, [(shop, None, 0.0, 0.0, 1.0, mall) for shop, mall in malls.items()], schemas.SHOPS)
+    inputs = Inputs(shops, frame(spark, history + visits(20, later) + visits(27, later), schemas.VISITS))
+    boosting = BoostingSettings(rate=1, depth=2, rounds=7, patience=2, min_gain=99)
+    answers = experiments.early_stopping(inputs, str(tmp_path), FingerprintSettings(min_readings=1, boosting=boosting))
+
+    stops = {mall: tuple(stop) for mall, *stop in rows(answers, "mall_id", "best_round", "rounds")}
+    assert stops.pop("new") == (None, None) and stops["overfits"] != stops["learns"]
+    misses = spark.read.parquet(f"{tmp_path}/runs/0/misses/*")
+    saved = MallClassifiers.load(spark, f"{tmp_path}/runs/0/model").trees.table
+    watched = answers.where(f"row_id < {len(history) + sum(later.values())}")
+    for mall, (best_round, rounds) in stops.items():
+        in_mall = F.col("mall_id") == mall
+        errors = [count for _, count in rows(misses.where(in_mall), "round", "errors")]
+        assert (best_round, rounds) == (np.argmin(errors) + 1, len(errors)) and rounds == min(7, best_round + 2)
+        assert rows(saved.where(in_mall), "max(round)") == [(best_round,)]
+        missed = (f"count_if({answer} != true_shop_id)" for answer in ("shop_id", "last_shop_id"))
+        assert rows(watched.where(in_mall), *missed) == [(min(errors), errors[-1])]
+    report = spark.read.json(f"{tmp_path}/reports/accuracy").first()
+    assert report.best_round_accuracy > report.last_round_accuracy
+
+
+def test_a_validation_share_leaves_every_shop_something_to_learn_from(small):
+    settings = FingerprintSettings(boosting=replace(TWO_ROUNDS.boosting, patience=1), validation_share=0.5)
+    model = MallClassifiers.fit(small.visits, small.requests, settings)
+    assert rows(model.classes.table, "shop_id") == rows(small.visits.select("shop_id").distinct())
+    assert rows(model.classes.table, "sum(visits)")[0][0] == pytest.approx(small.visits.count() / 2, rel=0.2)
+    assert rows(model.trees.table.groupBy("mall_id").max("round")) == rows(model.stops().drop("rounds"))
+
+
 def test_held_out_accuracy_beats_the_vote(spark, medium_dir, tmp_path):
     marked = locating.validate_fingerprint_models(spark, medium_dir, str(tmp_path))
     assert marked.where("hit").count() >= 1.15 * vote_hits(medium_dir)

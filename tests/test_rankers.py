@@ -4,9 +4,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from atrium.models import presets
-from atrium.models.pair_features import FeatureSet
+from atrium.models.pair_features import FeatureSet, PairFeatures
 from atrium.models.pair_ranker import PairRanker, TrainingSet
 from atrium.operators import splits
 from atrium.operators.pairs import CONTINUOUS
@@ -141,9 +142,10 @@ def test_loss_falls_with_the_rounds_and_is_that_of_the_models_probabilities(spar
     assert loss < curve[0].train_loss
 
 
-def test_a_ranker_with_every_optional_feature_scores_the_same_after_saving(spark, small, tmp_path):
-    features = FeatureSet(top_four=True, distance_rank=True, crossed=True, indicators=True, id_indicators=True)
-    ranker = PairRanker.train(small.shops, small.visits, replace(presets.COMPACT_LINEAR, features=features))
+@pytest.mark.parametrize("settings", [presets.LINEAR, presets.COMPACT_LINEAR])
+def test_a_ranker_with_every_optional_feature_scores_the_same_after_saving(spark, small, tmp_path, settings):
+    features = replace(settings.features, distance_rank=True, crossed=True)
+    ranker = PairRanker.train(small.shops, small.visits, replace(settings, features=features))
     assert ranker.features.feature_set == features
     assert not PairRanker.is_saved(spark, str(tmp_path))
     ranker.save(str(tmp_path))
@@ -154,6 +156,50 @@ def test_a_ranker_with_every_optional_feature_scores_the_same_after_saving(spark
     assert sum(voted[row_id] == shop_id for row_id, shop_id, _ in predictions) > 0.7 * len(voted)
 
 
+def test_deep_trees_are_the_same_whatever_their_memory_and_checkpoints(small):
+    training = TrainingSet.prepare(small.shops, small.visits, presets.TOP_WIFI)
+    ample = replace(presets.TOP_WIFI.learner, rounds=3)
+    tight = replace(ample, histogram_megabytes=1, checkpoint_rounds=1)
+    one, other = (PairRanker.fit(training, learner) for learner in (ample, tight))
+    assert one.model.getCacheNodeIds() and max(tree.depth for tree in one.model.trees) > 8
+    assert rows(one.predict(small.requests)) == rows(other.predict(small.requests))
+
+
+def test_a_mall_of_a_hundred_thousand_shops_is_scored_block_by_block(spark, worked, compiled):
+    spots = spark.range(100_000).selectExpr("id AS row_id", "id % 300 / 9D AS longitude", "id / 3e3D AS latitude")
+    placed = spots.selectExpr("*", "concat('s_', row_id) AS shop_id", "'m' AS mall_id")
+    shops = placed.selectExpr("shop_id", "'c_1' AS category_id", "longitude", "latitude", "1D AS price", "mall_id")
+    # One access point is the strongest in every shop, and another in ten of them.
+    scan = "if(row_id % 10000 = 7777, 'rare|-30|', 'everywhere|-40|') AS wifi_infos"
+    visits = placed.selectExpr("*", "'2017-08-01 10:00' AS time_stamp", scan, "true AS counted")
+    asked = visits.where("row_id IN (5, 77777, 99999)")
+    trees = PairRanker.train(worked.shops, worked.visits, replace(presets.COMPACT_HISTORY, recent_only=False))
+
+    def answers(block_shops: int) -> tuple[int, list[tuple], list[tuple]]:
+        chosen = FeatureSet(block_shops=block_shops)
+        features = PairFeatures.fit(chosen, shops, stage(chosen.of_reports(visits, "shop_id", "counted")))
+        [(widest,)] = rows(features.wifi_shops, "max(size(by_shop))")
+        ranker = replace(trees, features=features)
+        shares = ranker.score(asked).groupBy("row_id").agg(F.count("*"), F.round(F.sum("max_wifi_share"), 6))
+        return widest, rows(shares), rows(ranker.predict(asked))
+
+    (widest, shares, best), (wider, *same) = answers(512), answers(3_000)
+    assert widest < 650 and wider > 2_500
+    assert shares == [(5, 100_000, 1), (77777, 100_000, 1), (99999, 100_000, 1)]
+    assert [shares, best] == same
+
+
+def test_blocks_of_shops_change_no_feature(odd):
+    def pairs(block_shops: int) -> list[list[tuple]]:
+        chosen = FeatureSet(distance_rank=True, block_shops=block_shops)
+        training = TrainingSet.prepare(odd.shops, visits, replace(presets.COMPACT_HISTORY, features=chosen))
+        sides = training.pairs(), training.features.scoring_pairs(odd.requests)
+        return [rows(side, "row_id", "shop_id", "rn", *chosen.shares) for side in sides]
+
+    visits = splits.number_visits(odd.visits)
+    assert pairs(block_shops=30) == pairs(block_shops=10**6)
+
+
 def test_without_anything_to_learn_from_the_nearest_shop_wins(worked):
     ranker = PairRanker.train(worked.shops, worked.visits.limit(0), presets.COMPACT_HISTORY)
     assert rows(ranker.predict(worked.requests), "row_id", "shop_id") == [(100, "s_3"), (101, "s_10")]
