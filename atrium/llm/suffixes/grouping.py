@@ -2,8 +2,8 @@
 
 The first phase takes the groups from the highest down. Each suffix of a group points to the nearest smaller
 one before it, whose Lyndon prefix thereby grows, so that it moves to a new group just above its old one. The
-second phase goes through the suffixes from the lowest up, and follows the same pointers to hand out the places
-within each group.
+second phase goes through the suffixes from the lowest up, and gives those whose Lyndon prefix ends there the next
+free place of their group.
 
 Both phases are sequential in one text. Many texts are therefore worked on side by side: every step of a
 loop is the next step of each text that is not finished.
@@ -20,17 +20,20 @@ _NOWHERE = -2
 _SYMBOLS = 257
 
 
-def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    firsts = np.flatnonzero(run_starts(*columns))
-    return firsts, np.diff(firsts, append=len(columns[0]))
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and its length."""
+    edges = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=edges[1:-1])
+    edges = edges.nonzero()[0]
+    return edges[:-1], edges[1:] - edges[:-1]
 
 
 class _Groups:
     """The suffixes of some texts, each of which ends on a terminator below all other symbols.
 
     ``order`` lists the suffixes group by group and ``slot`` is its inverse. A group is named by its first slot.
-    ``previous`` and ``following`` link the suffixes whose group is still to come. Once a suffix has been taken
-    out of that list, they stay at the nearest smaller suffixes on either side of it.
+    ``previous`` and ``following`` link the suffixes whose group is still to come, so when a group's turn has come,
+    they lead to the nearest smaller suffixes on either side. ``following`` stays there, where the Lyndon prefix ends.
     """
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
@@ -40,12 +43,12 @@ class _Groups:
         keyed = np.sort((owners_of(lengths) * _SYMBOLS + symbols) << size.bit_length() | np.arange(size))
         firsts, sizes = _runs(keyed >> size.bit_length())
         self.order = keyed & (2 ** size.bit_length() - 1)
-        self.slot, self.group, self.size = (np.zeros(size, np.int32) for _ in range(3))
+        self.slot, self.group, self.size = (np.zeros(size, np.intp) for _ in range(3))
         self.slot[self.order], self.group[self.order] = np.arange(size), np.repeat(firsts, sizes)
         self.size[firsts] = sizes
         # A text's first suffix points back to the terminator of the text before; for the first text, of the last.
         self.previous = np.arange(-1, size - 1)
-        self.following = np.where(self.is_terminator, _NOWHERE, np.arange(1, size + 1))
+        self.following = np.arange(1, size + 1)
 
     def refine(self) -> None:
         """Split the groups until each holds the suffixes with one longest Lyndon prefix."""
@@ -58,48 +61,54 @@ class _Groups:
 
     def _unlink(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take a group out of the list. Returns the suffixes that it points to, and with how many members."""
-        heads = np.flatnonzero(self.previous[members] != np.append(_NOWHERE, members[:-1]))
-        counts = np.diff(heads, append=len(members))
-        parents, beyond = self.previous[members[heads]], self.following[members[heads + counts - 1]]
-        self.previous[members], self.previous[beyond] = np.repeat(parents, counts), parents
-        inside = ~self.is_terminator[parents]
-        self.following[parents[inside]] = beyond[inside]
-        return parents[inside], counts[inside]
+        before = self.previous.take(members)
+        # Members that follow each other in the list all point to the suffix before the first of them.
+        edges = np.ones(len(members) + 1, bool)
+        np.not_equal(before[1:], members[:-1], out=edges[1:-1])
+        edges = edges.nonzero()[0]
+        parents, beyond = before.take(edges[:-1]), self.following.take(members.take(edges[1:] - 1))
+        self.previous[beyond], self.following[parents] = parents, beyond
+        inside = (~self.is_terminator.take(parents)).nonzero()[0]
+        return parents.take(inside), (edges[1:] - edges[:-1]).take(inside)
 
     def _promote(self, parents: np.ndarray, counts: np.ndarray) -> None:
         """Move suffixes to new groups at the top of their old ones; more pointers mean a higher group."""
-        groups = self.group[parents].astype(np.int64)
-        rising = np.argsort(groups << 32 | counts, kind="stable")
-        parents, groups, counts = parents[rising], groups[rising], counts[rising]
+        keys = self.group.take(parents) << 32 | counts
+        rising = keys.argsort(kind="stable")
+        parents, keys = parents.take(rising), keys.take(rising)
+        groups = keys >> 32
         firsts, leaving = _runs(groups)
         old = groups[firsts]
         self.size[old] -= leaving
         floors = old + self.size[old]
         sources, targets = self.slot[parents], ranges(floors, leaving)
 
-        firsts, sizes = _runs(groups, counts)
+        firsts, sizes = _runs(keys)
         self.slot[parents] = _NOWHERE
         occupants = self.order[targets]
-        displaced, vacated = occupants[self.slot[occupants] != _NOWHERE], sources[sources < np.repeat(floors, leaving)]
+        displaced = occupants.compress(self.slot[occupants] != _NOWHERE)
+        vacated = sources.compress(sources < floors.repeat(leaving))
         self.order[vacated], self.slot[displaced] = displaced, vacated
         self.order[targets], self.slot[parents] = parents, targets
         self.group[parents], self.size[targets[firsts]] = np.repeat(targets[firsts], sizes), sizes
 
     def emit(self) -> np.ndarray:
         """Put each group in order: by the suffixes that follow its members' common Lyndon prefix."""
-        free = np.arange(len(self.order))
-        slots, lasts = self.bounds[:-1], self.bounds[1:] - 1
-        suffixes = self.order[slots] - 1
-        while len(slots):
-            # These are the suffixes whose Lyndon prefix ends where the suffix in the current slot begins.
-            due = self.following[suffixes] == self.order[slots]
-            groups = self.group[suffixes[due]]
-            self.order[free[groups]] = suffixes[due]
-            free[groups] += 1
-            slots = slots + ~due
-            if not (unfinished := slots <= lasts).all():
-                slots, lasts, suffixes, due = (values[unfinished] for values in (slots, lasts, suffixes, due))
-            suffixes = np.where(due, self.previous[suffixes], self.order[slots] - 1)
+        # For each suffix, those whose Lyndon prefix ends where it begins. They all lie in different groups.
+        size, bits = len(self.order), len(self.order).bit_length()
+        members = np.flatnonzero(~self.is_terminator)
+        listed = np.sort(self.following[members] << bits | members) & 2**bits - 1
+        counts = np.bincount(self.following[members], minlength=size)
+        firsts, groups_listed, free = offsets_of(counts), self.group[listed], np.arange(size)
+        slots, ends = self.bounds[:-1], self.bounds[1:]
+        while (unfinished := slots < ends).any():
+            slots, ends = slots[unfinished], ends[unfinished]
+            reached = self.order.take(slots)
+            due = ranges(firsts.take(reached), counts.take(reached))
+            groups = groups_listed.take(due)
+            places = free.take(groups)
+            self.order[places], free[groups] = listed.take(due), places + 1
+            slots += 1
         return self.order
 
 

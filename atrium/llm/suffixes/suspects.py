@@ -26,8 +26,8 @@ Batches = Iterator[pa.RecordBatch]
 Sightings = dict[str, np.ndarray]
 
 # An anchor with more sightings than this is frequent.
-_RARE = 6
-_STRETCH_BYTES = 512
+_RARE = 12
+_STRETCH_BYTES = 256
 # A sighting without windows is the note that its anchor is frequent.
 _SIGHTING = {"anchor": np.int32, "rank": np.int64, "tag": np.int32, "start": np.int32, "windows": np.int8}
 _PARCEL = """bucket INT, meeting ARRAY<LONG>,
