@@ -77,7 +77,7 @@ class BoostedTrees(Learner):
     bins: int = 255
     seed: int = 0
     histogram_megabytes: int = 256
-    checkpoint_rounds: int = 5
+    checkpoint_rounds: int = 16
 
     model_class: ClassVar = GBTClassificationModel
 

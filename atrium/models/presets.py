@@ -28,8 +28,12 @@ EARLY_STOPPING = replace(FINGERPRINT, boosting=replace(FINGERPRINT.boosting, min
 
 # Linear rankers in which crosses, and not shares, tie a scan to a shop.
 INDICATORS = replace(LINEAR, features=replace(LINEAR.features, crossed=True, wifi_shares=False))
-CROSSED_HISTORY = replace(
-    HISTORY, learner=LINEAR.learner, features=FeatureSet(crossed=True, wifi_shares=False, indicators=True)
+# Stray fixes squeeze all other scaled distances towards 0, so it takes their rank to give a line the use of them.
+# One week has few visits for each cross, hence the weaker penalty.
+CROSSED_HISTORY = RankerSettings(
+    TableLogistic(c=4.0, tolerance=0.02),
+    FeatureSet(distance_rank=True, crossed=True, wifi_shares=False, indicators=True),
+    train_from=TRAIN_FROM,
 )
 
 _FEW_TREES = BoostedTrees(rate=0.5, depth=6, rounds=3, leaf_pairs=1)

@@ -204,7 +204,7 @@ def test_a_restart_trains_only_the_unfinished_malls(spark, odd, odd_dir, tmp_pat
             raise OSError("power cut")
         return predict(self, requests)
 
-    in_one_go = locate.by_fingerprint(odd, str(tmp_path / "whole"), TWO_ROUNDS)
+    in_one_go = locate.by_fingerprint(odd, str(tmp_path / "whole"), replace(quicker, mall_groups=1))
     monkeypatch.setattr(MallClassifiers, "predict", fail_in_second_group)
     with pytest.raises(OSError, match="power cut"):
         locating.locate_by_fingerprint(spark, odd_dir, str(tmp_path))
