@@ -124,22 +124,33 @@ def _whole_meetings(batches: Batches) -> Batches:
         yield pa.concat_batches(held)
 
 
+def _lowest_ranks(
+    data: np.ndarray, lengths: np.ndarray, meetings: np.ndarray, ranks: np.ndarray, window: int
+) -> np.ndarray:
+    """At each window of some pieces, the lowest rank of a piece in its meeting that has the same bytes."""
+    pieces, ends = owners_of(lengths), np.cumsum(lengths)
+    suffixes = suffix_arrays(data, np.add.reduceat(lengths, np.flatnonzero(run_starts(meetings))))
+    suffixes = suffixes.compress(suffixes + window <= ends[pieces[suffixes]])
+    heads = np.ndarray(len(data) - window + 1, f"S{window}", data, strides=1)[suffixes]
+    intervals = np.flatnonzero(run_starts(heads))
+    lowest = ranks[pieces]
+    lowest[suffixes] = np.minimum.reduceat(lowest[suffixes], intervals).repeat(np.diff(intervals, append=len(suffixes)))
+    return lowest
+
+
 def _originals(batches: Batches, window: int) -> Batches:
     """The windows that no lower owner has, from rows sorted by meeting, text and rank."""
     for batch in _whole_meetings(batches):
         meetings, ranks = batch["meeting"].to_numpy(), batch["rank"].to_numpy()
         is_new = run_starts(meetings, batch["text"].dictionary_encode().indices.to_numpy())
         data, offsets = utf8_bytes(batch["text"].filter(is_new))
-        lengths = np.diff(offsets)
-        pieces = owners_of(lengths)
-
-        suffixes = suffix_arrays(data, np.add.reduceat(lengths, np.flatnonzero(run_starts(meetings[is_new]))))
-        suffixes = suffixes[suffixes + window <= offsets[pieces[suffixes] + 1]]
-        heads = np.ndarray(len(data) - window + 1, f"S{window}", data, strides=1)[suffixes]
-        intervals = np.flatnonzero(run_starts(heads))
-        lowest = np.empty(len(data), np.int64)
-        in_interval = np.minimum.reduceat(ranks[is_new][pieces[suffixes]], intervals)
-        lowest[suffixes] = np.repeat(in_interval, np.diff(intervals, append=len(suffixes)))
+        lengths, opens = np.diff(offsets), run_starts(meetings[is_new])
+        lowest = ranks[is_new].repeat(lengths)
+        # A piece that meets no other has nothing to be compared with.
+        if (compared := ~(opens & np.roll(opens, -1))).any():
+            in_compared = compared.repeat(lengths)
+            described = (values[compared] for values in (lengths, meetings[is_new], ranks[is_new]))
+            lowest[in_compared] = _lowest_ranks(data[in_compared], *described, window)
 
         of_row = np.cumsum(is_new) - 1
         counts = lengths[of_row] - window + 1
