@@ -122,8 +122,9 @@ class _Reading:
         return [child for child in block.children if child not in self._furniture and self._weight(child)]
 
     def _outermost(self, block: Block, tag: str) -> list[Block]:
-        around = block.walk(lambda other: other not in self._furniture and other.tag != tag and tag in self._tags[other])
-        return [child for outer in around for child in outer.children if child.tag == tag and child not in self._furniture]
+        around = block.walk(lambda other: other not in self._furniture and other.tag != tag)
+        found = (child for outer in around for child in outer.children if child.tag == tag)
+        return [child for child in found if child not in self._furniture] if tag in self._tags[block] else []
 
     def _heaviest(self, blocks: list[Block]) -> list[Block]:
         """All blocks that match the heaviest of their terms."""

@@ -1,7 +1,7 @@
 """Learns one wrapper for each host from all its pages, and extracts every page with it.
 
-Learning shuffles only the pages' outlines. They are aligned in lanes and the lanes' wrappers are merged, so no task
-gets much more than the square root of a host's pages. Lanes and the order within them depend on the outlines alone,
+Learning shuffles only the pages' distinct outlines. They are aligned in lanes and the lanes' wrappers are merged, so a
+task gets about the square root of a host's pages. Lanes and the order within them depend on the outlines alone,
 so the wrappers do not depend on how the pages are stored.
 """
 
@@ -41,27 +41,28 @@ def host_of(url: Column | str) -> Column:
 def _outline(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         pages = list(map(tokens_of, chunk["text"].to_pylist()))
-        marks = [list({mark for token in tokens for mark in token.marks}) for tokens in pages]
+        marks = pa.array([{mark for token in tokens for mark in token.marks} for tokens in pages], pa.list_(pa.utf8()))
         outlines = [json.dumps(tokens, separators=(",", ":")) for tokens in pages]
-        yield pa.record_batch({"host": chunk["host"], "text": outlines, "marks": pa.array(marks, pa.list_(pa.string()))})
+        yield pa.record_batch({"host": chunk["host"], "text": outlines, "marks": marks})
 
 
-def _align_pages(rows: Iterator[dict]) -> wrappers.Term:
-    """The wrapper of a lane, whose first row has the marks that its host's pages share."""
+def _of_pages(rows: Iterator[dict]) -> Iterator[wrappers.Term]:
+    """The wrapper of each page in a lane, whose first row has the marks that its host's pages share."""
     shared = set(next(rows)["marks"])
-    return reduce(wrappers.generalise, (wrappers.describe(json.loads(row["text"]), shared) for row in rows))
+    return (wrappers.describe(json.loads(row["text"]), shared, row["copies"]) for row in rows)
 
 
-def _align_wrappers(rows: Iterator[dict]) -> wrappers.Term:
-    return reduce(wrappers.generalise, (wrappers.loads(row["text"]) for row in rows))
+def _of_lanes(rows: Iterator[dict]) -> Iterator[wrappers.Term]:
+    return (wrappers.loads(row["text"]) for row in rows)
 
 
-def _by_lane(rows: DataFrame, align: Callable[[Iterator[dict]], wrappers.Term]) -> DataFrame:
-    """Stream the rows of each host and lane, in order of their ``text``, into one wrapper."""
+def _by_lane(rows: DataFrame, read: Callable[[Iterator[dict]], Iterator[wrappers.Term]]) -> DataFrame:
+    """Stream the rows of each host and lane, in order of their ``text``, into one wrapper if it has any pages."""
 
     def fold(batches: Batches) -> Batches:
         lanes = groupby((row for batch in batches for row in batch.to_pylist()), lambda row: (row["host"], row["lane"]))
-        aligned = ((host, align(members)) for (host, _), members in lanes)
+        streams = ((host, read(members)) for (host, _), members in lanes)
+        aligned = ((host, reduce(wrappers.generalise, terms, first)) for host, terms in streams for first in terms)
         listed = ({"host": host, "pages": term.matches, "text": wrappers.dumps(term)} for host, term in aligned)
         return (pa.RecordBatch.from_pylist(list(some)) for some in batched(listed, _WRAPPERS_AT_ONCE))
 
@@ -91,9 +92,10 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
         needed = f"if(startswith(mark, '{TEXT_MARK}'), greatest(3, {_LANDMARK_SHARE} * pages), least(2, pages))"
         shared = marks.where(f"count >= {needed}").groupBy("host").agg(F.collect_list("mark").alias("marks"))
         templates = stage(hosts.table.join(shared, "host", "left"))
-    of_hosts = templates.selectExpr("host", "coalesce(marks, array()) AS marks", "ceil(sqrt(pages) / 8) AS lanes")
-    partial = _by_lane(_in_lanes(outlines.drop("marks"), of_hosts), _align_pages)
-    return _by_lane(partial.withColumn("lane", F.lit(0)), _align_wrappers).withColumnRenamed("text", "wrapper")
+    of_hosts = templates.selectExpr("host", "coalesce(marks, array()) AS marks", "ceil(sqrt(pages) / 2) AS lanes")
+    distinct = outlines.groupBy("host", "text").agg(F.count("*").alias("copies"))
+    partial = _by_lane(_in_lanes(distinct, of_hosts), _of_pages)
+    return _by_lane(partial.withColumn("lane", F.lit(0)), _of_lanes).withColumnRenamed("text", "wrapper")
 
 
 def _extract(batches: Batches, broadcast: Mapping[str, str]) -> Batches:

@@ -87,8 +87,10 @@ def loads(text: str) -> Term:
     return build(json.loads(text))
 
 
-def describe(tokens: Sequence[Token], shared: Container[str] | None = None, remember: bool = False) -> Term:
-    """The wrapper of a single page. Its labels keep the marks that are ``shared`` in its host, by default all.
+def describe(
+    tokens: Sequence[Token], shared: Container[str] | None = None, copies: int = 1, remember: bool = False
+) -> Term:
+    """The wrapper of the ``copies`` of one page. Labels keep the marks that are ``shared`` in its host, by default all.
 
     With ``remember``, terms keep the places of their tokens through later alignments.
     """
@@ -99,7 +101,8 @@ def describe(tokens: Sequence[Token], shared: Container[str] | None = None, reme
         if n_children > 1:
             children = _run(_fold(children, lambda term: id(term) if term.label in _ANONYMOUS else _name(term)))
         label = " ".join([tag, *(mark for mark in marks if shared is None or mark in shared)]) if marks else tag
-        built.append(Term(label, children, constant, 1, chars, link_chars, places=[place] if remember else []))
+        totals = copies, copies * chars, copies * link_chars
+        built.append(Term(label, children, constant, *totals, places=[place] if remember else []))
     return built[0]
 
 

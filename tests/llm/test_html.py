@@ -121,11 +121,11 @@ def test_a_large_wrapper_keeps_rare_notices_and_the_weight_of_all_text(spark):
     assert sum(term.chars for term in terms) == sum(len(re.sub("<[^>]*>", "", page)) for _, _, page in rows)
 
 
-# What stands around a title and two paragraphs, of which the second is given the place of ``{more}``.
+# Layouts whose names and tags mislead. The article is always the title, the lead and one more text.
 MISLEADING = [
     "<div>{menu}</div><form><h1>{title}</h1><p>{lead}</p><p>{more}</p></form>",
     "<div>{menu}</div><form><h2>{title}</h2><div>{lead}</div><div>{more}</div></form>",
-    "<div class=content-sidebar-wrap><div><h1>{title}</h1><p>{lead}<p>{more}</div><div class=sidebar>{noise}</div></div>",
+    "<div class=content-sidebar-wrap><div><h1>{title}</h1><p>{lead}<p>{more}</div><div class=sidebar>{noise}",
     "<article><h1>{title}</h1><p>{lead}</p><section id=related-work><p>{more}</p></section></article>",
     "<article><h1>{title}</h1><section id=binary-search><h2>{lead}</h2><p>{more}</p></section></article>",
     "<article><h1>{title}</h1><table><tr class=header><th>{lead}<tr><td>{more}</table></article>",
@@ -146,7 +146,7 @@ def test_the_wrapper_overrules_names_whatever_the_order_and_layout_of_the_pages(
         for key in range(8):
             sizes = {"title": 5, "lead": 20, "more": 40}
             parts = {name: " ".join(prose(size + key, size).split()) for name, size in sizes.items()}
-            thread = "".join(f"<div class=t><b>user{key}{n}</b><p>{prose(n - key, 25)}</div>" for n in range(1 + key % 3))
+            thread = "".join(f"<div class=t><b>u{key}{n}</b><p>{prose(n - key, 25)}</div>" for n in range(1 + key % 3))
             around = {"menu": "<a href=/>Home</a> <a href=/shop>Shop</a>", "noise": prose(-key, 30), "thread": thread}
             rows.append((100 * host + key, f"http://h{host}.example", layout.format(notice=NOTICE, **parts, **around)))
             expected.append((rows[-1][0], " ".join(parts.values())))
