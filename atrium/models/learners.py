@@ -26,6 +26,9 @@ from atrium.sources.scratch import checkpoint
 
 # A node whose residuals are all equal can still show a tiny gain, which must not count as one.
 _ROUNDING_NOISE = 1e-12
+# Pairs that are fitted alike differ by hairs, which a deep tree would go on peeling off leaf by leaf. A split must
+# gain so much for each of its pairs that, over all pairs, it would explain this sum of squared residuals.
+_NEGLIGIBLE_SQUARES = 1e-3
 # In deeper trees each pair remembers its node, so that no pass ships the tree or walks it from the root.
 _SHALLOW = 8
 
@@ -105,7 +108,7 @@ class BoostedTrees(Learner):
             maxDepth=self.depth,
             minWeightFractionPerNode=min(1 / self.leaves, 0.49),
             minInstancesPerNode=self.leaf_pairs * copies,
-            minInfoGain=_ROUNDING_NOISE,
+            minInfoGain=max(_ROUNDING_NOISE, _NEGLIGIBLE_SQUARES / count),
             maxIter=self.rounds,
             maxBins=max(self.bins, codes),
             seed=self.seed,
