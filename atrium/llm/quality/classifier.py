@@ -161,6 +161,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, settings: KernelRidge = Ke
 
     Only the text enters a score, whole and at any length; null counts as empty. Null and repeated ids
     pass through, and other columns are ignored. :func:`fit_quality_model` says how odd labels count.
+    An empty table gives no rows.
     """
     statistics = document_statistics(docs)
     model = fit_quality_model(statistics, labels, settings)

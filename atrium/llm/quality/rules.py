@@ -144,7 +144,8 @@ def apply_rules(docs: DataFrame, host: Column | str = "source", rules: Rules = R
 
     ``host`` is a column, or an expression such as ``try_parse_url(url, 'HOST')``. A row without a host
     is judged by itself, and a null or empty text fails as too short. Null ids pass through, repeated
-    rows each count, other columns are ignored, and a rate exactly at its limit passes.
+    rows each count, other columns are ignored, and a rate exactly at its limit passes. Texts of any
+    length are counted whole, and an empty table gives no rows.
     """
     measured, failures = stage(measure_documents(docs, host, rules)), _failures(rules)
     verdicts = host_verdicts(measured, rules).select("host", "host_failure_rate", "host_blocked")

@@ -1,8 +1,12 @@
 """Rule counts equal a brute-force count, host verdicts are shrunk, and the classifier generalises."""
 
+import math
+import string
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +14,7 @@ from pyspark.sql import functions as F
 from atrium.llm import definitions, queries
 from atrium.llm.isotonic import isotonic_steps
 from atrium.llm.quality import classifier, rules
+from atrium.llm.quality.statistics import text_statistics
 from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, runs_python, words_of
 
@@ -27,6 +32,31 @@ def brute_force_counts(doc_id, text):
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def brute_force_statistics(text):
+    words, lines = words_of(text), [line for line in text.split("\n") if line]
+    n_words, n_lines, n_bytes = max(len(words), 1), max(len(lines), 1), max(len("".join(words).encode()), 1)
+    trigrams = list(zip(words, words[1:], words[2:]))
+    classes = [string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&|<>^~=_\\{}[]@"]
+    shares = [
+        *(sum(map(text.count, characters)) / n_bytes for characters in classes),
+        (len(words) - len(set(words))) / n_words,
+        sum(word == following for word, following in pairwise(words)) / n_words,
+        (len(trigrams) - len(set(trigrams))) / n_words,
+        (len(lines) - len(set(lines))) / n_lines,
+    ]
+    return [*map(math.log1p, [len(words), n_bytes / n_words, len(words) / n_lines]), *map(math.sqrt, shares)]
+
+
+def brute_force_isotonic(scores, truth):
+    """Each distinct score with its fitted value: over ranges around it, the greatest of the least means."""
+    levels = np.unique(scores)
+
+    def least_mean(low, level):
+        return min(truth[(scores >= low) & (scores <= high)].mean() for high in levels[levels >= level])
+
+    return levels, [max(least_mean(low, level) for low in levels[levels <= level]) for level in levels]
+
+
 def junk(seed):
     """Deliberately corrupted text, made up for the test."""
     words = words_of(prose(seed))
@@ -70,6 +100,44 @@ def test_a_large_bad_host_is_blocked_and_a_small_one_with_a_worse_rate_is_not(sp
     assert bag(rules.apply_rules(docs).where("NOT kept").groupBy("host").count()) == [("farm", 200)]
 
 
+def test_the_prior_is_the_one_that_drew_the_hosts_and_rates_are_its_posterior_means(spark):
+    random = np.random.default_rng(0)
+    sizes = random.integers(1, 60, 20_000)
+    failed = random.binomial(sizes, random.beta(3, 9, len(sizes)))
+    hosts = spark.createDataFrame(pa.table({"n_docs": sizes, "n_failed": failed}))
+    prior = rules.BetaPrior.fit(hosts)
+    assert (prior.mean, prior.strength) == (pytest.approx(0.25, abs=0.005), pytest.approx(12, rel=0.1))
+
+    rates = (np.arange(4_000) + 0.5) / 4_000
+    density = rates ** (prior.mean * prior.strength - 1) * (1 - rates) ** ((1 - prior.mean) * prior.strength - 1)
+    for total, bad, shrunk in hosts.distinct().select("*", prior.shrink(hosts.n_failed, hosts.n_docs)).collect():
+        posterior = density * rates**bad * (1 - rates) ** (total - bad)
+        assert shrunk == pytest.approx(np.average(rates, weights=posterior), abs=1e-6)
+
+
+def test_statistics_equal_those_counted_text_by_text():
+    texts = [*(text or "" for text in ODD_TEXTS), *map(junk, range(3)), prose(1), "x 1\n\nx 1\n \nX é; [1]? a a a a"]
+    assert np.allclose(text_statistics(pa.array(texts)), [brute_force_statistics(text) for text in texts])
+
+
+def test_scores_equal_a_calibration_on_fits_that_each_leave_one_text_out(spark):
+    texts = [junk(key) if key % 4 == 0 else prose(key) for key in range(80)]
+    # Every seventh label is wrong, so that the calibration has violators to pool.
+    truth = np.array([(key % 4 > 0) != (key % 7 == 0) for key in range(60)], int)
+    statistics, settings = np.array([brute_force_statistics(text) for text in texts]), classifier.KernelRidge(48)
+    mapped = classifier.FourierFeatures.draw(statistics[:60].std(axis=0).clip(0.05), settings)(statistics)
+
+    def ridge_scores(taught):
+        gram = mapped[taught].T @ mapped[taught] + settings.penalty * np.eye(settings.n_features)
+        return truth.mean() + mapped @ np.linalg.solve(gram, mapped[taught].T @ (truth[taught] - truth.mean()))
+
+    left_out = np.array([ridge_scores(np.delete(np.arange(60), key))[key] for key in range(60)])
+    expected = np.interp(ridge_scores(np.arange(60)), *brute_force_isotonic(left_out.round(3), truth))
+    docs, known = documents(spark, list(enumerate(texts))), labels(spark, list(enumerate(truth.tolist())))
+    scores = dict(classifier.score_quality(docs, known, settings).collect())
+    assert np.allclose([scores[key] for key in range(80)], expected, atol=1e-6) and np.ptp(expected) > 0.4
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(1).normal(size=(20, 3))
     mapped = classifier.FourierFeatures.draw(np.ones(3), classifier.KernelRidge(n_features=20_000, bandwidth=2))(points)
