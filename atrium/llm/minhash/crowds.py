@@ -2,8 +2,8 @@
 
 A region whose documents already form one component is done. In the others, a document can only link
 to another component through shingles that component has too, which rules most documents out in
-linear time. Those that remain are compared in tiles of bounded size, never within the largest
-component, and a tile reports only which components merge.
+linear time. Large crowds of those that remain are broken up by their rarest shingles. They are then
+compared in tiles of bounded size, and a tile reports only which components merge.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from atrium.llm.arrays import owners_of, run_starts
 from atrium.llm.minhash.shingles import Likeness
+from atrium.llm.minhash.splitting import break_up
+from atrium.llm.minhash.tiles import MEMBER, Tiling
 from atrium.llm.sieve import pick
 from atrium.operators.joins import Measured, lookup
 from atrium.session import tasks_for
@@ -22,8 +24,6 @@ from atrium.sources.scratch import stage
 
 TILE_LOAD = 200_000
 
-# What a document weighs besides its shingles, so that a tile also has a bounded number of documents.
-_DOCUMENT_LOAD = 300
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -36,32 +36,13 @@ def _crowds(members: DataFrame, tasks: int) -> DataFrame:
 
 def _contenders(crowds: DataFrame, likeness: Likeness, tasks: int) -> DataFrame:
     """The members that share enough shingles with other components to link with the smallest such member."""
-    member = ["crowd", "component", "node", "n_shingles"]
-    held = crowds.select(*member, F.explode("shingles").alias("shingle"))
+    held = crowds.select(*MEMBER, F.explode("shingles").alias("shingle"))
     spread = held.groupBy("crowd", "shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
     crossing = lookup(held, spread.where("crosses").drop("crosses").coalesce(tasks), ["crowd", "shingle"], "left_semi")
     shared, size = F.col("count"), F.col("n_shingles")
-    hopeful = stage(crossing.groupBy(*member).count().where(likeness.links(shared, size, shared)).coalesce(tasks))
+    hopeful = stage(crossing.groupBy(*MEMBER).count().where(likeness.links(shared, size, shared)).coalesce(tasks))
     smallest = hopeful.groupBy("crowd").agg(F.min(size).alias("smallest")).coalesce(tasks)
-    return lookup(hopeful, smallest, "crowd").where(likeness.links(shared, size, F.col("smallest"))).select(*member)
-
-
-def _in_cells(contenders: DataFrame, tile_load: int, tasks: int) -> DataFrame:
-    """Deal each crowd into tiles, and put each member into a cell for every tile that it has to meet."""
-    loads = contenders.groupBy("crowd", "component").agg(F.expr(f"sum(n_shingles + {_DOCUMENT_LOAD}) AS load"))
-    layouts = loads.groupBy("crowd").agg(
-        F.expr("max_by(component, struct(load, component)) AS major"),
-        F.expr(f"ceil(max(load) / {tile_load}) AS major_tiles"),
-        F.expr(f"ceil((sum(load) - max(load)) / {tile_load}) AS minor_tiles"),
-    )
-    tiled = lookup(contenders, layouts.where("minor_tiles > 0").coalesce(tasks), "crowd", "inner").selectExpr(
-        "crowd",
-        "component",
-        "node",
-        "if(component = major, minor_tiles + pmod(hash(node), major_tiles), pmod(hash(node), minor_tiles)) AS tile",
-        "explode(sequence(0, minor_tiles + if(component = major, 0, major_tiles) - 1)) AS other",
-    )
-    return tiled.selectExpr("struct(crowd, least(tile, other), greatest(tile, other)) AS cell", "component", "node")
+    return lookup(hopeful, smallest, "crowd").where(likeness.links(shared, size, F.col("smallest"))).select(*MEMBER)
 
 
 def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -99,6 +80,7 @@ def remaining_links(members: DataFrame, sets: Measured, likeness: Likeness, tile
     """
     tasks = tasks_for(members.sparkSession, sets.n_bytes // 8)
     crowds = stage(pick(sets.table, _crowds(members, tasks), "node").coalesce(tasks))
-    cells = _in_cells(stage(_contenders(crowds, likeness, tasks)), tile_load, tasks)
+    tiling = Tiling(tile_load, tasks)
+    cells = tiling.cells(break_up(stage(_contenders(crowds, likeness, tasks)), sets, likeness, tiling))
     filled = pick(sets.table, cells, "node").select("cell", "component", "shingles")
     return filled.groupBy("cell").applyInArrow(lambda cell: _merges(cell, likeness), "node LONG, lower LONG")

@@ -107,6 +107,7 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), tile_load:
     Every link is confirmed on full sets, and a true link is missed with a probability of at most one in
     a million. A row without words, text or id is linked with nothing and kept. Rows that share an id are
     each reported, and texts first seen under the same id share a component. Other columns are ignored.
+    Texts of any length are compared whole, and an empty table gives no rows.
     """
     return _components(docs, Forest(likeness), tile_load).selectExpr(
         "key.doc_id", "n_shingles", "component AS component_id", "key.doc_id <=> component AS kept"

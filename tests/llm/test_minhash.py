@@ -1,12 +1,17 @@
 """Near-duplicate components equal those from comparing all pairs."""
 
+import random
 from itertools import combinations
 
 import pyarrow.parquet as pq
+import pytest
 
 from atrium.llm import definitions, queries
 from atrium.llm.minhash.dedup import drop_near_duplicates, near_duplicates
 from atrium.llm.minhash.shingles import Likeness
+from atrium.llm.minhash.splitting import break_up
+from atrium.llm.minhash.tiles import Tiling
+from atrium.operators.joins import Measured
 from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpora import ODD_TEXTS, bag, documents, edited, prose, words_of
 
@@ -29,6 +34,64 @@ def brute_force(rows, likeness):
     return bag((key, len(sets[key]), component[key], key == component[key]) for key, _ in rows)
 
 
+def form_letters(count, choices, length):
+    """Texts from one template with ten slots, each filled with one of a few values."""
+    chance, words, step = random.Random(0), words_of(prose(7, length)), length // 10
+    filled = (
+        (f"slot{place}-{chance.randrange(choices)}" if place % step == 7 else word for place, word in enumerate(words))
+        for _ in range(count)
+    )
+    return list(enumerate(map(" ".join, filled)))
+
+
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """How many rows each search has sent to tiles."""
+    counts, cells = [], Tiling.cells
+
+    def counting(tiling, members):
+        dealt = cells(tiling, members)
+        counts.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(Tiling, "cells", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("likeness", "length"), [(Likeness(3, 85), 200), (Likeness(5, 80), 240)])
+def test_form_letters_lose_no_link_when_their_crowds_are_broken_up(spark, compiled, tiled_rows, likeness, length):
+    rows = form_letters(900, 14, length)
+    expected = brute_force(rows, likeness)
+    assert bag(near_duplicates(documents(spark, rows), likeness, tile_load=6_000)) == expected
+    assert 450 < sum(kept for *_, kept in expected) < 850
+    assert tiled_rows[0] < 25 * len(rows)
+
+
+def test_twice_the_form_letters_send_about_twice_the_rows_to_tiles(spark, compiled, tiled_rows):
+    for count in (4_000, 8_000):
+        near_duplicates(documents(spark, form_letters(count, 50, 200)), Likeness(3, 85))
+    assert 0 < tiled_rows[1] < 2.2 * tiled_rows[0] < 16 * 4_000
+
+
+def test_linked_sets_of_unequal_sizes_and_subsets_stay_in_one_crowd(spark):
+    chance, likeness, tiling = random.Random(1), Likeness(percent=80), Tiling(load=1_000, tasks=2)
+    extras = (chance.sample(range(10, 150), chance.randint(2, 4) if node % 50 else node % 3) for node in range(400))
+    sets = [{*range(20), *(10 * extra + step for extra in drawn for step in range(2 + extra % 2))} for drawn in extras]
+    rows = [(node, len(held), sorted(held)) for node, held in enumerate(sets)]
+    table = Measured.of(spark.createDataFrame(rows, "node LONG, n_shingles LONG, shingles ARRAY<LONG>"))
+    members = table.table.selectExpr("0L AS crowd", "node AS component", "node", "n_shingles")
+
+    broken = break_up(members, table, likeness, tiling)
+    dealt, cells_of = tiling.cells(broken).collect(), [set() for _ in sets]
+    for cell, _, node in dealt:
+        cells_of[node].add(cell)
+    pairs = combinations(range(len(sets)), 2)
+    linked = [(a, b) for a, b in pairs if likeness.links(len(sets[a] & sets[b]), len(sets[a]), len(sets[b]))]
+    assert len(linked) > 100 and all(cells_of[a] & cells_of[b] for a, b in linked)
+    assert len(dealt) == sum(layout.n_rows for layout in tiling.layouts(broken).collect())
+    assert len(dealt) < tiling.layouts(members).first().n_rows / 4
+
+
 def test_crowds_around_the_threshold_chains_and_ties(spark, sql_settings):
     sql_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
     base, chain = prose(0, 240), words_of(prose(1, 400))
@@ -53,6 +116,12 @@ def test_odd_rows_keep_one_of_each_group(spark, sql_settings):
     assert bag(drop_near_duplicates(docs)) == bag((*row, "extra", "extra", "extra") for row in kept)
 
 
+def test_null_empty_and_repeated_rows_are_each_reported(spark):
+    rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "A  b"), (None, "a b")]
+    expected = [(1, 0, 1, True), (2, 0, 2, True), *[(3, 1, 3, True)] * 2, (4, 1, 3, False), (None, 1, None, True)]
+    assert bag(near_duplicates(documents(spark, rows, ["node", "kept"]))) == bag(expected)
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
