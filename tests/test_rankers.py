@@ -142,6 +142,18 @@ def test_loss_falls_with_the_rounds_and_is_that_of_the_models_probabilities(spar
     assert loss < curve[0].train_loss
 
 
+def test_all_two_hundred_rounds_beat_a_constant_prediction(spark, medium_dir, record_property):
+    curve = locating.tune_boosting_rounds(spark, medium_dir).orderBy("round").collect()
+    [best], last = [point for point in curve if point.best], curve[-1]
+    _, train, holdout = splits.split_history_train_holdout(Inputs.from_folder(spark, medium_dir, "visits").visits)
+    shares = train.count() / last.train_pairs, holdout.count() / last.holdout_pairs
+    constant = [-share * np.log(shares[0]) - (1 - share) * np.log1p(-shares[0]) for share in shares]
+    record_property("losses", {"first": curve[0], "best": best, "last": last, "constant": constant})
+    assert len(curve) == 200
+    assert last.train_loss < min(curve[0].train_loss, constant[0])
+    assert best.holdout_loss < constant[1]
+
+
 @pytest.mark.parametrize("settings", [presets.LINEAR, presets.COMPACT_LINEAR])
 def test_a_ranker_with_every_optional_feature_scores_the_same_after_saving(spark, small, tmp_path, settings):
     features = replace(settings.features, distance_rank=True, crossed=True)
