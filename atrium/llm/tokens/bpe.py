@@ -2,13 +2,13 @@
 
 A word is a set of (position, token) rows. A recursive query joins neighbouring tokens to the merge
 table and contracts each word's leftmost pair of least rank, until no pair of the word has a rank.
+A long word goes through the same query as overlapping windows (see :mod:`atrium.llm.tokens.splicing`).
 Decoding joins ids to their bytes and aggregates them in order. Neither step shuffles.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -22,17 +22,19 @@ from pyspark.sql import DataFrame
 from atrium.llm.arrays import bounded_slices, list_array, owners_of, ranges, text_chunks, utf8_bytes
 from atrium.llm.columns import text_or_empty
 from atrium.llm.tokens.pretokens import TextEncoder
+from atrium.llm.tokens.splicing import WINDOW, Splicer
 
 Batches = Iterator[pa.RecordBatch]
 Ranks = Mapping[bytes, int]
 
 MAX_VOCABULARY = 2**20
-# The query takes one pass per merge, so its cost grows with the square of a word's length.
-LONGEST_QUERY_WORD = 64
 
+_ID_LISTS = pa.list_(pa.int32())
 _ENCODED = "doc_id LONG, ids ARRAY<INT>"
 _DECODED = f"{_ENCODED}, decoded BINARY"
 _ENCODED_AT_ONCE = 2**20
+# The query keeps the rows of all its passes until it ends.
+_CONTRACTED_AT_ONCE = 2**17
 _DECODED_AT_ONCE = 100_000
 
 # Each row also carries the token after it, so that finding the pairs needs no sorting.
@@ -78,33 +80,12 @@ def _connect() -> duckdb.DuckDBPyConnection:
     return duckdb.connect(config={"threads": 1, "temp_directory": ""})
 
 
-def _merge_long_word(word: bytes, ranks: Ranks) -> list[int]:
-    """The same contraction through a priority queue, which takes n log n steps."""
-    size = len(word)
-    end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-    queue: list[tuple[int, int, int]] = []
-
-    def offer(start: int) -> None:
-        if start >= 0 and end_of[start] < size and (pair := word[start : end_of[end_of[start]]]) in ranks:
-            heapq.heappush(queue, (ranks[pair], start, start + len(pair)))
-
-    for start in range(size):
-        offer(start)
-    while queue:
-        _, start, end = heapq.heappop(queue)
-        middle = end_of[start]
-        if start < middle < end and end_of[middle] == end:
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            offer(start_before[start])
-            offer(start)
-    return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
-
-
 class _Merger:
     """One partition's database, holding the merge table."""
 
     def __init__(self, database: duckdb.DuckDBPyConnection, ranks: Ranks):
         self._database, self._ranks = database, ranks
+        self._sizes = {rank: len(token) for token, rank in ranks.items()}
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
         merges = [(ranks[left], ranks[right], rank) for left, right, rank in halves if left in ranks and right in ranks]
@@ -119,18 +100,25 @@ class _Merger:
         columns = [owners_of(lengths).astype(np.int32), ranges(0, lengths).astype(np.int32), tokens, following]
         self._database.register("first_tokens", pa.table(columns, ["word", "position", "token", "following"]))
         merged = self._database.execute(MERGE_TO_FIXPOINT).fetchnumpy()
-        order = np.argsort(merged["word"].astype(np.int64) * LONGEST_QUERY_WORD + merged["position"])
+        order = np.argsort(offsets[merged["word"]] + merged["position"])
         return list_array(np.bincount(merged["word"], minlength=len(words)), merged["token"][order])
 
+    def _contract(self, words: list[bytes]) -> pa.ListArray:
+        lots = bounded_slices(np.array([len(word) for word in words], np.int64), _CONTRACTED_AT_ONCE)
+        return pa.chunked_array([self._by_query(words[lot]) for lot in lots], _ID_LISTS).combine_chunks()
+
     def encode_words(self, words: list[str]) -> pa.ListArray:
-        """The ids of each word. A word that is a token needs no merging."""
+        """The ids of each word. A word that is a token needs no merging, and one of a single window no splicing."""
         raw, ranks = [word.encode() for word in words], self._ranks
-        queried = np.array([len(word) <= LONGEST_QUERY_WORD and word not in ranks for word in raw])
-        others = (raw[index] for index in np.flatnonzero(~queried))
-        direct = [[ranks[word]] if word in ranks else _merge_long_word(word, ranks) for word in others]
-        by_query = self._by_query([raw[index] for index in np.flatnonzero(queried)])
-        encoded = pa.concat_arrays([pa.array(direct, by_query.type), by_query])
-        return encoded.take(np.where(queried, len(direct) + np.cumsum(queried), np.cumsum(~queried)) - 1)
+        kinds = np.array([0 if word in ranks else 1 if len(word) <= WINDOW else 2 for word in raw])
+        whole, short, long = ([raw[index] for index in np.flatnonzero(kinds == kind)] for kind in range(3))
+        splicer = Splicer(lambda windows: self._contract(windows).to_pylist(), self._sizes)
+        by_kind = [
+            pa.array([[ranks[word]] for word in whole], _ID_LISTS),
+            self._contract(short),
+            pa.array(splicer.encode(long), _ID_LISTS),
+        ]
+        return pa.concat_arrays(by_kind).take(np.argsort(np.argsort(kinds, kind="stable")))
 
 
 def _share(df: DataFrame, ranks: Ranks) -> Broadcast:

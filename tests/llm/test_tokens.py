@@ -1,8 +1,9 @@
 """BPE by recursive query equals tiktoken, and the token store gives back what the tokenizer made."""
 
 import hashlib
+import random
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 from atrium.llm import queries
 from atrium.llm.tokens import bpe, rans
 from atrium.llm.tokens.pretokens import SPLIT_PATTERN, TextEncoder, tokenizer_file
+from atrium.llm.tokens.splicing import WINDOW, Splicer
 from atrium.llm.tokens.store import read_token_store, write_token_store
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose
 
@@ -60,6 +62,53 @@ def test_the_leftmost_of_equal_pairs_is_merged_first(spark):
     assert bag(encoded) == [(1, [256, 257]), (2, [256, 256, 97])]
 
 
+def long_words(size):
+    """Made up for the test: letters drawn from several alphabets, and runs that start out of step with the windows."""
+    rng = random.Random(size)
+    alphabets = ("ab", "ACGT", "abcdefghijklmnopqrstuvwxyz", "的一是不了人我在有他这中大来上国", "=-*#.")
+    drawn = ["".join(rng.choices(alphabet, k=size)) for alphabet in alphabets]
+    return [*drawn, "b" + "a" * size, "!" + "-" * size, "?" + "=" * size, "x" + "ha" * (size // 2)]
+
+
+def test_words_of_any_length_encode_as_tiktoken_does(spark, ranks, library):
+    rows = list(enumerate(word for size in (63, 64, 65, 104, 105, 3_000) for word in long_words(size)))
+    encoded = bpe.encode(documents(spark, rows), ranks)
+    assert bag(encoded) == bag((key, library.encode_ordinary(word)) for key, word in rows)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_splicing_is_exact_whatever_the_order_of_the_ranks(seed):
+    rng = random.Random(seed)
+    strings = [bytes(letters) for size in range(2, 6) for letters in product(b"ab", repeat=size)]
+    tokens = [*(bytes([byte]) for byte in range(256)), *rng.sample(strings, 40)]
+    shuffled = {token: rank for rank, token in enumerate(tokens)}
+
+    def contract(word):
+        parts = [bytes([byte]) for byte in word]
+        while pairs := [(shuffled[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in shuffled]:
+            rank, at = min(pairs)
+            parts[at : at + 2] = [tokens[rank]]
+        return [shuffled[part] for part in parts]
+
+    words = [b"".join(rng.choice(strings) * rng.choice([1, 1, 30]) for _ in range(size)) for size in range(1, 9)]
+    splicer = Splicer(lambda windows: list(map(contract, windows)), dict(enumerate(map(len, tokens))))
+    assert splicer.encode(words) == list(map(contract, words))
+
+
+def test_the_work_on_a_long_word_is_in_proportion_to_its_length(ranks):
+    unsplit = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    sizes, squares = {rank: len(token) for token, rank in ranks.items()}, []
+
+    def contract(windows):
+        squares.extend(len(window) ** 2 for window in windows)
+        return [unsplit._encode_single_piece(window) for window in windows]
+
+    for word in long_words(50_000):
+        squares.clear()
+        assert Splicer(contract, sizes).encode([word.encode()]) == [unsplit.encode_ordinary(word)]
+        assert sum(squares) < 2 * WINDOW * len(word.encode())
+
+
 def test_unknown_ids_decode_to_null_and_no_ids_to_nothing(spark, ranks):
     encoded = spark.sql("SELECT * FROM VALUES (1, array(0, 999999)), (2, NULL), (3, array(0)) AS t(doc_id, ids)")
     assert bag(bpe.decode(encoded, ranks).drop("ids")) == [(1, None), (2, b""), (3, b"!")]
