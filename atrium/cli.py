@@ -73,6 +73,7 @@ _MODEL_OPTIONS = {
     "block_shops": {"type": int, "help": "shops of a mall that a report is paired with at a time"},
     "histogram_megabytes": {"type": int, "help": "memory of a task for the histograms of a ranker's tree"},
     "checkpoint_rounds": {"type": int, "help": "rounds of a ranker that a lost executor may cost"},
+    "cache_nodes_from": {"type": int, "help": "pairs from which each remembers its node in a ranker's deep tree"},
     "seed": {"type": int, "help": "seed of the tree learners"},
     "c": {"type": float, "help": "inverse strength of the logistic ranker's penalty"},
     "iterations": {"type": int, "help": "most iterations of the logistic ranker"},

@@ -29,7 +29,7 @@ _ROUNDING_NOISE = 1e-12
 # Pairs that are fitted alike differ by hairs, which a deep tree would go on peeling off leaf by leaf. A split must
 # gain so much for each of its pairs that, over all pairs, it would explain this sum of squared residuals.
 _NEGLIGIBLE_SQUARES = 1e-3
-# In deeper trees each pair remembers its node, so that no pass ships the tree or walks it from the root.
+# A tree of no greater depth is walked from its root as quickly as a pair's node is looked up.
 _SHALLOW = 8
 
 
@@ -69,7 +69,10 @@ class BoostedTrees(Learner):
 
     MLlib has no leaf limit, so each leaf must hold 1/``leaves`` of the pairs, and at least ``leaf_pairs``.
     A pass over the pairs grows as many nodes as have room for their histograms in ``histogram_megabytes``.
-    Every ``checkpoint_rounds`` rounds the margins go to shared storage, so that a lost executor costs no more.
+    Every ``checkpoint_rounds`` rounds the margins go to shared storage, so that a lost executor costs no more;
+    until then every task carries the trees of those rounds. From ``cache_nodes_from`` pairs on, each pair remembers
+    its node in a deep tree. That saves walking from the root, but adds a fixed cost to every pass. None of these
+    three settings changes the trees.
     """
 
     rate: float = 0.1
@@ -81,6 +84,7 @@ class BoostedTrees(Learner):
     seed: int = 0
     histogram_megabytes: int = 256
     checkpoint_rounds: int = 16
+    cache_nodes_from: int = 100_000
 
     model_class: ClassVar = GBTClassificationModel
 
@@ -112,7 +116,7 @@ class BoostedTrees(Learner):
             maxIter=self.rounds,
             maxBins=max(self.bins, codes),
             seed=self.seed,
-            cacheNodeIds=self.depth > _SHALLOW,
+            cacheNodeIds=self.depth > _SHALLOW and count >= self.cache_nodes_from,
             checkpointInterval=self.checkpoint_rounds,
             maxMemoryInMB=self.histogram_megabytes,
         ).fit(examples)

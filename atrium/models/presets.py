@@ -19,7 +19,10 @@ from atrium.models.regression import TableLogistic
 Settings = RankerSettings | FingerprintSettings
 
 HISTORY = RankerSettings(BoostedTrees(rate=0.1, depth=14, leaves=4096, rounds=200), train_from=TRAIN_FROM)
-TOP_WIFI = RankerSettings(BoostedTrees(rate=0.05, depth=30, leaves=16384, rounds=300), FeatureSet(top_four=True))
+# Trees with four times the leaves are checkpointed four times as often, so that a task carries no more nodes.
+TOP_WIFI = RankerSettings(
+    BoostedTrees(rate=0.05, depth=30, leaves=16384, rounds=300, checkpoint_rounds=4), FeatureSet(top_four=True)
+)
 LINEAR = RankerSettings(TableLogistic(c=1.0), FeatureSet(top_four=True, indicators=True, id_indicators=True))
 FINGERPRINT = FingerprintSettings(boosting=BoostingSettings(rate=0.1, depth=9, rounds=60, patience=15, seed=0))
 

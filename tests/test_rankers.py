@@ -168,13 +168,16 @@ def test_a_ranker_with_every_optional_feature_scores_the_same_after_saving(spark
     assert sum(voted[row_id] == shop_id for row_id, shop_id, _ in predictions) > 0.7 * len(voted)
 
 
-def test_deep_trees_are_the_same_whatever_their_memory_and_checkpoints(small):
+def test_deep_trees_are_the_same_whatever_their_memory_node_cache_and_checkpoints(small):
     training = TrainingSet.prepare(small.shops, small.visits, presets.TOP_WIFI)
-    ample = replace(presets.TOP_WIFI.learner, rounds=3)
+    ample = replace(presets.TOP_WIFI.learner, rounds=3, cache_nodes_from=0)
     tight = replace(ample, histogram_megabytes=1, checkpoint_rounds=1)
-    one, other = (PairRanker.fit(training, learner) for learner in (ample, tight))
+    uncached = replace(presets.TOP_WIFI.learner, rounds=3)
+    one, other, third = (PairRanker.fit(training, learner) for learner in (ample, tight, uncached))
     assert one.model.getCacheNodeIds() and max(tree.depth for tree in one.model.trees) > 8
     assert rows(one.predict(small.requests)) == rows(other.predict(small.requests))
+    assert not third.model.getCacheNodeIds()
+    assert rows(one.predict(small.requests)) == rows(third.predict(small.requests))
 
 
 def test_a_mall_of_a_hundred_thousand_shops_is_scored_block_by_block(spark, worked, compiled):
