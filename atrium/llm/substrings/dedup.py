@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,14 @@ Parcels = Iterator[tuple[bool, np.ndarray]]
 
 _PARCELS = "task INT, repeated BOOLEAN, leaves BINARY"
 _LAST_ID = 2**63 - 1
+# The fractional parts of its multiples lie evenly apart, however many there are.
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
+
+
+def _drain(held: list[np.ndarray]) -> np.ndarray:
+    leaves = np.hstack(held)
+    held.clear()
+    return leaves
 
 
 @dataclass(frozen=True)
@@ -41,17 +50,20 @@ class _Exchange:
     boundaries: Broadcast
 
     def _split(self, held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        leaves = np.hstack(held)
-        held.clear()
-        return subtrees.split_repeats(leaves, subtrees.tree_depth(self.min_words))
+        return subtrees.split_repeats(_drain(held), subtrees.tree_depth(self.min_words))
 
     def sprout(self, batches: Batches) -> Parcels:
-        """The leaves of some documents."""
+        """The leaves of some documents. Undecided ones go on a group's worth at a time, to fill their parcels."""
+        held = []
         for chunk in text_chunks(batches):
             keys = chunk["rank"].to_numpy(), chunk["tag"].to_numpy()
             firsts, repeats = self._split([subtrees.leaves_of(Words.of(chunk["text"]), *keys, self.min_words)])
-            yield False, firsts
             yield True, repeats
+            if held and sum(part.shape[1] for part in held) + firsts.shape[1] > self.group_size:
+                yield False, _drain(held)
+            held.append(firsts)
+        if held:
+            yield False, _drain(held)
 
     def receive(self, batches: Batches) -> Parcels:
         """Build the subtree of all undecided leaves that reach a task, shedding repeats whenever it is full."""
@@ -71,9 +83,12 @@ class _Exchange:
         yield from zip((False, True), self._split(held))
 
     def send(self, parcels: Parcels, span: int) -> Batches:
-        """Address undecided leaves to one of the ``span`` tasks that serve their stretch of ``span`` groups."""
+        """Address undecided leaves to the ``span`` tasks that serve their stretch of ``span`` groups.
+
+        A sender takes those in turn, so that each gets about a group's worth even if the senders are few and large.
+        """
         boundaries, sender = self.boundaries.value, TaskContext.get().partitionId()
-        n_groups = len(boundaries) + 1
+        n_groups, turns = len(boundaries) + 1, count()
         for repeated, leaves in parcels:
             if not leaves.size:
                 continue
@@ -84,9 +99,10 @@ class _Exchange:
                 order = np.argsort(stretches.astype(np.min_scalar_type(n_groups)), kind="stable")
                 cuts = np.flatnonzero(run_starts(stretches[order]))
                 first_tasks = stretches[order[cuts]] * span
-                tasks = first_tasks + sender % np.minimum(span, n_groups - first_tasks)
-                parts = np.split(leaves.take(order, axis=1), cuts[1:], axis=1)
-            columns = [pa.array(tasks, pa.int32()), [repeated] * len(parts), [subtrees.pack(part) for part in parts]]
+                serving = np.minimum(span, n_groups - first_tasks)
+                tasks = first_tasks + ((sender * _GOLDEN_RATIO % 1 * serving).astype(int) + next(turns)) % serving
+                parts = (leaves.take(places, axis=1) for places in np.split(order, cuts[1:]))
+            columns = [pa.array(tasks, pa.int32()), [repeated] * len(tasks), [subtrees.pack(part) for part in parts]]
             yield pa.record_batch(columns, ["task", "repeated", "leaves"])
 
     def report(self, batches: Batches) -> Batches:
@@ -151,7 +167,7 @@ def _cut_documents(batches: Batches) -> Batches:
         yield pa.record_batch(columns, ["doc_id", "text", "spans", "n_words"])
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 1_500_000, fan_out: int = 512) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 1_500_000, fan_out: int = 1536) -> DataFrame:
     """Cut every run of ``min_words`` words that a document with a smaller ``doc_id`` also has.
 
     Returns for each row ``doc_id``, the remaining ``text``, the removed ``spans`` as word offsets with

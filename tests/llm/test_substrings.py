@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from atrium.llm import definitions, queries
 from atrium.llm.arrays import Words
-from atrium.llm.substrings import subtrees
+from atrium.llm.substrings import dedup, subtrees
 from atrium.llm.substrings.dedup import remove_repeats
 from atrium.llm.substrings.prefixes import plan_groups
 from tests.comparing import assert_same_table, run_sql
@@ -72,3 +73,12 @@ def test_query_digests(spark, medium_dir):
     result = queries.substring_dedup(spark, medium_dir)
     assert bag(result) == bag(digests)
     assert_same_table(result.toArrow(), run_sql(definitions.SUBSTRING_DEDUP, medium_dir, ("documents",)))
+
+
+def test_one_large_sender_spreads_its_leaves_over_all_tasks_of_a_hop(monkeypatch):
+    monkeypatch.setattr(dedup.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 3))
+    exchange = dedup._Exchange(13, 1_600, SimpleNamespace(value=np.arange(100, 1_600, 100)))
+    parcels = [(False, np.tile(np.arange(1_600), (4, 1)))] * 16
+    sent = pa.Table.from_batches(exchange.send(iter(parcels), span=8))
+    sizes = [subtrees.unpack(packed).shape[1] for packed in sent["leaves"].to_pylist()]
+    assert np.bincount(sent["task"].to_numpy(), sizes).tolist() == [1_600] * 16
