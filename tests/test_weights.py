@@ -1,13 +1,15 @@
 """Rankers whose model is a table reach the least loss, and score pairs by exactly the weights they publish."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from atrium.models import presets
+from atrium.models import presets, regression
 from atrium.models.learners import Logistic
 from atrium.models.pair_features import FeatureSet
 from atrium.models.pair_ranker import PairRanker, TrainingSet
@@ -99,3 +101,11 @@ def test_there_are_no_weights_without_negative_pairs(worked, tmp_path):
 def test_ids_cannot_be_given_to_a_learner_that_holds_its_weights_in_memory():
     with pytest.raises(ValueError, match="in a table"):
         replace(presets.COMPACT_LINEAR, features=FeatureSet(id_indicators=True))
+
+
+def test_a_block_takes_a_few_bytes_a_pair(monkeypatch):
+    monkeypatch.setattr(regression.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    shops = np.arange(10_000) % 100
+    keys = 12 * shops[:, None] + np.arange(12)
+    pairs = pa.record_batch({"label": (shops == 0).astype(int), "values": list(np.sin(keys)), "keys": list(keys)})
+    assert sum(block.nbytes for block in regression._pack(iter([pairs]), range(-13, 0), shards=4)) < 10 * len(pairs)
