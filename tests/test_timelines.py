@@ -1,4 +1,4 @@
-"""Counts as of a moment: worked out by hand, equal however the lanes are cut, and one shuffle of the pairs."""
+"""Counts as of a moment: worked out by hand, equal however the lanes are cut, and no shuffle of the pairs."""
 
 from atrium.operators import splits, timelines
 from atrium.operators.pairs import Circles
@@ -49,4 +49,4 @@ def test_the_pairs_are_shuffled_once_even_if_nothing_is_broadcast(odd, sql_setti
     sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     pairs = datasets.point_in_time_pairs(odd)
     count = len(pairs.collect())
-    assert count < rows_shuffled(pairs) < 2 * count
+    assert 0 < rows_shuffled(pairs) < count / 10
