@@ -243,3 +243,18 @@ def test_the_blend_follows_agreeing_models_and_reports_all_three(spark, small_di
         hits = blended.where(f"{column} = true_shop_id").count()
         assert report[f"{name}_accuracy"] == hits / total
         assert hits >= 0.9 * vote_hits(small_dir)
+
+
+def test_malls_with_one_lane_need_no_job_per_round_and_get_the_model_of_busy_ones(spark, odd, caplog):
+    def fitted(lane_visits: int) -> tuple[list[tuple], list[tuple]]:
+        boosting = BoostingSettings(rate=0.5, depth=4, rounds=2, patience=1, trees_per_round=2, lane_visits=lane_visits)
+        model = MallClassifiers.fit(odd.visits, odd.requests, FingerprintSettings(boosting=boosting))
+        nodes = model.trees.table.selectExpr("mall_id", "label", "anchor", "round", "explode(nodes)")
+        splits = ("value.feature", "value.threshold", "value.unheard_high", "float(value.low)", "float(value.high)")
+        return rows(nodes, *nodes.columns[:-1], *splits), rows(model.training_curves())
+
+    caplog.set_level("INFO", "atrium.models.boosting")
+    in_one_lane = fitted(lane_visits=10**6)
+    assert "passes over the visits" not in caplog.text
+    assert fitted(lane_visits=100) == in_one_lane
+    assert "passes over the visits" in caplog.text
