@@ -21,7 +21,7 @@ from atrium.operators.neighbours import nearest_shops
 from atrium.operators.popularity import by_wifi_kind
 from atrium.operators.readings import with_report_features
 from atrium.operators.rules import locate_nearest
-from atrium.session import concurrently
+from atrium.session import concurrently, tasks_for
 from atrium.sources import deliveries, files, schemas
 from atrium.sources.deliveries import POSITION
 from atrium.sources.keyed_table import KeyedTable
@@ -142,7 +142,9 @@ class NeighbourStore:
         stored = self._table.read(version, matching=in_either.join(malls, "mall_id", "left_semi").select("shop_id"))
         old = stored.selectExpr(*self._EDGE, "(mall_id, distance, rn) AS old")
         fresh = nearest_shops(checkpoint(new_shops.join(malls, "mall_id", "left_semi")), self._k)
-        compared = fresh.join(old, list(self._EDGE), "full")
+        # A shop's edges stay together, where they compress well, in tasks that can sort them in memory.
+        tasks = tasks_for(self._spark, new_shops.count() * self._k)
+        compared = fresh.repartition(tasks, "shop_id").join(old.repartition(tasks, "shop_id"), list(self._EDGE), "full")
         differing = checkpoint(compared.where("NOT old <=> (mall_id, distance, rn)"))
         self._commit(shop_version, differing.where("rn IS NOT NULL"), deletes=differing.where("rn IS NULL"))
         return differing.where("NOT old.rn <=> rn").selectExpr(
