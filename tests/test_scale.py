@@ -4,15 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from atrium.models import presets
-from atrium.operators import pairs
+from atrium.operators import fingerprints, pairs
 from atrium.operators.encoding import Vocabulary
 from atrium.operators.joins import Measured, fan_out, lookup
 from atrium.operators.numbering import number_among, number_rows, number_within, running_total
 from atrium.operators.popularity import WifiPopularity
 from atrium.plans import locate
 from atrium.queries.catalogue import named_queries
+from atrium.session import parallelism, sized_for
 from atrium.sources.inputs import Inputs
-from tests.comparing import assert_matches_definition, rows
+from tests.comparing import assert_matches_definition, rows, rows_shuffled
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -146,3 +147,20 @@ def test_a_ranker_job_reads_each_report_once(small, tmp_path):
     tapped = (reports.withColumn("wifi_infos", scan) for reports in (small.raw_visits, small.raw_requests))
     locate.by_ranker(Inputs(small.raw_shops, *tapped), str(tmp_path), presets.COMPACT_HISTORY)
     assert reads.value == small.raw_visits.count() + small.raw_requests.count()
+
+
+def test_scans_are_pruned_without_a_shuffle_of_their_readings(spark, sql_settings):
+    sql_settings(NO_BROADCAST)
+    scan = ";".join(f"b_{number}|-50|" for number in range(10))
+    columns = ("'visit' AS source", "id AS row_id", "'m' AS mall_id", "'s' AS shop_id", f"'{scan}' AS wifi_infos")
+    pruned = fingerprints.pruned_fingerprints(spark.range(500).selectExpr(*columns))
+    assert len(pruned.collect()) == 5_000
+    assert rows_shuffled(pruned) < 1_500
+
+
+def test_shuffles_get_more_partitions_as_the_scans_grow(spark):
+    usual = parallelism(spark)
+    for scans, expected in ((1_000, usual), (10**6, 20), (10**7, 200)):
+        with sized_for(spark, scans):
+            assert parallelism(spark) == expected
+    assert parallelism(spark) == usual
