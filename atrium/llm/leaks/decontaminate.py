@@ -51,7 +51,7 @@ def _search(docs: DataFrame, items: pa.Table, tolerance: Tolerance, block_chars:
         index_of = lru_cache(1)(lambda block: QGramIndex(shared.value["text"][block].to_pylist(), tolerance))
         for chunks in batched(text_chunks(batches, limit=2**20), _CHUNKS_AT_ONCE if len(blocks) > 1 else 1):
             for block, chunk in product(blocks, chunks):
-                rows, found, *spans = index_of(block).search(chunk["text"].to_pylist())
+                rows, found, *spans = index_of(block).search(chunk["text"].to_pylist(), short_items=True)
                 item_ids = shared.value["item_id"][block].combine_chunks().take(found)
                 columns = [chunk["key"].take(rows), item_ids, *spans, index_of(block).by_chance[found]]
                 yield pa.record_batch(columns, ["key", "item_id", "start", "end", "edits", "by_chance"])
