@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from atrium.models import presets
-from atrium.operators import fingerprints, pairs
+from atrium.operators import fingerprints, joins, pairs
 from atrium.operators.encoding import Vocabulary
 from atrium.operators.joins import Measured, fan_out, lookup
 from atrium.operators.numbering import number_among, number_rows, number_within, running_total
@@ -13,6 +13,7 @@ from atrium.plans import locate
 from atrium.queries.catalogue import named_queries
 from atrium.session import parallelism, sized_for
 from atrium.sources.inputs import Inputs
+from atrium.sources.scratch import stage
 from tests.comparing import assert_matches_definition, rows, rows_shuffled
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -158,6 +159,10 @@ def test_scans_are_pruned_without_a_shuffle_of_their_readings(spark, sql_setting
     assert rows_shuffled(pruned) < 1_500
 
 
+def test_readings_are_counted_without_an_interpreted_lambda(worked, plan_of):
+    assert "lambdafunction" not in plan_of(fingerprints.wifi_frequency(worked.visits.withColumn("source", F.lit("v"))))
+
+
 def test_shuffles_get_more_partitions_as_the_scans_grow(spark):
     usual = parallelism(spark)
     for scans, expected in ((1_000, usual), (10**6, 20), (10**7, 200)):
