@@ -59,6 +59,16 @@ def test_trees_and_their_answers_need_no_row_for_each_pair(odd, training, pairs,
     assert_same_scores(top_shops(ranker.scorer(odd.requests)(leading=3), 3), top_shops(scored, 3))
 
 
+def test_the_logistic_model_and_its_scores_need_no_row_for_each_pair(odd, training, pairs, monkeypatch):
+    monkeypatch.delattr(PairFeatures, "training_pairs")
+    learner = replace(presets.COMPACT_LINEAR.learner, blocks_from=0)
+    ranker = PairRanker.fit(training, learner)
+    assert ranker.ranges == FeatureRanges.fit(pairs, training.features.feature_set.measures)
+    from_rows = learner.fit_blocks(ranker.ranges.scale(pairs), *learner.columns(training.features), pairs.count())
+    assert ranker.model.numbers == pytest.approx(from_rows.numbers, abs=1e-6)
+    assert_same_scores(ranker.scorer(odd.requests)(), ranker.score(odd.requests))
+
+
 def test_grids_and_rows_draw_the_same_pairs_for_the_edges_of_bins(training, pairs):
     numeric, _ = TREES.columns(training.features)
     values = pairs.selectExpr(*(f"double({name}) AS {name}" for name in numeric))
