@@ -37,3 +37,11 @@ def test_scans_are_binned_without_a_shuffle_of_their_readings(spark, sql_setting
     binned = mall_classifiers._with_cells(visits, features)
     assert [len(row.cells) for row in binned.collect()] == [12] * 500
     assert rows_shuffled(binned) < 1_500
+
+
+def test_report_features_are_the_same_in_batches(spark, odd):
+    # Made-up scans with ties, repeats, extreme strengths and several connected flags.
+    scans = [None, "a|-5|true;b|-5|true;a|-9|", "é|007|TRUE;b|-0|", "a|1|;b|2|;c|3|;d|-999|;e|999|true;c|-4|false"]
+    made_up = spark.createDataFrame([("2017-08-01 10:00", scan) for scan in scans], ["time_stamp", "wifi_infos"])
+    for reports in (odd.visits, made_up):
+        assert rows(with_report_features(reports, in_batches=True)) == rows(with_report_features(reports))
