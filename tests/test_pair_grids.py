@@ -74,3 +74,14 @@ def test_grids_and_rows_draw_the_same_pairs_for_the_edges_of_bins(training, pair
     values = pairs.selectExpr(*(f"double({name}) AS {name}" for name in numeric))
     expected = rows(values.where(f"pmod(xxhash64(7, {', '.join(numeric)}), 100) < 5"))
     assert expected and rows(training.grids().drawn(numeric, 7, 5, 100)) == expected
+
+
+def test_a_table_of_weights_is_the_same_without_a_shuffle_of_the_pairs(training, monkeypatch):
+    chosen = replace(training.features.feature_set, crossed=True, id_indicators=True, wifi_shares=False)
+    visits = training.visits.selectExpr("*", "max_wifi1 AS max_wifi")
+    crossed = replace(training, visits=visits, features=replace(training.features, feature_set=chosen))
+    expected = rows(PairRanker.fit(crossed, TableLogistic(iterations=2)).features.weights.table)
+    monkeypatch.delattr(PairFeatures, "training_pairs")
+    found = rows(PairRanker.fit(crossed, TableLogistic(iterations=2, grids_from=0)).features.weights.table)
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    np.testing.assert_allclose([row[3] for row in found], [row[3] for row in expected], atol=1e-6)
