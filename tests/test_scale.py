@@ -163,6 +163,13 @@ def test_readings_are_counted_without_an_interpreted_lambda(worked, plan_of):
     assert "lambdafunction" not in plan_of(fingerprints.wifi_frequency(worked.visits.withColumn("source", F.lit("v"))))
 
 
+def test_maps_of_flat_structs_are_measured_without_walking_them(spark):
+    nodes = spark.range(3).selectExpr("map(id, (id AS low, true AS high), id + 9, NULL) AS nodes")
+    width = joins._decoded_bytes(nodes.nodes, nodes.schema["nodes"].dataType)
+    assert "aggregate" not in str(width)
+    assert rows(nodes.select(width)) == [(88,)] * 3
+
+
 def test_shuffles_get_more_partitions_as_the_scans_grow(spark):
     usual = parallelism(spark)
     for scans, expected in ((1_000, usual), (10**6, 20), (10**7, 200)):
