@@ -85,3 +85,11 @@ def test_a_table_of_weights_is_the_same_without_a_shuffle_of_the_pairs(training,
     found = rows(PairRanker.fit(crossed, TableLogistic(iterations=2, grids_from=0)).features.weights.table)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     np.testing.assert_allclose([row[3] for row in found], [row[3] for row in expected], atol=1e-6)
+
+
+def test_a_reloaded_ranker_answers_batches_of_any_size_from_grids(odd, trees, tmp_path, monkeypatch):
+    trees.save(str(tmp_path))
+    loaded, expected = PairRanker.load(odd.spark, str(tmp_path)), best_shop(trees.score(odd.requests))
+    monkeypatch.delattr(PairFeatures, "scoring_pairs")
+    assert_same_scores(loaded.predict(odd.requests), expected)
+    assert loaded.predict(odd.requests.limit(0)).isEmpty()
