@@ -93,3 +93,7 @@ def test_a_reloaded_ranker_answers_batches_of_any_size_from_grids(odd, trees, tm
     monkeypatch.delattr(PairFeatures, "scoring_pairs")
     assert_same_scores(loaded.predict(odd.requests), expected)
     assert loaded.predict(odd.requests.limit(0)).isEmpty()
+
+
+def test_losses_on_grids_are_those_on_rows(training, pairs, trees):
+    assert trees.loss_by_round(training.grids()) == pytest.approx(trees.loss_by_round(pairs), rel=1e-9)
