@@ -97,3 +97,12 @@ def test_a_reloaded_ranker_answers_batches_of_any_size_from_grids(odd, trees, tm
 
 def test_losses_on_grids_are_those_on_rows(training, pairs, trees):
     assert trees.loss_by_round(training.grids()) == pytest.approx(trees.loss_by_round(pairs), rel=1e-9)
+
+
+def test_calibration_is_the_same_without_ranking_all_pairs(odd, trees, tmp_path, monkeypatch):
+    monkeypatch.setattr(PairRanker, "train", lambda *_: trees)
+    with monkeypatch.context() as by_rows:
+        by_rows.setattr(PairRanker, "reads_grids", False)
+        expected = rows(experiments.calibration(odd, str(tmp_path)))
+    monkeypatch.delattr(PairFeatures, "scoring_pairs")
+    assert rows(experiments.calibration(odd, str(tmp_path))) == [pytest.approx(row) for row in expected]
