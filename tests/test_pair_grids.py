@@ -106,3 +106,11 @@ def test_calibration_is_the_same_without_ranking_all_pairs(odd, trees, tmp_path,
         expected = rows(experiments.calibration(odd, str(tmp_path)))
     monkeypatch.delattr(PairFeatures, "scoring_pairs")
     assert rows(experiments.calibration(odd, str(tmp_path))) == [pytest.approx(row) for row in expected]
+
+
+def test_shortlists_from_grids_are_the_best_of_all_written_scores(odd, trees, tmp_path, monkeypatch):
+    monkeypatch.setattr(PairRanker, "train", lambda *_: trees)
+    monkeypatch.delattr(PairFeatures, "scoring_pairs")
+    listed, written = experiments.shortlist(odd, str(tmp_path)), odd.spark.read.parquet(f"{tmp_path}/scores")
+    assert written.count() == splits.split_train_holdout(odd.visits)[1].join(odd.shops, "mall_id").count()
+    assert rows(listed.drop("true_shop_id")) == rows(top_shops(written, 3))
