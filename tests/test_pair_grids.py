@@ -114,3 +114,13 @@ def test_shortlists_from_grids_are_the_best_of_all_written_scores(odd, trees, tm
     listed, written = experiments.shortlist(odd, str(tmp_path)), odd.spark.read.parquet(f"{tmp_path}/scores")
     assert written.count() == splits.split_train_holdout(odd.visits)[1].join(odd.shops, "mall_id").count()
     assert rows(listed.drop("true_shop_id")) == rows(top_shops(written, 3))
+
+
+def test_linear_weights_need_no_row_for_each_pair(odd, training, pairs, monkeypatch):
+    monkeypatch.setattr(TrainingSet, "prepare", lambda *_: training)
+    monkeypatch.setattr(experiments, "Logistic", partial(experiments.Logistic, blocks_from=0))
+    monkeypatch.delattr(PairFeatures, "training_pairs")
+    scaled = FeatureRanges.fit(pairs, CONTINUOUS).scale(pairs)
+    model = experiments.Logistic(tolerance=1e-5).fit_blocks(scaled, CONTINUOUS, {}, pairs.count())
+    found = dict(rows(experiments.linear_weights(odd), "feature", "weight"))
+    assert found == pytest.approx(model.numbers | {"intercept": model.intercept}, abs=1e-6)
