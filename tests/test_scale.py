@@ -159,6 +159,17 @@ def test_scans_are_pruned_without_a_shuffle_of_their_readings(spark, sql_setting
     assert rows_shuffled(pruned) < 1_500
 
 
+def test_cells_are_not_shuffled_again_for_their_label_and_width(spark, sql_settings):
+    sql_settings(NO_BROADCAST)
+    columns = ("'visit' AS source", "id AS row_id", "string(id % 2) AS mall_id", "string(id % 10) AS shop_id")
+    visits = stage(spark.range(1_000).selectExpr(*columns, "'a|-50|;b|-60|' AS wifi_infos"))
+    slots = stage(fingerprints.mall_slots(fingerprints.kept_access_points(visits)))
+    matrix = fingerprints.fingerprint_matrix(visits, slots, stage(fingerprints.mall_class_labels(visits)))
+    found = sorted((row.row_id, row.label, row.width, row.cells) for row in matrix.collect())
+    assert found == [(key, key % 10 // 2, 2, [(0, -50), (1, -60)]) for key in range(1_000)]
+    assert rows_shuffled(matrix) < 2_500
+
+
 def test_readings_are_counted_without_an_interpreted_lambda(worked, plan_of):
     assert "lambdafunction" not in plan_of(fingerprints.wifi_frequency(worked.visits.withColumn("source", F.lit("v"))))
 
