@@ -1,9 +1,10 @@
 """Histograms over blocks of pairs."""
 
 import numpy as np
+import pytest
 
 from atrium.models.pair_blocks import Block, Side
-from atrium.models.pair_trees import _histograms, _Sieve
+from atrium.models.pair_trees import _binned, _histograms, _Sieve
 
 
 def test_a_leaf_is_counted_alone_and_its_sibling_is_the_rest_of_their_parent():
@@ -17,3 +18,22 @@ def test_a_leaf_is_counted_alone_and_its_sibling_is_the_rest_of_their_parent():
     assert counted(stump, 0)[0, 0, :5].sum() == (sides[1].spread(sides[1].columns["b"]) <= 1).sum()
     assert (counted({}, 0) - counted(stump, 0) == counted(stump, 1)).all()
     assert (counted(stump, 0, 1) == np.hstack([counted(stump, 0), counted(stump, 1)])).all()
+
+
+def distance_bins(cuts, values):
+    sides = Side({}, 0), Side({}, 0), Side({"distance": values}, len(values))
+    pair = _binned({"distance": list(cuts)}, Block(np.zeros(len(values), np.int8), sides)).sides[2]
+    return pair.spread(pair.columns["distance"])
+
+
+@pytest.mark.parametrize("count", [1, 254, 255, 600])
+def test_bins_are_exact_although_few_values_are_searched_for(count, monkeypatch):
+    draw, search, searched = np.random.default_rng(count).uniform, np.searchsorted, []
+    cuts = np.sort(10 ** draw(-10, 0, count))
+    edges = [cuts, np.nextafter(cuts, 0), np.nextafter(cuts, 2), [0.0, -0.0, -3.0, np.inf, -np.inf]]
+    values = np.concatenate([10 ** draw(-12, 2, 100_000), *edges])
+    monkeypatch.setattr(np, "searchsorted", lambda cuts, some: searched.append(len(some)) or search(cuts, some))
+    assert (distance_bins(cuts, values) == search(cuts, values)).all()
+    assert sum(searched) < len(values) / 10
+    for others in ([], cuts - cuts[-1] / 2):
+        assert (distance_bins(others, values) == search(others, values)).all()
